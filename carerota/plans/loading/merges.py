@@ -1,0 +1,116 @@
+"""Adding submitted rows to stored tables, by appending them or by merging on a unique key."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carerota.defaults import NOW, SEED
+from carerota.functions.draws import Draws
+from carerota.model import ENCOUNTER, INSERT_REQUEST, PATIENT, TASK, Table
+from carerota.operators.combine import all_known, lookup, mark_matches, union_all
+from carerota.operators.inserts import INSERTED, default_value, vet_inserts
+from carerota.registry import job
+from carerota.sources.requests import READABLE, parse_payloads, parse_requests, requests_for, was_given
+from carerota.sources.scratch import materialize
+from carerota.sources.store import QUARANTINE, Store
+from carerota.sources.tables import Source, read_group, read_tables
+
+_DECISIONS = "decision"
+_REFUSED = f"{QUARANTINE}/request"
+_PATIENT_DETAILS = ("name", "gender", "birth_date", "address", "telecom", "active")
+
+
+@job
+def append_encounters(
+    spark: SparkSession, source: Source, target: str | None = None, *, now: datetime = NOW, seed: int = SEED
+) -> DataFrame:
+    """Append submitted encounters to a working copy of the table, with defaults, keys and all rules.
+
+    Returns the ``outcome`` of every readable request that the target has seen.
+    """
+    decisions = _append(spark, source, Store(spark, target), ENCOUNTER, now, seed)
+    return decisions.select("request_id", "outcome", "patient_id", "encounter_date")
+
+
+@job
+def append_tasks(
+    spark: SparkSession, source: Source, target: str | None = None, *, now: datetime = NOW
+) -> DataFrame:
+    """Append submitted tasks to a working copy of the table, with defaults, keys and all rules.
+
+    Returns the ``outcome`` of every readable request that the target has seen, and the serial
+    ``id`` of those inserted.
+    """
+    decisions = _append(spark, source, Store(spark, target), TASK, now, SEED)
+    new_id = F.when(F.col("outcome") == INSERTED, F.col("id"))
+    return decisions.select("request_id", "outcome", new_id.alias("id"), "title", "recurrence")
+
+
+@job
+def upsert_patients(
+    spark: SparkSession, source: Source, target: str | None = None, *, now: datetime = NOW, seed: int = SEED
+) -> DataFrame:
+    """Merge submitted patients into the stored ones by identifier, and publish the result.
+
+    Each detail comes from the last request that holds it, even as null. Returns the patients with
+    an ``action`` (``inserted``, ``updated`` or ``kept``) and their ``stored_id`` if they had one.
+    """
+    requests, patients = read_tables(spark, source, INSERT_REQUEST, PATIENT)
+    unnamed = (F.col("outcome") == READABLE) & F.col("identifier").isNull()
+    outcome = F.when(unnamed, "no_identifier").otherwise(F.col("outcome"))
+    parsed = parse_requests(requests, PATIENT).withColumn("outcome", outcome)
+
+    with Store(spark, target).new_version() as version:
+        usable = version.route("request", parsed, READABLE).accepted
+        # A struct around a value tells "set to null" from "never given".
+        latest = usable.groupBy("identifier").agg(
+            *(
+                F.max_by(F.struct(name), F.when(was_given(name), F.col("request_id"))).alias(f"new_{name}")
+                for name in _PATIENT_DETAILS
+            )
+        )
+        matched = mark_matches(latest, patients.select("identifier").distinct(), {"identifier": "identifier"}, "known")
+        changes = materialize(matched)
+
+        blank = {field.name: default_value(field, now) for field in PATIENT.fields if field.name != "identifier"}
+        blank["id"] = Draws(seed, F.col("identifier")).uuid("merged patient")
+        everyone = lookup(patients, changes, "identifier").unionByName(changes.where("NOT known").withColumns(blank))
+        merged = everyone.withColumns({name: _updated(name) for name in _PATIENT_DETAILS})
+        stored = version.write(PATIENT.name, merged.select(*PATIENT.columns))
+
+    action = F.when(F.col("known"), "updated").when(~F.col("known"), INSERTED).otherwise("kept")
+    return lookup(stored, changes.select("identifier", "known"), "identifier").select(
+        *PATIENT.columns, F.when(action != INSERTED, F.col("id")).alias("stored_id"), action.alias("action")
+    )
+
+
+def _updated(name: str) -> Column:
+    return F.when(all_known(f"new_{name}"), F.col(f"new_{name}.{name}")).otherwise(F.col(name))
+
+
+def _append(spark: SparkSession, source: Source, store: Store, table: Table, now: datetime, seed: int) -> DataFrame:
+    """Append the requests that the store has not decided yet, and return all of its decisions.
+
+    The first version also takes a copy of the source's table. A version holds the new rows together
+    with the decisions on them, so no request is ever appended twice.
+    """
+    tables = read_group(spark, source, [INSERT_REQUEST, table, *(key.parent for key in table.foreign_keys)])
+    requests = requests_for(tables[INSERT_REQUEST], table).distinct()
+    copied = [tables[table]]
+    if store.current():
+        copied, tables[table] = [], store.read_appended(table.name)
+        decided = union_all(store.read_appended(name).select("request_id") for name in (_DECISIONS, _REFUSED))
+        requests = requests.join(decided, "request_id", "left_anti")
+    parsed = materialize(parse_payloads(requests, table))
+    readable = F.col("outcome") == READABLE
+
+    with store.new_version() as version:
+        vetted = vet_inserts(parsed.where(readable).drop("outcome"), table, tables, now, seed)
+        decisions = version.write(_DECISIONS, vetted)
+        inserted = decisions.where(F.col("outcome") == INSERTED).select(*table.columns)
+        refused = decisions.where(F.col("outcome") != INSERTED).unionByName(parsed.where(~readable))
+        version.write_all(
+            {table.name: union_all([*copied, inserted]), _REFUSED: refused.select("request_id", "payload", "outcome")}
+        )
+    return store.read_appended(_DECISIONS)
