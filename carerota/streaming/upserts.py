@@ -1,0 +1,59 @@
+"""A stored table whose rows a stream replaces by key."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carerota.operators.combine import union_all
+from carerota.sources.store import Store, Version
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table kept as its last full copy plus the rows changed since.
+
+    A batch writes only its changed rows, to ``changes/<name>``. Every ``copy_every`` versions the
+    whole table is written as ``<name>`` too, so a reader never merges more batches than that.
+    ``initial`` holds the rows that the table starts with. Keys are never null.
+    """
+
+    store: Store
+    name: str
+    keys: Sequence[str]
+    initial: DataFrame | None = None
+    copy_every: int = 20
+
+    def upsert(self, changed: DataFrame, version: Version) -> DataFrame:
+        """Replace or add the ``changed`` rows as part of ``version``, and return them as stored."""
+        earlier = self.store.versions()
+        stored = version.write(f"changes/{self.name}", changed)
+        if version.number % self.copy_every == 0 or (not earlier and self.initial is not None):
+            version.write(self.name, self._merged([*earlier, version]))
+        return stored
+
+    def read(self) -> DataFrame | None:
+        """The table as published; before the first batch, ``initial``."""
+        return self._merged(self.store.versions())
+
+    def _merged(self, versions: Sequence[Version]) -> DataFrame | None:
+        full, batches = self.initial, []
+        for version in reversed(versions):
+            if version.has(self.name):
+                full = version.read(self.name)
+                break
+            batches.append(version.read(f"changes/{self.name}"))
+        if not batches:
+            return full
+        changed = self._newest(batches)
+        if full is None:
+            return changed
+        return changed.unionByName(full.join(changed, list(self.keys), "left_anti"))
+
+    def _newest(self, batches: Sequence[DataFrame]) -> DataFrame:
+        if len(batches) == 1:
+            return batches[0]
+        aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(batches))
+        newest = aged.groupBy(*self.keys).agg(F.min_by(F.struct(*batches[0].columns), "_age").alias("_row"))
+        return newest.select("_row.*")
