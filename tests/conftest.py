@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from carerota.session import build_session
-from tests.support import Folder
+from carerota.session import build_session, temporary_settings
+from tests.support import AS_IF_LARGE, Folder
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time shows any result that depends on the zone.
@@ -44,3 +45,9 @@ def folder(tmp_path) -> Folder:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with temporary_settings(spark, AS_IF_LARGE):
+        yield

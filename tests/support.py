@@ -15,6 +15,13 @@ from carerota.model import ALL_TABLES, FEEDS, TASK_DAY_RULE, TASK_DEPENDENCY, Ta
 from carerota.model.spec import CLOCK_TIME, DATE, INSTANT
 from carerota.statements import statement
 
+# Small tables would be broadcast and merged into one partition. These settings plan them like large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 day = date.fromisoformat
 clock = datetime.fromisoformat
 
@@ -59,7 +66,7 @@ class Folder:
 
 def in_order(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows as tuples, in the order in which it gives them."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
@@ -78,9 +85,9 @@ def run_sql(source: str, text: str) -> pa.Table:
         return database.sql(text).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, name: str, source: str) -> None:
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, source: str) -> None:
     """Check names, types and rows of a job's result against its SQL statement."""
-    actual, expected = result.toArrow(), run_sql(source, statement(name))
+    actual, expected = _as_arrow(result), run_sql(source, statement(name))
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
@@ -89,3 +96,7 @@ def assert_matches_statement(result: DataFrame, name: str, source: str) -> None:
 
 def _layout(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type) for field in table.schema]
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result

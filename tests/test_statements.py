@@ -1,14 +1,45 @@
-"""Every job whose result is stated in SQL returns exactly that."""
+"""Every job whose result is stated in SQL returns exactly that: on sample, awkward and empty tables."""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from carerota.registry import all_jobs
 from carerota.statements import has_statement
-from tests.support import assert_matches_statement
+from tests import awkward
+from tests.support import AS_IF_LARGE, Folder, assert_matches_statement
 
 STATED = {name: function for name, function in all_jobs().items() if has_statement(name)}
 
 
+@pytest.fixture(scope="module")
+def sources(tmp_path_factory, sample):
+    messy, empty = (Folder(tmp_path_factory.mktemp(name)) for name in ("awkward", "empty"))
+    awkward.fill(messy, seed=1)
+    return {"sample": sample, "awkward": messy.path, "empty": empty.path}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sources):
+    """Runs the selected cases a few at a time, since each mostly waits for small Spark stages."""
+
+    def run(name, tables):
+        session, options = spark.newSession(), {}
+        if tables == "awkward":
+            for key, value in AS_IF_LARGE.items():
+                session.conf.set(key, value)
+            if "files_per_batch" in inspect.signature(STATED[name]).parameters:
+                options["files_per_batch"] = 1
+        return STATED[name](session, sources[tables], **options).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_matches_statement(STATED[name](spark, sample), name, sample)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_statement(results, sources, name, tables):
+    assert_matches_statement(results[name, tables].result(), name, sources[tables])
