@@ -16,9 +16,8 @@ from carerota.model import Field, Generated, Table, UniqueKey
 from carerota.model.spec import INSTANT
 from carerota.operators.combine import lookup
 from carerota.operators.ordering import number_rows
-from carerota.operators.rules import LOADED, Offenders, declared_keys, key_values, missing_parents, with_outcome
+from carerota.operators.rules import LOADED, PRIMARY_KEY, KeyTest, key_values, parent_tests, with_outcome
 from carerota.sources.requests import was_given
-from carerota.sources.scratch import materialize
 
 INSERTED = "inserted"
 
@@ -73,21 +72,21 @@ def vet_inserts(
     if table.field("id").default is Generated.SERIAL:
         rows = number_rows(rows.drop("id"), ["request_id"], "id", next_serial(stored[table]))
     else:
-        key = F.when(was_given("id"), F.col("id")).otherwise(new_uuid(table, seed))
-        rows = materialize(rows.withColumn("id", key))
+        rows = rows.withColumn("id", F.when(was_given("id"), F.col("id")).otherwise(new_uuid(table, seed)))
 
-    taken = [_taken(rule, key, rows, stored[table]) for rule, key in declared_keys(table)]
-    vetted = with_outcome(rows, table, [*missing_parents(rows, table, stored), *taken])
-    for rule, key in declared_keys(table):
-        vetted = _refuse_later_holders(materialize(vetted), rule, key)
+    keys = [("primary_key", PRIMARY_KEY), *(("unique", key) for key in table.unique)]
+    taken = [_taken(rule, key, rows, stored[table]) for rule, key in keys]
+    vetted = with_outcome(rows, table, [*parent_tests(table, stored), *taken])
+    for rule, key in keys:
+        vetted = _refuse_later_holders(vetted, rule, key)
     return vetted.replace(LOADED, INSERTED, "outcome")
 
 
-def _taken(rule: str, key: UniqueKey, rows: DataFrame, stored: DataFrame) -> Offenders:
+def _taken(rule: str, key: UniqueKey, rows: DataFrame, stored: DataFrame) -> KeyTest:
     values = key_values(key)
     wanted = rows.withColumns(values).select(*key.columns).distinct()
     in_use = lookup(stored.withColumns(values), wanted, key.columns, "left_semi")
-    return Offenders(rule, values, in_use.select(*key.columns).distinct())
+    return KeyTest(rule, values, in_use.select(*key.columns).distinct())
 
 
 def _refuse_later_holders(rows: DataFrame, rule: str, key: UniqueKey) -> DataFrame:

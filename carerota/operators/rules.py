@@ -1,10 +1,12 @@
 """The declared rules of a table, applied to all of its rows at once.
 
-Rules on single values are column expressions. Rules between rows first reduce a column to the
-few key values that offend, which pre-aggregates any hot key, and then mark the rows that hold one.
+Rules on single values are column expressions. Rules between rows are lookups: in the parent's ids,
+or in the key values that an aggregation has found to be repeated.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from carerota.model import Field, Table, UniqueKey
 from carerota.operators.combine import all_known, mark_matches, union_all
 
 LOADED = "loaded"
+PRIMARY_KEY = UniqueKey(("id",))
 
 # Per rule, in the order of precedence: whether a field declares it, and when a value breaks it.
 _VALUE_RULES = {
@@ -25,12 +28,16 @@ _VALUE_RULES = {
 }
 
 
-class Offenders(NamedTuple):
-    """The distinct ``values`` of a ``key`` for which rows are rejected under ``rule``."""
+class KeyTest(NamedTuple):
+    """A ``rule`` that a row's ``key`` must, or must not, be among the distinct rows of ``values``.
+
+    ``key`` maps columns of ``values`` to expressions on the row. A key that holds a null passes.
+    """
 
     rule: str
     key: Mapping[str, Column]
     values: DataFrame
+    must_match: bool = False
 
 
 def value_tests(table: Table, rule: str) -> list[tuple[Field, Column]]:
@@ -39,11 +46,6 @@ def value_tests(table: Table, rule: str) -> list[tuple[Field, Column]]:
     return [(field, breaks(field, F.col(field.name))) for field in table.fields if declares(field)]
 
 
-def declared_keys(table: Table) -> list[tuple[str, UniqueKey]]:
-    """A table's primary and unique keys, each with the name of its rule."""
-    return [("primary_key", UniqueKey(("id",))), *(("unique", key) for key in table.unique)]
-
-
 def key_values(key: UniqueKey) -> dict[str, Column]:
     """The columns of a key as they are compared, with its stand-ins for null."""
     return {
@@ -63,9 +65,43 @@ def repeated_keys(rows: DataFrame, key: UniqueKey) -> DataFrame:
     )
 
 
-def key_clashes(rows: DataFrame, table: Table) -> list[Offenders]:
-    """The primary and unique keys that rows share. Every side of a clash offends."""
-    return [Offenders(rule, key_values(key), repeated_keys(rows, key)) for rule, key in declared_keys(table)]
+def key_clashes(rows: DataFrame, table: Table) -> list[KeyTest]:
+    """Tests that fail every side of a clash on the primary key or a unique key.
+
+    Where senders redeliver rows, plain copies do not clash on their id.
+    """
+    shared_ids = _ids_of_differing_rows(rows, table) if table.redelivered else repeated_keys(rows, PRIMARY_KEY)
+    return [
+        KeyTest("primary_key", key_values(PRIMARY_KEY), shared_ids),
+        *(KeyTest("unique", key_values(key), repeated_keys(rows, key)) for key in table.unique),
+    ]
+
+
+def parent_tests(table: Table, parents: Mapping[Table, DataFrame]) -> list[KeyTest]:
+    """Tests that each foreign key names a row of ``parents``."""
+    return [
+        KeyTest("foreign_key", {"id": F.col(key.name)}, parents[key.parent], must_match=True)
+        for key in table.foreign_keys
+    ]
+
+
+def with_outcome(rows: DataFrame, table: Table, key_tests: Iterable[KeyTest]) -> DataFrame:
+    """Add ``outcome``: the first rule broken, on values and then in ``key_tests``, or ``loaded``."""
+    columns = rows.columns
+    faults = [F.when(broken, rule) for rule in _VALUE_RULES for _, broken in value_tests(table, rule)]
+    for index, test in enumerate(key_tests):
+        on, found = {f"_key_{name}": name for name in test.key}, f"_found_{index}"
+        keyed = rows.withColumns({mine: test.key[name] for mine, name in on.items()})
+        rows = mark_matches(keyed, test.values, on, found)
+        complete = reduce(and_, (value.isNotNull() for value in test.key.values()))
+        faults.append(F.when(complete & (F.col(found) != test.must_match), test.rule))
+    return rows.select(*columns, F.coalesce(*faults, F.lit(LOADED)).alias("outcome"))
+
+
+def vet(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Drop redelivered copies, and add ``outcome`` under every rule that ``table`` declares."""
+    tests = [*key_clashes(rows, table), *parent_tests(table, parents)]
+    return with_outcome(rows.distinct() if table.redelivered else rows, table, tests)
 
 
 def links_to(children: Iterable[tuple[Table, Field]], tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -83,28 +119,8 @@ def links_to(children: Iterable[tuple[Table, Field]], tables: Mapping[Table, Dat
     )
 
 
-def missing_parents(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> list[Offenders]:
-    """The non-null foreign keys that match no row of ``parents``."""
-    offenders = []
-    for field in table.foreign_keys:
-        named = rows.select(field.name).where(all_known(field.name)).distinct()
-        known = parents[field.parent].select(F.col("id").alias(field.name))
-        missing = named.join(known, field.name, "left_anti")
-        offenders.append(Offenders("foreign_key", {field.name: F.col(field.name)}, missing))
-    return offenders
-
-
-def with_outcome(rows: DataFrame, table: Table, offenders: Iterable[Offenders]) -> DataFrame:
-    """Add ``outcome``: the first rule broken, on values and then among ``offenders``, or ``loaded``."""
-    columns = rows.columns
-    faults = [F.when(broken, rule) for rule in _VALUE_RULES for _, broken in value_tests(table, rule)]
-    for index, (rule, key, values) in enumerate(offenders):
-        rows = rows.withColumns({f"_key_{name}": value for name, value in key.items()})
-        rows = mark_matches(rows, values, {f"_key_{name}": name for name in key}, f"_offends_{index}")
-        faults.append(F.when(F.col(f"_offends_{index}"), rule))
-    return rows.select(*columns, F.coalesce(*faults, F.lit(LOADED)).alias("outcome"))
-
-
-def vet(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Add ``outcome`` under every rule that ``table`` declares."""
-    return with_outcome(rows, table, [*key_clashes(rows, table), *missing_parents(rows, table, parents)])
+def _ids_of_differing_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """Compares rows by a 64-bit hash, so that only ids and hashes are shuffled."""
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*table.columns, *(F.isnull(name) for name in table.columns))
+    return rows.groupBy("id").agg((F.min(content) < F.max(content)).alias("differ")).where("differ")

@@ -38,12 +38,12 @@ def _with_segment(usage: DataFrame, segments: int, seed: int) -> DataFrame:
     point = array_to_vector(F.array(*(F.log1p(name) for name in _COUNTS)))
     points = usage.groupBy(*_COUNTS).count()
     size = points.count()
-    if size == 0:
+    if min(size, segments) < 2:
         return usage.withColumn("segment", F.lit(0))
 
     # Seeding samples by partition, so the layout must follow from the data alone for reruns to agree.
     laid_out = points.repartition(1 + size // _POINTS_PER_PARTITION, *_COUNTS).sortWithinPartitions(*_COUNTS)
-    estimator = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
+    estimator = KMeans(k=min(size, segments), initSteps=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
     model = estimator.fit(laid_out.withColumn("features", point))
 
     loads = [center.sum() for center in model.clusterCenters()]

@@ -30,8 +30,8 @@ def load_tables(raw: Mapping[Table, DataFrame], store: Store) -> dict[Table, Dat
     with store.new_version() as version:
 
         def load(table: Table) -> Routed:
-            rows = raw[table].distinct() if table.redelivered else raw[table]
-            vetted = vet(rows, table, {key.parent: done[key.parent].accepted for key in table.foreign_keys})
+            parents = {key.parent: done[key.parent].accepted for key in table.foreign_keys}
+            vetted = vet(raw[table], table, parents)
             if table is TASK_OCCURRENCE:
                 vetted = stamp_completion(vetted, (F.col("outcome") == LOADED) & (F.col("status") == COMPLETED))
             return version.route(table.name, vetted, LOADED)

@@ -1,6 +1,7 @@
 """Creating empty tables that carry their own comments, defaults, keys and foreign keys.
 
-The declarations travel as column metadata in the Parquet schema, where any Spark reader finds them.
+The declarations are column metadata in each table's Parquet summary file. Spark reads a table's
+schema from that file first, so they stay with the table whatever is appended to it.
 """
 
 import uuid
@@ -17,7 +18,7 @@ from carerota.session import concurrently
 from carerota.sources import files
 from carerota.sources.scratch import fresh_path
 from carerota.sources.store import table_path
-from carerota.sources.tables import Source, literal_rows, locate_tables
+from carerota.sources.tables import Source, literal_rows, read_named
 
 _DEFINITIONS = (
     "table_name string, column_name string, position int, data_type string, required boolean, has_comment boolean"
@@ -47,17 +48,16 @@ def create_task_tables(spark: SparkSession, source: Source, target: str | None =
 
 
 def _create_missing(spark: SparkSession, source: Source, folder: str, tables: Sequence[Table]) -> DataFrame:
-    given = dict(zip(tables, locate_tables(spark, source, tables)))
-    concurrently(spark, lambda table: _checked_schema(spark, table, given[table]), tables)
+    concurrently(spark, lambda table: _checked_schema(spark, source, table), tables)
 
     def create(table: Table) -> StructType:
         path = table_path(folder, table.name)
         if not files.exists(spark, path):
             # Written under another name first, a half-made table is never taken for an existing one.
             draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-            _empty_table(spark, table).write.parquet(draft)
+            _empty_table(spark, table).write.option("parquet.summary.metadata.level", "COMMON_ONLY").parquet(draft)
             files.move(spark, draft, path)
-        return _checked_schema(spark, table, path)
+        return _checked_schema(spark, folder, table)
 
     definitions = [
         (
@@ -74,11 +74,11 @@ def _create_missing(spark: SparkSession, source: Source, folder: str, tables: Se
     return literal_rows(spark, definitions, _DEFINITIONS)
 
 
-def _checked_schema(spark: SparkSession, table: Table, path: str) -> StructType:
-    schema = spark.read.parquet(path).schema
+def _checked_schema(spark: SparkSession, source: Source, table: Table) -> StructType:
+    schema = read_named(spark, source, table.name).schema
     found, declared = schema.simpleString(), table.schema.simpleString()
     if found != declared:
-        raise ValueError(f"{path} has the columns {found}, but {table.name} is declared as {declared}")
+        raise ValueError(f"{table.name} is declared as {declared}, but in {source} it is {found}")
     return schema
 
 

@@ -15,7 +15,7 @@ from carerota.registry import job
 from carerota.session import concurrently
 from carerota.sources.database import Database
 from carerota.sources.store import Store
-from carerota.sources.tables import Source, locate_tables, read_group, read_table
+from carerota.sources.tables import Source, read_group, read_named, read_table
 
 JDBC_URL_SETTING = "spark.carerota.jdbc.url"
 
@@ -29,8 +29,7 @@ _CLUSTERING = {
 
 def read_month(spark: SparkSession, source: Source, table: Table, month: str) -> DataFrame:
     """Read one month (``yyyy-MM`` or ``unknown``) of a clustered table, opening no other's files."""
-    (path,) = locate_tables(spark, source, [table])
-    clustered = spark.read.schema(table.schema.add("month", TEXT)).parquet(path)
+    clustered = read_named(spark, source, table.name, table.schema.add("month", TEXT))
     return clustered.where(F.col("month") == month).drop("month")
 
 

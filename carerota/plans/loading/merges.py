@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carerota.defaults import NOW, SEED
 from carerota.functions.draws import Draws
 from carerota.model import ENCOUNTER, INSERT_REQUEST, PATIENT, TASK, Table
-from carerota.operators.combine import all_known, lookup, mark_matches, union_all
+from carerota.operators.combine import all_known, lookup, mark_matches
 from carerota.operators.inserts import INSERTED, default_value, vet_inserts
 from carerota.registry import job
 from carerota.sources.requests import READABLE, parse_payloads, parse_requests, requests_for, was_given
@@ -16,8 +16,6 @@ from carerota.sources.scratch import materialize
 from carerota.sources.store import QUARANTINE, Store
 from carerota.sources.tables import Source, read_group, read_tables
 
-_DECISIONS = "decision"
-_REFUSED = f"{QUARANTINE}/request"
 _PATIENT_DETAILS = ("name", "gender", "birth_date", "address", "telecom", "active")
 
 
@@ -62,7 +60,7 @@ def upsert_patients(
     parsed = parse_requests(requests, PATIENT).withColumn("outcome", outcome)
 
     with Store(spark, target).new_version() as version:
-        usable = version.route("request", parsed, READABLE).accepted
+        usable = version.route("patient_request", parsed, READABLE).accepted
         # A struct around a value tells "set to null" from "never given".
         latest = usable.groupBy("identifier").agg(
             *(
@@ -96,21 +94,24 @@ def _append(spark: SparkSession, source: Source, store: Store, table: Table, now
     with the decisions on them, so no request is ever appended twice.
     """
     tables = read_group(spark, source, [INSERT_REQUEST, table, *(key.parent for key in table.foreign_keys)])
+    if (working_copy := store.find(table.name)) is not None:
+        tables[table] = working_copy
+    decided, quarantined = f"decision/{table.name}", f"{QUARANTINE}/{table.name}_request"
     requests = requests_for(tables[INSERT_REQUEST], table).distinct()
-    copied = [tables[table]]
-    if store.current():
-        copied, tables[table] = [], store.read_appended(table.name)
-        decided = union_all(store.read_appended(name).select("request_id") for name in (_DECISIONS, _REFUSED))
-        requests = requests.join(decided, "request_id", "left_anti")
+    for name in (decided, quarantined):
+        requests = store.not_yet_in(name, requests, "request_id")
     parsed = materialize(parse_payloads(requests, table))
     readable = F.col("outcome") == READABLE
 
     with store.new_version() as version:
         vetted = vet_inserts(parsed.where(readable).drop("outcome"), table, tables, now, seed)
-        decisions = version.write(_DECISIONS, vetted)
+        decisions = version.added.write(decided, vetted)
         inserted = decisions.where(F.col("outcome") == INSERTED).select(*table.columns)
         refused = decisions.where(F.col("outcome") != INSERTED).unionByName(parsed.where(~readable))
-        version.write_all(
-            {table.name: union_all([*copied, inserted]), _REFUSED: refused.select("request_id", "payload", "outcome")}
+        version.added.write_all(
+            {
+                table.name: inserted if working_copy is not None else tables[table].union(inserted),
+                quarantined: refused.select("request_id", "payload", "outcome"),
+            }
         )
-    return store.read_appended(_DECISIONS)
+    return store.read(decided)

@@ -9,7 +9,7 @@ from carerota.plans.prescribing import medications, oversight
 from carerota.registry import Job, job
 from carerota.session import concurrently
 from carerota.sources.store import Store
-from carerota.sources.tables import Source, current_folders, literal_rows
+from carerota.sources.tables import Source, literal_rows, pin
 
 _ABOUT_ONE_PATIENT = (lookups.patient_encounters, lookups.patient_observations)
 _ABOUT_EVERYONE = (
@@ -36,12 +36,12 @@ def answer_clinical_questions(
 
     Returns the number of rows written for each answer.
     """
-    folders = current_folders(spark, source)
+    pinned = pin(spark, source)
     with Store(spark, target).new_version() as version:
 
         def answer(question: Job) -> tuple[str, int]:
             parameters = {"patient_id": patient_id} if question in _ABOUT_ONE_PATIENT else {}
-            written = version.write(question.__name__, question(spark, folders, **parameters))
+            written = version.write(question.__name__, question(spark, pinned, **parameters))
             return question.__name__, written.count()
 
         counts = concurrently(spark, answer, (*_ABOUT_ONE_PATIENT, *_ABOUT_EVERYONE))

@@ -92,8 +92,8 @@ def overdue_occurrences(
     A day's notices are issued once. A rerun for the same day returns them and adds nothing.
     """
     outbox = Store(spark, f"{Store(spark, target).root}/{today.isoformat()}")
-    if issued := outbox.current():
-        return issued.read("notice")
+    if outbox.current():
+        return outbox.read("notice")
 
     occurrences, assignments, tasks = read_tables(spark, source, TASK_OCCURRENCE, TASK_ASSIGNMENT, TASK)
     overdue = with_responsible_person(occurrences.where(_is_overdue(today)), assignments)

@@ -1,11 +1,13 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,9 +38,18 @@ def move(spark: SparkSession, origin: str, destination: str) -> None:
         raise OSError(f"cannot move {origin} to {destination}")
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends, and fail if it exists."""
+def create_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a new folder that is removed when the application ends, and fail if it exists.
+
+    Returns a function that removes it sooner.
+    """
     system, location = _locate(spark, folder)
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"cannot create {folder}")
     system.deleteOnExit(location)
+
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +22,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. It also tells Spark the true
     size of the rows, so a later join broadcasts them exactly when they are small.
     """
-    spark = rows.sparkSession
-    folder = fresh_path(spark, "scratch")
-    files.create_temporary_folder(spark, folder)
+    folder = fresh_path(rows.sparkSession, "scratch")
+    files.create_temporary_folder(rows.sparkSession, folder)
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a ``with`` block, for applications that never end."""
+    folder = fresh_path(rows.sparkSession, "scratch")
+    remove = files.create_temporary_folder(rows.sparkSession, folder)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,25 +1,27 @@
 """Output folders in which a set of tables appears all at once or not at all.
 
-Every run writes a new version and, as its last step, creates a marker::
+Every run, and every batch of a stream, writes a new version and as its last step creates a marker::
 
-    target/v00000001-9f3c2a1b/patient.parquet/
-    target/v00000001-9f3c2a1b/quarantine/patient.parquet/outcome=not_null/
+    target/v00000001-9f3c2a1b/patient.parquet/                    a table in full
+    target/v00000001-9f3c2a1b/quarantine/patient.parquet/         its refused rows, by outcome
+    target/v00000002-04d7be55/added/encounter.parquet/            rows appended to a table
+    target/v00000003-c1a90e37/changed/task_occurrence/id.parquet/ rows that replace others by id
     target/_published/v00000001-9f3c2a1b
 
 Readers go by the markers, so they never see what a stopped run left behind. Nothing is ever
 overwritten or removed. One job at a time may write to a target.
 """
 
-from __future__ import annotations
-
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carerota.session import concurrently
 from carerota.sources import files
@@ -48,7 +50,12 @@ class Version:
 
     spark: SparkSession
     folder: str
-    number: int
+    number: int = 0
+
+    @property
+    def added(self) -> "Version":
+        """Where to write rows that are appended to a table instead of replacing it."""
+        return replace(self, folder=f"{self.folder}/added")
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
@@ -56,9 +63,6 @@ class Version:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return its rows as stored."""
         rows.write.parquet(self.path(name), partitionBy=partition_by)
@@ -93,6 +97,37 @@ class Version:
         return Routed(kept, kept.withColumn("outcome", F.lit(accepted)).unionByName(others))
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables as a fixed list of versions, oldest first, leaves them."""
+
+    spark: SparkSession
+    versions: Sequence[Version]
+
+    def find(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """A table's last full copy with the rows added or changed since; None if it has neither."""
+        parts, changes, keys = [], [], []
+        for version in reversed(self.versions):
+            if version.has(name):
+                parts.append(version.path(name))
+                break
+            if version.added.has(name):
+                parts.append(version.added.path(name))
+            elif found := files.list_names(self.spark, f"{version.folder}/changed/{name}"):
+                keys = found[0].removesuffix(".parquet").split("+")
+                changes.append(self._read([f"{version.folder}/changed/{name}/{found[0]}"], schema))
+        rows = self._read(parts, schema) if parts else None
+        if not changes:
+            return rows
+        changed = _newest_per_key(changes, keys)
+        return changed if rows is None else changed.unionByName(rows.join(changed, keys, "left_anti"))
+
+    def _read(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+        # The option lets partition folders be found under more than one version.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", len(paths) > 1)
+        return (reader.schema(schema) if schema else reader).parquet(*paths)
+
+
 class Store:
     """The versions under one target folder. Without a target, a fresh shared folder is used."""
 
@@ -109,6 +144,21 @@ class Store:
         """The latest published version, if there is one."""
         return next(reversed(self.versions()), None)
 
+    def find(self, name: str) -> DataFrame | None:
+        """A table as published, or None if it never was."""
+        return Snapshot(self.spark, self.versions()).find(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A table as published."""
+        if (rows := self.find(name)) is None:
+            raise FileNotFoundError(f"no table {name} has been published in {self.root}")
+        return rows
+
+    def not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` a published table does not hold; all of them if there is none."""
+        earlier = self.find(name)
+        return rows if earlier is None else rows.join(earlier.select(key), key, "left_anti")
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
         """Give a version to write to, and publish it if the ``with`` block ends without error."""
@@ -118,17 +168,25 @@ class Store:
         yield Version(self.spark, f"{self.root}/{name}", number)
         files.create_marker(self.spark, f"{self.root}/{_MARKERS}/{name}")
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table that every version writes in full."""
-        return self._require_versions()[-1].read(name)
-
-    def read_appended(self, name: str) -> DataFrame:
-        """Read a table to which every version adds rows."""
-        paths = [version.path(name) for version in self._require_versions()]
-        # The option lets partition folders be found under more than one version.
-        return self.spark.read.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+    def upsert(
+        self, version: Version, name: str, changed: DataFrame, keys: Sequence[str], copy_every: int = 20
+    ) -> DataFrame:
+        """Replace or add rows by their non-null ``keys`` in a new version, and return them as stored.
 
-    def _require_versions(self) -> list[Version]:
-        if versions := self.versions():
-            return versions
-        raise FileNotFoundError(f"nothing has been published in {self.root}")
+        Only the changed rows are written. Every ``copy_every`` versions the whole table is too,
+        so that a reader never has more versions than that to merge.
+        """
+        stored = version.write(f"changed/{name}/{'+'.join(keys)}", changed)
+        if version.number and version.number % copy_every == 0:
+            version.write(name, Snapshot(self.spark, [*self.versions(), version]).find(name))
+        return stored
+
+
+def _newest_per_key(newest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(newest_first) == 1:
+        return newest_first[0]
+    aged = (
+        rows.select(*keys, F.struct("*").alias("_row"), F.lit(age).alias("_age"))
+        for age, rows in enumerate(newest_first)
+    )
+    return reduce(DataFrame.union, aged).groupBy(*keys).agg(F.min_by("_row", "_age").alias("_row")).select("_row.*")

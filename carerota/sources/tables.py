@@ -1,8 +1,8 @@
 """Reading the declared tables from a source.
 
 A source is a folder that holds ``<table>.parquet`` for each table, or the target of an earlier
-job, which stands for its latest published version. Given several, each table comes from the first
-that has it, so a job's output can be laid over the tables that it did not change.
+job, which stands for what has been published there. Given a list, each table comes from the first
+entry that has it, so a job's output can be laid over the tables that it did not change.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,38 +13,33 @@ from pyspark.sql.types import StructType
 
 from carerota.model import Table
 from carerota.sources import files
-from carerota.sources.store import Store, table_path
+from carerota.sources.store import Snapshot, Store, Version, table_path
 
-Source = str | list[str]
+Source = str | Sequence[str | Snapshot]
 
 
-def current_folders(spark: SparkSession, source: Source) -> list[str]:
-    """The folders that a source stands for now, which later versions leave as they are."""
-    folders = []
-    for entry in source if isinstance(source, list) else [source]:
-        published = Store(spark, entry).current()
-        folders.append(published.folder if published else entry)
-    return folders
-
-
-def locate_tables(spark: SparkSession, source: Source, tables: Iterable[Table]) -> list[str]:
-    """The path of each table. Versions are settled once, so the tables belong together."""
-    folders = current_folders(spark, source)
+def pin(spark: SparkSession, source: Source) -> list[Snapshot]:
+    """A source as it is now. Versions that are published later do not change it."""
+    return [
+        layer
+        if isinstance(layer, Snapshot)
+        else Snapshot(spark, [Version(spark, str(layer)), *Store(spark, layer).versions()])
+        for layer in _layers(source)
+    ]
 
-    def locate(table: Table) -> str:
-        *preferred, last = (table_path(folder, table.name) for folder in folders)
-        return next((path for path in preferred if files.exists(spark, path)), last)
 
-    return [locate(table) for table in tables]
+def read_named(spark: SparkSession, source: Source, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read any table of a source, with the given schema or else its own."""
+    for layer in pin(spark, source):
+        if (rows := layer.find(name, schema)) is not None:
+            return rows
+    raise FileNotFoundError(f"the source has no table {name}")
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
-    """Read tables with their declared schemas."""
-    paths = locate_tables(spark, source, tables)
-    return [
-        spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
-        for table, path in zip(tables, paths)
-    ]
+    """Read tables with their declared schemas, all as of the same moment."""
+    pinned = pin(spark, source)
+    return [read_named(spark, pinned, table.name, table.schema).selectExpr(*table.columns) for table in tables]
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -58,8 +53,12 @@ def read_group(spark: SparkSession, source: Source, tables: Sequence[Table]) ->
 
 
 def stream_table(spark: SparkSession, source: Source, table: Table, files_per_batch: int) -> DataFrame:
-    """Read a table's files as they arrive, with its declared schema."""
-    folder, name = locate_tables(spark, source, [table])[0].rsplit("/", 1)
+    """Read the files that arrive in a plain folder's ``<table>.parquet``, with the declared schema."""
+    paths = (table_path(layer, table.name) for layer in _layers(source))
+    inbox = next((path for path in paths if files.exists(spark, path)), None)
+    if inbox is None:
+        raise FileNotFoundError(f"the source has no {table.name}.parquet to watch")
+    folder, name = inbox.rsplit("/", 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files whose modification time is a week behind the newest one's.
     reader = reader.option("maxFileAge", "36500d")
@@ -72,3 +71,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [()] * len(schema)
     return spark.createDataFrame(pa.table(dict(zip(schema.names, columns))), schema)
+
+
+def _layers(source: Source) -> Sequence[str | Snapshot]:
+    return source if isinstance(source, list | tuple) else [source]

@@ -12,8 +12,7 @@ from carerota.plans.encounters.visits import latest_per_patient
 from carerota.registry import job
 from carerota.sources.store import Store, Version
 from carerota.sources.tables import Source, stream_table
-from carerota.streaming.runner import FILES_PER_BATCH, publish_batches
-from carerota.streaming.upserts import UpsertTable
+from carerota.streaming.runner import FILES_PER_BATCH, keep_current, publish_batches
 
 
 @job
@@ -26,10 +25,8 @@ def stream_latest_encounter(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each patient's most recent dated encounter and their number of encounters current."""
-    table = UpsertTable(Store(spark, target), "latest_encounter", ["patient_id"])
     latest = latest_per_patient(dated(stream_table(spark, source, ENCOUNTER, files_per_batch)))
-    publish_batches(latest, table.store, table.upsert, poll_seconds)
-    return table.read()
+    return keep_current(latest, Store(spark, target), "latest_encounter", ["patient_id"], poll_seconds)
 
 
 @job
@@ -48,7 +45,6 @@ def stream_cohort_retention(
     A batch takes its patients out of their cohorts, works them out anew and puts them back.
     """
     store = Store(spark, target)
-    patients = UpsertTable(store, "first_visit", ["patient_id"])
 
     def tally(firsts: DataFrame, sign: int) -> DataFrame:
         return firsts.select(
@@ -60,11 +56,11 @@ def stream_cohort_retention(
     def revise(visits: DataFrame, version: Version) -> None:
         entries = []
         if store.current():
-            before = patients.read().join(visits.select("patient_id").distinct(), "patient_id", "left_semi")
+            before = store.read("first_visit").join(visits.select("patient_id").distinct(), "patient_id", "left_semi")
             remembered = before.select("patient_id", F.explode(F.array("first_date", "return_date")))
             visits = visits.union(remembered)
             entries += [store.read("cohort"), tally(before, -1)]
-        entries.append(tally(patients.upsert(first_visits(visits), version), 1))
+        entries.append(tally(store.upsert(version, "first_visit", first_visits(visits), ["patient_id"]), 1))
         totals = (F.sum(name).alias(name) for name in ("cohort_size", "retained_patients"))
         version.write("cohort", union_all(entries).groupBy("yearmonth").agg(*totals).where("cohort_size > 0"))
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from carerota.model import ENCOUNTER, OBSERVATION, PATIENT
 from carerota.operators.combine import all_known, lookup
-from carerota.operators.rules import LOADED, missing_parents, with_outcome
+from carerota.operators.rules import LOADED, parent_tests, with_outcome
 from carerota.registry import job
+from carerota.sources.scratch import materialized
 from carerota.sources.store import QUARANTINE, Store, Version
 from carerota.sources.tables import Source, read_group, stream_table
-from carerota.streaming.runner import FILES_PER_BATCH, cached, drop_copies, publish_batches
+from carerota.streaming.runner import FILES_PER_BATCH, drop_copies, publish_batches
 
 
 @job
@@ -28,16 +29,15 @@ def stream_land_observations(
 
     def land(batch: DataFrame, version: Version) -> None:
         parents = read_group(spark, source, [PATIENT, ENCOUNTER])
-        with cached(batch):
-            vetted = with_outcome(batch, OBSERVATION, missing_parents(batch, OBSERVATION, parents))
-            version.route(OBSERVATION.name, vetted, LOADED)
+        vetted = with_outcome(batch, OBSERVATION, parent_tests(OBSERVATION, parents))
+        version.added.route(OBSERVATION.name, vetted, LOADED)
 
     store = Store(spark, target)
     arrivals = drop_copies(stream_table(spark, source, OBSERVATION, files_per_batch), ["id"])
     publish_batches(arrivals, store, land, poll_seconds)
 
-    loaded = store.read_appended(OBSERVATION.name).withColumn("outcome", F.lit(LOADED))
-    quarantined = store.read_appended(f"{QUARANTINE}/{OBSERVATION.name}")
+    loaded = store.read(OBSERVATION.name).withColumn("outcome", F.lit(LOADED))
+    quarantined = store.read(f"{QUARANTINE}/{OBSERVATION.name}")
     return loaded.unionByName(quarantined).select("id", "patient_id", "recorded_at", "outcome")
 
 
@@ -54,8 +54,9 @@ def stream_encounter_observations(
     """Attach measurements to the encounter that they follow within ``hours``, whichever arrives first.
 
     A stream-to-stream join without a watermark would keep every measurement for ever, and all of
-    one encounter's in one task. Here a measurement is held, in the table ``waiting``, only until
-    its encounter is in the table ``visit``. Returns the matches so far.
+    one encounter's in one task. Here the state holds one row per encounter, which comes out again
+    in every batch that mentions it, and the join happens inside the batch. Measurements are held
+    only while their encounter is missing. Returns the matches so far.
     """
     readings = (
         stream_table(spark, source, OBSERVATION, files_per_batch)
@@ -63,27 +64,27 @@ def stream_encounter_observations(
         .select(F.col("id").alias("observation_id"), "patient_id", "type", "value", "recorded_at", "encounter_id")
     )
     visits = stream_table(spark, source, ENCOUNTER, files_per_batch).select(
-        F.col("id").alias("encounter_id"), "practitioner_id", "encounter_date"
+        F.col("id").alias("encounter_id"), F.struct("practitioner_id", "encounter_date").alias("visit")
     )
-    start = F.col("encounter_date")
+    mentioned = (
+        visits.unionByName(readings.select("encounter_id"), allowMissingColumns=True)
+        .groupBy("encounter_id")
+        .agg(F.max("visit").alias("visit"))
+    )
+    start = F.col("visit.encounter_date")
     in_time = F.col("recorded_at").between(start, F.timestamp_add("HOUR", F.lit(hours), start))
     store = Store(spark, target)
 
     def attach(batch: DataFrame, version: Version) -> None:
-        with cached(batch):
-            pending = batch.where(all_known("observation_id")).select(*readings.columns)
-            known = arrived = batch.where(F.col("observation_id").isNull()).select(*visits.columns)
+        with materialized(batch) as rows:
+            pending = rows.where(all_known("observation_id")).select(*readings.columns)
             if store.current():
                 pending = pending.unionByName(store.read("waiting"))
-                known = arrived.unionByName(store.read_appended("visit"))
-            version.write_all(
-                {
-                    "visit": arrived,
-                    "match": lookup(pending, known, "encounter_id", "inner").where(in_time),
-                    "waiting": lookup(pending, known, "encounter_id", "left_anti"),
-                }
-            )
+            known = rows.where(all_known("visit")).select(*visits.columns)
+            matches = lookup(pending, known, "encounter_id", "inner").where(in_time)
+            version.added.write("match", matches.select(*readings.columns, "visit.*"))
+            version.write("waiting", lookup(pending, known, "encounter_id", "left_anti"))
 
-    both = drop_copies(readings, ["observation_id"]).unionByName(visits, allowMissingColumns=True)
+    both = drop_copies(readings, ["observation_id"]).unionByName(mentioned, allowMissingColumns=True)
     publish_batches(both, store, attach, poll_seconds)
-    return store.read_appended("match")
+    return store.read("match")

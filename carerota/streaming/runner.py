@@ -1,7 +1,6 @@
 """Running a stream so that each batch is published exactly once, and dropping redelivered rows."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -78,14 +78,12 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, poll_se
             write(literal_rows(spark, [], stream.schema), version)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch that is read more than once, so that its stateful operators run only once."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def keep_current(
+    aggregated: DataFrame, store: Store, name: str, keys: Sequence[str], poll_seconds: int | None
+) -> DataFrame:
+    """Run a streaming aggregation, upserting its changed rows into a table, and return that table."""
+    publish_batches(aggregated, store, lambda batch, version: store.upsert(version, name, batch, keys), poll_seconds)
+    return store.read(name)
 
 
 def _last_number(store: Store) -> int:

@@ -15,10 +15,10 @@ from carerota.operators.recurrence import due_count, expand_rules, is_valid_rule
 from carerota.plans.tasks.status import APPLIED, net_changes, vet_updates, with_changes_applied
 from carerota.registry import job
 from carerota.sources.requests import READABLE, parse_payloads, requests_for
+from carerota.sources.scratch import materialized
 from carerota.sources.store import QUARANTINE, Store, Version
 from carerota.sources.tables import Source, literal_rows, read_tables, stream_table
-from carerota.streaming.runner import FILES_PER_BATCH, drop_copies, publish_batches
-from carerota.streaming.upserts import UpsertTable
+from carerota.streaming.runner import FILES_PER_BATCH, drop_copies, keep_current, publish_batches
 
 # What a stored occurrence remembers of its updates. Each is a maximum, so order and copies do not matter.
 _REMEMBERED = ("last_status", "last_assignee", "ever_completed", "last_changed_at")
@@ -38,21 +38,24 @@ def stream_occurrence_status(
     Refused updates are quarantined once. Returns the occurrences that have been updated.
     """
     occurrences, people = read_tables(spark, source, TASK_OCCURRENCE, PERSON)
-    no_changes = net_changes(literal_rows(spark, [], OCCURRENCE_UPDATE.schema)).select(*_REMEMBERED)
-    store = Store(spark, target)
-    table = UpsertTable(store, TASK_OCCURRENCE.name, ["id"], occurrences.unionByName(no_changes, True))
+    store, name = Store(spark, target), TASK_OCCURRENCE.name
+    if not store.current():
+        no_changes = net_changes(literal_rows(spark, [], OCCURRENCE_UPDATE.schema)).select(*_REMEMBERED)
+        with store.new_version(0) as start:
+            start.write(name, occurrences.unionByName(no_changes, allowMissingColumns=True))
 
     def merge(batch: DataFrame, version: Version) -> None:
-        updates = batch.distinct()
-        if store.current():
-            updates = updates.join(store.read_appended(f"{QUARANTINE}/update"), "update_id", "left_anti")
-        valid = version.route("update", vet_updates(updates, occurrences, people), APPLIED).accepted
-        news = net_changes(valid).select("id", F.struct(*_REMEMBERED).alias("new"))
-        merged = {name: F.greatest(name, f"new.{name}") for name in _REMEMBERED}
-        table.upsert(with_changes_applied(table.read().join(news, "id").withColumns(merged).drop("new")), version)
+        updates = store.not_yet_in(f"{QUARANTINE}/update", batch.distinct(), "update_id")
+        with materialized(vet_updates(updates, occurrences, people)) as vetted:
+            valid = F.col("outcome") == APPLIED
+            version.added.write(f"{QUARANTINE}/update", vetted.where(~valid))
+            news = net_changes(vetted.where(valid)).select("id", F.struct(*_REMEMBERED).alias("new"))
+            maxima = {column: F.greatest(column, f"new.{column}") for column in _REMEMBERED}
+            touched = store.read(name).join(news, "id").withColumns(maxima).drop("new")
+            store.upsert(version, name, with_changes_applied(touched), ["id"])
 
     publish_batches(stream_table(spark, source, OCCURRENCE_UPDATE, files_per_batch), store, merge, poll_seconds)
-    updated = table.read().where(all_known("last_changed_at"))
+    updated = store.read(name).where(all_known("last_changed_at"))
     return updated.select("id", "status", "assigned_person_id", "completed_at", "last_changed_at")
 
 
@@ -71,12 +74,10 @@ def stream_completion_notices(
 
     def notify(batch: DataFrame, version: Version) -> None:
         valid = vet_updates(batch.distinct(), occurrences, people).where(F.col("outcome") == APPLIED)
-        completed = valid.select("occurrence_id").distinct()
-        if store.current():
-            completed = completed.join(store.read_appended("outbox"), "occurrence_id", "left_anti")
+        completed = store.not_yet_in("outbox", valid.select("occurrence_id").distinct(), "occurrence_id")
         slots = occurrences.select(F.col("id").alias("occurrence_id"), "task_id", "occurrence_date")
         notices = lookup(completed.join(slots, "occurrence_id"), tasks.select("id", "title"), {"task_id": "id"})
-        version.write("outbox", notices)
+        version.added.write("outbox", notices)
 
     reports = (
         stream_table(spark, source, OCCURRENCE_UPDATE, files_per_batch)
@@ -84,7 +85,7 @@ def stream_completion_notices(
         .select("occurrence_id", "status", "assigned_person_id")
     )
     publish_batches(reports, store, notify, poll_seconds)
-    return store.read_appended("outbox")
+    return store.read("outbox")
 
 
 @job
@@ -114,9 +115,7 @@ def stream_hourly_status_changes(
         .groupBy("hour_start", "status")
         .agg(F.count("*").alias("updates"), F.count_if("late").alias("late_updates"))
     )
-    table = UpsertTable(Store(spark, target), "hourly_status_changes", ["hour_start", "status"])
-    publish_batches(counts, table.store, table.upsert, poll_seconds)
-    return table.read()
+    return keep_current(counts, Store(spark, target), "hourly_status_changes", ["hour_start", "status"], poll_seconds)
 
 
 @job
@@ -144,11 +143,11 @@ def stream_schedule_new_tasks(
 
     def schedule(batch: DataFrame, version: Version) -> None:
         rules = fill_defaults(parse_payloads(batch, TASK), TASK, NOW).drop("id", "created_at", "given")
-        scheduled = version.route("request", rules.withColumn("outcome", outcome), "scheduled").accepted
-        slots = expand_rules(scheduled, "request_id", due_count(horizon))
-        version.write("occurrence", slots.select("request_id", "occurrence_date", F.lit(NOT_STARTED).alias("status")))
+        scheduled = version.added.route("task_request", rules.withColumn("outcome", outcome), "scheduled").accepted
+        slots = expand_rules(scheduled, "request_id", due_count(horizon)).select("request_id", "occurrence_date")
+        version.added.write("occurrence", slots.withColumn("status", F.lit(NOT_STARTED)))
 
     store = Store(spark, target)
     requests = requests_for(stream_table(spark, source, INSERT_REQUEST, files_per_batch), TASK)
     publish_batches(drop_copies(requests, ["request_id"]), store, schedule, poll_seconds)
-    return store.read_appended("occurrence")
+    return store.read("occurrence")

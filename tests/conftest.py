@@ -1,11 +1,13 @@
 """A shared session, and folders of tables for the tests to read and write."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from carerota.session import build_session, temporary_settings
+from carerota.sources import files
 from tests.support import AS_IF_LARGE, Folder
 
 
@@ -51,3 +53,19 @@ def target(tmp_path) -> str:
 def as_if_large(spark):
     with temporary_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def stopped_before_publishing(monkeypatch):
+    """A ``with`` block in which a job writes everything and then dies instead of publishing it."""
+
+    def stop(spark, path):
+        raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "create_marker", stop)
+            yield
+
+    return block

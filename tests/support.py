@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with SQL."""
 
+import io
 import uuid
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -75,6 +77,13 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(in_order(result, *columns), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after the rows were collected, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(source: str, text: str) -> pa.Table:
     """Run SQL in DuckDB over a source's tables."""
     with duckdb.connect() as database:
