@@ -72,6 +72,8 @@ def _add_job_options(command: argparse.ArgumentParser, function: Job) -> None:
             command.add_argument(flag, required=True, metavar="FOLDER", help="where the job writes its tables")
         elif typing.get_origin(kind) is Mapping:
             command.add_argument(flag, action=_KeyValues, metavar="KEY=VALUE", help="may be repeated")
+        elif parameter.default is parameter.empty:
+            command.add_argument(flag, type=kind, required=True)
         else:
             parse = _PARSERS.get(kind, kind)
             command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")

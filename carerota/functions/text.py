@@ -28,7 +28,7 @@ def leading_number(reading: Column) -> Column:
 
 def daily_milligrams(dosage: Column) -> Column:
     """Milligrams per day for a dosage such as ``50mg twice daily``; null for any other wording."""
-    return _captured_number(dosage, _DOSAGE) * F.when(F.lower(dosage).contains("twice"), 2).otherwise(1)
+    return _captured_number(dosage, _DOSAGE) * F.when(dosage.rlike("(?i)twice"), 2).otherwise(1)
 
 
 def _captured_number(text: Column, pattern: str) -> Column:

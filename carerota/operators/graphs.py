@@ -5,7 +5,7 @@ Every pass is written to scratch space, so plans stay short and a lost executor
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carerota.operators.combine import all_known, lookup
@@ -29,9 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes that chains of links ``(a, b)`` connect.
 
     Returns ``node``, ``component`` (its lowest node) and ``size`` for each node that is linked to
-    another. In every pass each node merges into its neighbour with the lowest hash, which shrinks
-    any graph by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    another. In every pass the nodes merge into those with the lowest hash in a neighbourhood, which
+    shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
     links = _simplified(links)
     merges = []
@@ -58,9 +58,23 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(links: DataFrame, salt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
+    """Lead each node to the lowest hash around its lowest neighbour.
+
+    Looking from the neighbour lets a hub take all of its leaves along in a single pass.
+    """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(salt), node).alias("hash"), F.col(node).alias("node"))
+
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    choices = (
+        ends.where(all_known("node"))
+        .groupBy("node")
+        .agg(F.min(ranked("other")).alias("lowest"))
+        .withColumns({"via": F.col("lowest.node"), "leader": F.least(ranked("node"), "lowest")["node"]})
+    )
+    followed = lookup(choices.select("node", "via"), choices.select("node", "leader"), {"via": "node"})
+    return materialize(followed.drop("via"))
 
 
 def prerequisite_levels(edges: DataFrame) -> DataFrame:

@@ -22,16 +22,6 @@ from carerota.sources.requests import was_given
 INSERTED = "inserted"
 
 
-def as_submitted(rows: DataFrame, table: Table) -> DataFrame:
-    """Bring rows that have a ``request_id`` and some of a table's columns into the form above."""
-    given = [name for name in table.columns if name in rows.columns]
-    typed = {
-        field.name: (F.col(field.name) if field.name in given else F.lit(None)).cast(field.type)
-        for field in table.fields
-    }
-    return rows.withColumns({**typed, "given": F.lit(given).cast("array<string>")})
-
-
 def default_value(field: Field, now: datetime) -> Column:
     """What an absent field becomes. Keys are made separately, and are null here."""
     if field.default is Generated.LOAD_TIME:

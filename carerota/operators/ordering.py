@@ -55,17 +55,18 @@ def _add_earlier_ranges(rows: DataFrame, name: str, size: Column) -> DataFrame:
     )
 
 
-def rank_rows(rows: DataFrame, by: str, descending: bool = False) -> DataFrame:
+def rank_rows(rows: DataFrame, by: str, descending: bool = False, key: str = "id") -> DataFrame:
     """Sort rows by a column and add ``position``: 1 plus the number of rows strictly before.
 
     Null counts as the greatest value, as in most SQL databases. Only the distinct values are
-    ranked, so any number of rows may tie.
+    ranked and tied rows are sorted by ``key``, so any number of them may tie.
     """
     order = F.desc_nulls_first(by) if descending else F.asc_nulls_last(by)
     ranked = total_before(rows.groupBy(by).count(), [order], "count", "_before")
     # Inside a struct, a null is a value like any other and finds its position too.
     positions = ranked.select(F.struct(by).alias("_value"), (F.col("_before") + 1).alias("position"))
-    return lookup(rows.withColumn("_value", F.struct(by)), positions, "_value").drop("_value").orderBy("position")
+    placed = lookup(rows.withColumn("_value", F.struct(by)), positions, "_value")
+    return placed.drop("_value").orderBy("position", key)
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:

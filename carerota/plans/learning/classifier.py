@@ -1,5 +1,6 @@
 """Training, saving and applying a logistic regression on coarse features."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,6 +13,8 @@ from carerota.sources.scratch import materialize
 from carerota.sources.store import Version
 from carerota.sources.tables import literal_rows
 
+_log = logging.getLogger(__name__)
+
 Features = Mapping[str, Column]
 
 _REGULARIZATION = 1e-3
@@ -52,6 +55,7 @@ def evaluate(held_out: DataFrame, label: str) -> DataFrame:
     rows, positives = outcomes.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label, numBins=0)
     area = evaluator.evaluate(outcomes) if 0 < positives < rows else None
+    _log.info("area under the ROC curve for %s on %d held-out rows: %s", label, rows, area)
     schema = "held_out_rows bigint, positives bigint, area_under_roc double"
     return literal_rows(held_out.sparkSession, [(rows, positives, area)], schema)
 

@@ -12,7 +12,7 @@ from carerota.model.spec import TEXT
 from carerota.operators.combine import union_all
 from carerota.operators.ordering import number_stored_rows
 from carerota.registry import job
-from carerota.session import concurrently
+from carerota.session import concurrently, is_local
 from carerota.sources.database import Database
 from carerota.sources.store import Store
 from carerota.sources.tables import Source, read_group, read_named, read_table
@@ -84,7 +84,7 @@ def export_to_database(
     ``url`` defaults to the setting ``spark.carerota.jdbc.url``. With neither, the tables go to a
     throwaway database inside the Spark process, which serves as a dry run in local mode only.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None) or f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    url = url or spark.conf.get(JDBC_URL_SETTING, None) or _dry_run_url(spark)
     database = Database(url, options or {}, connections)
     tables = read_group(spark, source, CLINICAL_TABLES)
 
@@ -98,6 +98,12 @@ def export_to_database(
     return union_all(totals)
 
 
+def _dry_run_url(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise ValueError(f"give url, or set {JDBC_URL_SETTING}, to a database that every executor can reach")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def _control_totals(table: Table, rows: DataFrame) -> DataFrame:
     text_lengths = (F.sum(F.length(field.name)) for field in table.fields if field.type == TEXT)
     return rows.agg(

@@ -32,7 +32,7 @@ _OBSERVATION_VALUES = (90, 140)
 _OBSERVATION_UNITS = ("mmHg", "bpm", "°C")
 _MEDICATIONS = ("Aspirin", "Metformin", "Lisinopril", "Ibuprofen")
 _DOSE_MG = (5, 500)
-_DOSE_FREQUENCIES = ("once", "twice")
+_DOSE_FREQUENCIES = ("once daily", "twice daily")
 
 # Made-up words for the free-text columns.
 _GIVEN_NAMES = ("Alva", "Bram", "Cleo", "Dov", "Edda", "Finn", "Gita", "Hugo", "Ines", "Joss", "Kaia", "Lev")
@@ -113,7 +113,7 @@ def _identity(draws: Draws) -> dict[str, Column]:
     return {
         "identifier": draws.uuid("identifier"),
         "name": F.concat_ws(" ", given, family),
-        "telecom": F.concat(F.lower(F.concat_ws(".", given, family, draws.key)), F.lit("@example.org")),
+        "telecom": F.concat(F.concat_ws(".", given, family, draws.key), F.lit("@example.org")),
     }
 
 
@@ -156,7 +156,7 @@ def _medication_request(draws: Draws, now: datetime) -> dict[str, Column]:
     dose, frequency = draws.integer("dose", *_DOSE_MG), draws.choice("frequency", _DOSE_FREQUENCIES)
     return {
         "medication_name": draws.choice("medication", _MEDICATIONS),
-        "dosage": F.format_string("%dmg %s daily", dose, frequency),
+        "dosage": F.concat(dose, F.lit("mg "), frequency),
         "status": draws.choice("status", PRESCRIPTION_STATUSES),
     }
 

@@ -74,7 +74,7 @@ def dependency_report(tasks: DataFrame, occurrences: DataFrame, dependencies: Da
         dependencies = lookup(dependencies, tasks.select("id"), {end: "id"}, "left_semi")
     known = materialize(dependencies.select(*TASK_DEPENDENCY.columns).distinct())
     places = materialize(order_tasks(tasks, known))
-    blocked = blocked_occurrences(occurrences, known)
+    blocked = materialize(blocked_occurrences(occurrences, known))
     unblocked = places.join(blocked.select("task_id").distinct(), "task_id", "left_anti")
     return unblocked.unionByName(lookup(blocked, places, "task_id"), allowMissingColumns=True)
 

@@ -47,6 +47,21 @@ def parse_requests(requests: DataFrame, table: Table) -> DataFrame:
     return parse_payloads(requests_for(requests, table).distinct(), table)
 
 
+def as_parsed(rows: DataFrame, table: Table) -> DataFrame:
+    """Bring rows with a ``request_id`` and some of a table's columns into the form of parsed requests."""
+    given = [name for name in rows.columns if name != "request_id"]
+    if unknown := set(given) - set(table.columns):
+        raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
+    values = {name: F.col(name) for name in given}
+    return rows.select(
+        F.col("request_id").cast("bigint"),
+        F.to_json(F.struct(*given), {"ignoreNullFields": "false"}).alias("payload"),
+        F.lit(READABLE).alias("outcome"),
+        F.lit(given).cast("array<string>").alias("given"),
+        *(values.get(field.name, F.lit(None)).cast(field.type).alias(field.name) for field in table.fields),
+    )
+
+
 def readable_rows(parsed: DataFrame) -> DataFrame:
     """The ``request_id``, ``given`` and typed columns of the parsed requests that are readable."""
     return parsed.where(F.col("outcome") == READABLE).drop("payload", "outcome")

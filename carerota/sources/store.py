@@ -134,6 +134,7 @@ class Store:
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         self.root = str(target).rstrip("/") if target else fresh_path(spark, "output")
+        self.checkpoint = f"{self.root}/_checkpoint"
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
@@ -144,9 +145,13 @@ class Store:
         """The latest published version, if there is one."""
         return next(reversed(self.versions()), None)
 
+    def snapshot(self) -> Snapshot:
+        """What is published now. Tables that lie directly in the folder come before all versions."""
+        return Snapshot(self.spark, [Version(self.spark, self.root), *self.versions()])
+
     def find(self, name: str) -> DataFrame | None:
         """A table as published, or None if it never was."""
-        return Snapshot(self.spark, self.versions()).find(name)
+        return self.snapshot().find(name)
 
     def read(self, name: str) -> DataFrame:
         """A table as published."""
@@ -163,6 +168,8 @@ class Store:
     def new_version(self, number: int | None = None) -> Iterator[Version]:
         """Give a version to write to, and publish it if the ``with`` block ends without error."""
         if number is None:
+            if files.exists(self.spark, self.checkpoint):
+                raise FileExistsError(f"{self.root} belongs to a stream, which numbers the versions by its batches")
             number = 1 + max((version.number for version in self.versions()), default=0)
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield Version(self.spark, f"{self.root}/{name}", number)
@@ -178,7 +185,7 @@ class Store:
         """
         stored = version.write(f"changed/{name}/{'+'.join(keys)}", changed)
         if version.number and version.number % copy_every == 0:
-            version.write(name, Snapshot(self.spark, [*self.versions(), version]).find(name))
+            version.write(name, Snapshot(self.spark, [*self.snapshot().versions, version]).find(name))
         return stored
 
 

@@ -13,27 +13,27 @@ from pyspark.sql.types import StructType
 
 from carerota.model import Table
 from carerota.sources import files
-from carerota.sources.store import Snapshot, Store, Version, table_path
+from carerota.sources.store import Snapshot, Store, table_path
 
 Source = str | Sequence[str | Snapshot]
 
 
 def pin(spark: SparkSession, source: Source) -> list[Snapshot]:
     """A source as it is now. Versions that are published later do not change it."""
-    return [
-        layer
-        if isinstance(layer, Snapshot)
-        else Snapshot(spark, [Version(spark, str(layer)), *Store(spark, layer).versions()])
-        for layer in _layers(source)
-    ]
+    return [layer if isinstance(layer, Snapshot) else Store(spark, layer).snapshot() for layer in _layers(source)]
+
+
+def find_named(spark: SparkSession, source: Source, name: str, schema: StructType | None = None) -> DataFrame | None:
+    """Read any table of a source, with the given schema or else its own; None if it has no such table."""
+    candidates = (layer.find(name, schema) for layer in pin(spark, source))
+    return next((rows for rows in candidates if rows is not None), None)
 
 
 def read_named(spark: SparkSession, source: Source, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read any table of a source, with the given schema or else its own."""
-    for layer in pin(spark, source):
-        if (rows := layer.find(name, schema)) is not None:
-            return rows
-    raise FileNotFoundError(f"the source has no table {name}")
+    """Like ``find_named``, but the table must be there."""
+    if (rows := find_named(spark, source, name, schema)) is None:
+        raise FileNotFoundError(f"the source has no table {name}")
+    return rows
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:

@@ -48,8 +48,8 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, poll_se
     A version is published whole or not at all, and a batch that Spark replays after a stop is
     skipped if its version is there. Aggregations hand over only the rows that changed.
     """
-    spark, checkpoint = store.spark, f"{store.root}/_checkpoint"
-    if _last_number(store) > 0 and not files.exists(spark, checkpoint):
+    spark = store.spark
+    if _last_number(store) > 0 and not files.exists(spark, store.checkpoint):
         raise FileNotFoundError(f"{store.root} holds versions but not the checkpoint that they belong to")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +66,7 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, poll_se
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     with temporary_settings(spark, unset):
-        query = writer.start(checkpointLocation=checkpoint)
+        query = writer.start(checkpointLocation=store.checkpoint)
     try:
         query.awaitTermination()
     finally:

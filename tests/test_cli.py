@@ -31,6 +31,8 @@ def test_one_job_reads_what_another_published(target, capsys):
     cli.main(["seed_clinical_tables", "--target", target, "--patients", "4", "--encounters", "10", "--show", "0"])
     cli.main(["avg_encounters_all_patients", "--source", target])
     assert "2.50" in capsys.readouterr().out
+    cli.main(["sql", "--source", target, "--query", "SELECT count(*) * 111 FROM observation"])
+    assert "888" in capsys.readouterr().out
 
 
 def test_key_value_options_are_collected():

@@ -9,11 +9,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from carerota.model import CLINICAL_TABLES, ENCOUNTER, INSERT_REQUEST, OBSERVATION, PATIENT, TASK, TASK_OCCURRENCE
-from carerota.plans.loading import bulk, definitions, exports, merges, seed, submissions
+from carerota.model import (
+    CLINICAL_TABLES,
+    ENCOUNTER,
+    INSERT_REQUEST,
+    OBSERVATION,
+    PATIENT,
+    PERSON,
+    TASK,
+    TASK_ASSIGNMENT,
+    TASK_OCCURRENCE,
+)
+from carerota.plans.loading import appends, bulk, definitions, exports, seed, submissions, upserts
 from carerota.sources.database import Database
 from carerota.sources.store import Store
-from carerota.sources.tables import read_table
+from carerota.sources.tables import literal_rows, read_table
 from tests.support import clock, day, in_order, instant, plan_of, rows_of, uid
 
 
@@ -102,6 +112,27 @@ def test_a_rejection_passes_down_and_a_stopped_load_shows_nothing(spark, folder,
     assert rows_of(store.read("quarantine/observation"), "id", "outcome") == [(uid(6), "foreign_key")]
 
 
+def test_created_tables_fill_up_from_frames_with_some_of_their_columns(spark, folder, target):
+    definitions.create_task_tables(spark, folder.path, target)
+
+    def append(table, columns, rows):
+        frame = literal_rows(spark, [(key, *row) for key, row in enumerate(rows)], f"request_id int, {columns}")
+        decisions = appends.append_rows(frame, table, target, target)
+        return [outcome for _, outcome in rows_of(decisions, "request_id", "outcome")]
+
+    assert append(PERSON, "full_name string", [("Alva",), ("Bram",), (None,)]) == ["inserted", "inserted", "not_null"]
+    assert append(TASK, "title string, start_date string", [("Sweep", "2026-01-05")]) == ["inserted"]
+    windows = append(TASK_ASSIGNMENT, "task_id int, person_id int", [(1, 2), (1, 2), (1, 3)])
+    assert windows == ["inserted", "unique", "foreign_key"]
+    append(TASK_OCCURRENCE, "task_id int, occurrence_date string, status string", [(1, "2026-01-05", "Completed")])
+
+    loaded = instant("2026-01-01")
+    assert rows_of(read_table(spark, target, PERSON)) == [(1, "Alva", loaded), (2, "Bram", loaded)]
+    assert rows_of(read_table(spark, target, TASK_OCCURRENCE), "id", "completed_at") == [(1, instant("2026-01-05"))]
+    with pytest.raises(ValueError, match="no column name"):
+        append(PERSON, "name string", [("Cleo",)])
+
+
 class TestSubmissions:
     def test_readable_rows_are_typed_and_the_rest_keep_their_payload(self, spark, folder, target):
         submit(folder, TASK, {1: {"recurrence_count": 2, "title": None, "created_at": "2025-12-01 08:00:00"}, 2: "{"})
@@ -124,12 +155,12 @@ class TestSubmissions:
         folder.add(ENCOUNTER, "id reason", [(uid(2), "stored")])
         visit = {"patient_id": uid(1), "status": "planned"}
         submit(folder, ENCOUNTER, {1: visit | {"id": uid(3), "reason": "first"}, 2: visit | {"id": uid(2)}, 3: "["})
-        merges.append_encounters(spark, folder.path, target)
+        appends.append_encounters(spark, folder.path, target)
 
         submit(folder, ENCOUNTER, {4: visit | {"id": uid(3)}, 5: visit | {"reason": "second"}})
         with stopped_before_publishing():
-            merges.append_encounters(spark, folder.path, target)
-        assert merges.append_encounters(spark, folder.path, target).count() == 4
+            appends.append_encounters(spark, folder.path, target)
+        assert appends.append_encounters(spark, folder.path, target).count() == 4
         assert rows_of(read_table(spark, target, ENCOUNTER), "reason") == [("first",), ("second",), ("stored",)]
         refused = rows_of(Store(spark, target).read("quarantine/encounter_request"), "request_id", "outcome")
         assert refused == [(2, "primary_key"), (3, "malformed"), (4, "primary_key")]
@@ -138,7 +169,7 @@ class TestSubmissions:
         folder.add(TASK, "id title", [(40, "stored")])
         for key, title in ((7, "first"), (2, "late")):
             submit(folder, TASK, {key: {"id": 1, "title": title, "start_date": "2026-01-01"}})
-            merges.append_tasks(spark, folder.path, target)
+            appends.append_tasks(spark, folder.path, target)
         tasks = rows_of(read_table(spark, target, TASK), "id", "title", "recurrence")
         assert tasks == [(40, "stored", None), (41, "first", "none"), (42, "late", "none")]
 
@@ -157,7 +188,7 @@ class TestSubmissions:
                 6: {"identifier": "R", "name": 1},
             },
         )
-        merged = merges.upsert_patients(spark, folder.path, target)
+        merged = upserts.upsert_patients(spark, folder.path, target)
         assert rows_of(merged, "stored_id", "identifier", "name", "telecom", "active", "created_at", "action") == [
             ("a", "R", "New", None, False, None, "updated"),
             ("b", "R", "New", None, False, None, "updated"),
@@ -171,7 +202,7 @@ class TestSubmissions:
         assert len({row[0] for row in table}) == 6
         refused = rows_of(store.read("quarantine/patient_request"), "request_id", "outcome")
         assert refused == [(5, "no_identifier"), (6, "bad_value")]
-        merges.upsert_patients(spark, [target, folder.path], target)
+        upserts.upsert_patients(spark, [target, folder.path], target)
         assert rows_of(store.read("patient")) == table
 
 
@@ -223,7 +254,7 @@ class TestDatabaseExport:
         write, repeats = Database._write, [patients.where("id = 'f'")]
 
         def write_with_one_retry(self, table, rows, mode):
-            write(self, table, rows.union(repeats.pop()) if mode == "overwrite" and repeats else rows, mode)
+            write(self, table, rows.union(repeats.pop()) if mode == "append" and repeats else rows, mode)
 
         monkeypatch.setattr(Database, "_write", write_with_one_retry)
         assert rows_of(database.load(PATIENT, patients)) == rows_of(patients)

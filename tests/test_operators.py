@@ -60,8 +60,8 @@ def test_total_before_sums_all_earlier_rows(spark):
     ],
 )
 def test_rank_rows_shares_positions_and_sorts_null_as_greatest(spark, descending, expected):
-    rows = literal_rows(spark, [(5,), (None,), (0,), (7,), (None,), (5,)], "value int")
-    assert in_order(rank_rows(rows, "value", descending)) == expected
+    rows = literal_rows(spark, enumerate([5, None, 0, 7, None, 5]), "id int, value int")
+    assert in_order(rank_rows(rows, "value", descending), "value", "position") == expected
 
 
 def test_top_rows_copes_with_fewer_rows_than_asked_for(spark):

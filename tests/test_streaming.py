@@ -90,6 +90,12 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, sample,
     assert_matches_statement(latest, "stream_latest_encounter", sample)
 
 
+def test_a_batch_job_cannot_take_a_version_number_from_a_stream(spark, folder, target):
+    encounters.stream_latest_encounter(spark, folder.path, target)
+    with pytest.raises(FileExistsError, match="belongs to a stream"), Store(spark, target).new_version():
+        pass
+
+
 def test_versions_without_their_checkpoint_are_refused(spark, folder, target):
     with Store(spark, target).new_version():
         pass
