@@ -28,7 +28,8 @@ def lookup(
     Spark broadcasts ``other`` if it measures it to be small. If not, adaptive execution splits
     the hot partitions of ``rows``, but only when both sides come straight from a shuffle, which a
     side just grouped by the key does not. Comparing null-safely makes both sides shuffle for this
-    join alone, so the split always applies.
+    join alone. Two things are left to the caller: drop exact copies first, as they compress too well
+    to be seen as hot, and do not chain two lookups on one key, as they would share a shuffle.
     """
     names = [on] if isinstance(on, str) else on
     keys = names if isinstance(names, Mapping) else {name: name for name in names}
@@ -40,9 +41,7 @@ def lookup(
     return rows.join(other, matches, how).drop(*hidden.values())
 
 
-def mark_matches(
-    rows: DataFrame, other: DataFrame, on: Mapping[str, str], name: str
-) -> DataFrame:
+def mark_matches(rows: DataFrame, other: DataFrame, on: Mapping[str, str], name: str) -> DataFrame:
     """Add the boolean column ``name``: whether ``other``, unique in its key, has the row's key."""
     marked = lookup(rows, other.select(*on.values(), F.lit(True).alias(name)), on)
     return marked.withColumn(name, F.col(name).isNotNull())

@@ -101,15 +101,13 @@ def with_outcome(rows: DataFrame, table: Table, key_tests: Iterable[KeyTest]) ->
 def vet(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """Drop redelivered copies, and add ``outcome`` under every rule that ``table`` declares."""
     tests = [*key_clashes(rows, table), *parent_tests(table, parents)]
-    return with_outcome(rows.distinct() if table.redelivered else rows, table, tests)
+    return with_outcome(without_copies(rows, table), table, tests)
 
 
 def links_to(children: Iterable[tuple[Table, Field]], tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Stack non-null foreign keys as ``child_table``, ``column_name``, ``child_id``, ``parent_id``."""
+    """Stack the distinct non-null foreign keys as ``child_table``, ``column_name``, ``child_id``, ``parent_id``."""
     return union_all(
-        tables[child]
-        .where(all_known(key.name))
-        .select(
+        without_copies(tables[child].select("id", key.name).where(all_known(key.name)), child).select(
             F.lit(child.name).alias("child_table"),
             F.lit(key.name).alias("column_name"),
             F.col("id").alias("child_id"),
@@ -119,6 +117,11 @@ def links_to(children: Iterable[tuple[Table, Field]], tables: Mapping[Table, Dat
     )
 
 
+def without_copies(rows: DataFrame, table: Table) -> DataFrame:
+    """Drop repeated rows, which costs a shuffle only for tables whose senders redeliver."""
+    return rows.distinct() if table.redelivered else rows
+
+
 def _ids_of_differing_rows(rows: DataFrame, table: Table) -> DataFrame:
     """Compares rows by a 64-bit hash, so that only ids and hashes are shuffled."""
     # The hash skips nulls, so it is also told where they are.

@@ -10,7 +10,8 @@ WITH gone AS (
     UNION ALL SELECT 'practitioner', id, true FROM practitioner
 )
 SELECT parent_table AS table_name, parent_id AS id,
-       CASE WHEN found IS NULL THEN 'not_found' WHEN blocker.blocking_rows > 0 THEN 'refused' ELSE 'deleted' END AS outcome,
+       CASE WHEN found IS NULL THEN 'not_found' WHEN blocker.blocking_rows > 0 THEN 'refused'
+            ELSE 'deleted' END AS outcome,
        coalesce(blocker.blocking_rows, 0) AS blocking_rows
 FROM {{delete_targets}}
 LEFT JOIN stored USING (parent_table, parent_id)

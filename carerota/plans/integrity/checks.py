@@ -86,7 +86,7 @@ def check_unique_expr(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
-    """Find non-null foreign keys without a parent row. Each parent table is joined once."""
+    """Find non-null foreign keys without a parent row."""
     tables = read_group(spark, source, ALL_TABLES)
     return union_all(
         lookup(links_to(children, tables), rows.select("id"), {"parent_id": "id"}, "left_anti").select(
@@ -97,7 +97,7 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
         )
         for parent, rows in tables.items()
         if (children := parent.children(tables))
-    ).distinct()
+    )
 
 
 def _broken_values(

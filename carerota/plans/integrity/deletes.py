@@ -39,7 +39,7 @@ def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     """Before anything is deleted, list the rows that stand in the way of each requested delete."""
     tables = read_group(spark, source, (*CLINICAL_TABLES, PERSON, TASK_OCCURRENCE, DELETE_REQUEST))
     return union_all(
-        _blockers(parent, _existing(parent, tables), tables).select(
+        _blockers(parent, tables).select(
             F.lit(parent.name).alias("parent_table"),
             F.col("parent_id").cast("string"),
             "child_table",
@@ -100,18 +100,16 @@ def _delete(
 
 
 def _verdicts(parent: Table, tables: Tables) -> DataFrame:
-    existing = _existing(parent, tables)
-    counts = existing.withColumn("count", F.lit(0))
+    """Each requested id with its ``outcome`` and its number of ``blocking_rows``."""
+    evidence = [
+        _requested(parent, tables).withColumn("kind", F.lit("request")),
+        _existing(parent, tables).withColumn("kind", F.lit("row")),
+    ]
     if _blocking_keys(parent, tables):
-        blockers = _blockers(parent, existing, tables)
-        counts = counts.union(blockers.groupBy("parent_id").count())
-    found = counts.groupBy("id").agg(F.sum("count").alias("count"))
-    outcome = F.when(F.col("count") > 0, "refused").when(F.col("count") == 0, "deleted").otherwise("not_found")
-    return (
-        _requested(parent, tables)
-        .join(found, "id", "left")
-        .select("id", outcome.alias("outcome"), F.coalesce("count", F.lit(0)).alias("blocking_rows"))
-    )
+        evidence.append(_blockers(parent, tables).selectExpr("parent_id AS id", "'blocker' AS kind"))
+    found, blockers = F.bool_or(F.col("kind") == "row"), F.count_if(F.col("kind") == "blocker")
+    outcome = F.when(~found, "not_found").when(blockers > 0, "refused").otherwise("deleted")
+    return union_all(evidence).groupBy("id").agg(outcome.alias("outcome"), blockers.alias("blocking_rows"))
 
 
 def _requested(parent: Table, tables: Tables) -> DataFrame:
@@ -119,16 +117,22 @@ def _requested(parent: Table, tables: Tables) -> DataFrame:
 
 
 def _existing(parent: Table, tables: Tables) -> DataFrame:
-    return tables[parent].select("id").join(_requested(parent, tables), "id", "left_semi")
+    """The requested ids that exist.
+
+    They are taken from the requests, so Spark knows them to be no larger than that feed. While the
+    feed is small, no stored table is shuffled.
+    """
+    requested = _requested(parent, tables)
+    return requested.join(tables[parent].join(requested, "id", "left_semi"), "id", "left_semi")
 
 
 def _blocking_keys(parent: Table, tables: Tables) -> list[tuple[Table, Field]]:
     return [(child, key) for child, key in parent.children(tables) if not key.cascade]
 
 
-def _blockers(parent: Table, targets: DataFrame, tables: Tables) -> DataFrame:
-    links = links_to(_blocking_keys(parent, tables), tables).drop("column_name")
-    return lookup(links, targets, {"parent_id": "id"}, "left_semi").distinct()
+def _blockers(parent: Table, tables: Tables) -> DataFrame:
+    links = links_to(_blocking_keys(parent, tables), tables)
+    return lookup(links, _existing(parent, tables), {"parent_id": "id"}, "left_semi")
 
 
 def _mark(rows: DataFrame, column: str, targets: DataFrame, outcome: str) -> DataFrame:

@@ -5,7 +5,8 @@ FROM (
     UNION ALL BY NAME SELECT 'practitioner' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR FROM practitioner
     UNION ALL BY NAME SELECT 'encounter' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR FROM encounter
     UNION ALL BY NAME SELECT 'observation' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR FROM observation
-    UNION ALL BY NAME SELECT 'medication_request' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR FROM medication_request
+    UNION ALL BY NAME SELECT 'medication_request' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR
+                      FROM medication_request
     UNION ALL BY NAME SELECT 'person' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR FROM person
     UNION ALL BY NAME SELECT 'task' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR FROM task
     UNION ALL BY NAME SELECT 'task_assignment' AS table_name, id AS row_id, COLUMNS(*)::VARCHAR FROM task_assignment

@@ -11,7 +11,8 @@ WITH submitted AS (
                                         FOR key IN [id, patient_id, practitioner_id]]) THEN 'uuid'
                 WHEN length(rtrim(status, ' ')) > 50 THEN 'length'
                 WHEN patient_id NOT IN (SELECT id FROM patient) THEN 'foreign_key'
-                WHEN practitioner_id IS NOT NULL AND practitioner_id NOT IN (SELECT id FROM practitioner) THEN 'foreign_key'
+                WHEN practitioner_id IS NOT NULL AND practitioner_id NOT IN (SELECT id FROM practitioner)
+                    THEN 'foreign_key'
                 WHEN id IN (SELECT id FROM encounter) THEN 'primary_key' END AS fault
     FROM submitted
 )

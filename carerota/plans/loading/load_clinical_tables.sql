@@ -2,7 +2,8 @@ WITH given AS (
     SELECT DISTINCT 'patient' AS table_name, [identifier, name] AS required, * FROM patient
     UNION ALL BY NAME SELECT DISTINCT 'practitioner' AS table_name, [identifier, name] AS required, * FROM practitioner
     UNION ALL BY NAME SELECT DISTINCT 'encounter' AS table_name, [patient_id, status] AS required, * FROM encounter
-    UNION ALL BY NAME SELECT DISTINCT 'observation' AS table_name, [patient_id, type, value] AS required, * FROM observation
+    UNION ALL BY NAME SELECT DISTINCT 'observation' AS table_name, [patient_id, type, value] AS required, *
+                      FROM observation
     UNION ALL BY NAME SELECT DISTINCT 'medication_request' AS table_name,
                                       [patient_id, practitioner_id, medication_name, status] AS required, *
                       FROM medication_request
@@ -32,7 +33,8 @@ WITH given AS (
     SELECT table_name,
            CASE WHEN rule IS NOT NULL THEN rule
                 WHEN encounter_id IS NOT NULL
-                     AND encounter_id NOT IN (SELECT id FROM with_people WHERE table_name = 'encounter' AND rule IS NULL)
+                     AND encounter_id NOT IN (SELECT id FROM with_people
+                                              WHERE table_name = 'encounter' AND rule IS NULL)
                     THEN 'foreign_key'
                 ELSE 'loaded' END AS outcome
     FROM with_people

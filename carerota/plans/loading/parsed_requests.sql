@@ -4,9 +4,11 @@ WITH request AS (
            CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS body
     FROM insert_request
 ), declared (table_name, column_name) AS (
-    SELECT 'patient', unnest(['id', 'identifier', 'name', 'gender', 'birth_date', 'address', 'telecom', 'active', 'created_at'])
+    SELECT 'patient', unnest(['id', 'identifier', 'name', 'gender', 'birth_date', 'address', 'telecom',
+                              'active', 'created_at'])
     UNION ALL
-    SELECT 'encounter', unnest(['id', 'patient_id', 'practitioner_id', 'status', 'encounter_date', 'reason', 'created_at'])
+    SELECT 'encounter', unnest(['id', 'patient_id', 'practitioner_id', 'status', 'encounter_date',
+                                'reason', 'created_at'])
     UNION ALL
     SELECT 'task', unnest(['id', 'title', 'description', 'start_date', 'recurrence', 'recurrence_count',
                            'recurrence_end_date', 'created_at'])

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from carerota.defaults import NOW, SEED
 from carerota.functions.dates import utc_clock
-from carerota.model import INSERT_REQUEST, PATIENT, TASK
+from carerota.model import INSERT_REQUEST, PATIENT, TASK, Table
 from carerota.model.spec import INSTANT
 from carerota.operators.combine import union_all
 from carerota.operators.inserts import fill_defaults, new_uuid, next_serial
 from carerota.operators.ordering import number_rows
 from carerota.registry import job
+from carerota.session import concurrently
 from carerota.sources.requests import READABLE, SUBMITTABLE, parse_requests, readable_rows, was_given
 from carerota.sources.store import QUARANTINE, Store
 from carerota.sources.tables import Source, read_table, read_tables
@@ -20,37 +21,22 @@ from carerota.sources.tables import Source, read_table, read_tables
 
 @job
 def parse_insert_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish the readable requests as one typed table per destination, and quarantine the rest.
+    """Publish the readable requests, typed, as ``<table>_request``, and quarantine the rest.
 
     Returns each request's ``outcome``, and for readable ones the number of columns given.
     """
     requests = read_table(spark, source, INSERT_REQUEST)
     known = F.col("table_name").isin(*(table.name for table in SUBMITTABLE))
-    strays = requests.where(~known.eqNullSafe(True)).drop("received_at").distinct()
-    parsed = {table: parse_requests(requests, table) for table in SUBMITTABLE}
-    unreadable = [
-        rows.where(F.col("outcome") != READABLE).select(
-            "request_id", F.lit(table.name).alias("table_name"), "payload", "outcome"
-        )
-        for table, rows in parsed.items()
-    ]
-    outputs = {
-        f"{QUARANTINE}/request": union_all([strays.withColumn("outcome", F.lit("unknown_table")), *unreadable]),
-        **{f"submitted/{table.name}": readable_rows(rows) for table, rows in parsed.items()},
-    }
+    strays = requests.where(~known.eqNullSafe(True)).distinct().withColumn("outcome", F.lit("unknown_table"))
     with Store(spark, target).new_version() as version:
-        quarantined, *typed = version.write_all(outputs).values()
 
-    readable = (
-        rows.select(
-            "request_id",
-            F.lit(table.name).alias("table_name"),
-            F.lit(READABLE).alias("outcome"),
-            F.size("given").alias("fields_given"),
-        )
-        for table, rows in zip(SUBMITTABLE, typed)
-    )
-    return union_all([*readable, quarantined.drop("payload")], allow_missing=True)
+        def route(table: Table) -> DataFrame:
+            written = version.route(f"{table.name}_request", parse_requests(requests, table), READABLE)
+            return written.outcomes.select("request_id", F.lit(table.name).alias("table_name"), "outcome", "given")
+
+        outcomes = [*concurrently(spark, route, SUBMITTABLE), version.write(f"{QUARANTINE}/stray_request", strays)]
+    fields_given = F.when(F.col("outcome") == READABLE, F.size("given")).alias("fields_given")
+    return union_all(outcomes, allow_missing=True).select("request_id", "table_name", "outcome", fields_given)
 
 
 @job

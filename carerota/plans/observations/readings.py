@@ -65,8 +65,5 @@ def observation_patient_mismatch(spark: SparkSession, source: Source) -> DataFra
         F.col("id").alias("observation_id"), "encounter_id", F.col("patient_id").alias("observation_patient_id")
     )
     seen = encounters.select("id", F.col("patient_id").alias("encounter_patient_id"))
-    return (
-        lookup(filed, seen, {"encounter_id": "id"}, "inner")
-        .where(F.col("observation_patient_id") != F.col("encounter_patient_id"))
-        .distinct()
-    )
+    paired = lookup(filed.distinct(), seen, {"encounter_id": "id"}, "inner")
+    return paired.where(F.col("observation_patient_id") != F.col("encounter_patient_id"))

@@ -29,9 +29,10 @@ def top_medications(spark: SparkSession, source: Source, *, k: int = 3) -> DataF
 def top_medications_by_specialty(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """Find the ``k`` most prescribed medications within each practitioner specialty."""
     requests, practitioners = read_tables(spark, source, MEDICATION_REQUEST, PRACTITIONER)
+    prescriptions = requests.select("id", "practitioner_id", "medication_name").distinct()
     ranking = Window.partitionBy("specialty").orderBy(F.desc("prescriptions"), "medication_name")
     return (
-        lookup(requests, practitioners.select("id", "specialty"), {"practitioner_id": "id"}, "inner")
+        lookup(prescriptions, practitioners.select("id", "specialty"), {"practitioner_id": "id"}, "inner")
         .where(all_known("specialty", "medication_name"))
         .groupBy("specialty", "medication_name")
         .agg(F.count_distinct("id").alias("prescriptions"))

@@ -56,9 +56,8 @@ def build_task_schedule(
     tasks, people = read_tables(spark, source, TASK, PERSON)
     cadence = F.col("recurrence")
     dates = F.when(cadence == ONCE, 1).otherwise(F.col("recurrence_count"))
-    rules = (
-        tasks.where(cadence.isin(*_WINDOW_DAYS) & all_known("start_date") & (dates > 0))
-        .select(F.col("id").alias("task_id"), "start_date", "recurrence", dates.alias("dates"))
+    rules = tasks.where(cadence.isin(*_WINDOW_DAYS) & all_known("start_date") & (dates > 0)).select(
+        F.col("id").alias("task_id"), "start_date", "recurrence", dates.alias("dates")
     )
     window_days = F.create_map(*(F.lit(item) for entry in _WINDOW_DAYS.items() for item in entry))[cadence]
     numbered = total_before(rules, ["task_id"], "dates", "earlier")

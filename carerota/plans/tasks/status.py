@@ -117,10 +117,9 @@ def _transitions(spark: SparkSession, source: Source, column: str) -> DataFrame:
     updates, occurrences, people = read_tables(spark, source, OCCURRENCE_UPDATE, TASK_OCCURRENCE, PERSON)
     old, new = f"old_{column}", f"new_{column}"
     settings = (
-        vet_updates(updates.where(all_known(column)), occurrences, people)
+        vet_updates(updates.where(all_known(column)).drop("received_at").distinct(), occurrences, people)
         .where(F.col("outcome") == APPLIED)
         .select("update_id", "occurrence_id", F.col(column).alias(new), F.col("changed_at").alias("valid_from"))
-        .distinct()
     )
     walked = look_back(settings, "occurrence_id", ["valid_from", "update_id"], new)
     changes = (

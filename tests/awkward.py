@@ -106,7 +106,8 @@ class _Filler:
         starts = [*_DAYS, *_RARE_DAYS[1:]]
         self.add(model.PERSON, [(key, pick(_NAMES), pick(_INSTANTS)) for key in self.people])
         self.add(model.TASK, [
-            (key, pick(titles), None, pick(starts), pick(_CADENCES), pick(counts), pick([None, None, self.date()]), None)
+            (key, pick(titles), None, pick(starts), pick(_CADENCES), pick(counts),
+             pick([None, None, self.date()]), None)
             for key in self.tasks
         ])
         self.add(model.TASK_ASSIGNMENT, [

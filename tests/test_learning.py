@@ -54,7 +54,8 @@ def test_completions_are_predicted_better_than_by_weekday(spark, data_dir, targe
 
 def test_later_visits_do_not_move_a_probability(spark, sample, folder):
     visits = f"SELECT * EXCLUDE (first_seen) FROM ({statement('dated_visits')})"
-    folder.add_file(ENCOUNTER, run_sql(sample, f"{visits} WHERE first_seen < '2024-07-01' OR encounter_date = first_seen"))
+    blinded = f"{visits} WHERE first_seen < '2024-07-01' OR encounter_date = first_seen"
+    folder.add_file(ENCOUNTER, run_sql(sample, blinded))
     folder.add_file(PATIENT, run_sql(sample, "FROM patient"))
     expected = rows_of(predict_patient_return(spark, sample), "patient_id", "probability")
     with temporary_settings(spark, AS_IF_LARGE):

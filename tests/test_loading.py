@@ -42,7 +42,8 @@ class TestDefinitions:
 
         stored = spark.read.parquet(f"{target}/observation.parquet")
         assert stored.isEmpty() and stored.schema["id"].metadata["primary_key"]
-        assert stored.schema["encounter_id"].metadata.items() >= {"parent": "encounter.id", "on_delete": "restrict"}.items()
+        link = stored.schema["encounter_id"].metadata
+        assert (link["parent"], link["on_delete"]) == ("encounter.id", "restrict")
         with pytest.raises(FileExistsError):
             definitions.create_clinical_tables(spark, sample, target)
 
@@ -138,9 +139,9 @@ class TestSubmissions:
         submit(folder, TASK, {1: {"recurrence_count": 2, "title": None, "created_at": "2025-12-01 08:00:00"}, 2: "{"})
         submissions.parse_insert_requests(spark, folder.path, target)
         store = Store(spark, target)
-        typed = in_order(store.read("submitted/task"), "given", "recurrence_count", "created_at")
+        typed = in_order(store.read("task_request"), "given", "recurrence_count", "created_at")
         assert typed == [(["title", "recurrence_count", "created_at"], 2, instant("2025-12-01 08:00"))]
-        assert rows_of(store.read("quarantine/request")) == [(2, "task", "{", "malformed")]
+        assert rows_of(store.read("quarantine/task_request"), "payload", "outcome") == [("{", "malformed")]
 
     def test_a_request_keeps_its_uuid_whatever_else_arrives(self, spark, folder):
         submit(folder, PATIENT, {5: {"identifier": "R-1", "id": uid(1)}})

@@ -33,13 +33,17 @@ def test_cohorts_scan_two_columns_once_and_join_nothing(spark, sample, job):
     assert "Join" not in plan
 
 
-@pytest.mark.parametrize("job", [visits.latest_encounter, visits.multi_practitioner_patients, visits.first_last_encounter])
+@pytest.mark.parametrize(
+    "job", [visits.latest_encounter, visits.multi_practitioner_patients, visits.first_last_encounter]
+)
 def test_per_patient_answers_combine_before_their_only_shuffle(spark, sample, job):
     plan = plan_of(job(spark, sample))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "partial_" in plan
 
 
-@pytest.mark.parametrize(("job", "tables"), [(checks.check_not_null, 9), (checks.check_length, 7), (checks.check_uuid, 5)])
+@pytest.mark.parametrize(
+    ("job", "tables"), [(checks.check_not_null, 9), (checks.check_length, 7), (checks.check_uuid, 5)]
+)
 def test_value_checks_scan_each_table_once(spark, sample, job, tables):
     assert plan_of(job(spark, sample)).count("ReadSchema") == tables
 

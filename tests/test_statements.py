@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from carerota.plans.loading.upserts import upsert_patients
+from carerota.plans.tasks.schedule import build_task_schedule
 from carerota.registry import all_jobs
 from carerota.statements import has_statement
 from tests import awkward
@@ -33,7 +35,7 @@ def results(request, spark, sources):
                 options["files_per_batch"] = 1
         return STATED[name](session, sources[tables], **options).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -43,3 +45,12 @@ def results(request, spark, sources):
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_job_matches_its_statement(results, sources, name, tables):
     assert_matches_statement(results[name, tables].result(), name, sources[tables])
+
+
+@pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize(
+    ("job", "open_column", "stated_as"),
+    [(upsert_patients, "id", "merged_patients"), (build_task_schedule, "person_id", "first_schedule")],
+)
+def test_job_matches_its_statement_but_for_one_open_column(spark, sources, source, job, open_column, stated_as):
+    assert_matches_statement(job(spark, sources[source]).drop(open_column), stated_as, sources[source])

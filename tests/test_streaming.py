@@ -6,7 +6,15 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from carerota.model import ALL_TABLES, ENCOUNTER, FEEDS, INSERT_REQUEST, MEDICATION_REQUEST, OBSERVATION, OCCURRENCE_UPDATE
+from carerota.model import (
+    ALL_TABLES,
+    ENCOUNTER,
+    FEEDS,
+    INSERT_REQUEST,
+    MEDICATION_REQUEST,
+    OBSERVATION,
+    OCCURRENCE_UPDATE,
+)
 from carerota.sources import files
 from carerota.sources.store import Store
 from carerota.streaming import encounters, medications, observations, tasks
@@ -75,7 +83,7 @@ def test_tasks_that_cannot_be_scheduled_are_quarantined_with_a_reason(spark, fol
     task = '{"title": "Sweep", "start_date": "2026-01-01"'
     endings = ["", ', "recurrence": 7}', ', "recurrence": null}', ', "recurrence_end_date": "2025-01-01"}']
     payloads = [*(task + ending for ending in endings), "{}"]
-    folder.add(INSERT_REQUEST, "request_id table_name payload", [(key, "task", text) for key, text in enumerate(payloads)])
+    folder.add(INSERT_REQUEST, "request_id payload table_name", [(*row, "task") for row in enumerate(payloads)])
     assert tasks.stream_schedule_new_tasks(spark, folder.path, target).isEmpty()
     refused = rows_of(Store(spark, target).read("quarantine/task_request"), "request_id", "outcome")
     assert refused == list(enumerate(["malformed", "bad_value", "enum", "never_due", "not_null"]))

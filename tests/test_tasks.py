@@ -38,7 +38,8 @@ def test_a_monthly_a_one_off_and_a_daily_task_give_a_loadable_schedule(spark, fo
     assert rows_of(built, "assignment_id", "task_id", "assigned_from", "assigned_to") == expected
 
     scheduled = [target, folder.path]
-    assert sum(ownership.person_assigned_occurrences(spark, scheduled, person_id=key).count() for key in (1, 2, 7)) == 43
+    shares = [ownership.person_assigned_occurrences(spark, scheduled, person_id=key).count() for key in (1, 2, 7)]
+    assert sum(shares) == 43
     assert rows_of(load_task_tables(spark, scheduled), "outcome", "completed_at") == [("loaded", None)] * 92
 
 
@@ -61,7 +62,8 @@ def test_a_first_schedule_goes_by_the_count_alone(spark, folder):
 
 
 def test_people_are_drawn_evenly_and_repeatably(spark, sample, as_if_large):
-    picks = rows_of(schedule.build_task_schedule(spark, sample), "task_id", "occurrence_date", "assignment_id", "person_id")
+    built = schedule.build_task_schedule(spark, sample)
+    picks = rows_of(built, "task_id", "occurrence_date", "assignment_id", "person_id")
     assert [row[2] for row in picks] == list(range(1, len(picks) + 1))
     people, counts = rows_of(run_sql(sample, "SELECT id FROM person")), Counter(row[3:] for row in picks)
     fair = len(picks) / len(people)
