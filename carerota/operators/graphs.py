@@ -89,12 +89,11 @@ def prerequisite_levels(edges: DataFrame) -> DataFrame:
     """
     bounds = edges.where(all_known("node", "needs")).select("node", "needs").distinct()
     bounds = materialize(bounds.withColumn("distance", F.lit(1).cast("long")))
-    waiting = None
-    while waiting != 0:
+    before, waiting = None, bounds.count()
+    # A pass that resolves no bound leaves every waiting node waiting for another: they are stuck.
+    while waiting not in (0, before):
         bounds = materialize(_shortened(bounds))
-        before, waiting = waiting, bounds.where(all_known("needs")).select("node").distinct().count()
-        if waiting == before:
-            break
+        before, waiting = waiting, bounds.where(all_known("needs")).count()
     return bounds.groupBy("node").agg(F.when(F.count("needs") == 0, F.max("distance")).alias("level"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carerota.operators.combine import lookup
+from carerota.session import shuffle_partitions
 from carerota.sources.scratch import materialize
 from carerota.sources.tables import literal_rows
 
@@ -37,22 +38,8 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> DataFram
 def total_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add the sum of the whole-number column ``weight`` over all rows earlier in ``order``."""
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id().cast("string"))
-    summed = materialize(ranged.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0))))
-    return _add_earlier_ranges(summed, name, F.sum(weight))
-
-
-def _add_earlier_ranges(rows: DataFrame, name: str, size: Column) -> DataFrame:
-    """Add to ``name`` the sizes of all earlier ranges. There is one range per shuffle partition."""
-    sizes = dict(rows.groupBy("_range").agg(size).collect())
-    ranges = sorted(sizes, key=lambda label: (len(label), label))
-    offsets = zip(ranges, accumulate((sizes[label] for label in ranges), initial=0))
-    per_range = literal_rows(rows.sparkSession, offsets, "_range string, _offset bigint")
-    return (
-        rows.join(F.broadcast(per_range), "_range")
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_range", "_offset")
-    )
+    summed = _in_ranges(rows, order).withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    return _add_earlier_ranges(materialize(summed), name, F.sum(weight))
 
 
 def rank_rows(rows: DataFrame, by: str, descending: bool = False, key: str = "id") -> DataFrame:
@@ -88,9 +75,8 @@ def look_back(rows: DataFrame, group: str, order: Order, value: str) -> DataFram
     ``value`` on an earlier row of the group.
     """
     in_range = Window.partitionBy("_range", group).orderBy(*order)
-    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     walked = materialize(
-        ranged.select(
+        _in_ranges(rows, [group, *order]).select(
             "*",
             F.row_number().over(in_range).cast("long").alias("position"),
             F.last(value, True).over(in_range.rowsBetween(Window.unboundedPreceding, -1)).alias("previous"),
@@ -112,3 +98,27 @@ def look_back(rows: DataFrame, group: str, order: Order, value: str) -> DataFram
         (F.col("position") + F.coalesce("_rows", F.lit(0))).alias("position"),
         F.coalesce("previous", "_carried").alias("previous"),
     )
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut rows into even ranges of ``order``, numbered in ``_range``, ready for windows by that column.
+
+    Left to itself a window would hash the ranges, and give some tasks several and others none.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+
+
+def _add_earlier_ranges(rows: DataFrame, name: str, size: Column) -> DataFrame:
+    """Add to ``name`` the sizes of all earlier ranges. There is one range per shuffle partition."""
+    rows = rows.withColumn("_range", F.col("_range").cast("string"))
+    sizes = dict(rows.groupBy("_range").agg(size).collect())
+    # Sorting by length first puts range 10 after range 9, for numbers and for numbered file names.
+    ranges = sorted(sizes, key=lambda label: (len(label), label))
+    offsets = zip(ranges, accumulate((sizes[label] for label in ranges), initial=0))
+    per_range = literal_rows(rows.sparkSession, offsets, "_range string, _offset bigint")
+    return (
+        rows.join(F.broadcast(per_range), "_range")
+        .withColumn(name, F.col(name) + F.col("_offset"))
+        .drop("_range", "_offset")
+    )

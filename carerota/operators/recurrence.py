@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carerota.functions.dates import months_apart
 from carerota.model.tasks import CADENCES, DAILY, MONTHLY, ONCE, WEEKLY
+from carerota.session import shuffle_partitions
 
 _STEPS_PER_BLOCK = 1024
 
@@ -58,13 +59,12 @@ def repeat_rows(rows: DataFrame, key: str, count: Column) -> DataFrame:
     The rows are dealt out in blocks of steps before they multiply. A small input thus keeps the
     whole cluster busy, and a huge count builds no huge array.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, last = F.col("_first"), F.col("_count") - 1
     return (
         rows.withColumn("_count", count)
         .where(F.col("_count") > 0)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_STEPS_PER_BLOCK))))
-        .repartition(partitions, key, "_first")
+        .repartition(shuffle_partitions(rows.sparkSession), key, "_first")
         .withColumn("step", F.explode(F.sequence(first, first + F.least(last - first, F.lit(_STEPS_PER_BLOCK - 1)))))
         .drop("_count", "_first")
     )

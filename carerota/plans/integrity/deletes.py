@@ -4,7 +4,7 @@ A foreign key either cascades or blocks, as its table declares. The given tables
 the survivors are published as a new version, with the removed rows and the verdicts beside them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from carerota.session import concurrently
 from carerota.sources.store import Store, Version
 from carerota.sources.tables import Source, read_group
 
-Tables = Mapping[Table, DataFrame]
+Tables = dict[Table, DataFrame]
 
 _KEPT = "kept"
 
@@ -58,7 +58,7 @@ def delete_cascade(spark: SparkSession, source: Source, target: str | None = Non
     """
     tables = read_group(spark, source, (*TASK_TABLES, DELETE_REQUEST))
     with Store(spark, target).new_version() as version:
-        verdicts, outcomes = _delete(version, tables, (TASK, PERSON))
+        verdicts, outcomes = _delete(version, tables, [[TASK], [PERSON]])
     refused = verdicts[PERSON].where(F.col("outcome") == "refused")
     outcomes[PERSON] = _mark(outcomes[PERSON], "id", refused, "refused")
     return union_all(
@@ -75,23 +75,26 @@ def apply_clinical_deletes(spark: SparkSession, source: Source, target: str | No
     """
     tables = read_group(spark, source, (*CLINICAL_TABLES, DELETE_REQUEST))
     with Store(spark, target).new_version() as version:
-        verdicts, _ = _delete(version, tables, (ENCOUNTER, PATIENT, PRACTITIONER))
+        verdicts, _ = _delete(version, tables, [[ENCOUNTER], [PATIENT, PRACTITIONER]])
     return union_all(rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in verdicts.items())
 
 
-def _delete(
-    version: Version, tables: Tables, parents: Sequence[Table]
-) -> tuple[dict[Table, DataFrame], dict[Table, DataFrame]]:
-    """Delete from each parent in turn. Returns the verdicts, and each changed table's outcomes."""
+def _delete(version: Version, tables: Tables, steps: Sequence[Sequence[Table]]) -> tuple[Tables, Tables]:
+    """Delete from the tables of each step, going by the rows that survive the steps before.
+
+    Returns the verdicts on the requests, and each changed table's rows with their ``outcome``.
+    """
     surviving, marked, verdicts = dict(tables), {}, {}
-    for parent in parents:
-        verdicts[parent] = version.write(f"verdict/{parent.name}", _verdicts(parent, surviving))
-        deleted = verdicts[parent].where(F.col("outcome") == "deleted")
-        cascades = [(child, key.name, "cascaded") for child, key in parent.children(tables) if key.cascade]
-        for table, column, outcome in [(parent, "id", "deleted"), *cascades]:
-            rows = marked.get(table, tables[table].withColumn("outcome", F.lit(_KEPT)))
-            marked[table] = _mark(rows, column, deleted, outcome)
-            surviving[table] = marked[table].where(F.col("outcome") == _KEPT)
+    for parents in steps:
+        decided = version.write_all({f"verdict/{parent.name}": _verdicts(parent, surviving) for parent in parents})
+        verdicts.update(zip(parents, decided.values()))
+        for parent in parents:
+            deleted = verdicts[parent].where(F.col("outcome") == "deleted")
+            cascades = [(child, key.name, "cascaded") for child, key in parent.children(tables) if key.cascade]
+            for table, column, outcome in [(parent, "id", "deleted"), *cascades]:
+                rows = marked.get(table, tables[table].withColumn("outcome", F.lit(_KEPT)))
+                marked[table] = _mark(rows, column, deleted, outcome)
+                surviving[table] = marked[table].where(F.col("outcome") == _KEPT)
 
     def write(table: Table) -> DataFrame:
         return version.route(table.name, marked[table], _KEPT, aside="removed").outcomes

@@ -16,7 +16,7 @@ from carerota.model import CLINICAL_TABLES, TASK_TABLES, Field, Generated, Table
 from carerota.registry import job
 from carerota.session import concurrently
 from carerota.sources import files
-from carerota.sources.scratch import fresh_path
+from carerota.sources.scratch import scratch_folder
 from carerota.sources.store import table_path
 from carerota.sources.tables import Source, literal_rows, read_named
 
@@ -26,12 +26,12 @@ _DEFINITIONS = (
 
 
 @job
-def create_clinical_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def create_clinical_tables(spark: SparkSession, source: Source | None = None, target: str | None = None) -> DataFrame:
     """Create the five clinical tables, empty, and fail if one of them exists.
 
-    The source's tables must have the declared columns. Returns the definitions as stored.
+    If a source is given, its tables must have the declared columns. Returns the definitions as stored.
     """
-    folder = target or fresh_path(spark, "output")
+    folder = target or scratch_folder(spark)
     for table in CLINICAL_TABLES:
         if files.exists(spark, table_path(folder, table.name)):
             raise FileExistsError(f"table {table.name} already exists in {folder}")
@@ -39,16 +39,17 @@ def create_clinical_tables(spark: SparkSession, source: Source, target: str | No
 
 
 @job
-def create_task_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def create_task_tables(spark: SparkSession, source: Source | None = None, target: str | None = None) -> DataFrame:
     """Create those of the four task tables that are missing, empty, and leave the others alone.
 
-    The source's tables must have the declared columns. Returns the definitions as stored.
+    If a source is given, its tables must have the declared columns. Returns the definitions as stored.
     """
-    return _create_missing(spark, source, target or fresh_path(spark, "output"), TASK_TABLES)
+    return _create_missing(spark, source, target or scratch_folder(spark), TASK_TABLES)
 
 
-def _create_missing(spark: SparkSession, source: Source, folder: str, tables: Sequence[Table]) -> DataFrame:
-    concurrently(spark, lambda table: _checked_schema(spark, source, table), tables)
+def _create_missing(spark: SparkSession, source: Source | None, folder: str, tables: Sequence[Table]) -> DataFrame:
+    if source:
+        concurrently(spark, lambda table: _checked_schema(spark, source, table), tables)
 
     def create(table: Table) -> StructType:
         path = table_path(folder, table.name)

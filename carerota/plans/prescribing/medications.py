@@ -30,6 +30,7 @@ def top_medications_by_specialty(spark: SparkSession, source: Source, *, k: int
     """Find the ``k`` most prescribed medications within each practitioner specialty."""
     requests, practitioners = read_tables(spark, source, MEDICATION_REQUEST, PRACTITIONER)
     prescriptions = requests.select("id", "practitioner_id", "medication_name").distinct()
+    # Spark applies the limit before this window's shuffle too, so each task sends k rows per specialty.
     ranking = Window.partitionBy("specialty").orderBy(F.desc("prescriptions"), "medication_name")
     return (
         lookup(prescriptions, practitioners.select("id", "specialty"), {"practitioner_id": "id"}, "inner")

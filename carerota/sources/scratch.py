@@ -11,9 +11,11 @@ from carerota.session import is_local
 from carerota.sources import files
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{_shared_folder(spark).rstrip('/')}/carerota/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder that lasts until the application ends."""
+    folder = _unused_path(spark)
+    files.create_temporary_folder(spark, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,15 +24,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. It also tells Spark the true
     size of the rows, so a later join broadcasts them exactly when they are small.
     """
-    folder = fresh_path(rows.sparkSession, "scratch")
-    files.create_temporary_folder(rows.sparkSession, folder)
-    return _write_and_read(rows, folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize`` for the length of a ``with`` block, for applications that never end."""
-    folder = fresh_path(rows.sparkSession, "scratch")
+    folder = _unused_path(rows.sparkSession)
     remove = files.create_temporary_folder(rows.sparkSession, folder)
     try:
         yield _write_and_read(rows, folder)
@@ -43,6 +43,10 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _unused_path(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/carerota-{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from carerota.session import concurrently
 from carerota.sources import files
-from carerota.sources.scratch import fresh_path
+from carerota.sources.scratch import scratch_folder
 
 QUARANTINE = "quarantine"
 
@@ -129,11 +129,11 @@ class Snapshot:
 
 
 class Store:
-    """The versions under one target folder. Without a target, a fresh shared folder is used."""
+    """The versions under one target folder. Without a target they last until the application ends."""
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
-        self.root = str(target).rstrip("/") if target else fresh_path(spark, "output")
+        self.root = str(target).rstrip("/") if target else scratch_folder(spark)
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def versions(self) -> list[Version]:
