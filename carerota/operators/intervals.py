@@ -39,7 +39,7 @@ class DayWindows:
         """Repeat each window for every distinct ``day`` of its key in ``dated`` that it covers."""
         first, last = _bin(self.start), _bin(self.end)
         bins = F.when(last - first < _MAX_BINS, F.sequence(first, last)).otherwise(F.array(F.lit(_LONG_BIN)))
-        days = self._days(dated, day).withColumn("_bin", F.explode(F.array(_bin(day), F.lit(_LONG_BIN))))
+        days = self._days(dated, day).distinct().withColumn("_bin", F.explode(F.array(_bin(day), F.lit(_LONG_BIN))))
         return (
             self.covering(windows)
             .withColumn("_bin", F.explode(bins))
@@ -104,7 +104,7 @@ class DayWindows:
         )
 
     def _days(self, dated: DataFrame, day: str) -> DataFrame:
-        return dated.where(all_known(self.key, day)).select(self.key, day).distinct()
+        return dated.where(all_known(self.key, day)).select(self.key, day)
 
 
 def _bin(day: str) -> Column:

@@ -48,6 +48,8 @@ def rank_rows(rows: DataFrame, by: str, descending: bool = False, key: str = "id
     Null counts as the greatest value, as in most SQL databases. Only the distinct values are
     ranked and tied rows are sorted by ``key``, so any number of them may tie.
     """
+    # The rows are needed three times, and usually come from a selective scan of a large table.
+    rows = materialize(rows)
     order = F.desc_nulls_first(by) if descending else F.asc_nulls_last(by)
     ranked = total_before(rows.groupBy(by).count(), [order], "count", "_before")
     # Inside a struct, a null is a value like any other and finds its position too.

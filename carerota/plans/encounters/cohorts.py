@@ -1,6 +1,7 @@
 """Cohorts of patients by their first encounter, and whether they came back.
 
-Encounters without a patient or a date are ignored; every status counts.
+Encounters without a patient or a date are ignored; every status counts. Window functions here run
+over a patient's distinct months or days, so the calendar bounds them however often the patient came.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from carerota.defaults import RETURN_MONTHS
 from carerota.functions.dates import month_start, months_apart, plus_months, year_month
 from carerota.model import ENCOUNTER
 from carerota.operators.combine import all_known
+from carerota.plans.encounters.profiles import long_spans, visit_profiles
 from carerota.registry import job
 from carerota.sources.tables import Source, read_table
 
@@ -65,15 +67,7 @@ def cohort_retention(spark: SparkSession, source: Source, *, months: int = RETUR
 @job
 def cohort_long_span(spark: SparkSession, source: Source, *, months: int = RETURN_MONTHS) -> DataFrame:
     """Count, per month of first encounter, the patients whose visit dates span over ``months``."""
-    day = F.col("encounter_date").cast("date")
-    return (
-        dated(read_table(spark, source, ENCOUNTER))
-        .groupBy("patient_id")
-        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-        .where(F.col("last_day") > F.add_months("first_day", months))
-        .groupBy(year_month(F.col("first_day")).alias("yearmonth"))
-        .count()
-    )
+    return long_spans(visit_profiles(read_table(spark, source, ENCOUNTER)), months)
 
 
 @job

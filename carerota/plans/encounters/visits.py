@@ -3,65 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carerota.functions.dates import calendar_span, newest_first
+from carerota.functions.dates import calendar_span
 from carerota.functions.numbers import exact_ratio
 from carerota.model import ENCOUNTER, PATIENT
-from carerota.operators.combine import all_known, lookup
+from carerota.plans.encounters import profiles
 from carerota.registry import job
 from carerota.sources.tables import Source, read_table, read_tables
 
 
-def latest_per_patient(encounters: DataFrame) -> DataFrame:
-    """Each patient's latest encounter and their number of ``encounters``, for a table or a stream.
-
-    An undated encounter counts as the latest, and the lowest id wins a tie.
-    """
-    chosen = F.struct(F.col("id").alias("encounter_id"), "encounter_date", "status")
-    return (
-        encounters.groupBy("patient_id")
-        .agg(
-            F.min_by(chosen, F.struct(newest_first(F.col("encounter_date")), "id")).alias("chosen"),
-            F.count("*").alias("encounters"),
-        )
-        .select("patient_id", "chosen.*", "encounters")
-    )
-
-
 @job
 def latest_encounter(spark: SparkSession, source: Source) -> DataFrame:
-    """Give exactly one most recent encounter per patient."""
-    return latest_per_patient(_attended(spark, source)).select("patient_id", "encounter_date", "status")
+    """Give exactly one most recent encounter per patient.
+
+    An undated encounter counts as the most recent, and the lowest id wins a tie.
+    """
+    return profiles.single_latest(_profiles(spark, source))
 
 
 @job
 def latest_encounter_ties(spark: SparkSession, source: Source) -> DataFrame:
     """Give every encounter at each patient's most recent known encounter time."""
-    encounters = _attended(spark, source).select("patient_id", "encounter_date", "status")
-    latest = encounters.groupBy("patient_id").agg(F.max("encounter_date").alias("encounter_date"))
-    return lookup(encounters, latest, ["patient_id", "encounter_date"], "left_semi")
+    encounters = read_table(spark, source, ENCOUNTER)
+    return profiles.all_latest(profiles.visit_profiles(encounters), encounters)
 
 
 @job
 def first_last_encounter(spark: SparkSession, source: Source) -> DataFrame:
     """Give each patient's first and last encounter time and the calendar span between them."""
-    span = calendar_span(F.col("max_encounter_date").cast("date"), F.col("first_date").cast("date"))
-    return (
-        _attended(spark, source)
-        .groupBy("patient_id")
-        .agg(F.min("encounter_date").alias("first_date"), F.max("encounter_date").alias("max_encounter_date"))
-        .select("*", *(span[part].alias(f"span_{part}") for part in ("years", "months", "days")))
+    span = calendar_span(F.col("last_date").cast("date"), F.col("first_date").cast("date"))
+    return _profiles(spark, source).select(
+        "patient_id",
+        "first_date",
+        F.col("last_date").alias("max_encounter_date"),
+        *(span[part].alias(f"span_{part}") for part in ("years", "months", "days")),
     )
 
 
 @job
 def repeat_patient_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the encounters that name a practitioner, for patients with more than one."""
-    return (
-        _attended(spark, source)
-        .groupBy("patient_id")
-        .agg(F.count("practitioner_id").alias("encounter_counts"))
-        .where(F.col("encounter_counts") > 1)
-    )
+    return profiles.repeat_counts(_profiles(spark, source))
 
 
 @job
@@ -73,29 +54,25 @@ def repeat_patients(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def multi_practitioner_patients(spark: SparkSession, source: Source) -> DataFrame:
     """List the patients who have seen at least two different practitioners."""
-    return (
-        _attended(spark, source)
-        .groupBy("patient_id")
-        .agg((F.min("practitioner_id") < F.max("practitioner_id")).alias("several"))
-        .where("several")
-        .select("patient_id")
-    )
+    return _profiles(spark, source).where("several_practitioners").select("patient_id")
 
 
 @job
 def avg_encounters_seen_patients(spark: SparkSession, source: Source) -> DataFrame:
     """Average the number of encounters over the patients who have had one."""
-    per_patient = _attended(spark, source).groupBy("patient_id").count()
-    return per_patient.agg(exact_ratio(F.sum("count"), F.count("*")).alias("avg_encounters_per_patient"))
+    return profiles.average_encounters(_profiles(spark, source))
 
 
 @job
 def avg_encounters_all_patients(spark: SparkSession, source: Source) -> DataFrame:
-    """Average the number of encounters over all registered patients. Two counts do; no join is needed."""
+    """Average the number of encounters over all registered patients, seen or not.
+
+    An encounter counts if it names any patient, registered or not, so two counts do and nothing is joined.
+    """
     encounters, patients = read_tables(spark, source, ENCOUNTER, PATIENT)
     average = exact_ratio(F.count("patient_id"), patients.agg(F.count("*")).scalar())
     return encounters.agg(average.alias("avg_encounters_per_patient"))
 
 
-def _attended(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, ENCOUNTER).where(all_known("patient_id"))
+def _profiles(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.visit_profiles(read_table(spark, source, ENCOUNTER))

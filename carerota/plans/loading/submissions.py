@@ -15,6 +15,7 @@ from carerota.operators.ordering import number_rows
 from carerota.registry import job
 from carerota.session import concurrently
 from carerota.sources.requests import READABLE, SUBMITTABLE, parse_requests, readable_rows, was_given
+from carerota.sources.scratch import materialize
 from carerota.sources.store import QUARANTINE, Store
 from carerota.sources.tables import Source, read_table, read_tables
 
@@ -70,4 +71,5 @@ def assign_serial_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Number the readable task requests in order of submission, without gaps, after the stored ids."""
     requests, tasks = read_tables(spark, source, INSERT_REQUEST, TASK)
     submitted = readable_rows(parse_requests(requests, TASK)).select("request_id", "title", "start_date")
-    return number_rows(submitted, ["request_id"], "id", next_serial(tasks))
+    # A sort reads its input twice, and parsing is the costly part.
+    return number_rows(materialize(submitted), ["request_id"], "id", next_serial(tasks))

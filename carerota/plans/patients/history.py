@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carerota.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, PATIENT
+from carerota.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, PATIENT, Table
 from carerota.operators.combine import all_known, union_all
 from carerota.operators.ordering import look_back
+from carerota.operators.rules import without_copies
 from carerota.registry import job
 from carerota.sources.tables import Source, read_group, read_tables
 
@@ -43,16 +44,13 @@ def patient_summary(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def patient_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Put each patient's encounters, measurements and prescriptions into one numbered history."""
-    events = union_all(
-        rows.select(
-            "patient_id",
-            F.lit(table.name).alias("kind"),
-            F.col("id").alias("event_id"),
-            F.col(_EVENT_TIMES[table]).alias("event_time"),
-        )
-        for table, rows in read_group(spark, source, list(_EVENT_TIMES)).items()
-    )
-    dated = events.where(all_known("patient_id", "event_time")).distinct()
-    return look_back(dated, "patient_id", ["event_time", "kind", "event_id"], "event_time").select(
+    events = union_all(_events(table, rows) for table, rows in read_group(spark, source, list(_EVENT_TIMES)).items())
+    return look_back(events, "patient_id", ["event_time", "kind", "event_id"], "event_time").select(
         "patient_id", "position", "kind", "event_id", "event_time", F.col("previous").alias("previous_time")
     )
+
+
+def _events(table: Table, rows: DataFrame) -> DataFrame:
+    events = rows.select("patient_id", F.col("id").alias("event_id"), F.col(_EVENT_TIMES[table]).alias("event_time"))
+    dated = events.where(all_known("patient_id", "event_time"))
+    return without_copies(dated, table).withColumn("kind", F.lit(table.name))

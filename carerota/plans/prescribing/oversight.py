@@ -10,6 +10,15 @@ from carerota.registry import job
 from carerota.sources.tables import Source, read_tables
 
 
+def prescribed_but_unseen(patients: DataFrame, requests: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ids of the patients whom some row of ``requests`` names and no row of ``seen`` does."""
+    return (
+        patients.select("id")
+        .join(_named_in(requests, "patient_id"), "id", "left_semi")
+        .join(_named_in(seen, "patient_id"), "id", "left_anti")
+    )
+
+
 @job
 def non_prescribers(spark: SparkSession, source: Source) -> DataFrame:
     """List the practitioners who have never prescribed a medication."""
@@ -21,11 +30,7 @@ def non_prescribers(spark: SparkSession, source: Source) -> DataFrame:
 def rx_without_encounter(spark: SparkSession, source: Source) -> DataFrame:
     """List the patients who have a prescription but have never had an encounter."""
     patients, encounters, requests = read_tables(spark, source, PATIENT, ENCOUNTER, MEDICATION_REQUEST)
-    return (
-        patients.select("id")
-        .join(_named_in(requests, "patient_id"), "id", "left_semi")
-        .join(_named_in(encounters, "patient_id"), "id", "left_anti")
-    )
+    return prescribed_but_unseen(patients, requests, encounters)
 
 
 @job

@@ -1,31 +1,19 @@
 """The standing clinical questions, answered in one run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carerota.defaults import UNIDENTIFIED_PATIENT
-from carerota.plans.encounters import cohorts, visits
+from carerota.defaults import RETURN_MONTHS, UNIDENTIFIED_PATIENT
+from carerota.model import ENCOUNTER, MEDICATION_REQUEST, PATIENT
+from carerota.plans.encounters import cohorts, profiles, visits
 from carerota.plans.patients import lookups
 from carerota.plans.prescribing import medications, oversight
-from carerota.registry import Job, job
+from carerota.registry import job
 from carerota.session import concurrently
+from carerota.sources.scratch import materialize
 from carerota.sources.store import Store
-from carerota.sources.tables import Source, literal_rows, pin
-
-_ABOUT_ONE_PATIENT = (lookups.patient_encounters, lookups.patient_observations)
-_ABOUT_EVERYONE = (
-    lookups.active_patients,
-    visits.latest_encounter_ties,
-    visits.latest_encounter,
-    visits.repeat_patient_counts,
-    visits.repeat_patients,
-    medications.top_medications,
-    oversight.non_prescribers,
-    visits.avg_encounters_seen_patients,
-    visits.avg_encounters_all_patients,
-    oversight.rx_without_encounter,
-    cohorts.cohort_long_span,
-    cohorts.cohort_retention,
-)
+from carerota.sources.tables import Source, literal_rows, pin, read_tables
 
 
 @job
@@ -34,15 +22,30 @@ def answer_clinical_questions(
 ) -> DataFrame:
     """Answer all standing clinical questions and publish the answers together, a table each.
 
-    Returns the number of rows written for each answer.
+    Half of them share one pass over the encounters. Returns the number of rows written for each.
     """
-    pinned = pin(spark, source)
+    questions = _questions(spark, pin(spark, source), patient_id)
     with Store(spark, target).new_version() as version:
-
-        def answer(question: Job) -> tuple[str, int]:
-            parameters = {"patient_id": patient_id} if question in _ABOUT_ONE_PATIENT else {}
-            written = version.write(question.__name__, question(spark, pinned, **parameters))
-            return question.__name__, written.count()
-
-        counts = concurrently(spark, answer, (*_ABOUT_ONE_PATIENT, *_ABOUT_EVERYONE))
-    return literal_rows(spark, counts, "answer string, row_count bigint")
+        counts = concurrently(spark, lambda name: version.write(name, questions[name]()).count(), questions)
+    return literal_rows(spark, zip(questions, counts), "answer string, row_count bigint")
+
+
+def _questions(spark: SparkSession, source: Source, patient_id: str) -> dict[str, Callable[[], DataFrame]]:
+    patients, encounters, requests = read_tables(spark, source, PATIENT, ENCOUNTER, MEDICATION_REQUEST)
+    seen = materialize(profiles.visit_profiles(encounters))
+    return {
+        "active_patients": lambda: lookups.active_patients(spark, source),
+        "patient_encounters": lambda: lookups.patient_encounters(spark, source, patient_id=patient_id),
+        "patient_observations": lambda: lookups.patient_observations(spark, source, patient_id=patient_id),
+        "latest_encounter_ties": lambda: profiles.all_latest(seen, encounters),
+        "latest_encounter": lambda: profiles.single_latest(seen),
+        "repeat_patient_counts": lambda: profiles.repeat_counts(seen),
+        "repeat_patients": lambda: profiles.repeat_counts(seen).select("patient_id"),
+        "top_medications": lambda: medications.top_medications(spark, source),
+        "non_prescribers": lambda: oversight.non_prescribers(spark, source),
+        "avg_encounters_seen_patients": lambda: profiles.average_encounters(seen),
+        "avg_encounters_all_patients": lambda: visits.avg_encounters_all_patients(spark, source),
+        "rx_without_encounter": lambda: oversight.prescribed_but_unseen(patients, requests, seen),
+        "cohort_long_span": lambda: profiles.long_spans(seen, RETURN_MONTHS),
+        "cohort_retention": lambda: cohorts.cohort_retention(spark, source),
+    }

@@ -71,7 +71,7 @@ def person_assigned_occurrences(spark: SparkSession, source: Source, *, person_i
     )
     nearby = lookup(occurrences, windows.select("task_id").distinct(), "task_id", "left_semi")
     inside = _WINDOWS.join(nearby, windows, "occurrence_date").select(*TASK_OCCURRENCE.columns, "assignment_id")
-    return rank_rows(materialize(inside), "occurrence_date")
+    return rank_rows(inside, "occurrence_date")
 
 
 @job

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS = {
@@ -36,8 +38,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where adaptive execution cannot merge small ones.
+
+    This is the session's setting. A local session without one gets its cores instead of Spark's 200.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from carerota.functions.dates import year_month
 from carerota.model import ENCOUNTER
 from carerota.operators.combine import union_all
 from carerota.plans.encounters.cohorts import dated, first_visits, returned_within
-from carerota.plans.encounters.visits import latest_per_patient
+from carerota.plans.encounters.profiles import latest_visit
 from carerota.registry import job
 from carerota.sources.store import Store, Version
 from carerota.sources.tables import Source, stream_table
@@ -25,7 +25,12 @@ def stream_latest_encounter(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each patient's most recent dated encounter and their number of encounters current."""
-    latest = latest_per_patient(dated(stream_table(spark, source, ENCOUNTER, files_per_batch)))
+    latest = (
+        dated(stream_table(spark, source, ENCOUNTER, files_per_batch))
+        .groupBy("patient_id")
+        .agg(latest_visit().alias("latest"), F.count("*").alias("encounters"))
+        .select("patient_id", "latest.*", "encounters")
+    )
     return keep_current(latest, Store(spark, target), "latest_encounter", ["patient_id"], poll_seconds)
 
 

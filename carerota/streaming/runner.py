@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carerota.session import temporary_settings
+from carerota.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from carerota.sources import files
 from carerota.sources.store import Store, Version
 from carerota.sources.tables import literal_rows
@@ -64,7 +64,8 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, poll_se
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    preferred = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     with temporary_settings(spark, unset):
         query = writer.start(checkpointLocation=store.checkpoint)
     try:

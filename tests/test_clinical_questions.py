@@ -10,7 +10,7 @@ from carerota.plans.patients import duplicates, lookups
 from carerota.plans.prescribing import medications, oversight
 from carerota.plans.questions import answer_clinical_questions
 from carerota.sources.store import Store
-from tests.support import clock, in_order, rows_of
+from tests.support import assert_matches_statement, clock, in_order, rows_of
 
 
 @pytest.fixture
@@ -101,6 +101,11 @@ def test_answers_appear_together_and_once(spark, clinic, target, stopped_before_
     assert {name: store.read(name).count() for name in counts} == counts
 
 
+def test_shared_answers_equal_those_of_the_single_questions(spark, sample, target):
+    for (name,) in rows_of(answer_clinical_questions(spark, sample, target), "answer"):
+        assert_matches_statement(Store(spark, target).read(name), name, sample)
+
+
 def test_duplicates_chain_through_identifiers_and_contacts(spark, folder):
     folder.add(
         PATIENT,

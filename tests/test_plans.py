@@ -3,15 +3,29 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carerota.plans.encounters import cohorts, visits
 from carerota.plans.integrity import checks
 from carerota.plans.loading import submissions
-from carerota.plans.patients import lookups
+from carerota.plans.patients import history, lookups
 from carerota.plans.tasks import ownership, schedule
 from tests.support import plan_of
 
 
+@pytest.fixture
+def plans_of(spark, sample, monkeypatch):
+    """Runs a job and gives the plans of everything that it writes on the way, and of its result."""
+    plans, writer = [], DataFrameWriter.__init__
+
+    def recording_writer(self, rows):
+        plans.append(plan_of(rows))
+        writer(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+    return lambda job: plan_of(job(spark, sample)) + "".join(plans)
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [
@@ -22,8 +36,8 @@ from tests.support import plan_of
         (ownership.person_task_history, "EqualTo(assigned_person_id,3)"),
     ],
 )
-def test_filters_reach_the_scan(spark, sample, job, pushed):
-    assert pushed in "".join(re.findall(r"PushedFilters: .*", plan_of(job(spark, sample))))
+def test_filters_reach_the_scan(plans_of, job, pushed):
+    assert pushed in "".join(re.findall(r"PushedFilters: .*", plans_of(job)))
 
 
 @pytest.mark.parametrize("job", [cohorts.cohort_retention, cohorts.cohort_retention_matrix, cohorts.cohort_long_span])
@@ -65,3 +79,10 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, sample):
 )
 def test_no_product_forced_broadcast_or_python(spark, sample, job):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(job(spark, sample)))
+
+
+@pytest.mark.parametrize("job", [history.patient_timeline, lookups.patient_observations, ownership.task_handovers])
+def test_windows_run_per_range_without_a_shuffle_of_their_own(plans_of, job):
+    plans = plans_of(job)
+    assert "shufflepartitionidpassthrough" in plans
+    assert not re.search(r"SinglePartition|hashpartitioning\(_range", plans)
