@@ -4,7 +4,7 @@ Encounters without a patient or a date are ignored; every status counts. Window
 over a patient's distinct months or days, so the calendar bounds them however often the patient came.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carerota.defaults import RETURN_MONTHS
@@ -15,49 +15,46 @@ from carerota.plans.encounters.profiles import long_spans, visit_profiles
 from carerota.registry import job
 from carerota.sources.tables import Source, read_table
 
+_SHORTEST_MONTH = 28
+
 
 def dated(encounters: DataFrame) -> DataFrame:
     """The encounters that have both a patient and a date."""
     return encounters.where(all_known("patient_id", "encounter_date"))
 
 
-def first_visits(encounters: DataFrame) -> DataFrame:
-    """Each patient's ``first_date``, and a ``return_date`` that settles whether they came back.
+def first_visits(encounters: DataFrame, months: int) -> DataFrame:
+    """Each patient's ``first_date``, and a ``return_date`` within ``months`` of it or else null.
 
-    ``return_date`` is a later visit in the first calendar month if there is one, and else the
-    next visit. For any limit of a month or more it is in time exactly if some return is. That
-    needs one scan and no join, and leaves a patient at most one row per month to sort.
+    This takes one aggregation and no join. Time is cut into blocks of 28 days per month, so any
+    later visit in the first visit's block is in time, and none is beyond the next two blocks.
+    Four visits are therefore enough to look at: the last of the first block, and the earliest
+    for each remainder of the block number by three.
     """
-    by_month = Window.partitionBy("patient_id").orderBy("month")
-    again = F.when(F.col("last_date") > F.col("first_date"), F.col("last_date"))
-    return (
-        dated(encounters)
-        .groupBy("patient_id", month_start(F.col("encounter_date")).alias("month"))
-        .agg(F.min("encounter_date").alias("first_date"), F.max("encounter_date").alias("last_date"))
-        .select(
-            "patient_id",
-            "first_date",
-            F.coalesce(again, F.lead("first_date").over(by_month)).alias("return_date"),
-            F.row_number().over(by_month).alias("place"),
-        )
-        .where(F.col("place") == 1)
-        .drop("place")
-    )
-
-
-def returned_within(months: int) -> Column:
-    """Whether a row of ``first_visits`` came back within so many calendar months. Never null."""
     if months < 1:
         raise ValueError("months must be at least 1")
-    return F.coalesce(F.col("return_date") <= plus_months(F.col("first_date"), months), F.lit(False))
+    time, block_days = F.col("encounter_date"), _SHORTEST_MONTH * months
+    block = F.floor(F.unix_date(time.cast("date")) / block_days).cast("int")
+    block_start = F.date_from_unix_date(F.col("block") * block_days).cast("timestamp_ntz")
+    # Mirrored at its block's start, the last visit of the first block becomes the earliest of all.
+    last_of_first_block = F.min_by(time, block_start - (time - block_start))
+    earliest = [F.min(F.when(F.pmod("block", F.lit(3)) == remainder, time)) for remainder in range(3)]
+
+    first = F.min(time)
+    returns = (
+        F.when((visit > first) & (visit <= plus_months(first, months)), visit)
+        for visit in (last_of_first_block, *earliest)
+    )
+    blocks = dated(encounters).withColumn("block", block)
+    return blocks.groupBy("patient_id").agg(first.alias("first_date"), F.least(*returns).alias("return_date"))
 
 
 @job
 def cohort_retention(spark: SparkSession, source: Source, *, months: int = RETURN_MONTHS) -> DataFrame:
     """Count, per month of first encounter, the patients who came back within ``months``."""
     return (
-        first_visits(read_table(spark, source, ENCOUNTER))
-        .where(returned_within(months))
+        first_visits(read_table(spark, source, ENCOUNTER), months)
+        .where(all_known("return_date"))
         .groupBy(year_month(F.col("first_date")).alias("yearmonth"))
         .agg(F.count("*").alias("retained_patients"))
         .orderBy("yearmonth")

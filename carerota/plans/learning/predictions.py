@@ -14,7 +14,7 @@ from carerota.functions.dates import month_start, plus_months
 from carerota.model import ENCOUNTER, PATIENT, TASK, TASK_OCCURRENCE
 from carerota.model.tasks import CADENCES, COMPLETED
 from carerota.operators.combine import all_known, lookup
-from carerota.plans.encounters.cohorts import first_visits, returned_within
+from carerota.plans.encounters.cohorts import first_visits
 from carerota.plans.learning.classifier import Features, evaluate, score, train
 from carerota.registry import job
 from carerota.sources.scratch import materialize
@@ -83,7 +83,7 @@ def predict_occurrence_completion(
 
 def _newcomers(encounters: DataFrame, patients: DataFrame, months: int) -> DataFrame:
     """One row per patient seen: whether they returned, and what was known at their first visit."""
-    firsts = first_visits(encounters).select("patient_id", "first_date", returned_within(months).alias("returned"))
+    firsts = first_visits(encounters, months).withColumn("returned", all_known("return_date"))
     evidence = (
         lookup(encounters, firsts, {"patient_id": "patient_id", "encounter_date": "first_date"}, "inner")
         .groupBy("patient_id", F.col("encounter_date").alias("first_date"), "returned")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from carerota.defaults import RETURN_MONTHS
 from carerota.functions.dates import year_month
 from carerota.model import ENCOUNTER
-from carerota.operators.combine import union_all
-from carerota.plans.encounters.cohorts import dated, first_visits, returned_within
+from carerota.operators.combine import all_known, union_all
+from carerota.plans.encounters.cohorts import dated, first_visits
 from carerota.plans.encounters.profiles import latest_visit
 from carerota.registry import job
 from carerota.sources.store import Store, Version
@@ -48,6 +48,7 @@ def stream_cohort_retention(
 
     Two visits per patient, the first and one return, settle everything, so only those are stored.
     A batch takes its patients out of their cohorts, works them out anew and puts them back.
+    A target must keep its ``months``.
     """
     store = Store(spark, target)
 
@@ -55,7 +56,7 @@ def stream_cohort_retention(
         return firsts.select(
             year_month(F.col("first_date")).alias("yearmonth"),
             F.lit(sign).alias("cohort_size"),
-            (sign * returned_within(months).cast("int")).alias("retained_patients"),
+            (sign * all_known("return_date").cast("int")).alias("retained_patients"),
         )
 
     def revise(visits: DataFrame, version: Version) -> None:
@@ -65,7 +66,7 @@ def stream_cohort_retention(
             remembered = before.select("patient_id", F.explode(F.array("first_date", "return_date")))
             visits = visits.union(remembered)
             entries += [store.read("cohort"), tally(before, -1)]
-        entries.append(tally(store.upsert(version, "first_visit", first_visits(visits), ["patient_id"]), 1))
+        entries.append(tally(store.upsert(version, "first_visit", first_visits(visits, months), ["patient_id"]), 1))
         totals = (F.sum(name).alias(name) for name in ("cohort_size", "retained_patients"))
         version.write("cohort", union_all(entries).groupBy("yearmonth").agg(*totals).where("cohort_size > 0"))
 

@@ -1,7 +1,10 @@
 """The clinical questions on a handful of made-up rows whose answers were worked out by hand."""
 
+from datetime import timedelta
 from decimal import Decimal
+from random import Random
 
+import pandas as pd
 import pytest
 
 from carerota.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, PATIENT, PRACTITIONER
@@ -10,6 +13,7 @@ from carerota.plans.patients import duplicates, lookups
 from carerota.plans.prescribing import medications, oversight
 from carerota.plans.questions import answer_clinical_questions
 from carerota.sources.store import Store
+from carerota.sources.tables import literal_rows
 from tests.support import assert_matches_statement, clock, in_order, rows_of
 
 
@@ -90,6 +94,22 @@ def test_the_retention_period_is_a_parameter(spark, clinic):
         cohorts.cohort_retention(spark, clinic, months=0)
 
 
+@pytest.mark.parametrize("months", [1, 2, 6, 13])
+def test_returns_match_a_search_through_all_visits(spark, months):
+    """Return visits cluster at the first time and around the limit, wherever that falls in the calendar."""
+    random, rows, expected = Random(months), [], []
+    tick = timedelta(microseconds=1)
+    for patient in range(3000):
+        first = clock("1968-01-01") + timedelta(patient // 2, random.choice([0, 86_399]))
+        limit = (first + pd.DateOffset(months=months)).to_pydatetime()
+        scattered = [first + (limit - first) * random.uniform(0, 6) for _ in range(8)]
+        times = [first, *random.sample([first, first + tick, limit, limit + tick, *scattered], random.randrange(4))]
+        rows += [(patient, time) for time in times]
+        expected.append((patient, first, any(first < time <= limit for time in times)))
+    found = cohorts.first_visits(literal_rows(spark, rows, "patient_id int, encounter_date timestamp_ntz"), months)
+    assert [(patient, first, back is not None) for patient, first, back in rows_of(found)] == expected
+
+
 def test_answers_appear_together_and_once(spark, clinic, target, stopped_before_publishing):
     with stopped_before_publishing():
         answer_clinical_questions(spark, clinic, target, patient_id="D")
