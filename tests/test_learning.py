@@ -10,7 +10,7 @@ from carerota.plans.learning.segments import segment_patients
 from carerota.session import temporary_settings
 from carerota.sources.store import Store
 from carerota.statements import statement
-from tests.support import AS_IF_LARGE, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_matches_statement, rows_of, run_sql
 
 COUNTS = ["encounters", "observations", "prescriptions"]
 
@@ -23,13 +23,7 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_returns_are_predicted_better_than_by_age(spark, data_dir, target):
     source = str(data_dir / "sf0.1")
     predicted = predict_patient_return(spark, source, target).toArrow()
-    truth = run_sql(
-        source,
-        f"""SELECT patient_id, first_seen, any_value(birth_date) AS birth_date,
-                   bool_or(encounter_date > first_seen AND encounter_date <= first_seen + to_months(6)) AS returned
-            FROM ({statement("dated_visits")}) LEFT JOIN patient ON patient.id = patient_id
-            WHERE first_seen >= '2025-01-01' GROUP BY patient_id, first_seen""",
-    )
+    truth = run_sql(source, statement("scored_patients"))
     assert rows_of(predicted.drop_columns("probability")) == rows_of(truth.drop_columns("birth_date"))
 
     rows = predicted.to_pandas().merge(truth.to_pandas()).query("first_date < '2025-07-01'")
@@ -42,9 +36,7 @@ def test_returns_are_predicted_better_than_by_age(spark, data_dir, target):
 def test_completions_are_predicted_better_than_by_weekday(spark, data_dir, target):
     source = str(data_dir / "sf0.1")
     predicted = predict_occurrence_completion(spark, source, target).toArrow()
-    truth = """SELECT id, occurrence_date, coalesce(status = 'Completed', false)
-               FROM task_occurrence WHERE occurrence_date >= '2025-07-01'"""
-    assert rows_of(predicted.drop_columns("probability")) == rows_of(run_sql(source, truth))
+    assert_matches_statement(predicted.drop_columns("probability"), "scored_occurrences", source)
 
     rows = predicted.to_pandas(date_as_object=False).query("occurrence_date < '2026-01-01'")
     area = area_under_roc(rows.probability, rows.completed)
