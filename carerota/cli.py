@@ -5,6 +5,7 @@ A job's options are the parameters of its function, and its help is the function
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -50,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     function, result, show = options.pop("function"), options.pop("result"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("carerota").setLevel(logging.INFO)
     spark = build_session(f"carerota {function.__name__}", options.pop("conf"))
     rows = function(spark, **options)
     if result:

@@ -30,6 +30,8 @@ def append_rows(
     Works for each of the nine tables. Returns every row that the target has decided on, completed
     and with its ``outcome``.
     """
+    if not rows.groupBy("request_id").count().where("request_id IS NULL OR count > 1").isEmpty():
+        raise ValueError("every row needs a request_id of its own")
     return _append(rows, as_parsed, table, source, Store(rows.sparkSession, target), now, seed)
 
 

@@ -12,6 +12,7 @@ Readers go by the markers, so they never see what a stopped run left behind. Not
 overwritten or removed. One job at a time may write to a target.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ from carerota.sources.scratch import scratch_folder
 QUARANTINE = "quarantine"
 
 _MARKERS = "_published"
+_log = logging.getLogger(__name__)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -174,6 +176,7 @@ class Store:
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield Version(self.spark, f"{self.root}/{name}", number)
         files.create_marker(self.spark, f"{self.root}/{_MARKERS}/{name}")
+        _log.info("published %s/%s", self.root, name)
 
     def upsert(
         self, version: Version, name: str, changed: DataFrame, keys: Sequence[str], copy_every: int = 20

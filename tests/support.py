@@ -63,7 +63,9 @@ class Folder:
     def add_file(self, table: Table, rows: pa.Table) -> None:
         place = self.root / f"{table.name}.parquet"
         place.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, place / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores the draft's name, so a running stream never sees half a file.
+        pq.write_table(rows, place / "_draft")
+        (place / "_draft").rename(place / f"{uuid.uuid4().hex}.parquet")
 
 
 def in_order(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -132,6 +132,8 @@ def test_created_tables_fill_up_from_frames_with_some_of_their_columns(spark, fo
     assert rows_of(read_table(spark, target, TASK_OCCURRENCE), "id", "completed_at") == [(1, instant("2026-01-05"))]
     with pytest.raises(ValueError, match="no column name"):
         append(PERSON, "name string", [("Cleo",)])
+    with pytest.raises(ValueError, match="request_id of its own"):
+        appends.append_rows(literal_rows(spark, [(9,), (9,)], "request_id int"), PERSON, target, target)
 
 
 class TestSubmissions:

@@ -1,5 +1,7 @@
 """Streams resume after a stop without losing or repeating rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -98,6 +100,29 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, sample,
     assert_matches_statement(latest, "stream_latest_encounter", sample)
 
 
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, folder, target):
+    store = Store(spark, target)
+
+    def wait_for(expected):
+        deadline = time.monotonic() + 60
+        while (cohorts := store.find("cohort")) is None or rows_of(cohorts) != expected:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(encounters.stream_cohort_retention, spark, folder.path, target, poll_seconds=1)
+        try:
+            folder.add(ENCOUNTER, "id patient_id encounter_date", [("e1", "p", "2025-03-01")])
+            wait_for([("2025-03", 1, 0)])
+            folder.add(ENCOUNTER, "id patient_id encounter_date", [("e2", "p", "2025-01-15")])
+            wait_for([("2025-01", 1, 1)])
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result()) == [("2025-01", 1, 1)]
+
+
 def test_a_batch_job_cannot_take_a_version_number_from_a_stream(spark, folder, target):
     encounters.stream_latest_encounter(spark, folder.path, target)
     with pytest.raises(FileExistsError, match="belongs to a stream"), Store(spark, target).new_version():
