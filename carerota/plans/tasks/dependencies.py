@@ -21,16 +21,8 @@ def order_tasks(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
     wait for a knot are ``behind_cycle``.
     """
     edges = dependencies.select(F.col("task_id").alias("node"), F.col("prerequisite_id").alias("needs"))
-    levels = prerequisite_levels(edges)
-    stuck = levels.where(F.col("level").isNull())
-    # Run backwards over the stuck tasks, the same peeling frees all that no cycle waits for.
-    backwards = _among(edges, stuck).select(F.col("needs").alias("node"), F.col("node").alias("needs"))
-    knotted = prerequisite_levels(backwards).where(F.col("level").isNull()).select("node")
-    knots = lookup(knotted, connected_components(_among(edges, knotted).toDF("a", "b")), "node")
-
-    placed = levels.withColumn("stuck", F.col("level").isNull()).join(
-        knots.select("node", F.coalesce("component", "node").alias("cycle_id")), "node", "left"
-    )
+    levels = prerequisite_levels(edges).withColumn("stuck", F.col("level").isNull())
+    placed = levels.join(_knots(edges, levels.where("stuck")), "node", "left")
     state = F.when(all_known("cycle_id"), "in_cycle").when(F.col("stuck"), "behind_cycle").otherwise("ordered")
     return lookup(tasks, placed, {"id": "node"}).select(
         F.col("id").alias("task_id"),
@@ -85,5 +77,16 @@ def task_dependency_order(spark: SparkSession, source: Source) -> DataFrame:
     return dependency_report(*read_tables(spark, source, TASK, TASK_OCCURRENCE, TASK_DEPENDENCY))
 
 
+def _knots(edges: DataFrame, stuck: DataFrame) -> DataFrame:
+    """The ``cycle_id`` of each stuck ``node`` that a cycle waits for in turn."""
+    if stuck.isEmpty():
+        return stuck.selectExpr("node", "node AS cycle_id")
+    # Run backwards over the stuck tasks, the same peeling frees all that no cycle waits for.
+    backwards = _among(edges, stuck).selectExpr("needs AS node", "node AS needs")
+    knotted = prerequisite_levels(backwards).where(F.col("level").isNull()).select("node")
+    knots = lookup(knotted, connected_components(_among(edges, knotted).toDF("a", "b")), "node")
+    return knots.select("node", F.coalesce("component", "node").alias("cycle_id"))
+
+
 def _among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return lookup(lookup(edges, nodes, "node", "left_semi"), nodes, {"needs": "node"}, "left_semi")

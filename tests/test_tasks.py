@@ -187,6 +187,11 @@ def test_custom_days_match_a_walk_through_the_calendar(spark, folder):
     assert rows_of(custom_days.expand_custom_recurrence(spark, folder.path, horizon=horizon)) == expected
 
 
+def test_without_dependencies_every_task_can_start(spark, folder):
+    folder.add(TASK, "id", [(1,)])
+    assert rows_of(dependencies.task_dependency_order(spark, folder.path)) == [(1, "ordered", 0, *[None] * 4)]
+
+
 def test_dependencies_give_levels_cycles_and_blocked_work(spark, folder):
     folder.add(TASK, "id", [(key,) for key in range(1, 10)])
     diamond, ring = [(2, 1), (3, 1), (3, 2), (3, 2)], [(5, 6), (6, 5), (5, 3), (7, 6)]
