@@ -74,9 +74,8 @@ def vet_inserts(
 
 def _taken(rule: str, key: UniqueKey, rows: DataFrame, stored: DataFrame) -> KeyTest:
     values = key_values(key)
-    wanted = rows.withColumns(values).select(*key.columns).distinct()
-    in_use = lookup(stored.withColumns(values), wanted, key.columns, "left_semi")
-    return KeyTest(rule, values, in_use.select(*key.columns).distinct())
+    wanted, in_use = (frame.withColumns(values).select(*key.columns).distinct() for frame in (rows, stored))
+    return KeyTest(rule, values, in_use.join(wanted, list(key.columns), "left_semi"))
 
 
 def _refuse_later_holders(rows: DataFrame, rule: str, key: UniqueKey) -> DataFrame:

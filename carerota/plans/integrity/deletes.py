@@ -26,7 +26,7 @@ from carerota.operators.combine import all_known, lookup, mark_matches, union_al
 from carerota.operators.rules import links_to
 from carerota.registry import job
 from carerota.session import concurrently
-from carerota.sources.store import Store, Version
+from carerota.sources.store import Routed, Store, Version
 from carerota.sources.tables import Source, read_group
 
 Tables = dict[Table, DataFrame]
@@ -84,35 +84,49 @@ def _delete(version: Version, tables: Tables, steps: Sequence[Sequence[Table]])
 
     Returns the verdicts on the requests, and each changed table's rows with their ``outcome``.
     """
-    surviving, marked, verdicts = dict(tables), {}, {}
-    for parents in steps:
-        decided = version.write_all({f"verdict/{parent.name}": _verdicts(parent, surviving) for parent in parents})
-        verdicts.update(zip(parents, decided.values()))
-        for parent in parents:
+    last_step = {table: step for step in steps for parent in step for table, _, _ in _losses(parent, tables)}
+    marked = {table: tables[table].withColumn("outcome", F.lit(_KEPT)) for table in last_step}
+    surviving, verdicts, outcomes = dict(tables), {}, {}
+
+    def write(table: Table) -> Routed:
+        return version.route(table.name, marked[table], _KEPT, aside="removed")
+
+    for step in steps:
+        decided = version.write_all({f"verdict/{parent.name}": _verdicts(parent, surviving) for parent in step})
+        verdicts.update(zip(step, decided.values()))
+        for parent in step:
             deleted = verdicts[parent].where(F.col("outcome") == "deleted")
-            cascades = [(child, key.name, "cascaded") for child, key in parent.children(tables) if key.cascade]
-            for table, column, outcome in [(parent, "id", "deleted"), *cascades]:
-                rows = marked.get(table, tables[table].withColumn("outcome", F.lit(_KEPT)))
-                marked[table] = _mark(rows, column, deleted, outcome)
+            for table, column, outcome in _losses(parent, tables):
+                marked[table] = _mark(marked[table], column, deleted, outcome)
                 surviving[table] = marked[table].where(F.col("outcome") == _KEPT)
+        # A table that loses nothing more is written now, so later steps read it instead of redoing its joins.
+        settled = [table for table in marked if last_step[table] is step]
+        for table, written in zip(settled, concurrently(version.spark, write, settled)):
+            surviving[table], outcomes[table] = written
+    return verdicts, outcomes
 
-    def write(table: Table) -> DataFrame:
-        return version.route(table.name, marked[table], _KEPT, aside="removed").outcomes
 
-    return verdicts, dict(zip(marked, concurrently(version.spark, write, marked)))
+def _losses(parent: Table, tables: Tables) -> list[tuple[Table, str, str]]:
+    """The tables that lose rows with a parent: by which column, and under which outcome."""
+    cascades = [(child, key.name, "cascaded") for child, key in parent.children(tables) if key.cascade]
+    return [(parent, "id", "deleted"), *cascades]
 
 
 def _verdicts(parent: Table, tables: Tables) -> DataFrame:
     """Each requested id with its ``outcome`` and its number of ``blocking_rows``."""
-    evidence = [
-        _requested(parent, tables).withColumn("kind", F.lit("request")),
-        _existing(parent, tables).withColumn("kind", F.lit("row")),
-    ]
-    if _blocking_keys(parent, tables):
-        evidence.append(_blockers(parent, tables).selectExpr("parent_id AS id", "'blocker' AS kind"))
-    found, blockers = F.bool_or(F.col("kind") == "row"), F.count_if(F.col("kind") == "blocker")
-    outcome = F.when(~found, "not_found").when(blockers > 0, "refused").otherwise("deleted")
-    return union_all(evidence).groupBy("id").agg(outcome.alias("outcome"), blockers.alias("blocking_rows"))
+    existing = _existing(parent, tables)
+    evidence = [_requested(parent, tables), existing.withColumn("count", F.lit(0))]
+    if keys := _blocking_keys(parent, tables):
+        # Counted before the join, a parent with any number of children is one row in it.
+        children = links_to(keys, tables).groupBy(F.col("parent_id").alias("id")).count()
+        evidence.append(children.join(existing, "id", "left_semi"))
+    blockers = F.sum("count")
+    outcome = F.when(blockers > 0, "refused").when(blockers == 0, "deleted").otherwise("not_found")
+    return (
+        union_all(evidence, allow_missing=True)
+        .groupBy("id")
+        .agg(outcome.alias("outcome"), F.coalesce(blockers, F.lit(0)).alias("blocking_rows"))
+    )
 
 
 def _requested(parent: Table, tables: Tables) -> DataFrame:
