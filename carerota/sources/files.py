@@ -31,6 +31,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, and fail if it exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, origin: str, destination: str) -> None:
     """Give a folder a name that is not in use."""
     system, location = _locate(spark, destination)

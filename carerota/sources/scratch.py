@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carerota.session import is_local
 from carerota.sources import files
 
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that lasts until the application ends."""
@@ -19,28 +23,42 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which lasts until the application ends.
+    """Compute rows once into a scratch table, which lasts until it is released or the application ends.
 
     This cuts the lineage and survives the loss of any executor. It also tells Spark the true
     size of the rows, so a later join broadcasts them exactly when they are small.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = _unused_path(spark)
+    remove = files.create_temporary_folder(spark, folder)
+    rows.write.parquet(folder, mode="append")
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them. Other frames are ignored."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize`` for the length of a ``with`` block, for applications that never end."""
-    folder = _unused_path(rows.sparkSession)
-    remove = files.create_temporary_folder(rows.sparkSession, folder)
+    """Like ``materialize`` for the length of a ``with`` block."""
+    table = materialize(rows)
     try:
-        yield _write_and_read(rows, folder)
+        yield table
     finally:
-        remove()
+        release(table)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are all freed when the ``with`` block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
 
 
 def _unused_path(spark: SparkSession) -> str:
@@ -48,10 +66,8 @@ def _unused_path(spark: SparkSession) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carerota-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
