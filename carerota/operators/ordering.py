@@ -102,6 +102,12 @@ def look_back(rows: DataFrame, group: str, order: Order, value: str) -> DataFram
     )
 
 
+def bisect(starts: Sequence, value: Column) -> Column:
+    """The place of the last of the ascending ``starts`` that is not above ``value``; 0 if all are."""
+    known, strides = F.lit(list(starts)), F.lit([2**power for power in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(strides, F.lit(0), lambda at, by: F.when(F.get(known, at + by) <= value, at + by).otherwise(at))
+
+
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Cut rows into even ranges of ``order``, numbered in ``_range``, ready for windows by that column.
 
