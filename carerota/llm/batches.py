@@ -82,6 +82,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash non-empty stretches of bytes to 64 bits each, reading eight bytes at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    lanes = (lengths + 7) // 8
+    span, lane = spread(lanes)
+    left = (lengths[span] - 8 * lane).astype(np.uint64)
+    values = eights[starts[span] + 8 * lane] << 8 * (8 - np.minimum(left, 8))
+    return np.add.reduceat(scramble(scramble(values) + left), bounds_of(lanes)[:-1])
+
+
+def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Runs of 64-bit values as an ``array<long>`` column."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values.ravel().view(np.int64))
+
+
 @cache
 def ship_library(context: SparkContext) -> None:
     """Let the Python workers import this library, unless it was submitted as an archive already."""

@@ -36,10 +36,15 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def one_row_per(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Keep the first row by ``order`` of each key. A join on that key which follows reuses the shuffle."""
-    numbered = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(order)))
-    return numbered.where("_copy = 1").drop("_copy")
+def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
+    """Fold all columns into the struct ``row`` beside a ``key``, so that no working column clashes with them."""
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+
+def one_per_key(keyed: DataFrame) -> DataFrame:
+    """Keep one of the keyed rows that share a key, the same in every run. A join on it reuses the shuffle."""
+    in_order = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    return keyed.withColumn("copy", F.row_number().over(in_order)).where("copy = 1").drop("copy")
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

@@ -1,16 +1,81 @@
 """Each operator applied to a whole table of a source, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carerota.llm import bpe, token_counts, token_files
-from carerota.llm.corpus import read_documents
+from carerota.llm import (
+    bpe,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    repeated_lines,
+    sharding,
+    token_counts,
+    token_files,
+)
+from carerota.llm.corpus import read_documents, read_embeddings, text_or_empty
 from carerota.llm.pieces import tokenizer_file
-from carerota.sources.scratch import scratch_folder
+from carerota.operators.graphs import links_through
+from carerota.sources.scratch import materialized, scratch_folder
 from carerota.sources.tables import Source
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
+ROW_OVERHEAD_BYTES = 8
+
+
+def source_weight() -> Column:
+    """The ``SOURCE_WEIGHTS``, repeated along the sources in order."""
+    return F.lit(list(SOURCE_WEIGHTS))[(F.col("source_number") % len(SOURCE_WEIGHTS)).cast("int")]
+
+
+def mix_sources(spark: SparkSession, source: Source, share: float = 1.5, max_epochs: int = 2) -> DataFrame:
+    """Mix the sources by weights of 5, 2 and 1 in turn, and give the words taken of each document."""
+    return mixing.plan_mix(read_documents(spark, source), source_weight(), share, max_epochs).report()
+
+
+def predict_languages(spark: SparkSession, source: Source, sample_size: int = 8000) -> DataFrame:
+    """Predict every document's language, learning from a sample that leaves a fixed quarter ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_documents(spark, source).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = language.fit_languages(docs.where("NOT held_out"), sample_size)
+    return language.identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def nearest_embeddings(spark: SparkSession, source: Source, k: int = 10, query_every: int = 100) -> DataFrame:
+    """Find among all rows the ``k`` nearest to each one whose id is divisible by ``query_every``."""
+    vectors = read_embeddings(spark, source)
+    return neighbours.search(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def near_duplicate_components(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% alike, and keep the first of each group."""
+    return near_duplicates.near_duplicate_groups(read_documents(spark, source))
+
+
+def shard_documents(spark: SparkSession, source: Source, shards: int = 24) -> DataFrame:
+    """Put the documents into shards of nearly equal bytes, with equal texts together as far as they fit."""
+    utf8 = text_or_empty().cast("binary")
+    described = read_documents(spark, source).select(
+        "doc_id",
+        (F.length(utf8).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(utf8).alias("text_crc32"),
+        F.xxhash64(utf8).alias("text_hash"),
+    )
+    with materialized(described) as nodes:
+        placed = sharding.assign_shards(nodes, links_through(nodes, "doc_id", ["text_hash", "text_crc32"]), shards)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def texts_without_repeated_lines(
+    spark: SparkSession, source: Source, min_lines: int = 3, min_words: int = 50
+) -> DataFrame:
+    """Give every document's text without the runs of lines that occurred before, and count the lines deleted."""
+    docs = read_documents(spark, source).select("doc_id", "text")
+    return repeated_lines.delete_repeated_runs(docs, min_lines, min_words, counted_as="lines_deleted")
 
 
 def document_token_counts(
