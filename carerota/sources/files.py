@@ -41,6 +41,16 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, origin: str, destination: str) -> None:
     """Give a folder a name that is not in use."""
     system, location = _locate(spark, destination)

@@ -7,7 +7,8 @@ from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from carerota.session import is_local
 from carerota.sources import files
@@ -37,6 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows that meet a condition while they are written."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows"))), seen.get["rows"]
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned, once nothing will read them. Other frames are ignored."""
     for table in tables:
