@@ -3,6 +3,10 @@
 Joining dated rows to windows on the key alone compares every pair within a key. These operators
 first reduce a key to its distinct days, which the calendar bounds however many rows it has. Every
 window function here runs over such days.
+
+To be matched with days, a window is cut exactly into aligned *blocks* of 1, 4, 16, ... days, at most
+six per size. A day lies in one block of each size, so a plain join on the block finds the windows that
+cover it and no others, however long they are.
 """
 
 from dataclasses import dataclass
@@ -10,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carerota.operators.combine import all_known
+from carerota.operators.combine import all_known, lookup
+from carerota.session import shuffle_partitions
 
-_BIN_DAYS = 32
-_MAX_BINS = 32
-# Open windows and those of more than _MAX_BINS bins share this bin, which every day also visits.
-_LONG_BIN = -(2**40)
+_BLOCK = ["_level", "_block"]
+_WINDOWS_PER_SALT = 256
 
 
 @dataclass(frozen=True)
@@ -30,27 +33,39 @@ class DayWindows:
     start: str
     end: str
 
+    def covers(self) -> Column:
+        """Whether a window covers at least one day."""
+        return all_known(self.start) & (F.col(self.end).isNull() | (F.col(self.end) >= F.col(self.start)))
+
     def covering(self, windows: DataFrame) -> DataFrame:
-        """Keep the windows that cover at least one day."""
-        in_order = F.col(self.end).isNull() | (F.col(self.end) >= F.col(self.start))
-        return windows.where(all_known(self.key, self.start) & in_order)
-
-    def with_days(self, windows: DataFrame, dated: DataFrame, day: str) -> DataFrame:
-        """Repeat each window for every distinct ``day`` of its key in ``dated`` that it covers."""
-        first, last = _bin(self.start), _bin(self.end)
-        bins = F.when(last - first < _MAX_BINS, F.sequence(first, last)).otherwise(F.array(F.lit(_LONG_BIN)))
-        days = self._days(dated, day).distinct().withColumn("_bin", F.explode(F.array(_bin(day), F.lit(_LONG_BIN))))
-        return (
-            self.covering(windows)
-            .withColumn("_bin", F.explode(bins))
-            .join(days, [self.key, "_bin"])
-            .where(F.col(day).between(F.col(self.start), F.coalesce(self.end, day)))
-            .drop("_bin")
-        )
+        """Keep the windows that cover at least one day of a key."""
+        return windows.where(all_known(self.key) & self.covers())
+
+    def least(self, windows: DataFrame, value: str, dated: DataFrame, day: str) -> DataFrame:
+        """Per key and covered ``day`` of ``dated``, the least ``value`` among the covering windows.
+
+        Each block is reduced to its least value before the join, so no window is paired with a day.
+        """
+        calendars = self._days(dated, day).groupBy(self.key).agg(*_calendar(day))
+        blocks = self._blocks(windows, calendars).groupBy(self.key, *_BLOCK).agg(F.min(value).alias(value))
+        offers = _probes(calendars, day).join(blocks, [self.key, *_BLOCK])
+        return offers.groupBy(self.key, day).agg(F.min(value).alias(value))
 
     def join(self, dated: DataFrame, windows: DataFrame, day: str) -> DataFrame:
-        """Pair each dated row with each window that covers it. No other pair of rows is formed."""
-        return dated.join(self.with_days(windows, dated, day), [self.key, day])
+        """Pair each dated row with each window that covers it. No other pair of rows is formed.
+
+        A key with many windows has them salted and its days repeated per salt. The number of partitions
+        is fixed before the rows multiply, because their size then says nothing about the work.
+        """
+        parts, salt = shuffle_partitions(dated.sparkSession), F.col("_salts")
+        salts = F.least(F.ceil(F.count_if(F.isnull(day)) / _WINDOWS_PER_SALT), F.lit(parts)).alias("_salts")
+        both = self._days(dated, day).unionByName(self.covering(windows).select(self.key), allowMissingColumns=True)
+        calendars = both.groupBy(self.key).agg(*_calendar(day), salts).where((salt > 0) & all_known("_first"))
+        blocks = self._blocks(windows, calendars).withColumn("_salt", F.pmod(F.xxhash64(*windows.columns), salt))
+        probes = _probes(calendars, day).withColumn("_salt", F.explode(F.sequence(F.lit(0), salt - 1)))
+        cell = [self.key, *_BLOCK, "_salt"]
+        covered = blocks.repartition(parts, *cell).join(probes.repartition(parts, *cell), cell)
+        return covered.select(*windows.columns, day).join(dated, [self.key, day])
 
     def coverage(self, windows: DataFrame, holder: str, dated: DataFrame, day: str) -> DataFrame:
         """Count, per key and ``day`` of ``dated``, the covering ``windows`` and their ``holders``.
@@ -106,6 +121,40 @@ class DayWindows:
     def _days(self, dated: DataFrame, day: str) -> DataFrame:
         return dated.where(all_known(self.key, day)).select(self.key, day)
 
+    def _blocks(self, windows: DataFrame, calendars: DataFrame) -> DataFrame:
+        """Repeat each window for the blocks that make up its part of its key's calendar."""
+        first = F.greatest(F.datediff(self.start, "_first"), F.lit(0))
+        after = F.datediff(F.least(self.end, "_last"), "_first") + 1
+        clipped = lookup(self.covering(windows), calendars.drop("_days"), self.key, "inner")
+        spans = clipped.withColumns({"_from": first, "_after": after}).where("_from < _after")
+
+        # At each level, take the whole blocks that are not part of a whole block of the next.
+        low, high = F.expr("-shiftright(-_from, 2 * _level)"), F.expr("shiftright(_after, 2 * _level)")
+        leading = F.least(F.pmod(-low, F.lit(4)), high - low)
+        count = F.least(leading + high % 4, high - low)
+        nth = F.col("_nth")
+        return (
+            spans.withColumn("_level", _levels(F.col("_after") - F.col("_from")))
+            .withColumn("_nth", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+            .withColumn("_block", F.when(nth < leading, low + nth).otherwise(high - count + nth))
+        )
+
+
+def _calendar(day: str) -> list[Column]:
+    """Aggregates a key's distinct days. Blocks are counted from its first."""
+    return [F.min(day).alias("_first"), F.max(day).alias("_last"), F.collect_set(day).alias("_days")]
+
+
+def _probes(calendars: DataFrame, day: str) -> DataFrame:
+    """Each day of each calendar, with the block around it at every level that fits in that calendar."""
+    return (
+        calendars.withColumn(day, F.explode("_days"))
+        .withColumn("_level", _levels(F.datediff("_last", "_first") + 1))
+        .withColumn("_block", F.expr(f"shiftright(datediff(`{day}`, _first), 2 * _level)"))
+        .drop("_first", "_last", "_days")
+    )
+
 
-def _bin(day: str) -> Column:
-    return F.floor(F.unix_date(day) / _BIN_DAYS)
+def _levels(days: Column) -> Column:
+    """Generates the levels whose blocks, of ``4 ** level`` days, are no longer than ``days``."""
+    return F.explode(F.sequence(F.lit(0), (F.log2(days + 0.5) / 2).cast("int")))

@@ -15,7 +15,7 @@ from carerota.registry import job
 from carerota.sources.scratch import materialize
 from carerota.sources.tables import Source, read_table, read_tables
 
-_WINDOWS = DayWindows("task_id", "assigned_from", "assigned_to")
+WINDOWS = DayWindows("task_id", "assigned_from", "assigned_to")
 _SLOT = ["task_id", "occurrence_date"]
 
 
@@ -23,20 +23,12 @@ def with_responsible_person(occurrences: DataFrame, assignments: DataFrame) -> D
     """Add ``person_id``: the occurrence's own assignee, else the owner of a covering window, else null.
 
     Among covering windows the latest start wins, and then the lowest id. The owner is settled once
-    per task and day, from one window per distinct span, however many rows share either.
+    per task and day, however many windows or occurrences share it.
     """
     claim = F.struct((-F.unix_date("assigned_from")).alias("recency"), "id", "person_id")
-    spans = (
-        assignments.where(all_known("person_id"))
-        .groupBy("task_id", "assigned_from", "assigned_to")
-        .agg(F.min("id").alias("id"), F.min_by("person_id", "id").alias("person_id"))
-    )
+    claims = assignments.where(all_known("person_id")).withColumn("claim", claim)
     unassigned = occurrences.where(F.col("assigned_person_id").isNull())
-    owners = (
-        _WINDOWS.with_days(spans, unassigned, "occurrence_date")
-        .groupBy(*_SLOT)
-        .agg(F.min(claim)["person_id"].alias("person_id"))
-    )
+    owners = WINDOWS.least(claims, "claim", unassigned, "occurrence_date").select(*_SLOT, "claim.person_id")
     return lookup(occurrences, owners, _SLOT).withColumn("person_id", F.coalesce("assigned_person_id", "person_id"))
 
 
@@ -70,7 +62,7 @@ def person_assigned_occurrences(spark: SparkSession, source: Source, *, person_i
         assignments.where(F.col("person_id") == person_id).withColumnRenamed("id", "assignment_id")
     )
     nearby = lookup(occurrences, windows.select("task_id").distinct(), "task_id", "left_semi")
-    inside = _WINDOWS.join(nearby, windows, "occurrence_date").select(*TASK_OCCURRENCE.columns, "assignment_id")
+    inside = WINDOWS.join(nearby, windows, "occurrence_date").select(*TASK_OCCURRENCE.columns, "assignment_id")
     return rank_rows(inside, "occurrence_date")
 
 
@@ -78,7 +70,7 @@ def person_assigned_occurrences(spark: SparkSession, source: Source, *, person_i
 def double_booked_occurrences(spark: SparkSession, source: Source) -> DataFrame:
     """Find the occurrences on whose day several people hold the task."""
     occurrences, assignments = read_tables(spark, source, TASK_OCCURRENCE, TASK_ASSIGNMENT)
-    crowded = _WINDOWS.coverage(assignments, "person_id", occurrences, "occurrence_date").where("holders > 1")
+    crowded = WINDOWS.coverage(assignments, "person_id", occurrences, "occurrence_date").where("holders > 1")
     return lookup(occurrences, crowded, _SLOT, "inner").select(
         "id",
         *_SLOT,
@@ -94,10 +86,10 @@ def assignment_overlaps(spark: SparkSession, source: Source) -> DataFrame:
 
     Two windows overlap exactly if one starts inside the other, so only such pairs are formed.
     """
-    windows = _WINDOWS.covering(read_table(spark, source, TASK_ASSIGNMENT))
+    windows = WINDOWS.covering(read_table(spark, source, TASK_ASSIGNMENT))
     starts = windows.select("task_id", F.col("assigned_from").alias("overlap_from"), F.struct("*").alias("later"))
     return (
-        _WINDOWS.join(starts, windows, "overlap_from")
+        WINDOWS.join(starts, windows, "overlap_from")
         .where((F.col("assigned_from") < F.col("overlap_from")) | (F.col("id") < F.col("later.id")))
         .select(
             "task_id",
@@ -113,7 +105,7 @@ def assignment_overlaps(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def merge_assignment_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Fold each person's overlapping or adjoining windows on a task into unbroken periods."""
-    periods = _WINDOWS.merge(read_table(spark, source, TASK_ASSIGNMENT), "person_id")
+    periods = WINDOWS.merge(read_table(spark, source, TASK_ASSIGNMENT), "person_id")
     return periods.withColumnsRenamed({"assigned_from": "period_from", "assigned_to": "period_to"})
 
 
@@ -124,7 +116,7 @@ def task_handovers(spark: SparkSession, source: Source) -> DataFrame:
     ``gap_days`` is 0 for a seamless handover, negative for an overlap, and null if the earlier
     window is open.
     """
-    windows = _WINDOWS.covering(read_table(spark, source, TASK_ASSIGNMENT)).where(all_known("person_id"))
+    windows = WINDOWS.covering(read_table(spark, source, TASK_ASSIGNMENT)).where(all_known("person_id"))
     tenures = windows.withColumn("tenure", F.struct("person_id", "assigned_to")).drop("person_id", "assigned_to")
     return (
         look_back(tenures, "task_id", ["assigned_from", "id"], "tenure")
