@@ -71,17 +71,19 @@ TASK_TABLES = (PERSON, TASK, TASK_ASSIGNMENT, TASK_OCCURRENCE)
 TASK_DAY_RULE = Table(
     "task_day_rule",
     (
+        _ID,
         Field("task_id", BIGINT, required=True, parent=TASK, cascade=True),
         Field("period", TEXT, "What the day is chosen in", required=True, labels=("week", "month", "year")),
-        Field("month", INT, "For yearly rules: 1 to 12"),
-        Field("weekday", INT, "1 (Monday) to 7 (Sunday)"),
-        Field("ordinal", INT, "Which day of the month, or which such weekday; negative counts from its end"),
+        Field("month", INT, "For yearly rules: 1 to 12, or null for the whole year"),
+        Field("weekday", INT, "1 (Monday) to 7 (Sunday); null for any day"),
+        Field("ordinal", INT, "Which of those days; negative counts from the end, and null takes all"),
     ),
 )
 
 TASK_DEPENDENCY = Table(
     "task_dependency",
     (
+        _ID,
         Field("task_id", BIGINT, required=True, parent=TASK, cascade=True),
         Field("prerequisite_id", BIGINT, "A task that comes first", required=True, parent=TASK, cascade=True),
     ),

@@ -30,6 +30,7 @@ def lookup(
     side just grouped by the key does not. Comparing null-safely makes both sides shuffle for this
     join alone. Two things are left to the caller: drop exact copies first, as they compress too well
     to be seen as hot, and do not chain two lookups on one key, as they would share a shuffle.
+    Rows with a null key are left out before the shuffle, or else spread by their first other id column.
     """
     names = [on] if isinstance(on, str) else on
     keys = names if isinstance(names, Mapping) else {name: name for name in names}
@@ -38,6 +39,10 @@ def lookup(
         rows = rows.where(all_known(*keys))
     other = other.where(all_known(*hidden)).withColumnsRenamed(hidden)
     matches = [F.col(mine).eqNullSafe(F.col(hidden[theirs])) for mine, theirs in keys.items()]
+    ids = [name for name in rows.columns if (name == "id" or name.endswith("_id")) and name not in keys]
+    if how in ("left", "left_anti") and ids:
+        salt = F.when(all_known(*keys), 0).otherwise(F.hash(ids[0]))
+        matches.append(salt == F.when(all_known(*hidden.values()), 0))
     return rows.join(other, matches, how).drop(*hidden.values())
 
 

@@ -1,6 +1,7 @@
-"""Connected components and prerequisite levels, in a number of passes that long chains barely raise.
+"""Connected components, prerequisite levels and cycles, in a number of passes that long chains barely raise.
 
 Every pass is written to scratch space, so plans stay short and a lost executor costs one pass.
+Its tables are freed as soon as no later pass needs them.
 """
 
 from collections.abc import Sequence
@@ -8,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carerota.operators.combine import all_known, lookup
-from carerota.sources.scratch import materialize
+from carerota.operators.combine import all_known, lookup, union_all
+from carerota.sources.scratch import materialize, materialize_counting, release
 
 # Distances along a cycle double in every pass and mean nothing; this keeps them from overflowing.
 _FARTHEST = 2**61
+# Nodes that wait for at most so many others look through each other, and then hold at most its square.
+_NARROW = 8
 
 
 def links_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -33,28 +36,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
-    links = _simplified(links)
+    links, count = _simplified(links)
     merges = []
-    while not merges or not links.isEmpty():
-        leaders = _pick_leaders(links, salt=len(merges))
-        merges.append(leaders)
+    while count or not merges:
+        merges.append(_pick_leaders(links, salt=len(merges)))
+        earlier = links
         for end in ("a", "b"):
-            links = lookup(links, leaders, {end: "node"}).withColumn(end, F.col("leader")).drop("leader")
-        links = _simplified(links)
+            links = lookup(links, merges[-1], {end: "node"}).withColumn(end, F.col("leader")).drop("leader")
+        links, count = _simplified(links)
+        release(earlier)
+    release(links)
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         followed = lookup(earlier, labels.withColumnRenamed("leader", "later"), {"leader": "node"})
         labels = followed.select("node", F.coalesce("later", "leader").alias("leader"))
-    if merges:
+    if len(merges) > 1:
         labels = materialize(labels)
+        release(*merges)
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "leader").drop("leader")
 
 
-def _simplified(links: DataFrame) -> DataFrame:
+def _simplified(links: DataFrame) -> tuple[DataFrame, int]:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return materialize_counting(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _pick_leaders(links: DataFrame, salt: int) -> DataFrame:
@@ -62,21 +68,22 @@ def _pick_leaders(links: DataFrame, salt: int) -> DataFrame:
 
     Looking from the neighbour lets a hub take all of its leaves along in a single pass.
     """
-
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), node).alias("hash"), F.col(node).alias("node"))
-
     ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     choices = (
         ends.where(all_known("node"))
         .groupBy("node")
-        .agg(F.min(ranked("other")).alias("lowest"))
-        .withColumns({"via": F.col("lowest.node"), "leader": F.least(ranked("node"), "lowest")["node"]})
+        .agg(F.min(_ranked("other", salt)).alias("lowest"))
+        .withColumns({"via": F.col("lowest.node"), "leader": F.least(_ranked("node", salt), "lowest")["node"]})
     )
     followed = lookup(choices.select("node", "via"), choices.select("node", "leader"), {"via": "node"})
     return materialize(followed.drop("via"))
 
 
+def _ranked(node: str, salt: int) -> Column:
+    """A node behind its hash. Random ranks keep passes few however the ids are arranged."""
+    return F.struct(F.xxhash64(F.lit(salt), node).alias("hash"), F.col(node).alias("node"))
+
+
 def prerequisite_levels(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(node, needs)`` its longest chain of prerequisites.
 
@@ -84,38 +91,85 @@ def prerequisite_levels(edges: DataFrame) -> DataFrame:
     that need nothing have level 0 and are not returned.
 
     The state is a set of bounds, "``node`` is at least ``distance`` above ``needs``", where a null
-    ``needs`` is the ground. Chains and trees halve in every pass; only a node that still waits for
-    several prerequisites holds up its dependants for a pass.
+    ``needs`` is the ground. A node whose bounds all reach the ground is settled and leaves the state.
+    Chains and trees halve in every pass, and narrow forks are crossed several levels at a time.
     """
     bounds = edges.where(all_known("node", "needs")).select("node", "needs").distinct()
     bounds = materialize(bounds.withColumn("distance", F.lit(1).cast("long")))
-    before, waiting = None, bounds.count()
-    # A pass that resolves no bound leaves every waiting node waiting for another: they are stuck.
-    while waiting not in (0, before):
-        bounds = materialize(_shortened(bounds))
-        before, waiting = waiting, bounds.where(all_known("needs")).count()
-    return bounds.groupBy("node").agg(F.when(F.count("needs") == 0, F.max("distance")).alias("level"))
-
-
-def _shortened(bounds: DataFrame) -> DataFrame:
-    """Replace each bound on a node that waits for at most one other by that node's own bounds."""
-    grounded = F.col("needs").isNull()
-    summaries = bounds.groupBy("node").agg(
-        F.count("needs").alias("waits"),
-        F.max(F.when(grounded, F.col("distance"))).alias("height"),
-        F.max("needs").alias("next"),
-        F.max(F.when(~grounded, F.col("distance"))).alias("step"),
-    )
-    distance, forks = F.col("distance"), F.col("waits") > 1
-    to_ground = F.struct(F.lit(None).alias("needs"), (distance + F.coalesce("height", F.lit(0))).alias("distance"))
-    onward = F.struct(
-        F.when(forks, F.col("needs")).otherwise(F.col("next")).alias("needs"),
-        F.when(forks, distance).otherwise(distance + F.col("step")).alias("distance"),
+    summaries, before = [], None
+    while True:
+        per_node = bounds.groupBy("node").agg(F.count("needs").alias("waits"), F.max("distance").alias("level"))
+        nodes, waiting = materialize_counting(per_node, "waits > 0")
+        summaries.append(nodes)
+        # After a pass that settles no node, every waiting node waits for another: they are stuck.
+        if waiting in (0, before):
+            break
+        earlier, bounds, before = bounds, materialize(_shortened(bounds, nodes)), waiting
+        release(earlier)
+    settled = [summary.where("waits = 0").drop("waits") for summary in summaries]
+    levels = materialize(union_all([*settled, nodes.where("waits > 0").select("node")], allow_missing=True))
+    release(bounds, *summaries)
+    return levels
+
+
+def _shortened(bounds: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Ground the bounds on settled nodes, and replace those on narrow ones by these nodes' own bounds."""
+    waiting = lookup(bounds, nodes.where("waits > 0").selectExpr("node", "waits AS own"), "node", "inner")
+    grounded = lookup(waiting.where(all_known("needs")), nodes, {"needs": "node"}).withColumns(
+        {"needs": F.expr("IF(waits > 0, needs, NULL)"), "distance": F.expr("distance + IF(waits = 0, level, 0)")}
     )
+    bounds = grounded.unionByName(waiting.where("needs IS NULL"), allowMissingColumns=True)
+    through = F.expr(f"(waits = 1 OR waits > 1 AND greatest(own, waits) <= {_NARROW}) IS TRUE")
+    offers = bounds.where(F.col("own") <= _NARROW).selectExpr("node", "needs AS next", "distance AS step")
+    onward = lookup(bounds.where(through), offers, {"needs": "node"}, "inner")
     return (
-        lookup(bounds.where(~grounded), summaries, {"needs": "node"})
-        .select("node", F.inline(F.array(to_ground, onward)))
-        .unionByName(bounds.where(grounded))
+        onward.selectExpr("node", "next AS needs", "distance + step AS distance")
+        .unionByName(bounds.where(~through).select("node", "needs", "distance"))
         .groupBy("node", "needs")
         .agg(F.least(F.max("distance"), F.lit(_FARTHEST)).alias("distance"))
     )
+
+
+def cycles(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` on a cycle of the edges ``(node, needs)`` the lowest one that it shares one with.
+
+    That ``cycle`` names its strongly connected component. Each node is marked with the lowest-ranked
+    nodes ahead of it and behind it. If they are the same, it is in that node's component. No cycle uses
+    an edge between different marks, so the rest falls apart into smaller parts for the next pass.
+    """
+    passes, undecided = [], True
+    while undecided:
+        reached = _lowest_reached(edges, salt=len(passes))
+        ends = F.max(F.expr("IF(forward, low, NULL)")).alias("ahead"), F.max(F.expr("IF(forward, NULL, low)")).alias("behind")
+        marks = reached.groupBy("node").agg(F.struct(*ends).alias("mark"))
+        marked = lookup(lookup(edges, marks, "node"), marks.withColumnRenamed("mark", "other"), {"needs": "node"})
+        inside = marked.where("mark = other").select("node", "needs", "mark.*")
+        inside, undecided = materialize_counting(inside, "ahead != behind")
+        release(reached)
+        passes.append(inside)
+        edges = inside.where("ahead != behind").select("node", "needs")
+    members = union_all(passes).where("ahead = behind").select("node", "ahead").distinct()
+    named = lookup(members, members.groupBy("ahead").agg(F.min("node").alias("cycle")), "ahead")
+    found = materialize(named.drop("ahead"))
+    release(*passes)
+    return found
+
+
+def _lowest_reached(edges: DataFrame, salt: int) -> DataFrame:
+    """Per ``node``, the ``low`` one among itself and all that it reaches going ``forward``, and going back.
+
+    A node learns from its neighbours and from its own low node, so news travels in growing jumps.
+    """
+    steps = edges.selectExpr("stack(2, true, node, needs, false, needs, node) AS (forward, node, other)")
+    dead_ends = steps.selectExpr("forward", "other AS node", "other")
+    lowest = F.least(_ranked("node", salt), F.min(_ranked("other", salt)))["node"].alias("low")
+    reached, changed = materialize_counting(steps.union(dead_ends).groupBy("forward", "node").agg(lowest))
+    while changed:
+        jumps = reached.selectExpr("forward", "node", "low AS other", "low AS before")
+        asked = steps.unionByName(jumps, allowMissingColumns=True)
+        heard = lookup(asked, reached.select("forward", "node", "low"), {"forward": "forward", "other": "node"}, "inner")
+        news = F.min(_ranked("low", salt))["node"].alias("low"), F.max("before").alias("before")
+        earlier = reached
+        reached, changed = materialize_counting(heard.groupBy("forward", "node").agg(*news), "low != before")
+        release(earlier)
+    return reached

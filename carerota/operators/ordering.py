@@ -12,7 +12,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carerota.operators.combine import lookup
 from carerota.session import shuffle_partitions
 from carerota.sources.scratch import materialize
 from carerota.sources.tables import literal_rows
@@ -45,17 +44,32 @@ def total_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataF
 def rank_rows(rows: DataFrame, by: str, descending: bool = False, key: str = "id") -> DataFrame:
     """Sort rows by a column and add ``position``: 1 plus the number of rows strictly before.
 
-    Null counts as the greatest value, as in most SQL databases. Only the distinct values are
-    ranked and tied rows are sorted by ``key``, so any number of them may tie.
+    Null counts as the greatest value, as in most SQL databases. Tied rows are sorted by ``key`` and
+    may fill any number of ranges.
     """
-    # The rows are needed three times, and usually come from a selective scan of a large table.
-    rows = materialize(rows)
     order = F.desc_nulls_first(by) if descending else F.asc_nulls_last(by)
-    ranked = total_before(rows.groupBy(by).count(), [order], "count", "_before")
-    # Inside a struct, a null is a value like any other and finds its position too.
-    positions = ranked.select(F.struct(by).alias("_value"), (F.col("_before") + 1).alias("position"))
-    placed = lookup(rows.withColumn("_value", F.struct(by)), positions, "_value")
-    return placed.drop("_value").orderBy("position", key)
+    # A sort reads its input twice, and this one usually comes from a selective scan of a large table.
+    stored = materialize(rows.hint("rebalance").orderBy(order, key))
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+
+    value, row = F.struct(F.isnull(by), by), F.col("_row")
+    last_tie = F.min_by(row, F.struct(value, row)) if descending else F.max_by(row, F.struct(value, -row))
+    ranges = placed.groupBy("_file").agg(F.count("*"), F.min_by(value, row), F.max_by(value, row), last_tie).collect()
+    carries, offset, open_value, open_position = [], 0, None, None
+    for file, size, first, last, tie_row in sorted(ranges, key=lambda summary: _numbered(summary[0])):
+        first_position = open_position if first == open_value else offset + 1
+        carries.append((file, len(carries), offset, first_position))
+        open_value, open_position = last, offset + tie_row + 1 if tie_row else first_position
+        offset += size
+
+    per_range = literal_rows(rows.sparkSession, carries, "_file string, _range int, _offset bigint, _first bigint")
+    rank = F.rank().over(Window.partitionBy("_range").orderBy(order))
+    return (
+        placed.join(F.broadcast(per_range), "_file")
+        .repartitionById(max(len(carries), 1), "_range")
+        .select(*rows.columns, F.when(rank == 1, F.col("_first")).otherwise(F.col("_offset") + rank).alias("position"))
+        .sortWithinPartitions("position", key)
+    )
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
@@ -121,8 +135,7 @@ def _add_earlier_ranges(rows: DataFrame, name: str, size: Column) -> DataFrame:
     """Add to ``name`` the sizes of all earlier ranges. There is one range per shuffle partition."""
     rows = rows.withColumn("_range", F.col("_range").cast("string"))
     sizes = dict(rows.groupBy("_range").agg(size).collect())
-    # Sorting by length first puts range 10 after range 9, for numbers and for numbered file names.
-    ranges = sorted(sizes, key=lambda label: (len(label), label))
+    ranges = sorted(sizes, key=_numbered)
     offsets = zip(ranges, accumulate((sizes[label] for label in ranges), initial=0))
     per_range = literal_rows(rows.sparkSession, offsets, "_range string, _offset bigint")
     return (
@@ -130,3 +143,8 @@ def _add_earlier_ranges(rows: DataFrame, name: str, size: Column) -> DataFrame:
         .withColumn(name, F.col(name) + F.col("_offset"))
         .drop("_range", "_offset")
     )
+
+
+def _numbered(label: str) -> tuple[int, str]:
+    """A sort key that puts range 10 after range 9, for numbers and for numbered file names."""
+    return len(label), label

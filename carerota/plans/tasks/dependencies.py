@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from carerota.model import TASK, TASK_DEPENDENCY, TASK_OCCURRENCE
 from carerota.model.tasks import COMPLETED
 from carerota.operators.combine import all_known, lookup
-from carerota.operators.graphs import connected_components, prerequisite_levels
+from carerota.operators.graphs import cycles, prerequisite_levels
 from carerota.registry import job
-from carerota.sources.scratch import materialize
+from carerota.sources.scratch import materialize, materialized
 from carerota.sources.tables import Source, read_tables
 
 
@@ -16,13 +16,13 @@ def order_tasks(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
     """Give each task a ``state``, and a ``level`` or a ``cycle_id``.
 
     An ``ordered`` task has the length of its longest chain of prerequisites as ``level``, so doing
-    the levels in turn respects every dependency. A task is ``in_cycle`` if it waits for itself or
-    lies between two that do; such a knot has its lowest task id as ``cycle_id``. Tasks that merely
-    wait for a knot are ``behind_cycle``.
+    the levels in turn respects every dependency. A task is ``in_cycle`` if it waits for itself. Tasks
+    that wait for each other have the lowest of their ids as ``cycle_id``. Those that merely wait for
+    a cycle, even if another waits for them, are ``behind_cycle``.
     """
     edges = dependencies.select(F.col("task_id").alias("node"), F.col("prerequisite_id").alias("needs"))
     levels = prerequisite_levels(edges).withColumn("stuck", F.col("level").isNull())
-    placed = levels.join(_knots(edges, levels.where("stuck")), "node", "left")
+    placed = levels.join(_cycle_ids(edges, levels.where("stuck")), "node", "left")
     state = F.when(all_known("cycle_id"), "in_cycle").when(F.col("stuck"), "behind_cycle").otherwise("ordered")
     return lookup(tasks, placed, {"id": "node"}).select(
         F.col("id").alias("task_id"),
@@ -62,9 +62,10 @@ def dependency_report(tasks: DataFrame, occurrences: DataFrame, dependencies: Da
 
     Dependencies that name an unknown task are ignored.
     """
-    for end in TASK_DEPENDENCY.columns:
+    dependencies = dependencies.select("task_id", "prerequisite_id")
+    for end in dependencies.columns:
         dependencies = lookup(dependencies, tasks.select("id"), {end: "id"}, "left_semi")
-    known = materialize(dependencies.select(*TASK_DEPENDENCY.columns).distinct())
+    known = materialize(dependencies.distinct())
     places = materialize(order_tasks(tasks, known))
     blocked = materialize(blocked_occurrences(occurrences, known))
     unblocked = places.join(blocked.select("task_id").distinct(), "task_id", "left_anti")
@@ -77,15 +78,15 @@ def task_dependency_order(spark: SparkSession, source: Source) -> DataFrame:
     return dependency_report(*read_tables(spark, source, TASK, TASK_OCCURRENCE, TASK_DEPENDENCY))
 
 
-def _knots(edges: DataFrame, stuck: DataFrame) -> DataFrame:
-    """The ``cycle_id`` of each stuck ``node`` that a cycle waits for in turn."""
+def _cycle_ids(edges: DataFrame, stuck: DataFrame) -> DataFrame:
+    """The ``cycle_id`` of each stuck ``node`` that is on a cycle."""
     if stuck.isEmpty():
         return stuck.selectExpr("node", "node AS cycle_id")
     # Run backwards over the stuck tasks, the same peeling frees all that no cycle waits for.
     backwards = _among(edges, stuck).selectExpr("needs AS node", "node AS needs")
     knotted = prerequisite_levels(backwards).where(F.col("level").isNull()).select("node")
-    knots = lookup(knotted, connected_components(_among(edges, knotted).toDF("a", "b")), "node")
-    return knots.select("node", F.coalesce("component", "node").alias("cycle_id"))
+    with materialized(_among(edges, knotted)) as knots:
+        return cycles(knots).withColumnRenamed("cycle", "cycle_id")
 
 
 def _among(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carerota.operators.combine import lookup
-from carerota.operators.graphs import connected_components, prerequisite_levels
+from carerota.operators.graphs import connected_components, cycles, prerequisite_levels
 from carerota.operators.intervals import DayWindows
 from carerota.operators.ordering import look_back, number_rows, rank_rows, top_rows, total_before
 from carerota.operators.recurrence import repeat_rows
@@ -40,6 +40,13 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_lookup_spreads_null_keys_over_all_partitions(spark):
+    rows = spark.range(5000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
+    joined = lookup(rows, spark.range(5).selectExpr("id AS key", "true AS found"), "key")
+    loads = rows_of(joined.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.count("*"), F.count("found")))
+    assert max(size for _, size, _ in loads) < 1200 and sum(found for _, _, found in loads) == 5
+
+
 def test_number_rows_is_dense_across_partitions_and_files(spark):
     with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "70"}):
         numbered = number_rows(spark.range(0, 3000, 3).repartition(4), [F.desc("id")], "n", start=10)
@@ -64,6 +71,15 @@ def test_rank_rows_shares_positions_and_sorts_null_as_greatest(spark, descending
     assert in_order(rank_rows(rows, "value", descending), "value", "position") == expected
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_rank_rows_carries_ties_across_ranges(spark, descending):
+    values = Random(5).choices(range(12), [1, 1, 40, 1, 1, 1, 9, 1, 1, 9, 1, 1], k=600)
+    ordered = sorted(values, reverse=descending)
+    expected = sorted((ordered.index(value) + 1, key) for key, value in enumerate(values))
+    ranked = rank_rows(literal_rows(spark, enumerate(values), "id int, value int"), "value", descending)
+    assert in_order(ranked, "position", "id") == expected
+
+
 def test_top_rows_copes_with_fewer_rows_than_asked_for(spark):
     rows = literal_rows(spark, [("b", 2), ("c", 5), ("a", 2)], "name string, n int")
     assert in_order(top_rows(rows, [-F.col("n"), "name"], 9)) == [("c", 5, 1), ("a", 2, 2), ("b", 2, 3)]
@@ -122,6 +138,15 @@ class TestDayWindows:
         expected = [(key, when, number) for key, when in days for number, _ in self.covering(windows, key, when)]
         assert rows_of(self.WINDOWS.join(dated, spans, "day"), "key", "day", "id") == expected
 
+    def test_least_finds_the_lowest_covering_window(self, spark, windows, days):
+        spans, dated = self.frames(spark, windows, days)
+        expected = [(*slot, min(found)[0]) for slot in days if (found := self.covering(windows, *slot))]
+        assert rows_of(self.WINDOWS.least(spans, "id", dated, "day")) == expected
+
+    def test_join_salts_a_key_with_many_windows(self, spark, windows, days, monkeypatch):
+        monkeypatch.setattr("carerota.operators.intervals._WINDOWS_PER_SALT", 20)
+        self.test_join_finds_every_covering_window_once(spark, windows, days)
+
     def test_coverage_counts_windows_and_distinct_holders(self, spark, windows, days):
         spans, dated = self.frames(spark, windows, days)
         holders = {slot: [holder for _, holder in self.covering(windows, *slot)] for slot in days}
@@ -149,3 +174,14 @@ def test_levels_are_longest_chains_and_null_behind_cycles(spark):
         levels[node] = max(levels.get(node, 0), levels[needs] + 1)
     expected = [*sorted(levels.items())[1:], *((node, None) for node in (801, 802, 803, 804, 900))]
     assert rows_of(prerequisite_levels(literal_rows(spark, tangle + chain + stuck, "node int, needs int"))) == expected
+
+
+def test_cycles_are_the_nodes_that_reach_each_other(spark):
+    random = Random(6)
+    tangles = [(base + random.randrange(12), base + random.randrange(12)) for base in range(0, 240, 12) for _ in range(16)]
+    edges = [*tangles, *((1000 + node, 1000 + (node + 1) % 60) for node in range(60))]
+    reached = set(edges)
+    while longer := {(a, d) for a, b in reached for c, d in edges if b == c} - reached:
+        reached |= longer
+    expected = {(a, min(b for start, b in reached if start == a and (b, a) in reached)) for a, end in reached if a == end}
+    assert rows_of(cycles(literal_rows(spark, edges, "node int, needs int"))) == sorted(expected)
