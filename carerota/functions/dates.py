@@ -65,6 +65,11 @@ def newest_first(clock_time: Column) -> Column:
     return clock_literal(_EPOCH) - clock_time
 
 
+def clock_micros(clock_time: Column) -> Column:
+    """A clock time as microseconds since 1970."""
+    return ((clock_time - clock_literal(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
 def utc_midnight(day: Column) -> Column:
     """The instant at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)

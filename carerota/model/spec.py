@@ -61,6 +61,10 @@ class UniqueKey:
     columns: tuple[str, ...]
     null_as: Mapping[str, date] = dataclasses.field(default_factory=dict)
 
+    def implies(self, other: UniqueKey) -> bool:
+        """Whether every clash on a longer key is also a clash on this one."""
+        return set(self.columns) < set(other.columns) and not other.null_as
+
     def __str__(self) -> str:
         stand_ins = {name: f" (null as {value})" for name, value in self.null_as.items()}
         return ", ".join(name + stand_ins.get(name, "") for name in self.columns)
@@ -84,6 +88,16 @@ class Table:
         """The schema to read with. All of it is nullable, because raw rows break rules."""
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
+    @property
+    def declaration(self) -> T.StructType:
+        """The schema to store, with each column's comment and rules as its metadata."""
+        return T.StructType([T.StructField(field.name, field.type, True, self._rules(field)) for field in self.fields])
+
+    @property
+    def binding_keys(self) -> list[UniqueKey]:
+        """The unique keys that need testing: those that no shorter key implies."""
+        return [key for key in self.unique if not any(other.implies(key) for other in self.unique)]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
@@ -99,3 +113,18 @@ class Table:
     def children(self, among: Iterable[Table]) -> list[tuple[Table, Field]]:
         """Return the tables that point at this one, each with the column that does."""
         return [(table, key) for table in among for key in table.foreign_keys if key.parent is self]
+
+    def _rules(self, field: Field) -> dict[str, object]:
+        declared = {
+            "comment": field.comment,
+            "required": field.required,
+            "primary_key": field.name == "id",
+            "unique_keys": [str(key) for key in self.unique if field.name in key.columns],
+            "uuid": field.uuid,
+            "max_length": field.max_length,
+            "labels": list(field.labels),
+            "default_value": field.default.value if isinstance(field.default, Generated) else field.default,
+            "parent": field.parent and f"{field.parent.name}.id",
+            "on_delete": field.parent and ("cascade" if field.cascade else "restrict"),
+        }
+        return {name: value for name, value in declared.items() if value}

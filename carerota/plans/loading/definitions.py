@@ -1,23 +1,22 @@
 """Creating empty tables that carry their own comments, defaults, keys and foreign keys.
 
 The declarations are column metadata in each table's Parquet summary file. Spark reads a table's
-schema from that file first, so they stay with the table whatever is appended to it.
+schema from that file first, so they stay with the table whatever is appended to it. Jobs that
+publish a new copy of a table write the declarations with it.
 """
 
 import uuid
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carerota.model import CLINICAL_TABLES, TASK_TABLES, Field, Generated, Table
+from carerota.model import CLINICAL_TABLES, TASK_TABLES, Table
 from carerota.registry import job
 from carerota.session import concurrently
 from carerota.sources import files
 from carerota.sources.scratch import scratch_folder
-from carerota.sources.store import table_path
+from carerota.sources.store import Store, table_path
 from carerota.sources.tables import Source, literal_rows, read_named
 
 _DEFINITIONS = (
@@ -33,7 +32,7 @@ def create_clinical_tables(spark: SparkSession, source: Source | None = None, ta
     """
     folder = target or scratch_folder(spark)
     for table in CLINICAL_TABLES:
-        if files.exists(spark, table_path(folder, table.name)):
+        if Store(spark, folder).find(table.name) is not None:
             raise FileExistsError(f"table {table.name} already exists in {folder}")
     return _create_missing(spark, source, folder, CLINICAL_TABLES)
 
@@ -52,12 +51,11 @@ def _create_missing(spark: SparkSession, source: Source | None, folder: str, tab
         concurrently(spark, lambda table: _checked_schema(spark, source, table), tables)
 
     def create(table: Table) -> StructType:
-        path = table_path(folder, table.name)
-        if not files.exists(spark, path):
+        if Store(spark, folder).find(table.name) is None:
             # Written under another name first, a half-made table is never taken for an existing one.
-            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-            _empty_table(spark, table).write.option("parquet.summary.metadata.level", "COMMON_ONLY").parquet(draft)
-            files.move(spark, draft, path)
+            draft, empty = f"{folder}/_draft-{uuid.uuid4().hex}", literal_rows(spark, [], table.declaration)
+            empty.write.option("parquet.summary.metadata.level", "COMMON_ONLY").parquet(draft)
+            files.move(spark, draft, table_path(folder, table.name))
         return _checked_schema(spark, folder, table)
 
     definitions = [
@@ -81,26 +79,3 @@ def _checked_schema(spark: SparkSession, source: Source, table: Table) -> Struct
     if found != declared:
         raise ValueError(f"{table.name} is declared as {declared}, but in {source} it is {found}")
     return schema
-
-
-def _empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(0).select(
-        *(F.lit(None).cast(field.type).alias(field.name, metadata=_metadata(table, field)) for field in table.fields)
-    )
-
-
-def _metadata(table: Table, field: Field) -> dict[str, Any]:
-    keys = [key for key in table.unique if field.name in key.columns]
-    declared = {
-        "comment": field.comment,
-        "required": field.required,
-        "primary_key": field.name == "id",
-        "unique_keys": [str(key) for key in keys],
-        "uuid": field.uuid,
-        "max_length": field.max_length,
-        "labels": list(field.labels),
-        "default_value": field.default.value if isinstance(field.default, Generated) else field.default,
-        "parent": field.parent and f"{field.parent.name}.id",
-        "on_delete": field.parent and ("cascade" if field.cascade else "restrict"),
-    }
-    return {name: value for name, value in declared.items() if value}

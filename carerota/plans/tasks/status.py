@@ -29,20 +29,29 @@ def stamp_completion(occurrences: DataFrame, completed: Column | None = None) ->
 
 
 def vet_updates(updates: DataFrame, occurrences: DataFrame, people: DataFrame) -> DataFrame:
-    """Add ``outcome``: ``applied``, or the reason for which the update is refused whole."""
-    checked = mark_matches(updates, people, {"assigned_person_id": "id"}, "_person")
-    checked = mark_matches(checked, occurrences, {"occurrence_id": "id"}, "_occurrence")
-    outcome = (
-        F.when(~F.col("_occurrence"), "unknown_occurrence")
+    """Add each update's ``outcome``."""
+    checked = mark_matches(updates, people, {"assigned_person_id": "id"}, "known_person")
+    checked = mark_matches(checked, occurrences, {"occurrence_id": "id"}, "known_occurrence")
+    return checked.select(*updates.columns, update_outcome(F.col("known_occurrence")).alias("outcome"))
+
+
+def update_outcome(known_occurrence: Column) -> Column:
+    """``applied``, or the reason for which an update that carries ``known_person`` is refused whole."""
+    return (
+        F.when(~known_occurrence, "unknown_occurrence")
         .when(~F.col("status").isin(*STATUSES), "unknown_status")
-        .when(all_known("assigned_person_id") & ~F.col("_person"), "unknown_person")
+        .when(all_known("assigned_person_id") & ~F.col("known_person"), "unknown_person")
         .otherwise(APPLIED)
     )
-    return checked.select(*updates.columns, outcome.alias("outcome"))
 
 
 def net_changes(updates: DataFrame) -> DataFrame:
-    """Reduce valid updates to one row per occurrence ``id``.
+    """Reduce valid updates to the ``net_effect`` on each occurrence ``id``."""
+    return updates.groupBy(F.col("occurrence_id").alias("id")).agg(*net_effect())
+
+
+def net_effect() -> list[Column]:
+    """Aggregates that sum up valid updates, whatever their order and however often each is repeated.
 
     ``last_status`` and ``last_assignee`` are the latest ``value`` set, with when it was set. They
     are plain maxima, so a much-updated occurrence is combined before the shuffle and never sorted.
@@ -51,22 +60,21 @@ def net_changes(updates: DataFrame) -> DataFrame:
     def latest(column: str) -> Column:
         return F.max(F.when(all_known(column), F.struct("changed_at", "update_id", F.col(column).alias("value"))))
 
-    return updates.groupBy(F.col("occurrence_id").alias("id")).agg(
+    return [
         latest("status").alias("last_status"),
         latest("assigned_person_id").alias("last_assignee"),
         F.bool_or(F.col("status") == COMPLETED).alias("ever_completed"),
         F.max("changed_at").alias("last_changed_at"),
-        F.count("*").alias("updates_applied"),
-    )
+    ]
 
 
 def with_changes_applied(occurrences: DataFrame) -> DataFrame:
-    """Update occurrences that carry the columns of ``net_changes``; nulls there change nothing."""
+    """Update occurrences that carry the columns of ``net_effect``; nulls there change nothing."""
     changed = {
         "status": F.coalesce("last_status.value", "status"),
         "assigned_person_id": F.coalesce("last_assignee.value", "assigned_person_id"),
     }
-    return stamp_completion(occurrences.withColumns(changed), F.col("ever_completed"))
+    return stamp_completion(occurrences.withColumns(changed), F.col("ever_completed"))[TASK_OCCURRENCE.columns]
 
 
 @job
@@ -94,8 +102,9 @@ def apply_occurrence_updates(
     with Store(spark, target).new_version() as version:
         valid = version.route("update", vet_updates(updates, occurrences, people), APPLIED).accepted
         merged = with_changes_applied(occurrences.join(net_changes(valid), "id", "left"))
-        counted = merged.select(*TASK_OCCURRENCE.columns, "updates_applied").fillna(0, "updates_applied")
-        return version.write(TASK_OCCURRENCE.name, counted)
+        stored = version.write(TASK_OCCURRENCE.name, merged)
+    counts = valid.groupBy(F.col("occurrence_id").alias("id")).agg(F.count("*").alias("updates_applied"))
+    return stored.join(counts, "id", "left").fillna(0, "updates_applied")
 
 
 @job

@@ -2,16 +2,16 @@
 
 Every run, and every batch of a stream, writes a new version and as its last step creates a marker::
 
-    target/v00000001-9f3c2a1b/patient.parquet/                    a table in full
-    target/v00000001-9f3c2a1b/quarantine/patient.parquet/         its refused rows, by outcome
-    target/v00000002-04d7be55/added/encounter.parquet/            rows appended to a table
-    target/v00000003-c1a90e37/changed/task_occurrence/id.parquet/ rows that replace others by id
-    target/_published/v00000001-9f3c2a1b
-
-Readers go by the markers, so they never see what a stopped run left behind. Nothing is ever
-overwritten or removed. One job at a time may write to a target.
+    target/v00000001-9f3c2a1b/patient.parquet/           a table in full
+    target/v00000002-04d7be55/added/encounter.parquet/   rows appended to a table
+    target/v00000002-04d7be55/_tables.json               the folders that make up each table from now on
+    target/_published/v00000002-04d7be55
+
+Readers go by the last marker, so they never see what a stopped run left behind. Nothing is ever
+overwritten, moved or removed. One job at a time may write to a target.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -24,13 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carerota.model import ALL_TABLES
 from carerota.session import concurrently
 from carerota.sources import files
 from carerota.sources.scratch import scratch_folder
 
 QUARANTINE = "quarantine"
 
-_MARKERS = "_published"
+# So many additions of one generation are merged into one of the next. A row is thus rewritten only a
+# logarithmic number of times, and a table consists of a logarithmic number of folders.
+MERGE_FAN = 8
+
+_MARKERS, _LISTING = "_published", "_tables.json"
+_DECLARED = {table.name: table for table in ALL_TABLES}
 _log = logging.getLogger(__name__)
 
 
@@ -46,88 +52,126 @@ class Routed(NamedTuple):
     outcomes: DataFrame
 
 
+class Layout(NamedTuple):
+    """The folders of a table, relative to the target.
+
+    ``full`` is its last full copy, or None if it has only been added to. ``additions`` are folders with
+    their generation, oldest first. With ``keys`` their rows replace earlier ones, and else are appended.
+    """
+
+    schema: dict
+    full: Sequence[str] | None = None
+    additions: Sequence[tuple[str, int]] = ()
+    keys: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
-class Version:
-    """The tables that one run, or one batch of a stream, writes."""
+class Snapshot:
+    """The tables of a folder at one moment. Those that lie directly in it come before all versions."""
 
     spark: SparkSession
-    folder: str
-    number: int = 0
+    root: str
+    tables: dict[str, Layout]
+
+    def find(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """A table's last full copy with the rows added or changed since; None if it has neither."""
+        layout = self.tables.get(name)
+        full = layout.full if layout else None
+        if full is None:
+            full = [f"{name}.parquet"] if files.exists(self.spark, table_path(self.root, name)) else []
+        if layout is None:
+            return self._read(full, schema) if full else None
+        return self._assemble(layout._replace(full=full), schema or StructType.fromJson(layout.schema))
+
+    def _assemble(self, layout: Layout, schema: StructType) -> DataFrame:
+        additions = [folder for folder, _ in layout.additions]
+        if not layout.keys:
+            return self._read([*layout.full, *additions], schema)
+        changed = _newest_per_key([self._read([folder], schema) for folder in additions], layout.keys)
+        if not layout.full:
+            return changed
+        return changed.unionByName(self._read(layout.full, schema).join(changed, list(layout.keys), "left_anti"))
+
+    def _read(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        # The option lets partition folders be found under more than one version.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", len(folders) > 1)
+        return (reader.schema(schema) if schema else reader).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+
+@dataclass(frozen=True)
+class Version(Snapshot):
+    """The tables as one run, or one batch of a stream, leaves them."""
+
+    name: str
+    appending: bool = False
+
+    @property
+    def number(self) -> int:
+        return int(self.name[1:].partition("-")[0])
 
     @property
     def added(self) -> "Version":
         """Where to write rows that are appended to a table instead of replacing it."""
-        return replace(self, folder=f"{self.folder}/added")
+        return replace(self, appending=True)
 
     def path(self, name: str) -> str:
-        return table_path(self.folder, name)
-
-    def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
+        return f"{self.root}/{self._folder(name)}"
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a table and return its rows as stored."""
+        """Write a table and return its rows as stored. A declared table keeps its declaration."""
+        rows = _with_declaration(name, rows)
         rows.write.parquet(self.path(name), partitionBy=partition_by)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self._enter(name, [self._folder(name)], rows.schema, partition_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side and return their rows as stored."""
         stored = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace or add rows by their non-null ``keys``, writing only those, and return them as stored."""
+        rows = _with_declaration(name, rows)
+        rows.write.parquet(self.added.path(name))
+        return self.added._enter(name, [self.added._folder(name)], rows.schema, keys=keys)
+
     def route(self, name: str, rows: DataFrame, accepted: str, aside: str = QUARANTINE) -> Routed:
-        """Write the rows whose ``outcome`` is ``accepted`` as a table, and set the others aside.
+        """Write the rows whose ``outcome`` is ``accepted`` as a table, and the others as ``<aside>/<name>``.
 
-        The rows are computed and written once: they go to one folder per outcome under
-        ``aside``, and the accepted folder then becomes the table.
+        The rows are computed and written once, to a folder per outcome, and are read from there.
         """
-        table, rest = self.path(name), self.path(f"{aside}/{name}")
-        nothing = rows.drop("outcome").limit(0)
-        rows.write.parquet(rest, partitionBy="outcome")
-
-        # A side without rows gets an empty file, so that readers still find its schema.
-        folders = {entry for entry in files.list_names(self.spark, rest) if entry.startswith("outcome=")}
-        if f"outcome={accepted}" in folders:
-            files.move(self.spark, f"{rest}/outcome={accepted}", table)
-        else:
-            nothing.write.parquet(table)
-        if folders <= {f"outcome={accepted}"}:
-            nothing.write.parquet(f"{rest}/outcome=none")
-
-        kept = self.spark.read.schema(nothing.schema).parquet(table)
-        others = self.spark.read.schema(rows.schema).parquet(rest)
-        return Routed(kept, kept.withColumn("outcome", F.lit(accepted)).unionByName(others))
+        columns = _with_declaration(name, rows.drop("outcome")).schema
+        with_outcome = StructType([*columns, rows.schema["outcome"]])
+        sorted_out = rows.to(with_outcome).withColumn("accepted", F.col("outcome") == accepted)
+        sorted_out.write.parquet(self.path(name), partitionBy=["accepted", "outcome"])
 
+        def written(side: str) -> list[str]:
+            return [f"{self._folder(name)}/{side}"] if files.exists(self.spark, f"{self.path(name)}/{side}") else []
 
-@dataclass(frozen=True)
-class Snapshot:
-    """The tables as a fixed list of versions, oldest first, leaves them."""
+        kept = self._enter(name, written(f"accepted=true/outcome={accepted}"), columns)
+        others = self._enter(f"{aside}/{name}", written("accepted=false"), with_outcome, "outcome")
+        return Routed(kept, kept.withColumn("outcome", F.lit(accepted)).unionByName(others))
 
-    spark: SparkSession
-    versions: Sequence[Version]
+    def _folder(self, name: str) -> str:
+        return table_path(f"{self.name}/added" if self.appending else self.name, name)
 
-    def find(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """A table's last full copy with the rows added or changed since; None if it has neither."""
-        parts, changes, keys = [], [], []
-        for version in reversed(self.versions):
-            if version.has(name):
-                parts.append(version.path(name))
-                break
-            if version.added.has(name):
-                parts.append(version.added.path(name))
-            elif found := files.list_names(self.spark, f"{version.folder}/changed/{name}"):
-                keys = found[0].removesuffix(".parquet").split("+")
-                changes.append(self._read([f"{version.folder}/changed/{name}/{found[0]}"], schema))
-        rows = self._read(parts, schema) if parts else None
-        if not changes:
-            return rows
-        changed = _newest_per_key(changes, keys)
-        return changed if rows is None else changed.unionByName(rows.join(changed, keys, "left_anti"))
-
-    def _read(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
-        # The option lets partition folders be found under more than one version.
-        reader = self.spark.read.option("ignoreInvalidPartitionPaths", len(paths) > 1)
-        return (reader.schema(schema) if schema else reader).parquet(*paths)
+    def _enter(
+        self, name: str, folders: list[str], schema: StructType, partition_by: str | None = None, keys: Sequence = ()
+    ) -> DataFrame:
+        """Make written folders part of a table, and return their rows."""
+        layout = Layout(schema.jsonValue(), folders, keys=keys)
+        if self.appending:
+            earlier = self.tables.get(name, Layout({}))
+            if earlier.additions and list(earlier.keys) != list(keys):
+                raise ValueError(f"{name} cannot be both appended to and changed by keys")
+            additions = [*earlier.additions, *((folder, 0) for folder in folders)]
+            while len(additions) >= MERGE_FAN and additions[-MERGE_FAN][1] == (generation := additions[-1][1]):
+                merged = f"merged-{generation}/{name}"
+                rows = self._assemble(layout._replace(full=[], additions=additions[-MERGE_FAN:]), schema)
+                rows.write.parquet(self.path(merged), partitionBy=partition_by)
+                additions[-MERGE_FAN:] = [(self._folder(merged), generation + 1)]
+            layout = layout._replace(full=earlier.full, additions=additions)
+        self.tables[name] = layout
+        return self._read(folders, schema)
 
 
 class Store:
@@ -140,16 +184,15 @@ class Store:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.root}/{_MARKERS}")
-        return [Version(self.spark, f"{self.root}/{name}", int(name[1:].split("-")[0])) for name in names]
+        return list(map(self._open, self._published()))
 
     def current(self) -> Version | None:
         """The latest published version, if there is one."""
-        return next(reversed(self.versions()), None)
+        return next(map(self._open, reversed(self._published())), None)
 
     def snapshot(self) -> Snapshot:
-        """What is published now. Tables that lie directly in the folder come before all versions."""
-        return Snapshot(self.spark, [Version(self.spark, self.root), *self.versions()])
+        """What is published now."""
+        return self.current() or Snapshot(self.spark, self.root, {})
 
     def find(self, name: str) -> DataFrame | None:
         """A table as published, or None if it never was."""
@@ -167,36 +210,46 @@ class Store:
         return rows if earlier is None else rows.join(earlier.select(key), key, "left_anti")
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[Version]:
+    def new_version(self) -> Iterator[Version]:
         """Give a version to write to, and publish it if the ``with`` block ends without error."""
-        if number is None:
-            if files.exists(self.spark, self.checkpoint):
-                raise FileExistsError(f"{self.root} belongs to a stream, which numbers the versions by its batches")
-            number = 1 + max((version.number for version in self.versions()), default=0)
+        if files.exists(self.spark, self.checkpoint):
+            raise FileExistsError(f"{self.root} belongs to a stream, which numbers the versions by its batches")
+        latest = self.current()
+        with self.version_after(latest, latest.number + 1 if latest else 1) as version:
+            yield version
+
+    @contextmanager
+    def version_after(self, latest: Version | None, number: int) -> Iterator[Version]:
+        """Like ``new_version``, for a writer that knows the latest version and need not look for it."""
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield Version(self.spark, f"{self.root}/{name}", number)
+        version = Version(self.spark, self.root, dict(latest.tables) if latest else {}, name)
+        yield version
+        listing = {table: layout._asdict() for table, layout in version.tables.items()}
+        files.create_file(self.spark, f"{self.root}/{name}/{_LISTING}", json.dumps(listing).encode())
         files.create_marker(self.spark, f"{self.root}/{_MARKERS}/{name}")
         _log.info("published %s/%s", self.root, name)
 
-    def upsert(
-        self, version: Version, name: str, changed: DataFrame, keys: Sequence[str], copy_every: int = 20
-    ) -> DataFrame:
-        """Replace or add rows by their non-null ``keys`` in a new version, and return them as stored.
+    def _published(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/{_MARKERS}")
 
-        Only the changed rows are written. Every ``copy_every`` versions the whole table is too,
-        so that a reader never has more versions than that to merge.
-        """
-        stored = version.write(f"changed/{name}/{'+'.join(keys)}", changed)
-        if version.number and version.number % copy_every == 0:
-            version.write(name, Snapshot(self.spark, [*self.snapshot().versions, version]).find(name))
-        return stored
-
-
-def _newest_per_key(newest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(newest_first) == 1:
-        return newest_first[0]
-    aged = (
-        rows.select(*keys, F.struct("*").alias("_row"), F.lit(age).alias("_age"))
-        for age, rows in enumerate(newest_first)
+    def _open(self, name: str) -> Version:
+        listing = json.loads(files.read_file(self.spark, f"{self.root}/{name}/{_LISTING}"))
+        return Version(self.spark, self.root, {table: Layout(**layout) for table, layout in listing.items()}, name)
+
+
+def _with_declaration(name: str, rows: DataFrame) -> DataFrame:
+    table = _DECLARED.get(name)
+    if table is None or not set(table.columns) <= set(rows.columns):
+        return rows
+    return rows.to(StructType([*table.declaration, *(field for field in rows.schema if field.name not in table.columns)]))
+
+
+def _newest_per_key(oldest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(oldest_first) == 1:
+        return oldest_first[0]
+    numbered = (
+        rows.select(*keys, F.struct("*").alias("_row"), F.lit(turn).alias("_turn"))
+        for turn, rows in enumerate(oldest_first)
     )
-    return reduce(DataFrame.union, aged).groupBy(*keys).agg(F.min_by("_row", "_age").alias("_row")).select("_row.*")
+    newest = reduce(DataFrame.union, numbered).groupBy(*keys).agg(F.max_by("_row", "_turn").alias("_row"))
+    return newest.select("_row.*")

@@ -3,5 +3,6 @@
 Each takes the ``source`` to watch and a ``target`` for its tables and its checkpoint, and resumes
 where it stopped when given the same target. By default a job handles the files that are there, at
 most ``files_per_batch`` at a time, and returns its table. With ``poll_seconds`` it runs until it is
-stopped. There are no watermarks: no row is ever dropped for being late.
+stopped. There are no watermarks: no row is ever dropped for being late. What a job must know about
+earlier rows is in keyed state, so a batch costs what it holds and not what is stored.
 """

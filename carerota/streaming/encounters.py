@@ -1,13 +1,16 @@
 """Keeping latest visits and cohort retention current as encounters arrive."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carerota.defaults import RETURN_MONTHS
-from carerota.functions.dates import year_month
+from carerota.functions.dates import clock_micros, plus_months, utc_clock, year_month
 from carerota.model import ENCOUNTER
-from carerota.operators.combine import all_known, union_all
-from carerota.plans.encounters.cohorts import dated, first_visits
+from carerota.plans.encounters.cohorts import dated
 from carerota.plans.encounters.profiles import latest_visit
 from carerota.registry import job
 from carerota.sources.store import Store, Version
@@ -41,35 +44,62 @@ def stream_cohort_retention(
     target: str | None = None,
     *,
     months: int = RETURN_MONTHS,
+    patient_groups: int = 16_384,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the size and retention of each cohort current, moving patients when late visits come in.
 
-    Two visits per patient, the first and one return, settle everything, so only those are stored.
-    A batch takes its patients out of their cohorts, works them out anew and puts them back.
-    A target must keep its ``months``.
+    A patient's two earliest visit times settle everything, so the state holds only those. When they
+    change, the patient is taken out of one cohort and put into another. The state is read and written
+    in ``patient_groups``; aim for under a thousand patients in each. A target must keep both parameters.
     """
-    store = Store(spark, target)
+    if min(months, patient_groups) < 1:
+        raise ValueError("months and patient_groups must be at least 1")
+    first, second = (utc_clock(F.timestamp_micros(F.get("times", place))) for place in (0, 1))
 
-    def tally(firsts: DataFrame, sign: int) -> DataFrame:
-        return firsts.select(
-            year_month(F.col("first_date")).alias("yearmonth"),
-            F.lit(sign).alias("cohort_size"),
-            (sign * all_known("return_date").cast("int")).alias("retained_patients"),
+    def revise(changes: DataFrame, version: Version) -> None:
+        entries = changes.select(
+            year_month(first).alias("yearmonth"),
+            F.col("sign").alias("cohort_size"),
+            F.when(second <= plus_months(first, months), F.col("sign")).otherwise(0).alias("retained_patients"),
         )
-
-    def revise(visits: DataFrame, version: Version) -> None:
-        entries = []
-        if store.current():
-            before = store.read("first_visit").join(visits.select("patient_id").distinct(), "patient_id", "left_semi")
-            remembered = before.select("patient_id", F.explode(F.array("first_date", "return_date")))
-            visits = visits.union(remembered)
-            entries += [store.read("cohort"), tally(before, -1)]
-        entries.append(tally(store.upsert(version, "first_visit", first_visits(visits, months), ["patient_id"]), 1))
+        if (cohorts := version.find("cohort")) is not None:
+            entries = entries.union(cohorts)
         totals = (F.sum(name).alias(name) for name in ("cohort_size", "retained_patients"))
-        version.write("cohort", union_all(entries).groupBy("yearmonth").agg(*totals).where("cohort_size > 0"))
+        version.write("cohort", entries.groupBy("yearmonth").agg(*totals).where("cohort_size > 0"))
 
-    arrivals = dated(stream_table(spark, source, ENCOUNTER, files_per_batch))
-    publish_batches(arrivals.select("patient_id", "encounter_date"), store, revise, poll_seconds)
+    store, arrivals = Store(spark, target), dated(stream_table(spark, source, ENCOUNTER, files_per_batch))
+    visits = arrivals.select("patient_id", clock_micros(F.col("encounter_date")).alias("time"))
+    publish_batches(_changes_of_first_visits(visits, patient_groups), store, revise, poll_seconds)
     return store.read("cohort")
+
+
+def _changes_of_first_visits(visits: DataFrame, groups: int) -> DataFrame:
+    """Whenever a patient's two earliest ``times`` change, the old ones with ``sign`` -1 and the new with 1."""
+
+    # Nested, so that they are shipped by value and executors need not have this package.
+    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame.drop_duplicates().sort_values("time").groupby("patient_id").head(2) for frame in frames)
+
+    def remember(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, revised = dict(zip(*state.get)) if state.exists else {}, {}
+        for frame in frames:
+            for patient, time in zip(frame["patient_id"], frame["time"]):
+                times = revised.get(patient) or held.get(patient, [])
+                if (earliest := sorted({*times, time})[:2]) != times:
+                    revised[patient] = earliest
+        if revised:
+            withdrawn = [(held[patient], -1) for patient in revised.keys() & held.keys()]
+            held |= revised
+            state.update((list(held), list(held.values())))
+            yield pd.DataFrame([*withdrawn, *((times, 1) for times in revised.values())], columns=["times", "sign"])
+
+    thinned = visits.mapInPandas(thin_out, visits.schema).withColumn("group", F.pmod(F.xxhash64("patient_id"), groups))
+    return thinned.groupBy("group").applyInPandasWithState(
+        remember,
+        outputStructType="times array<long>, sign long",
+        stateStructType="patients array<string>, times array<array<long>>",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

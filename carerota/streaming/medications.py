@@ -30,8 +30,8 @@ def stream_top_medications(
     store = Store(spark, target)
 
     def rank(changed: DataFrame, version: Version) -> None:
-        if store.current():
-            contenders = changed.unionByName(store.read("ranking").drop("position"))
+        if (leaders := version.find("ranking")) is not None:
+            contenders = changed.unionByName(leaders.drop("position"))
             changed = contenders.groupBy("medication_name").agg(F.max("count").alias("count"))
         version.write("ranking", most_prescribed(changed, k))
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carerota.model import ENCOUNTER, OBSERVATION, PATIENT
+from carerota.model import ENCOUNTER, OBSERVATION
 from carerota.operators.combine import all_known, lookup
 from carerota.operators.rules import LOADED, parent_tests, with_outcome
 from carerota.registry import job
 from carerota.sources.scratch import materialized
 from carerota.sources.store import QUARANTINE, Store, Version
-from carerota.sources.tables import Source, read_group, stream_table
+from carerota.sources.tables import Source, read_table, stream_table
 from carerota.streaming.runner import FILES_PER_BATCH, drop_copies, publish_batches
+from carerota.streaming.standing import recall, recalled
 
 
 @job
@@ -28,13 +29,16 @@ def stream_land_observations(
     """
 
     def land(batch: DataFrame, version: Version) -> None:
-        parents = read_group(spark, source, [PATIENT, ENCOUNTER])
-        vetted = with_outcome(batch, OBSERVATION, parent_tests(OBSERVATION, parents))
-        version.added.route(OBSERVATION.name, vetted, LOADED)
+        with materialized(batch) as rows:
+            parents = {key.parent: recalled(rows, key.name) for key in OBSERVATION.foreign_keys}
+            readings = rows.where(F.isnotnull("reading")).select("reading.*")
+            vetted = with_outcome(readings, OBSERVATION, parent_tests(OBSERVATION, parents))
+            version.added.route(OBSERVATION.name, vetted, LOADED)
 
-    store = Store(spark, target)
-    arrivals = drop_copies(stream_table(spark, source, OBSERVATION, files_per_batch), ["id"])
-    publish_batches(arrivals, store, land, poll_seconds)
+    store, arrivals = Store(spark, target), stream_table(spark, source, OBSERVATION, files_per_batch)
+    ids = {key.name: read_table(spark, source, key.parent).select("id") for key in OBSERVATION.foreign_keys}
+    new = drop_copies(arrivals, ["id"]).select(F.struct("*").alias("reading"))
+    publish_batches(new.unionByName(recall(arrivals, ids, store), allowMissingColumns=True), store, land, poll_seconds)
 
     loaded = store.read(OBSERVATION.name).withColumn("outcome", F.lit(LOADED))
     quarantined = store.read(f"{QUARANTINE}/{OBSERVATION.name}")
@@ -55,8 +59,9 @@ def stream_encounter_observations(
 
     A stream-to-stream join without a watermark would keep every measurement for ever, and all of
     one encounter's in one task. Here the state holds one row per encounter, which comes out again
-    in every batch that mentions it, and the join happens inside the batch. Measurements are held
-    only while their encounter is missing. Returns the matches so far.
+    in every batch that mentions it, and the join happens inside the batch. Measurements that come
+    before their encounter are appended to ``early``. That is read only when such an encounter
+    arrives, and only from its first mention on. Returns the matches so far.
     """
     readings = (
         stream_table(spark, source, OBSERVATION, files_per_batch)
@@ -66,10 +71,14 @@ def stream_encounter_observations(
     visits = stream_table(spark, source, ENCOUNTER, files_per_batch).select(
         F.col("id").alias("encounter_id"), F.struct("practitioner_id", "encounter_date").alias("visit")
     )
+    # In a stream this is the batch's own time, which stays the same when the batch is replayed.
+    batch_time, is_visit = F.unix_micros(F.current_timestamp()), all_known("visit")
+    came, first_reading = (F.min(F.when(which, F.col("seen_at"))) for which in (is_visit, ~is_visit))
     mentioned = (
         visits.unionByName(readings.select("encounter_id"), allowMissingColumns=True)
+        .withColumn("seen_at", batch_time)
         .groupBy("encounter_id")
-        .agg(F.max("visit").alias("visit"))
+        .agg(F.max("visit").alias("visit"), F.when(came == batch_time, first_reading).alias("awaited_since"))
     )
     start = F.col("visit.encounter_date")
     in_time = F.col("recorded_at").between(start, F.timestamp_add("HOUR", F.lit(hours), start))
@@ -77,14 +86,17 @@ def stream_encounter_observations(
 
     def attach(batch: DataFrame, version: Version) -> None:
         with materialized(batch) as rows:
-            pending = rows.where(all_known("observation_id")).select(*readings.columns)
-            if store.current():
-                pending = pending.unionByName(store.read("waiting"))
-            known = rows.where(all_known("visit")).select(*visits.columns)
+            pending = rows.where(all_known("observation_id")).select(*readings.columns, "seen_at")
+            known, early = rows.where(is_visit).select(*visits.columns), version.find("early")
+            version.added.write("early", lookup(pending, known, "encounter_id", "left_anti"))
+            awaited = rows.where(all_known("awaited_since"))
+            if early is not None and (since := awaited.agg(F.min("awaited_since")).first()[0]):
+                recent = early.where(F.col("seen_at") >= since)
+                pending = pending.union(lookup(recent, awaited.select("encounter_id"), "encounter_id", "left_semi"))
             matches = lookup(pending, known, "encounter_id", "inner").where(in_time)
             version.added.write("match", matches.select(*readings.columns, "visit.*"))
-            version.write("waiting", lookup(pending, known, "encounter_id", "left_anti"))
 
-    both = drop_copies(readings, ["observation_id"]).unionByName(mentioned, allowMissingColumns=True)
+    new = drop_copies(readings, ["observation_id"]).withColumn("seen_at", batch_time)
+    both = new.unionByName(mentioned, allowMissingColumns=True)
     publish_batches(both, store, attach, poll_seconds)
     return store.read("match")

@@ -48,19 +48,21 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, poll_se
     A version is published whole or not at all, and a batch that Spark replays after a stop is
     skipped if its version is there. Aggregations hand over only the rows that changed.
     """
-    spark = store.spark
-    if _last_number(store) > 0 and not files.exists(spark, store.checkpoint):
+    spark, latest = store.spark, store.current()
+    if latest and latest.number > 0 and not files.exists(spark, store.checkpoint):
         raise FileNotFoundError(f"{store.root} holds versions but not the checkpoint that they belong to")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < _last_number(store):
+        nonlocal latest
+        if latest and batch_id < latest.number:
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         # Stateful streams switch adaptive execution off, but joins inside a batch need it for hot keys.
         with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            with store.new_version(batch_id + 1) as version:
+            with store.version_after(latest, batch_id + 1) as version:
                 write(batch, version)
+        latest = version
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
@@ -73,9 +75,9 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, poll_se
     finally:
         query.stop()
 
-    if not store.current():
+    if latest is None:
         # No file has arrived yet. An empty batch gives readers the tables' schemas.
-        with store.new_version(0) as version:
+        with store.version_after(latest, 0) as version:
             write(literal_rows(spark, [], stream.schema), version)
 
 
@@ -83,10 +85,5 @@ def keep_current(
     aggregated: DataFrame, store: Store, name: str, keys: Sequence[str], poll_seconds: int | None
 ) -> DataFrame:
     """Run a streaming aggregation, upserting its changed rows into a table, and return that table."""
-    publish_batches(aggregated, store, lambda batch, version: store.upsert(version, name, batch, keys), poll_seconds)
+    publish_batches(aggregated, store, lambda batch, version: version.upsert(name, batch, keys), poll_seconds)
     return store.read(name)
-
-
-def _last_number(store: Store) -> int:
-    current = store.current()
-    return current.number if current else 0

@@ -9,19 +9,19 @@ from carerota.defaults import HORIZON, NOW
 from carerota.functions.dates import utc_hour
 from carerota.model import INSERT_REQUEST, OCCURRENCE_UPDATE, PERSON, TASK, TASK_OCCURRENCE
 from carerota.model.tasks import COMPLETED, NOT_STARTED, STATUSES
-from carerota.operators.combine import all_known, lookup
+from carerota.operators.combine import all_known, lookup, mark_matches, union_all
 from carerota.operators.inserts import fill_defaults
 from carerota.operators.recurrence import due_count, expand_rules, is_valid_rule
-from carerota.plans.tasks.status import APPLIED, net_changes, vet_updates, with_changes_applied
+from carerota.plans.tasks.status import APPLIED, net_effect, update_outcome, with_changes_applied
 from carerota.registry import job
 from carerota.sources.requests import READABLE, parse_payloads, requests_for
 from carerota.sources.scratch import materialized
 from carerota.sources.store import QUARANTINE, Store, Version
-from carerota.sources.tables import Source, literal_rows, read_tables, stream_table
+from carerota.sources.tables import Source, read_tables, stream_table
 from carerota.streaming.runner import FILES_PER_BATCH, drop_copies, keep_current, publish_batches
+from carerota.streaming.standing import recall, recalled
 
-# What a stored occurrence remembers of its updates. Each is a maximum, so order and copies do not matter.
-_REMEMBERED = ("last_status", "last_assignee", "ever_completed", "last_changed_at")
+_BROADCAST_PEOPLE, _PERSON_SALTS = 1_000_000, 32
 
 
 @job
@@ -40,22 +40,29 @@ def stream_occurrence_status(
     occurrences, people = read_tables(spark, source, TASK_OCCURRENCE, PERSON)
     store, name = Store(spark, target), TASK_OCCURRENCE.name
     if not store.current():
-        no_changes = net_changes(literal_rows(spark, [], OCCURRENCE_UPDATE.schema)).select(*_REMEMBERED)
-        with store.new_version(0) as start:
-            start.write(name, occurrences.unionByName(no_changes, allowMissingColumns=True))
+        with store.version_after(None, 0) as start:
+            start.write(name, occurrences)
+            start.write("last_change", occurrences.limit(0).selectExpr("id", "completed_at AS last_changed_at"))
 
     def merge(batch: DataFrame, version: Version) -> None:
-        updates = store.not_yet_in(f"{QUARANTINE}/update", batch.distinct(), "update_id")
-        with materialized(vet_updates(updates, occurrences, people)) as vetted:
-            valid = F.col("outcome") == APPLIED
-            version.added.write(f"{QUARANTINE}/update", vetted.where(~valid))
-            news = net_changes(vetted.where(valid)).select("id", F.struct(*_REMEMBERED).alias("new"))
-            maxima = {column: F.greatest(column, f"new.{column}") for column in _REMEMBERED}
-            touched = store.read(name).join(news, "id").withColumns(maxima).drop("new")
-            store.upsert(version, name, with_changes_applied(touched), ["id"])
-
-    publish_batches(stream_table(spark, source, OCCURRENCE_UPDATE, files_per_batch), store, merge, poll_seconds)
-    updated = store.read(name).where(all_known("last_changed_at"))
+        with materialized(batch) as rows:
+            known = recalled(rows, "occurrence_id", "effect.*")
+            updates = rows.where(all_known("update_id"))[arrivals.columns]
+            checked = mark_matches(updates, known, {"occurrence_id": "id"}, "exists")
+            vetted = checked.select(*OCCURRENCE_UPDATE.columns, update_outcome(F.col("exists")).alias("outcome"))
+            version.added.write(f"{QUARANTINE}/update", vetted.where(F.col("outcome") != APPLIED))
+            changed = known.where(all_known("last_changed_at"))
+            version.upsert(name, with_changes_applied(changed), ["id"])
+            version.upsert("last_change", changed.select("id", "last_changed_at"), ["id"])
+
+    arrivals = _with_known_person(stream_table(spark, source, OCCURRENCE_UPDATE, files_per_batch), people)
+    # A refused update has no effect, but still asks whether its occurrence exists.
+    valid = update_outcome(known_occurrence=F.lit(True)) == APPLIED
+    fields = ("status", "assigned_person_id", "changed_at")
+    effective = arrivals.withColumns({field: F.when(valid, F.col(field)) for field in fields})
+    states = recall(effective, {"occurrence_id": occurrences}, store, F.struct(*net_effect()).alias("effect"))
+    publish_batches(union_all([drop_copies(arrivals, ["update_id"]), states], True), store, merge, poll_seconds)
+    updated = store.read(name).join(store.read("last_change"), "id")
     return updated.select("id", "status", "assigned_person_id", "completed_at", "last_changed_at")
 
 
@@ -73,18 +80,16 @@ def stream_completion_notices(
     store = Store(spark, target)
 
     def notify(batch: DataFrame, version: Version) -> None:
-        valid = vet_updates(batch.distinct(), occurrences, people).where(F.col("outcome") == APPLIED)
-        completed = store.not_yet_in("outbox", valid.select("occurrence_id").distinct(), "occurrence_id")
-        slots = occurrences.select(F.col("id").alias("occurrence_id"), "task_id", "occurrence_date")
-        notices = lookup(completed.join(slots, "occurrence_id"), tasks.select("id", "title"), {"task_id": "id"})
-        version.added.write("outbox", notices)
-
-    reports = (
-        stream_table(spark, source, OCCURRENCE_UPDATE, files_per_batch)
-        .where(F.col("status") == COMPLETED)
-        .select("occurrence_id", "status", "assigned_person_id")
-    )
-    publish_batches(reports, store, notify, poll_seconds)
+        with materialized(batch) as rows:
+            known = recalled(rows, "occurrence_id").withColumnRenamed("id", "occurrence_id")
+            version.added.write("outbox", known.join(rows.select("occurrence_id"), "occurrence_id", "left_semi"))
+
+    reports = stream_table(spark, source, OCCURRENCE_UPDATE, files_per_batch).where(F.col("status") == COMPLETED)
+    valid = _with_known_person(reports, people).where(update_outcome(all_known("occurrence_id")) == APPLIED)
+    completions = valid.select("occurrence_id")
+    slots = lookup(occurrences.select("id", "task_id", "occurrence_date"), tasks.select("id", "title"), {"task_id": "id"})
+    firsts, details = drop_copies(completions, ["occurrence_id"]), recall(completions, {"occurrence_id": slots}, store)
+    publish_batches(firsts.unionByName(details, allowMissingColumns=True), store, notify, poll_seconds)
     return store.read("outbox")
 
 
@@ -151,3 +156,14 @@ def stream_schedule_new_tasks(
     requests = requests_for(stream_table(spark, source, INSERT_REQUEST, files_per_batch), TASK)
     publish_batches(drop_copies(requests, ["request_id"]), store, schedule, poll_seconds)
     return store.read("occurrence")
+
+
+def _with_known_person(updates: DataFrame, people: DataFrame) -> DataFrame:
+    """Add ``known_person`` to a stream. The staff ids are broadcast if they are few, and else salted."""
+    ids, names = people.select(F.col("id").alias("_person")), F.col("assigned_person_id") == F.col("_person")
+    if people.count() <= _BROADCAST_PEOPLE:
+        joined = updates.join(F.broadcast(ids), names, "left")
+    else:
+        salted = ids.withColumn("_salt", F.explode(F.lit(list(range(_PERSON_SALTS)))))
+        joined = updates.join(salted, names & (F.pmod(F.hash("update_id"), _PERSON_SALTS) == F.col("_salt")), "left")
+    return joined.select(*updates.columns, all_known("_person").alias("known_person"))

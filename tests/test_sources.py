@@ -9,6 +9,8 @@ from carerota.sources.store import Store
 from carerota.sources.tables import literal_rows, read_table, read_tables
 from tests.support import rows_of
 
+LOGGED = "id int, outcome string"
+
 
 def test_readers_see_published_versions_only(spark, target):
     store = Store(spark, target)
@@ -37,22 +39,46 @@ def test_added_rows_count_from_the_last_full_copy(spark, target):
     assert rows_of(store.read("numbers")) == [(1,), (2,), (3,)]
 
 
-def test_upserts_are_read_back_only_to_the_last_full_copy(spark, target):
-    store, expected = Store(spark, target), {}
+def test_additions_are_merged_so_that_a_table_has_few_folders(spark, target, monkeypatch):
+    monkeypatch.setattr("carerota.sources.store.MERGE_FAN", 2)
+    store, expected = Store(spark, target), {0: 0, 9: 0}
+    with store.new_version() as version:
+        version.write("item", literal_rows(spark, expected.items(), "key int, n int"))
     for number in range(1, 7):
         changes = {0: number, number // 2: number}
         with store.new_version() as version:
-            store.upsert(version, "item", literal_rows(spark, changes.items(), "key int, n int"), ["key"], copy_every=4)
+            version.upsert("item", literal_rows(spark, changes.items(), "key int, n int"), ["key"])
+            version.added.route("log", literal_rows(spark, [(number, "good"), (-number, "bad")], LOGGED), "good")
         expected |= changes
         assert rows_of(store.read("item")) == sorted(expected.items())
-    assert not any(f"/v0000000{number}-" in path for path in store.read("item").inputFiles() for number in (1, 2, 3))
+        assert {len(layout.additions) for layout in store.current().tables.values()} == {number.bit_count()}
+    assert rows_of(store.read("log")) == [(number,) for number in range(1, 7)]
+    assert rows_of(store.read("quarantine/log")) == [(number, "bad") for number in range(-6, 0)]
+
+
+def test_finding_a_table_takes_as_many_file_calls_after_fifty_versions_as_after_one(spark, target, monkeypatch):
+    store, locate, calls = Store(spark, target), files._locate, []
+    monkeypatch.setattr(files, "_locate", lambda spark, path: calls.append(path) or locate(spark, path))
+
+    def calls_to_read():
+        calls.clear()
+        store.read("numbers")
+        return len(calls)
+
+    with store.new_version() as version:
+        version.added.write("numbers", spark.range(1))
+    at_first = calls_to_read()
+    for number in range(2, 51):
+        with store.version_after(version, number) as version:
+            pass
+    assert calls_to_read() == at_first
 
 
 def test_routing_leaves_both_sides_readable_even_without_rows(spark, target):
     store = Store(spark, target)
     for batch in ([(1, "good"), (2, "late"), (3, "odd")], [(4, "good")], [(5, "late")], []):
         with store.new_version() as version:
-            routed = version.added.route("item", literal_rows(spark, batch, "id int, outcome string"), "good")
+            routed = version.added.route("item", literal_rows(spark, batch, LOGGED), "good")
         assert rows_of(routed.outcomes) == batch
         assert store.read("item").columns == ["id"]
         assert store.read("quarantine/item").columns == ["id", "outcome"]

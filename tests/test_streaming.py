@@ -16,11 +16,12 @@ from carerota.model import (
     MEDICATION_REQUEST,
     OBSERVATION,
     OCCURRENCE_UPDATE,
+    PATIENT,
 )
 from carerota.sources import files
 from carerota.sources.store import Store
 from carerota.streaming import encounters, medications, observations, tasks
-from tests.support import assert_matches_statement, rows_of
+from tests.support import assert_matches_statement, rows_of, uid
 
 STREAMED_TABLES = {
     observations.stream_land_observations: [OBSERVATION],
@@ -80,6 +81,20 @@ def test_a_refused_update_is_quarantined_once(spark, folder, target):
     assert rows_of(refused, "update_id", "outcome") == [(1, "unknown_occurrence")]
 
 
+def test_standing_tables_enter_the_state_once_and_then_only_with_their_changes(spark, folder, target):
+    def land(first_id):
+        readings = [(uid(first_id + patient), uid(patient), "Pulse", "60") for patient in (1, 2, 3)]
+        folder.add(OBSERVATION, "id patient_id type value", readings)
+        return [row[3] for row in rows_of(observations.stream_land_observations(spark, folder.path, target))[-3:]]
+
+    folder.add(PATIENT, "id", [(uid(1),), (uid(2),)])
+    assert land(10) == land(20) == ["loaded", "loaded", "foreign_key"]
+    with Store(spark, folder.path).new_version() as version:
+        version.write(PATIENT.name, version.find(PATIENT.name).replace(uid(2), uid(3)))
+    assert land(30) == ["loaded", "foreign_key", "loaded"]
+    assert [pq.read_table(edition).num_rows for edition in sorted(Path(target, "standing").iterdir())] == [2, 2]
+
+
 def test_tasks_that_cannot_be_scheduled_are_quarantined_with_a_reason(spark, folder, target):
     # Made-up requests, each broken in its own way.
     task = '{"title": "Sweep", "start_date": "2026-01-01"'
