@@ -4,7 +4,7 @@ New rows carry a unique ``request_id`` that gives their order, and ``given``, th
 columns that their sender set. A column that is not given takes its default; a given null stays.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from carerota.functions.dates import clock_literal, utc_literal
 from carerota.functions.draws import Draws
-from carerota.model import Field, Generated, Table, UniqueKey
+from carerota.model import Field, Generated, Table
 from carerota.model.spec import INSTANT
 from carerota.operators.combine import lookup
 from carerota.operators.ordering import number_rows
-from carerota.operators.rules import LOADED, PRIMARY_KEY, KeyTest, key_values, parent_tests, with_outcome
+from carerota.operators.rules import LOADED, PRIMARY_KEY, key_values, parent_tests, with_outcome
 from carerota.sources.requests import was_given
+from carerota.sources.scratch import materialize, materialize_counting, release
 
 INSERTED = "inserted"
 
@@ -55,32 +56,62 @@ def vet_inserts(
 ) -> DataFrame:
     """Complete new rows and add ``outcome``: ``inserted``, or the first rule that refuses them.
 
-    ``stored`` holds the table and its parents. A given UUID key is kept; serial keys are always
-    new. Where new rows clash among themselves the earliest wins, key by key.
+    A given ``id`` is kept and must pass the rules like any value. Absent serial keys continue after
+    the greatest stored or given one, and as with a database sequence a refused row uses its number up.
     """
-    rows = fill_defaults(rows, table, now)
+    rows, named = fill_defaults(rows, table, now), was_given("id")
     if table.field("id").default is Generated.SERIAL:
-        rows = number_rows(rows.drop("id"), ["request_id"], "id", next_serial(stored[table]))
+        start = next_serial(stored[table].select("id").union(rows.select("id")))
+        rows = rows.where(named).unionByName(number_rows(rows.where(~named).drop("id"), ["request_id"], "id", start))
     else:
-        rows = rows.withColumn("id", F.when(was_given("id"), F.col("id")).otherwise(new_uuid(table, seed)))
+        rows = rows.withColumn("id", F.when(named, F.col("id")).otherwise(new_uuid(table, seed)))
+    return insert_in_turn(rows, table, stored, "request_id")
 
-    keys = [("primary_key", PRIMARY_KEY), *(("unique", key) for key in table.unique)]
-    taken = [_taken(rule, key, rows, stored[table]) for rule, key in keys]
-    vetted = with_outcome(rows, table, [*parent_tests(table, stored), *taken])
-    for rule, key in keys:
-        vetted = _refuse_later_holders(vetted, rule, key)
-    return vetted.replace(LOADED, INSERTED, "outcome")
-
-
-def _taken(rule: str, key: UniqueKey, rows: DataFrame, stored: DataFrame) -> KeyTest:
-    values = key_values(key)
-    wanted, in_use = (frame.withColumns(values).select(*key.columns).distinct() for frame in (rows, stored))
-    return KeyTest(rule, values, in_use.join(wanted, list(key.columns), "left_semi"))
 
+def insert_in_turn(
+    rows: DataFrame, table: Table, stored: Mapping[Table, DataFrame], identity: str, order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Add the ``outcome`` that each row would have if they were inserted one by one.
 
-def _refuse_later_holders(rows: DataFrame, rule: str, key: UniqueKey) -> DataFrame:
-    values = {f"_key_{name}": value for name, value in key_values(key).items()}
-    keyed, passing = rows.withColumns(values), F.col("outcome") == LOADED
-    winners = keyed.where(passing).groupBy(*values).agg(F.min("request_id").alias("_winner"))
-    outcome = F.when(passing & (F.col("request_id") > F.col("_winner")), rule).otherwise(F.col("outcome"))
-    return lookup(keyed, winners, list(values)).withColumn("outcome", outcome).select(*rows.columns)
+    They take turns by the ascending ``order`` and then by their unique ``identity``. ``stored`` holds
+    the table and its parents. Only stored and inserted rows hold keys, so a refused row blocks no other.
+    """
+    vetted = materialize(with_outcome(rows, table, parent_tests(table, stored), identity))
+    claims = vetted.where(F.col("outcome") == LOADED).select(F.struct(*order, identity).alias("turn"), _keys(table))
+    refusals = _refusals(claims, stored[table].select(_keys(table)), chains=bool(table.unique))
+    clash = F.when(F.col("_clash") == 0, "primary_key").when(F.col("_clash") > 0, "unique")
+    outcome = F.when(F.col("outcome") == LOADED, clash.otherwise(INSERTED)).otherwise(F.col("outcome"))
+    refused = refusals.select(f"turn.{identity}", F.col("rule").alias("_clash"))
+    return lookup(vetted, refused, identity).select(*rows.columns, outcome.alias("outcome"))
+
+
+def _keys(table: Table) -> Column:
+    """Generates a row's complete keys as text in ``key``, numbered in ``rule`` from 0 for the primary key."""
+    entries = []
+    for rule, key in enumerate([PRIMARY_KEY, *table.binding_keys]):
+        parts = [part for value in key_values(key).values() for part in (value.cast("string"), F.lit("\0"))]
+        text = F.concat(*parts)
+        entries.append(F.when(text.isNotNull(), F.struct(F.lit(rule).alias("rule"), text.alias("key"))))
+    return F.inline(F.array_compact(F.array(*entries)))
+
+
+def _refusals(claims: DataFrame, held: DataFrame, chains: bool) -> DataFrame:
+    """Each ``turn`` that claims a key which is ``held`` or was granted earlier, with the first such ``rule``.
+
+    With several keys, refusing one row can admit another. Each pass lets only the rows that the pass
+    before did not refuse hold keys. That refuses too many and too few by turns, until two passes agree.
+    """
+    key = ["rule", "key"]
+    taken = held.join(claims.select(*key).distinct(), key, "left_semi")
+    demands = claims.unionByName(taken, allowMissingColumns=True).groupBy(*key)
+    shared = demands.agg(F.count("*").alias("claims"), F.bool_or(F.isnull("turn")).alias("taken")).where("claims > 1")
+    contested = standing = materialize(lookup(claims, shared, key, "inner"))
+    tables, before = [contested], 0
+    while True:
+        firsts = standing.groupBy(*key).agg(F.min("turn").alias("first"))
+        beaten = lookup(contested, firsts, key).where("taken OR first < turn")
+        refused, count = materialize_counting(beaten.groupBy("turn").agg(F.min("rule").alias("rule")))
+        if count == before or not chains:
+            release(*tables)
+            return refused
+        tables, before, standing = [*tables, refused], count, contested.join(refused, "turn", "left_anti")

@@ -1,12 +1,11 @@
 """The declared rules of a table, applied to all of its rows at once.
 
 Rules on single values are column expressions. Rules between rows are lookups: in the parent's ids,
-or in the key values that an aggregation has found to be repeated.
+or in the key values that an aggregation has found to be repeated. Those lookups carry only keys, and
+whole rows are joined just once, to the failures.
 """
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carerota.functions.text import is_uuid, stored_length
 from carerota.model import Field, Table, UniqueKey
-from carerota.operators.combine import all_known, mark_matches, union_all
+from carerota.operators.combine import all_known, lookup, union_all
 
 LOADED = "loaded"
 PRIMARY_KEY = UniqueKey(("id",))
@@ -73,7 +72,7 @@ def key_clashes(rows: DataFrame, table: Table) -> list[KeyTest]:
     shared_ids = _ids_of_differing_rows(rows, table) if table.redelivered else repeated_keys(rows, PRIMARY_KEY)
     return [
         KeyTest("primary_key", key_values(PRIMARY_KEY), shared_ids),
-        *(KeyTest("unique", key_values(key), repeated_keys(rows, key)) for key in table.unique),
+        *(KeyTest("unique", key_values(key), repeated_keys(rows, key)) for key in table.binding_keys),
     ]
 
 
@@ -85,23 +84,28 @@ def parent_tests(table: Table, parents: Mapping[Table, DataFrame]) -> list[KeyTe
     ]
 
 
-def with_outcome(rows: DataFrame, table: Table, key_tests: Iterable[KeyTest]) -> DataFrame:
-    """Add ``outcome``: the first rule broken, on values and then in ``key_tests``, or ``loaded``."""
-    columns = rows.columns
+def with_outcome(
+    rows: DataFrame, table: Table, key_tests: Sequence[KeyTest], identity: str = "id", drop_copies: bool = False
+) -> DataFrame:
+    """Add ``outcome``: the first rule broken, on values and then in ``key_tests``, or ``loaded``.
+
+    Rows that share their ``identity`` share the first key test that any of them fails.
+    """
     faults = [F.when(broken, rule) for rule in _VALUE_RULES for _, broken in value_tests(table, rule)]
-    for index, test in enumerate(key_tests):
-        on, found = {f"_key_{name}": name for name in test.key}, f"_found_{index}"
-        keyed = rows.withColumns({mine: test.key[name] for mine, name in on.items()})
-        rows = mark_matches(keyed, test.values, on, found)
-        complete = reduce(and_, (value.isNotNull() for value in test.key.values()))
-        faults.append(F.when(complete & (F.col(found) != test.must_match), test.rule))
-    return rows.select(*columns, F.coalesce(*faults, F.lit(LOADED)).alias("outcome"))
+    judged = rows.distinct() if drop_copies else rows
+    if key_tests:
+        failures = union_all(
+            _failing(rows, test, identity).withColumn("_test", F.lit(index)) for index, test in enumerate(key_tests)
+        )
+        judged = lookup(judged, failures.groupBy(identity).agg(F.min("_test").alias("_test")), identity)
+        faults += [F.when(F.col("_test") == index, test.rule) for index, test in enumerate(key_tests)]
+    return judged.select(*rows.columns, F.coalesce(*faults, F.lit(LOADED)).alias("outcome"))
 
 
 def vet(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """Drop redelivered copies, and add ``outcome`` under every rule that ``table`` declares."""
     tests = [*key_clashes(rows, table), *parent_tests(table, parents)]
-    return with_outcome(without_copies(rows, table), table, tests)
+    return with_outcome(rows, table, tests, drop_copies=table.redelivered)
 
 
 def links_to(children: Iterable[tuple[Table, Field]], tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -122,8 +126,20 @@ def without_copies(rows: DataFrame, table: Table) -> DataFrame:
     return rows.distinct() if table.redelivered else rows
 
 
-def _ids_of_differing_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """Compares rows by a 64-bit hash, so that only ids and hashes are shuffled."""
+def content_hash(table: Table, seed: int = 0) -> Column:
+    """A 64-bit hash of a whole row, to compare rows without shuffling them."""
     # The hash skips nulls, so it is also told where they are.
-    content = F.xxhash64(*table.columns, *(F.isnull(name) for name in table.columns))
+    return F.xxhash64(F.lit(seed), *table.columns, *(F.isnull(name) for name in table.columns))
+
+
+def _failing(rows: DataFrame, test: KeyTest, identity: str) -> DataFrame:
+    if list(test.key) == [identity] and not test.must_match:
+        return test.values.select(identity)
+    on = {f"_key_{name}": name for name in test.key}
+    keyed = rows.select(identity, *(test.key[name].alias(mine) for mine, name in on.items())).where(all_known(*on))
+    return lookup(keyed, test.values.select(*test.key), on, "left_anti" if test.must_match else "left_semi")[[identity]]
+
+
+def _ids_of_differing_rows(rows: DataFrame, table: Table) -> DataFrame:
+    content = content_hash(table)
     return rows.groupBy("id").agg((F.min(content) < F.max(content)).alias("differ")).where("differ")

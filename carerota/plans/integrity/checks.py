@@ -11,7 +11,7 @@ from carerota.functions.text import stored_length
 from carerota.model import ALL_TABLES, TASK_ASSIGNMENT, Field, UniqueKey
 from carerota.model.tasks import ONE_WINDOW_PER_START
 from carerota.operators.combine import lookup, union_all
-from carerota.operators.rules import key_values, links_to, repeated_keys, value_tests
+from carerota.operators.rules import content_hash, key_values, links_to, repeated_keys, value_tests
 from carerota.registry import job
 from carerota.sources.tables import Source, read_group, read_table
 
@@ -54,7 +54,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """Find repeated ids in the tables whose senders repeat them; plain copies have one version."""
     tables = read_group(spark, source, [table for table in ALL_TABLES if table.redelivered])
     return union_all(
-        rows.groupBy(*table.columns)
+        rows.groupBy("id", content_hash(table))
         .count()
         .groupBy(F.lit(table.name).alias("table_name"), "id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))

@@ -21,6 +21,7 @@ from carerota.model import (
     TASK_OCCURRENCE,
 )
 from carerota.plans.loading import appends, bulk, definitions, exports, seed, submissions, upserts
+from carerota.plans.tasks.status import apply_occurrence_updates
 from carerota.sources.database import Database
 from carerota.sources.store import Store
 from carerota.sources.tables import literal_rows, read_table
@@ -60,6 +61,21 @@ class TestDefinitions:
         assert rows_of(definitions.create_task_tables(spark, sample, target)) == first
         assert spark.read.parquet(path).count() == tasks.count()
 
+    def test_definitions_outlast_loads_and_updates(self, spark, folder, target):
+        first = rows_of(definitions.create_task_tables(spark, folder.path, target))
+        bulk.load_task_tables(spark, folder.path, target)
+        apply_occurrence_updates(spark, [target, folder.path], target)
+        assert rows_of(definitions.create_task_tables(spark, folder.path, target)) == first
+        published = Store(spark, target).current().path(TASK_OCCURRENCE.name)
+        assert spark.read.parquet(published).schema == TASK_OCCURRENCE.declaration
+
+    def test_a_published_clinical_table_is_not_replaced_either(self, spark, folder, target):
+        with Store(spark, target).new_version() as version:
+            version.write(OBSERVATION.name, read_table(spark, folder.path, OBSERVATION))
+        with pytest.raises(FileExistsError):
+            definitions.create_clinical_tables(spark, folder.path, target)
+        assert not list(Path(target).glob("*.parquet"))
+
     def test_a_source_with_other_columns_is_refused(self, spark, folder, target, tmp_path):
         pq.write_table(pa.table({"id": ["text"]}), tmp_path / "task.parquet")
         with pytest.raises(ValueError, match="task is declared as"):
@@ -107,7 +123,7 @@ def test_a_rejection_passes_down_and_a_stopped_load_shows_nothing(spark, folder,
     assert store.current() is None
 
     bulk.load_clinical_tables(spark, folder.path, target)
-    assert all(store.read(table.name).schema == table.schema for table in CLINICAL_TABLES)
+    assert all(store.read(table.name).schema == table.declaration for table in CLINICAL_TABLES)
     assert rows_of(store.read("observation"), "id") == [(uid(5),)]
     assert rows_of(store.read("quarantine/patient"), "id", "outcome") == [(uid(2), "not_null")]
     assert rows_of(store.read("quarantine/observation"), "id", "outcome") == [(uid(6), "foreign_key")]
@@ -171,11 +187,25 @@ class TestSubmissions:
     def test_serial_keys_continue_from_run_to_run(self, spark, folder, target):
         folder.add(TASK, "id title", [(40, "stored")])
         for key, title in ((7, "first"), (2, "late")):
-            submit(folder, TASK, {key: {"id": 1, "title": title, "start_date": "2026-01-01"}})
+            submit(folder, TASK, {key: {"title": title, "start_date": "2026-01-01"}})
             appends.append_tasks(spark, folder.path, target)
         tasks = rows_of(read_table(spark, target, TASK), "id", "title", "recurrence")
         assert tasks == [(40, "stored", None), (41, "first", "none"), (42, "late", "none")]
 
+    def test_a_given_serial_key_is_kept_or_refused_like_any_other(self, spark, folder):
+        folder.add(TASK, "id", [(40,)])
+        ids = [{"id": 40}, {"id": None}, {"id": 7}, {"id": 7}, {}, {"id": 41}]
+        submit(folder, TASK, {key: given | {"title": "T", "start_date": "2026-01-01"} for key, given in enumerate(ids)})
+        assert [row[1:3] for row in rows_of(appends.append_tasks(spark, folder.path))] == [
+            ("primary_key", None),
+            ("not_null", None),
+            ("inserted", 7),
+            ("primary_key", None),
+            ("inserted", 42),
+            ("inserted", 41),
+        ]
+        assert rows_of(submissions.assign_serial_keys(spark, folder.path), "id") == [(key,) for key in range(41, 47)]
+
     def test_an_upsert_takes_each_field_from_the_last_request_that_holds_it(self, spark, folder, target):
         stored = [(key, identifier, "Old", "555", False) for key, identifier in zip("abcd", ["R", "R", "r", None])]
         folder.add(PATIENT, "id identifier name telecom active", stored)
@@ -253,6 +283,11 @@ class TestDatabaseExport:
         database.load(PATIENT, patients.where("id = 'f'"))
         assert rows_of(database.load(PATIENT, patients)) == rows_of(patients)
 
+    def test_any_number_of_connections_reads_each_row_once(self, spark, database, patients):
+        database.load(PATIENT, patients)
+        stored = Database(database.url, connections=40).read(spark, PATIENT)
+        assert "numPartitions=40" in plan_of(stored) and rows_of(stored) == rows_of(patients)
+
     def test_rows_that_a_retried_task_sent_twice_are_repaired(self, database, patients, monkeypatch):
         write, repeats = Database._write, [patients.where("id = 'f'")]
 

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from carerota.model import CLINICAL_TABLES, ENCOUNTER, OBSERVATION
+from carerota.operators.rules import vet
 from carerota.plans.encounters import cohorts, visits
 from carerota.plans.integrity import checks
 from carerota.plans.loading import submissions
 from carerota.plans.patients import history, lookups
 from carerota.plans.tasks import ownership, schedule
+from carerota.sources.tables import read_group
 from tests.support import plan_of
 
 
@@ -86,3 +89,11 @@ def test_windows_run_per_range_without_a_shuffle_of_their_own(plans_of, job):
     plans = plans_of(job)
     assert "shufflepartitionidpassthrough" in plans
     assert not re.search(r"SinglePartition|hashpartitioning\(_range", plans)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("table", "wide", "shuffles"), [(ENCOUNTER, "reason", 1), (OBSERVATION, "value", 2)])
+def test_a_load_shuffles_whole_rows_only_for_copies_and_outcomes(spark, sample, table, wide, shuffles):
+    tables = read_group(spark, sample, CLINICAL_TABLES)
+    carried = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(vet(tables[table], table, tables)), re.MULTILINE)
+    assert sum(f" {wide}#" in columns for columns in carried) == shuffles
