@@ -9,6 +9,7 @@ from carerota.model.clinical import ENCOUNTER_STATUSES
 from carerota.operators.combine import all_known
 from carerota.plans.encounters.cohorts import dated
 from carerota.registry import job
+from carerota.sources.scratch import materialize
 from carerota.sources.tables import Source, read_table
 
 _TRAILING_DAYS = 7
@@ -23,10 +24,8 @@ def daily_encounter_calendar(spark: SparkSession, source: Source) -> DataFrame:
         .where(all_known("encounter_date"))
         .select(F.col("encounter_date").cast("date").alias("day"), "status")
     )
-    daily = encounters.groupBy("day").agg(
-        F.count("*").alias("encounters"),
-        *(F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items()),
-    )
+    per_status = (F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items())
+    daily = materialize(encounters.groupBy("day").agg(F.count("*").alias("encounters"), *per_status))
     # Each day also reports to the six after it, which gives the trailing total without a sort.
     own = F.col("age") == 0
     totals = (
@@ -38,7 +37,7 @@ def daily_encounter_calendar(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("encounters").alias("last_7_days"),
         )
     )
-    calendar = encounters.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    calendar = daily.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
     return calendar.join(totals, "day", "left").fillna(0)
 
 

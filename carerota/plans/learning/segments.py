@@ -13,27 +13,33 @@ from carerota.sources.store import Store
 from carerota.sources.tables import Source
 
 _COUNTS = ("encounters", "observations", "prescriptions")
-_POINTS_PER_PARTITION = 500_000
 
 
 @job
 def segment_patients(
-    spark: SparkSession, source: Source, target: str | None = None, *, segments: int = 5, seed: int = SEED
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    segments: int = 5,
+    partitions: int = 8,
+    seed: int = SEED,
 ) -> DataFrame:
     """Cluster patients by the logarithms of their counts of encounters, measurements and prescriptions.
 
     Segments are numbered from 0, from the lightest use of care to the heaviest. Publishes each
-    patient's segment, which is also returned, and each segment's size and mean point.
+    patient's segment, which is also returned, and each segment's size and mean point. The distinct
+    combinations of counts are clustered in ``partitions`` tasks, which like ``seed`` sways the result.
     """
     usage = materialize(patient_summary(spark, source).select("patient_id", *_COUNTS))
     with Store(spark, target).new_version() as version:
-        assigned = version.write("patient_segment", _with_segment(usage, segments, seed))
+        assigned = version.write("patient_segment", _with_segment(usage, segments, partitions, seed))
         means = (F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in _COUNTS)
         version.write("segment", assigned.groupBy("segment").agg(F.count("*").alias("patients"), *means))
     return assigned
 
 
-def _with_segment(usage: DataFrame, segments: int, seed: int) -> DataFrame:
+def _with_segment(usage: DataFrame, segments: int, partitions: int, seed: int) -> DataFrame:
     """Run k-means on the distinct points, weighted by their patients, which are far fewer."""
     point = array_to_vector(F.array(*(F.log1p(name) for name in _COUNTS)))
     points = usage.groupBy(*_COUNTS).count()
@@ -41,8 +47,8 @@ def _with_segment(usage: DataFrame, segments: int, seed: int) -> DataFrame:
     if min(size, segments) < 2:
         return usage.withColumn("segment", F.lit(0))
 
-    # Seeding samples by partition, so the layout must follow from the data alone for reruns to agree.
-    laid_out = points.repartition(1 + size // _POINTS_PER_PARTITION, *_COUNTS).sortWithinPartitions(*_COUNTS)
+    # Seeding samples by partition, so the layout must not depend on the cluster for reruns to agree.
+    laid_out = points.repartition(partitions, *_COUNTS).sortWithinPartitions(*_COUNTS)
     estimator = KMeans(k=min(size, segments), initSteps=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
     model = estimator.fit(laid_out.withColumn("features", point))
 

@@ -11,10 +11,10 @@ from carerota.model import CLINICAL_TABLES, ENCOUNTER, OBSERVATION, TASK, TASK_A
 from carerota.model.spec import TEXT
 from carerota.operators.combine import union_all
 from carerota.operators.ordering import number_stored_rows
-from carerota.operators.rules import without_copies
 from carerota.registry import job
 from carerota.session import concurrently, is_local
 from carerota.sources.database import Database
+from carerota.sources.scratch import scratch_tables
 from carerota.sources.store import Store
 from carerota.sources.tables import Source, read_group, read_named, read_table
 
@@ -90,7 +90,9 @@ def export_to_database(
     tables = read_group(spark, source, CLINICAL_TABLES)
 
     def export(table: Table) -> DataFrame:
-        return _control_totals(table, database.load(table, without_copies(tables[table], table)))
+        with scratch_tables() as keep:
+            rows = keep(tables[table].distinct()) if table.redelivered else tables[table]
+            return _control_totals(table, database.load(table, rows))
 
     totals = []
     for depth in sorted({table.depth for table in tables}):

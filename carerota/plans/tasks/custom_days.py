@@ -1,19 +1,22 @@
 """Tasks that fall due on chosen days of the week, month or year.
 
-A task has any number of rows in ``task_day_rule``, each choosing one day per period:
+A recurring task has any number of rows in ``task_day_rule``. Each names a span, the days in it that
+come into question, and by its ordinal which of them it chooses:
 
 ====== ===== ======= ======= =================================
 period month weekday ordinal
 ====== ===== ======= ======= =================================
-week         1               every Monday
+week         2               every Tuesday
 month                15      the 15th of every month
 month                -1      the last day of every month
 month        5       -1      the last Friday of every month
+year   8     1               every Monday in August
 year   2             29      29 February, or the 28th
-year   11    4       4       the fourth Thursday of November
+year                 100     the year's 100th day
 ====== ===== ======= ======= =================================
 
-An ordinal that a month does not reach is clamped to it. An incomplete rule chooses nothing.
+Weeks begin on Monday. An ordinal that a span does not reach, however large, is clamped to it. A rule
+with an unknown period, weekday or month, or with the ordinal 0, is refused and chooses nothing.
 """
 
 from datetime import date
@@ -24,18 +27,53 @@ from pyspark.sql import functions as F
 from carerota.defaults import HORIZON
 from carerota.functions.dates import months_apart
 from carerota.model import TASK, TASK_DAY_RULE
+from carerota.model.tasks import DAILY, MONTHLY, WEEKLY
 from carerota.operators.combine import all_known, lookup
 from carerota.operators.recurrence import repeat_rows
 from carerota.registry import job
+from carerota.sources.store import Store
 from carerota.sources.tables import Source, read_tables
 
+_USED = "used"
 
-def expand_day_rules(tasks: DataFrame, day_rules: DataFrame, horizon: date = HORIZON) -> DataFrame:
-    """One row per task and chosen day, numbered in ``sequence_no`` from 1.
 
-    The days run from the task's start to its end date or the horizon, and stop at its count. A day
-    that two rules choose is due once.
+@job
+def expand_custom_recurrence(
+    spark: SparkSession, source: Source, target: str | None = None, *, horizon: date = HORIZON
+) -> DataFrame:
+    """Expand the tasks that ``task_day_rule`` makes due on chosen days of the week, month or year.
+
+    Publishes and returns ``due_day``: one row per task and day, numbered in ``sequence_no`` from 1.
+    The days run from the task's start to its end date or the horizon, and stop at its count. Rules
+    that are invalid, or whose task is unknown, undated or does not recur, are quarantined.
     """
+    tasks, day_rules = read_tables(spark, source, TASK, TASK_DAY_RULE)
+    with Store(spark, target).new_version() as version:
+        rules = version.route("day_rule", _vetted(day_rules, tasks), _USED).accepted
+        return version.write("due_day", _expand(rules.drop("id").distinct(), horizon))
+
+
+def _vetted(day_rules: DataFrame, tasks: DataFrame) -> DataFrame:
+    period = F.col("period")
+    limits = tasks.select(
+        "id",
+        "start_date",
+        "recurrence_count",
+        "recurrence_end_date",
+        F.col("recurrence").isin(DAILY, WEEKLY, MONTHLY).eqNullSafe(True).alias("recurs"),
+    )
+    bad_month = (period == "year") & ~F.col("month").between(1, 12)
+    outcome = (
+        F.when(F.isnull("recurs"), "unknown_task")
+        .when(~F.col("recurs") | ~all_known("start_date"), "task_does_not_recur")
+        .when(~period.isin(*TASK_DAY_RULE.field("period").labels).eqNullSafe(True), "unknown_period")
+        .when(bad_month | ~F.col("weekday").between(1, 7) | (F.col("ordinal") == 0), "out_of_range")
+        .otherwise(_USED)
+    )
+    return lookup(day_rules, limits, {"task_id": "id"}).withColumn("outcome", outcome).drop("recurs")
+
+
+def _expand(rules: DataFrame, horizon: date) -> DataFrame:
     period, start = F.col("period"), F.col("start_date")
     last_day = F.least("recurrence_end_date", F.lit(horizon))
     later_periods = (
@@ -43,12 +81,13 @@ def expand_day_rules(tasks: DataFrame, day_rules: DataFrame, horizon: date = HOR
         .when(period == "month", months_apart(last_day, start))
         .otherwise(F.year(last_day) - F.year(start))
     )
-    rules = lookup(_complete(day_rules), tasks.where(all_known("start_date")), {"task_id": "id"}, "inner")
     # Every period but the first yields a day, so no more periods than the count need to follow it.
-    periods = repeat_rows(rules, "task_id", F.least(later_periods, "recurrence_count") + 1)
+    periods = repeat_rows(
+        rules.withColumn("rule", F.xxhash64(*rules.columns)), "rule", F.least(later_periods, "recurrence_count") + 1
+    )
     in_order = Window.partitionBy("task_id").orderBy("occurrence_date")
     return (
-        periods.withColumn("occurrence_date", _chosen_day())
+        _chosen_days(periods.withColumns(_span()))
         .where(F.col("occurrence_date").between(start, last_day))
         .select("task_id", "occurrence_date", "recurrence_count")
         .distinct()
@@ -58,39 +97,25 @@ def expand_day_rules(tasks: DataFrame, day_rules: DataFrame, horizon: date = HOR
     )
 
 
-@job
-def expand_custom_recurrence(spark: SparkSession, source: Source, *, horizon: date = HORIZON) -> DataFrame:
-    """Expand the tasks that ``task_day_rule`` makes due on chosen days of the week, month or year."""
-    tasks, day_rules = read_tables(spark, source, TASK, TASK_DAY_RULE)
-    return expand_day_rules(tasks, day_rules, horizon)
-
-
-def _complete(day_rules: DataFrame) -> DataFrame:
-    period, on_weekday = F.col("period"), F.col("weekday").between(1, 7)
-    in_month = F.col("ordinal").between(-31, 31) & (F.col("ordinal") != 0) & (F.col("weekday").isNull() | on_weekday)
-    return day_rules.where(
-        ((period == "week") & on_weekday)
-        | ((period == "month") & in_month)
-        | ((period == "year") & in_month & F.col("month").between(1, 12))
-    ).distinct()
-
-
-def _chosen_day() -> Column:
-    """The day that a rule chooses in the period ``step`` periods after the start's."""
+def _span() -> dict[str, Column]:
+    """The days on which a rule's span ``opens`` and ``closes``, ``step`` periods after the start's."""
     period, step, start = F.col("period"), F.col("step"), F.col("start_date")
-    month = F.when(period == "month", F.add_months(F.trunc(start, "month"), step)).otherwise(
-        F.add_months(F.trunc(start, "year"), step * 12 + F.col("month") - 1)
+    opens = (
+        F.when(period == "week", F.date_add(F.trunc(start, "week"), 7 * step))
+        .when(period == "month", F.add_months(F.trunc(start, "month"), step))
+        .otherwise(F.add_months(F.trunc(start, "year"), 12 * step + F.coalesce("month", F.lit(1)) - 1))
     )
-    in_week = F.date_add(F.trunc(start, "week"), step * 7 + F.col("weekday") - 1)
-    return F.when(period == "week", in_week).otherwise(_day_of(month))
+    months = F.when((period == "year") & F.isnull("month"), 12).otherwise(1)
+    following = F.when(period == "week", F.date_add(opens, 7)).otherwise(F.add_months(opens, months))
+    return {"opens": opens, "closes": F.date_sub(following, 1)}
 
 
-def _day_of(month: Column) -> Column:
-    """Walk into the month from its first or last day: to the weekday if one is set, then onward."""
-    forward, weekday = F.col("ordinal") > 0, F.col("weekday")
-    edge = F.when(forward, month).otherwise(F.last_day(month))
-    direction = F.when(forward, 1).otherwise(-1)
+def _chosen_days(spans: DataFrame) -> DataFrame:
+    """Number a span's days, or its days with the weekday, from 0, and take those that the ordinal names."""
+    weekday, ordinal = F.col("weekday"), F.col("ordinal")
+    first = F.date_add("opens", F.coalesce(F.pmod(weekday - 1 - F.weekday("opens"), F.lit(7)), F.lit(0)))
     stride = F.when(weekday.isNull(), 1).otherwise(7)
-    to_weekday = F.coalesce(F.pmod(direction * (weekday - 1 - F.weekday(edge)), F.lit(7)), F.lit(0))
-    room = F.floor((F.dayofmonth(F.last_day(month)) - 1 - to_weekday) / stride).cast("int")
-    return F.date_add(edge, direction * (to_weekday + stride * F.least(F.abs("ordinal") - 1, room)))
+    final = F.floor(F.datediff("closes", first) / stride).cast("int")
+    named = F.when(ordinal > 0, F.least(ordinal - 1, final)).when(ordinal < 0, F.greatest(final + ordinal + 1, F.lit(0)))
+    chosen = spans.withColumn("nth", F.explode(F.sequence(F.coalesce(named, F.lit(0)), F.coalesce(named, final))))
+    return chosen.withColumn("occurrence_date", F.date_add(first, stride * F.col("nth")))

@@ -12,6 +12,7 @@ from carerota.model.tasks import COMPLETED, STATUSES
 from carerota.operators.combine import all_known, lookup
 from carerota.plans.tasks.ownership import with_responsible_person
 from carerota.registry import job
+from carerota.sources.scratch import materialize
 from carerota.sources.store import Store
 from carerota.sources.tables import Source, read_table, read_tables
 
@@ -44,13 +45,11 @@ def early_completions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
-def occurrences_after_finish(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the occurrences dated after the day on which their task reached its number of completions."""
-    tasks, occurrences = read_tables(spark, source, TASK, TASK_OCCURRENCE)
+def finishing_days(tasks: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each ``task_id`` whose completed occurrences reach its count, and the day it ``finished_on``."""
     goals = tasks.where(F.col("recurrence_count") >= 1).select(F.col("id").alias("task_id"), "recurrence_count")
     # Counting per day first leaves the running total one row per calendar day of a task.
-    finishes = (
+    return (
         occurrences.where((F.col("status") == COMPLETED) & all_known("occurrence_date"))
         .groupBy("task_id", "occurrence_date")
         .agg(F.sum(F.count("*")).over(Window.partitionBy("task_id").orderBy("occurrence_date")).alias("so_far"))
@@ -59,8 +58,14 @@ def occurrences_after_finish(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("task_id")
         .agg(F.min("occurrence_date").alias("finished_on"))
     )
+
+
+@job
+def occurrences_after_finish(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the occurrences dated after the day on which their task reached its number of completions."""
+    tasks, occurrences = read_tables(spark, source, TASK, TASK_OCCURRENCE)
     return (
-        lookup(occurrences, finishes, "task_id", "inner")
+        lookup(occurrences, finishing_days(tasks, occurrences), "task_id", "inner")
         .where(F.col("occurrence_date") > F.col("finished_on"))
         .select("id", "task_id", "occurrence_date", "status", "finished_on")
     )
@@ -89,12 +94,10 @@ def overdue_occurrences(
 ) -> DataFrame:
     """Put a notice for each overdue occurrence, with the person to notify, in ``target/<today>``.
 
-    A day's notices are issued once. A rerun for the same day returns them and adds nothing.
+    An occurrence gets one notice a day. A rerun adds notices only for those that have none yet, and
+    returns all that are overdue now.
     """
     outbox = Store(spark, f"{Store(spark, target).root}/{today.isoformat()}")
-    if outbox.current():
-        return outbox.read("notice")
-
     occurrences, assignments, tasks = read_tables(spark, source, TASK_OCCURRENCE, TASK_ASSIGNMENT, TASK)
     overdue = with_responsible_person(occurrences.where(_is_overdue(today)), assignments)
     notices = lookup(overdue, tasks.select("id", "title"), {"task_id": "id"}).select(
@@ -107,7 +110,11 @@ def overdue_occurrences(
         "person_id",
     )
     with outbox.new_version() as version:
-        return version.write("notice", notices)
+        if version.number == 1:
+            return version.write("notice", notices)
+        notices = materialize(notices)
+        version.added.write("notice", outbox.not_yet_in("notice", notices, "id"))
+        return notices
 
 
 def _is_overdue(today: date) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerota.defaults import HORIZON, SEED
@@ -21,6 +21,12 @@ from carerota.sources.tables import Source, read_table, read_tables
 _WINDOW_DAYS = {ONCE: 7, DAILY: 0, MONTHLY: 5}
 
 
+def window_days() -> Column:
+    """How many days a task's usual window lasts beyond its due date."""
+    lengths = F.create_map(*(F.lit(item) for entry in _WINDOW_DAYS.items() for item in entry))
+    return F.coalesce(lengths[F.col("recurrence")], F.lit(0))
+
+
 def due_dates(tasks: DataFrame, horizon: date) -> DataFrame:
     """One row per task and due date up to the horizon, numbered in ``sequence_no`` from 1."""
     return expand_rules(tasks, "id", due_count(horizon)).select(
@@ -59,23 +65,19 @@ def build_task_schedule(
     rules = tasks.where(cadence.isin(*_WINDOW_DAYS) & all_known("start_date") & (dates > 0)).select(
         F.col("id").alias("task_id"), "start_date", "recurrence", dates.alias("dates")
     )
-    window_days = F.create_map(*(F.lit(item) for entry in _WINDOW_DAYS.items() for item in entry))[cadence]
     numbered = total_before(rules, ["task_id"], "dates", "earlier")
     slots = expand_rules(numbered, "task_id", F.col("dates")).select(
         (F.col("earlier") + F.col("step") + 1).alias("id"),
         "task_id",
         "occurrence_date",
         F.col("occurrence_date").alias("assigned_from"),
-        F.date_add("occurrence_date", window_days).alias("assigned_to"),
+        F.date_add("occurrence_date", window_days()).alias("assigned_to"),
     )
     with Store(spark, target).new_version() as version:
-        stored = version.write_all(
-            {
-                TASK_OCCURRENCE.name: _fresh_occurrences(slots),
-                TASK_ASSIGNMENT.name: _with_random_person(slots, people, seed).select(*TASK_ASSIGNMENT.columns),
-            }
-        )
-    return stored[TASK_ASSIGNMENT.name].select(
+        windows = version.write(TASK_ASSIGNMENT.name, _with_random_person(slots, people, seed)[TASK_ASSIGNMENT.columns])
+        due = windows.withColumnRenamed("assigned_from", "occurrence_date")
+        version.write(TASK_OCCURRENCE.name, _fresh_occurrences(due))
+    return windows.select(
         "task_id",
         F.col("assigned_from").alias("occurrence_date"),
         F.col("id").alias("occurrence_id"),

@@ -1,8 +1,9 @@
 """Schedules, status changes, notices, custom days and prerequisites."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import cache
 from random import Random
 
 import pytest
@@ -130,7 +131,7 @@ def test_updates_apply_in_order_of_change_and_only_once(spark, folder, target, t
 
     with stopped_before_publishing():
         status.apply_occurrence_updates(spark, folder.path, target)
-    assert rows_of(store.read(TASK_OCCURRENCE.name)) == expected
+    assert rows_of(store.read(TASK_OCCURRENCE.name)) == [row[:-1] for row in expected]
     assert rows_of(status.apply_occurrence_updates(spark, [target, folder.path], target, feed=feed.path)) == expected
 
 
@@ -148,16 +149,24 @@ def test_each_day_has_one_set_of_overdue_notices(spark, folder, target):
     assert rows_of(everything, "id", "days_overdue") == [(1, 1), (1, 2), (2, 1)]
 
 
-def chooses(rule, when):
-    """Whether a day rule picks a date, worked out by listing the candidates of its month."""
-    period, month, weekday, ordinal = rule
-    if period == "week":
-        return when.isoweekday() == weekday
-    if not ordinal or period not in ("month", "year") or (period == "year" and when.month != month):
-        return False
-    days = (when.replace(day=1) + timedelta(offset) for offset in range(31))
-    candidates = [other for other in days if other.month == when.month and weekday in (None, other.isoweekday())]
-    return when in (candidates[:ordinal][-1:] if ordinal > 0 else candidates[ordinal:][:1])
+def test_a_row_loaded_between_two_runs_of_one_day_gets_one_notice(spark, folder, target):
+    for key in (1, 2):
+        folder.add(TASK_OCCURRENCE, "id occurrence_date", [(key, "2025-12-01")])
+        assert progress.overdue_occurrences(spark, folder.path, target).count() == key
+    assert rows_of(Store(spark, f"{target}/2026-01-01").read("notice"), "id") == [(1,), (2,)]
+
+
+@cache
+def chosen_days(period, month, weekday, ordinal):
+    """The dates that a day rule picks, worked out by listing the candidates of each span."""
+    spans = defaultdict(list)
+    for when in (day("2023-01-01") + timedelta(offset) for offset in range(1461)):
+        span = {"week": when.isocalendar()[:2], "month": (when.year, when.month), "year": when.year}.get(period)
+        if span and weekday in (None, when.isoweekday()) and (period != "year" or month in (None, when.month)):
+            spans[span].append(when)
+    if ordinal is None:
+        return {when for days in spans.values() for when in days}
+    return {days[:ordinal][-1] if ordinal > 0 else days[ordinal:][0] for days in spans.values() if ordinal}
 
 
 def test_custom_days_match_a_walk_through_the_calendar(spark, folder):
@@ -172,14 +181,14 @@ def test_custom_days_match_a_walk_through_the_calendar(spark, folder):
                 random.choice(["week", "month", "month", "year", "decade"]),
                 random.choice([1, 2, 2, 12, 13, None]),
                 random.choice([None, None, 1, 5, 7, 8]),
-                random.choice([1, 2, 5, 29, 31, -1, -2, -5, -31, 0, None]),
+                random.choice([1, 2, 5, 29, 31, 32, 100, 2**31 - 1, -1, -2, -5, -31, -(2**31), 0, None]),
             )
             for _ in range(random.randrange(5))
         ]
-        tasks.append((key, None, str(start), None, count, end and str(end)))
+        tasks.append((key, None, str(start), "weekly", count, end and str(end)))
         rules += [(key, *rule) for rule in chosen * 2]
         days = (start + timedelta(offset) for offset in range((min(end or horizon, horizon) - start).days + 1))
-        due = [when for when in days if any(chooses(rule, when) for rule in chosen)]
+        due = [when for when in days if any(when in chosen_days(*rule) for rule in chosen)]
         expected += [(key, when, number) for number, when in enumerate(due, 1) if count is None or number <= count]
     folder.add(TASK, RULE, tasks)
     folder.add(TASK_DAY_RULE, "task_id period month weekday ordinal", rules)
@@ -187,6 +196,28 @@ def test_custom_days_match_a_walk_through_the_calendar(spark, folder):
     assert rows_of(custom_days.expand_custom_recurrence(spark, folder.path, horizon=horizon)) == expected
 
 
+def test_a_large_ordinal_is_clamped_and_unusable_day_rules_are_reported(spark, folder, target):
+    folder.add(TASK, "id start_date recurrence recurrence_count", [(1, "2026-01-01", "monthly", 3), (2, "2026-01-01", "none", 3)])
+    rules = [(1, "month", 32), (2, "month", 1), (3, "month", 1), (1, "decade", 1), (1, "month", 0)]
+    folder.add(TASK_DAY_RULE, "id task_id period ordinal", [(key, *rule) for key, rule in enumerate(rules)])
+    due = rows_of(custom_days.expand_custom_recurrence(spark, folder.path, target), "occurrence_date")
+    assert due == [(day(text),) for text in ("2026-01-31", "2026-02-28", "2026-03-31")]
+    refused = rows_of(Store(spark, target).read("quarantine/day_rule"), "id", "outcome")
+    assert refused == [(1, "task_does_not_recur"), (2, "unknown_task"), (3, "unknown_period"), (4, "out_of_range")]
+
+
+def test_a_task_between_two_cycles_is_on_neither(spark, folder):
+    folder.add(TASK, "id", [(key,) for key in range(1, 6)])
+    folder.add(TASK_DEPENDENCY, "task_id prerequisite_id", [(1, 2), (2, 1), (3, 2), (4, 3), (4, 5), (5, 4)])
+    assert rows_of(dependencies.task_dependency_order(spark, folder.path), "task_id", "state", "cycle_id") == [
+        (1, "in_cycle", 1),
+        (2, "in_cycle", 1),
+        (3, "behind_cycle", None),
+        (4, "in_cycle", 4),
+        (5, "in_cycle", 4),
+    ]
+
+
 def test_without_dependencies_every_task_can_start(spark, folder):
     folder.add(TASK, "id", [(1,)])
     assert rows_of(dependencies.task_dependency_order(spark, folder.path)) == [(1, "ordered", 0, *[None] * 4)]
