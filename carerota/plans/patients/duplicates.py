@@ -1,14 +1,17 @@
-"""Finding people who were registered more than once."""
+"""Finding and merging people who were registered more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerota.functions.text import match_key
-from carerota.model import PATIENT
-from carerota.operators.combine import lookup
+from carerota.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, PATIENT
+from carerota.operators.combine import lookup, union_all
 from carerota.operators.graphs import connected_components, links_through
 from carerota.registry import job
-from carerota.sources.tables import Source, read_table
+from carerota.sources.store import Store
+from carerota.sources.tables import Source, read_group, read_table
+
+_RECORDS = {ENCOUNTER: "encounters", OBSERVATION: "observations", MEDICATION_REQUEST: "prescriptions"}
 
 
 @job
@@ -18,17 +21,47 @@ def duplicate_patient_groups(spark: SparkSession, source: Source) -> DataFrame:
     Two records are linked by the same identifier, or by the same telecom and birth date, ignoring
     outer spaces and ASCII case. A group follows chains of links of any length.
     """
-    records = read_table(spark, source, PATIENT).select(
+    patients = read_table(spark, source, PATIENT)
+    return lookup(patients, _groups(patients), {"id": "node"}).select(
         F.col("id").alias("patient_id"),
-        match_key(F.col("identifier")).alias("identifier"),
-        match_key(F.col("telecom")).alias("telecom"),
-        "birth_date",
-    )
-    by_identifier = links_through(records, "patient_id", ["identifier"])
-    by_contact = links_through(records, "patient_id", ["telecom", "birth_date"])
-    groups = connected_components(by_identifier.unionByName(by_contact))
-    return lookup(records, groups, {"patient_id": "node"}).select(
-        "patient_id",
-        F.coalesce("component", "patient_id").alias("group_id"),
+        F.coalesce("component", "id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
+
+
+@job
+def merge_duplicate_patients(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Keep the earliest registration of each person, and move all their records to it.
+
+    The groups are those of ``duplicate_patient_groups``. Publishes the four tables together, and
+    ``patient_merge``, which names the survivor of each removed id. Returns every given patient's
+    ``survivor_id`` and the numbers of rows that name the patient afterwards.
+    """
+    tables = read_group(spark, source, [PATIENT, *_RECORDS])
+    patients = tables.pop(PATIENT)
+    members = lookup(patients.select("id", "created_at"), _groups(patients), {"id": "node"}, "inner")
+    earliest = F.min_by("id", F.struct(F.isnull("created_at"), "created_at", "id")).alias("survivor_id")
+    removed = lookup(members, members.groupBy("component").agg(earliest), "component").where("id != survivor_id")
+    with Store(spark, target).new_version() as version:
+        merges = version.write("patient_merge", removed.select(F.col("id").alias("patient_id"), "survivor_id"))
+        merged = {PATIENT.name: lookup(patients, merges, {"id": "patient_id"}, "left_anti")}
+        for table, rows in tables.items():
+            moved = lookup(rows, merges, "patient_id").withColumn("patient_id", F.coalesce("survivor_id", "patient_id"))
+            merged[table.name] = moved[table.columns]
+        written = version.write_all(merged)
+
+    records = union_all(written[table.name].select("patient_id", F.lit(kind).alias("kind")) for table, kind in _RECORDS.items())
+    counts = records.groupBy("patient_id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _RECORDS.values()))
+    return (
+        patients.select(F.col("id").alias("patient_id"))
+        .join(merges, "patient_id", "left")
+        .join(counts, "patient_id", "left")
+        .withColumn("survivor_id", F.coalesce("survivor_id", "patient_id"))
+        .fillna(0)
+    )
+
+
+def _groups(patients: DataFrame) -> DataFrame:
+    keys = patients.withColumns({name: match_key(F.col(name)) for name in ("identifier", "telecom")})
+    links = (links_through(keys, "id", shared) for shared in (["identifier"], ["telecom", "birth_date"]))
+    return connected_components(union_all(links))

@@ -7,6 +7,7 @@ import pytest
 
 from carerota.plans.loading.upserts import upsert_patients
 from carerota.plans.tasks.schedule import build_task_schedule
+from carerota.plans.tasks.staffing import assign_unowned_occurrences, hand_over_assignments
 from carerota.registry import all_jobs
 from carerota.statements import has_statement
 from tests import awkward
@@ -50,7 +51,12 @@ def test_job_matches_its_statement(results, sources, name, tables):
 @pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize(
     ("job", "open_column", "stated_as"),
-    [(upsert_patients, "id", "merged_patients"), (build_task_schedule, "person_id", "first_schedule")],
+    [
+        (upsert_patients, "id", "merged_patients"),
+        (build_task_schedule, "person_id", "first_schedule"),
+        (assign_unowned_occurrences, "person_id", "windows_for_unowned_days"),
+        (hand_over_assignments, "person_id", "windows_after_handover"),
+    ],
 )
 def test_job_matches_its_statement_but_for_one_open_column(spark, sources, source, job, open_column, stated_as):
     assert_matches_statement(job(spark, sources[source]).drop(open_column), stated_as, sources[source])
