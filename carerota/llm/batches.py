@@ -1,22 +1,16 @@
 """Running array code over texts inside Spark tasks, a bounded number of bytes at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carerota.sources import files
-from carerota.sources.scratch import scratch_folder
+from carerota.sources.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
@@ -42,7 +36,7 @@ def map_texts(
             *carried, texts = batch.columns
             yield pa.RecordBatch.from_arrays([*carried, *compute(texts)], names)
 
-    ship_library(docs.sparkSession.sparkContext)
+    ship_library(docs.sparkSession)
     carried = (F.col(name).alias(f"kept_{place}") for place, name in enumerate(kept))
     return docs.select(*carried, F.col("text").cast("string")).mapInArrow(annotate, schema)
 
@@ -95,20 +89,3 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Runs of 64-bit values as an ``array<long>`` column."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values.ravel().view(np.int64))
-
-
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Let the Python workers import this library, unless it was submitted as an archive already."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    spark = SparkSession.active()
-    folder = scratch_folder(spark)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    files.create_file(spark, path, content.getvalue())
-    context.addPyFile(path)

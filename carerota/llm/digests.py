@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from carerota.llm.batches import SLICE_BYTES, bounds_of, byte_view, hash_spans, ship_library, spread, text_slices
+from carerota.llm.batches import SLICE_BYTES, bounds_of, byte_view, hash_spans, spread, text_slices
+from carerota.sources.shipping import ship_library
 
 WINDOW = 32
 
@@ -41,7 +42,7 @@ def digest(text: Column | str) -> Column:
     A null or empty text has the empty digest, and one shorter than a window is its own only feature.
     Of equally rare windows the first wins.
     """
-    ship_library(SparkSession.active().sparkContext)
+    ship_library(SparkSession.active())
     return F.arrow_udf(digest_texts, "string")(text)
 
 
@@ -51,7 +52,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     Each filter is held against the other digest's best match. Equal digests give 1, as do two empty
     ones, and a null counts as empty. A short text inside a long one gives little.
     """
-    ship_library(SparkSession.active().sparkContext)
+    ship_library(SparkSession.active())
     return F.arrow_udf(compare_digests, "double")(left, right)
 
 

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carerota.llm.batches import ship_library, spread
+from carerota.llm.batches import spread
 from carerota.session import shuffle_partitions
+from carerota.sources.shipping import ship_library
 
 _BITS = 32
 _QUERIES_AT_ONCE = 128
@@ -62,7 +63,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSetti
     def search_shard(rows: pa.Table, asked: pa.Table) -> pa.Table:
         return _search_shard(rows.sort_by("vec_id"), asked, k, settings)
 
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     cells = dealt(vectors, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
     found = cells.applyInArrow(search_shard, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")

@@ -1,8 +1,8 @@
 """Deleting later repeats of runs of lines, by winnowing over line hashes.
 
-A *window* is the shortest run from a given line that is long enough to delete. Its lowest line hash
-is a *fingerprint* (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Every long enough run holds a
-whole window, so all of its occurrences are certain to share a fingerprint.
+A *window* is a run of a few lines that is long enough to delete, and its lowest line hash is a
+*fingerprint* (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Every longer run is covered by its
+windows, so all of its occurrences are certain to share fingerprints from end to end.
 
 Only fingerprints are joined across the corpus. Each shared one is then extended backwards and
 forwards to the windows that selected it, and positions whose extensions agree are a match. A position
@@ -10,6 +10,8 @@ is held against the earliest one that agrees, never against all others, so a lin
 corpus shares costs no more than any other. Overlapping matches add up to the whole repeated run.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
     if min(min_lines, min_words) < 1:
         raise ValueError("a run has at least one line and one word")
     with scratch_tables() as keep:
-        winnowed = keep(_winnow(_hashed_lines(docs).distinct(), min_lines, min_words))
-        extended = keep(_extend(winnowed.join(_shared_positions(winnowed), "key"), min_lines))
+        texts, windows = keep(_hashed_lines(docs).distinct()), _Windows(min_lines, min_words)
+        selected = keep(texts.select("key", F.inline(windows.fingerprints())))
+        shared = texts.join(_shared_positions(selected), "key")
+        extended = keep(shared.select("key", F.inline(F.flatten(F.transform("positions", windows.extensions)))))
         place, match = F.struct("key", "first_line"), ["fingerprint", "content"]
         earliest = extended.groupBy(*match).agg(F.min(place).alias("origin"), F.count("*").alias("times"))
         matches = lookup(extended, earliest.where("times > 1"), match, "inner")
@@ -82,45 +86,56 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("text")).select(document_key().alias("key"), lines.alias("lines"))
 
 
-def _winnow(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Add ``windows``: for each line, the length of the window from it and where its minimum lies."""
+def _shared_positions(selected: DataFrame) -> DataFrame:
+    """Per text, the ``positions`` of those fingerprints that were selected elsewhere too."""
+    shared = lookup(selected, selected.groupBy("fingerprint").count().where("count > 1"), "fingerprint", "left_semi")
+    return shared.groupBy("key").agg(F.collect_list("at").alias("positions"))
 
-    def window(_: Column, start: Column) -> Column:
-        def of_length(length: int) -> Column:
-            run = F.slice("lines", start + 1, length)
-            words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
-            lowest = start + F.array_position(run["hash"], F.array_min(run["hash"])).cast("int") - 1
-            enough = (F.size(run) == length) & (F.lit(length == min_lines) | (words >= min_words))
-            return F.when(enough, F.struct(F.lit(length).alias("length"), lowest.alias("lowest")))
 
-        return F.coalesce(*map(of_length, range(1, min_lines + 1)))
+@dataclass(frozen=True)
+class _Windows:
+    """Expressions over the ``lines`` of one text, in time proportional to their number."""
 
-    return texts.withColumn("windows", F.transform("lines", window))
+    min_lines: int
+    min_words: int
 
+    def fingerprints(self) -> Column:
+        """The minimum of every window, once: its position ``at`` and its hash as ``fingerprint``."""
 
-def _shared_positions(winnowed: DataFrame) -> DataFrame:
-    """Per text, the ``positions`` of those fingerprints that were selected elsewhere too."""
-    minima = winnowed.select("key", "lines", F.explode(F.array_distinct(F.array_compact("windows.lowest"))).alias("at"))
-    selected = minima.select("key", "at", F.col("lines")[F.col("at")]["hash"].alias("fingerprint"))
-    shared = selected.groupBy("fingerprint").count().where("count > 1")
-    return lookup(selected, shared, "fingerprint", "left_semi").groupBy("key").agg(F.collect_list("at").alias("positions"))
+        def minima(_: Column, start: Column) -> Column:
+            return F.array(*(self._lowest(start, length) for length in self._lengths()))
 
+        positions = F.array_distinct(F.array_compact(F.flatten(F.transform("lines", minima))))
+        return F.transform(positions, lambda at: F.struct(at.alias("at"), self._fingerprint(at)))
 
-def _extend(texts: DataFrame, min_lines: int) -> DataFrame:
-    """Grow each position both ways to the windows whose minimum it is, and hash their ``content``."""
-    lines, windows = F.col("lines"), F.col("windows")
+    def extensions(self, at: Column) -> Column:
+        """Grow a position both ways to each window whose minimum it is, and hash that ``content``."""
 
-    def extensions(at: Column) -> Column:
-        def extension(start: Column) -> Column:
-            run = F.slice(lines, start + 1, windows[start]["length"])
-            return F.struct(
-                lines[at]["hash"].alias("fingerprint"),
+        def extension(back: int, length: int) -> Column:
+            run = F.slice("lines", at - back + 1, length)
+            described = F.struct(
+                self._fingerprint(at),
                 F.xxhash64(run["hash"]).alias("content"),
-                F.array_min(run["number"]).alias("first_line"),
-                F.array_max(run["number"]).alias("last_line"),
+                run[0]["number"].alias("first_line"),
+                run[length - 1]["number"].alias("last_line"),
             )
-
-        starts = F.sequence(F.greatest(at - (min_lines - 1), F.lit(0)), at)
-        return F.transform(F.filter(starts, lambda start: windows[start]["lowest"] == at), extension)
-
-    return texts.select("key", F.inline(F.flatten(F.transform("positions", extensions))))
+            return F.when(at >= back, F.when(self._lowest(at - back, length) == at, described))
+
+        grown = (extension(back, length) for length in self._lengths() for back in range(length))
+        return F.array_compact(F.array(*grown))
+
+    def _lengths(self) -> range:
+        # Windows of two lines carry the blank lines between them.
+        return range(1, max(self.min_lines, 2) + 1)
+
+    def _lowest(self, start: Column, length: int) -> Column:
+        """Where the first minimum of a run lies; null if the run is no window."""
+        run = F.slice("lines", start + 1, length)
+        is_window = start + length <= F.size("lines")
+        if length < self.min_lines:
+            is_window &= F.aggregate(run["words"], F.lit(0), lambda total, more: total + more) >= self.min_words
+        return F.when(is_window, start + F.array_position(run["hash"], F.array_min(run["hash"])).cast("int") - 1)
+
+    @staticmethod
+    def _fingerprint(at: Column) -> Column:
+        return F.col("lines")[at]["hash"].alias("fingerprint")

@@ -1,10 +1,11 @@
 """Even shards that keep linked documents together, by balanced label propagation in DataFrame operations.
 
-In each pass, every linked document applies to the shard that it and its neighbours vote for. A vote
-weighs as much as the voter has links, so hubs stay and gather their followers instead of swapping
-places with them. A shard admits applicants up to its capacity, an even share of all sizes, and the
-others are poured into the shards with the most room. Followers of one neighbour queue together, so
-they are admitted or moved on together. Unlinked documents fill what room is left.
+Every linked document carries a label: its shard, and its *party*, which at first is itself alone. In
+each pass it applies for the label that it and its neighbours vote for. A vote weighs as much as the
+voter has links, so hubs stay and gather their followers instead of swapping places with them. A shard
+admits applicants up to its capacity, an even share of all sizes, and the others are poured into the
+shards with the most room. A party queues together, so it is admitted or moved on together. Unlinked
+documents fill what room is left.
 
 Only one number per shard is ever collected.
 """
@@ -61,6 +62,7 @@ def _scatter(rows: DataFrame, edges: DataFrame, shards: int, seed: int) -> DataF
         .agg(F.sum("size").alias("size"), F.count("voter").alias("links"))
         .where("size > 0 AND links > 0")
         .select("node", "size", pull.alias("pull"), draws.integer("shard", 0, shards - 1).cast("int").alias("shard"))
+        .withColumn("party", F.col("pull"))
     )
 
 
@@ -82,35 +84,31 @@ def _propagate(scattered: DataFrame, edges: DataFrame, shards: int, capacity: fl
 
 
 def _vote(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add each node's ``wish``, the pull of the ``leader`` that it follows there, and its ``cut`` links."""
-    theirs = lookup(edges, placed.select("node", "shard", "pull"), {"voter": "node"}, "inner")
-    ballots = placed.select("node", "shard", "pull", "size").unionByName(theirs, allowMissingColumns=True)
-    own = F.isnotnull("size")
-    tallies = ballots.groupBy("node", "shard").agg(
-        F.sum(F.floor("pull")).alias("votes"),
-        F.max("pull").alias("leader"),
-        F.count("*").alias("voters"),
+    """Give each node the ``wish`` and ``party`` that win its vote, and count its ``cut`` links."""
+    theirs = lookup(edges, placed.select("node", "shard", "party", "pull"), {"voter": "node"}, "inner")
+    ballots = placed.select("node", "shard", "party", "pull", "size").unionByName(theirs, allowMissingColumns=True)
+    own, carried = F.isnotnull("size"), [F.max(name).alias(name) for name in ("size", "pull")]
+    per_label = ballots.groupBy("node", "shard", "party").agg(
         F.max("size").alias("size"),
         F.max(F.when(own, F.col("pull"))).alias("pull"),
+        F.count("*").alias("voters"),
+        F.struct(F.sum(F.floor("pull")), F.max("pull"), "party", F.col("shard").alias("wish")).alias("best"),
     )
-    chosen = tallies.groupBy("node").agg(
-        F.max("size").alias("size"),
-        F.max("pull").alias("pull"),
-        F.max(F.when(own, F.col("shard"))).alias("shard"),
-        F.sum(F.when(own, 0).otherwise(F.col("voters"))).alias("cut"),
-        F.max(F.struct("votes", "leader", F.col("shard").alias("wish"))).alias("winner"),
-    )
-    return chosen.where(own).select("node", "size", "pull", "shard", "cut", "winner.wish", "winner.leader")
+    best = F.max("best").alias("best")
+    per_shard = per_label.groupBy("node", "shard").agg(*carried, F.sum("voters").alias("voters"), best)
+    shard, cut = F.max(F.when(own, F.col("shard"))), F.sum(F.when(own, 0).otherwise(F.col("voters")))
+    per_node = per_shard.groupBy("node").agg(*carried, shard.alias("shard"), cut.alias("cut"), best)
+    return per_node.where(own).select("node", "size", "pull", "shard", "cut", "best.wish", "best.party")
 
 
 def _admit(voted: DataFrame, shards: int, capacity: float) -> DataFrame:
     """Grant wishes up to each shard's capacity, and pour the rest into the others."""
-    applicants = voted.select("node", "size", "pull", "leader", F.col("wish").alias("shard"))
+    applicants = voted.select("node", "size", "pull", "party", F.col("wish").alias("shard"))
     demand = _per_shard(applicants, shards, F.sum("size"))
     if max(demand) <= capacity:
         return applicants
-    # A leader queues behind its followers: if they do not all fit, it moves on and draws them along next.
-    queue = total_before(applicants, ["shard", F.desc("leader"), "pull", "node"], "size", "before")
+    # A hub queues behind its followers: if they do not all fit, it moves on and draws them along next.
+    queue = total_before(applicants, ["shard", F.desc("party"), "pull", "node"], "size", "before")
     beyond = _middle() - _of_shard(_starts(demand)) - capacity
     spilled = beyond + _of_shard(_starts([max(load - capacity, 0.0) for load in demand]))
     elsewhere = _pour(spilled, [capacity - load for load in demand])

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carerota.llm.batches import bounds_of, ship_library, text_slices
+from carerota.llm.batches import bounds_of, text_slices
 from carerota.llm.corpus import text_or_empty
 from carerota.llm.pieces import PIECE_SLICE_BYTES, load_tokenizer, read_definition
 from carerota.operators.ordering import total_before
+from carerota.sources.shipping import ship_library
 
 _CHUNK = """chunk int, offset long, n_ids int, plane_bits int, planes array<binary>,
     documents array<struct<doc_id: long, offset: long, n_tokens: long>>"""
@@ -47,7 +48,7 @@ def write_tokens(
     if plane_bits not in (1, 8) or chunk_ids < 1:
         raise ValueError("planes are 1 or 8 bits wide, and a chunk holds at least one id")
     spark, definition, schema = docs.sparkSession, read_definition(tokenizer_path), StructType.fromDDL(_CHUNK)
-    ship_library(spark.sparkContext)
+    ship_library(spark)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (ids, documents) in enumerate(_chunks(_encoded(batches, definition, end_id), chunk_ids)):
@@ -82,7 +83,7 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: tuple[int, int] | Non
     # One row per task that wrote the store.
     parts = index.groupBy("part").agg(F.min(F.col("start") - F.col("offset")).alias("part_start"))
     chunks, schema = chunks.join(F.broadcast(parts), "part"), StructType.fromDDL(_FRAGMENT)
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     whole, cut = (chunks.mapInArrow(partial(_fragments, schema, whole), schema) for whole in (True, False))
     in_order = F.expr("listagg(ids) WITHIN GROUP (ORDER BY chunk)").alias("ids")
     joined = cut.groupBy("doc_id", "start", "n_tokens").agg(in_order)
