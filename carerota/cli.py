@@ -27,11 +27,11 @@ class _KeyValues(argparse.Action):
         setattr(namespace, self.dest, {**(getattr(namespace, self.dest) or {}), key: value})
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser("carerota", description="Spark jobs for clinical records and recurring tasks.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, for all that are marked as jobs."""
+    parser = argparse.ArgumentParser("carerota", description="Runs one Spark job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(
             name,
@@ -47,9 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     function, result, show = options.pop("function"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("carerota").setLevel(logging.INFO)

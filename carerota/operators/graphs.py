@@ -140,7 +140,7 @@ def cycles(edges: DataFrame) -> DataFrame:
     passes, undecided = [], True
     while undecided:
         reached = _lowest_reached(edges, salt=len(passes))
-        ends = F.max(F.expr("IF(forward, low, NULL)")).alias("ahead"), F.max(F.expr("IF(forward, NULL, low)")).alias("behind")
+        ends = F.max_by("low", "forward").alias("ahead"), F.min_by("low", "forward").alias("behind")
         marks = reached.groupBy("node").agg(F.struct(*ends).alias("mark"))
         marked = lookup(lookup(edges, marks, "node"), marks.withColumnRenamed("mark", "other"), {"needs": "node"})
         inside = marked.where("mark = other").select("node", "needs", "mark.*")
@@ -167,7 +167,7 @@ def _lowest_reached(edges: DataFrame, salt: int) -> DataFrame:
     while changed:
         jumps = reached.selectExpr("forward", "node", "low AS other", "low AS before")
         asked = steps.unionByName(jumps, allowMissingColumns=True)
-        heard = lookup(asked, reached.select("forward", "node", "low"), {"forward": "forward", "other": "node"}, "inner")
+        heard = lookup(asked, reached.drop("before"), {"forward": "forward", "other": "node"}, "inner")
         news = F.min(_ranked("low", salt))["node"].alias("low"), F.max("before").alias("before")
         earlier = reached
         reached, changed = materialize_counting(heard.groupBy("forward", "node").agg(*news), "low != before")

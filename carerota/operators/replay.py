@@ -19,6 +19,8 @@ from carerota.sources.shipping import ship_library
 
 BLOCK_ROWS = 50_000
 
+Decider = Callable[[Iterator[dict]], Iterable[dict]]
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -28,9 +30,7 @@ def next_block(rows: DataFrame, group: str, order: Sequence[str], size: int) ->
     return numbered.where(early)[rows.columns], numbered.where(~early)[rows.columns]
 
 
-def replay(
-    rows: DataFrame, group: str, order: Sequence[str], decide: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType
-) -> DataFrame:
+def replay(rows: DataFrame, group: str, order: Sequence[str], decide: Decider, schema: StructType) -> DataFrame:
     """Hand each group's rows to ``decide`` in order, as dictionaries, and return those that it yields."""
     arrow_schema = to_arrow_schema(schema)
 

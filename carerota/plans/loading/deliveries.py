@@ -19,7 +19,9 @@ from carerota.session import concurrently
 from carerota.sources.store import Store, Version
 from carerota.sources.tables import Source, literal_rows, pin, read_group, read_table
 
-DELIVERED = {table.name: table for table in (PRACTITIONER, MEDICATION_REQUEST, PERSON, TASK_ASSIGNMENT, TASK_OCCURRENCE)}
+DELIVERED = {
+    table.name: table for table in (PRACTITIONER, MEDICATION_REQUEST, PERSON, TASK_ASSIGNMENT, TASK_OCCURRENCE)
+}
 
 
 @job
@@ -53,7 +55,7 @@ def _append(deliveries: dict[Table, DataFrame], source: Source, store: Store) ->
             ready = [table for table in deliveries if bool(table.foreign_keys) == are_children]
             concurrently(store.spark, lambda table: _append_one(deliveries[table], table, source, version), ready)
     return union_all(
-        version.find(_ledger(table)).select(F.lit(table.name).alias("table_name"), F.col("id").cast("string"), "outcome")
+        version.find(_ledger(table)).selectExpr(f"'{table.name}' AS table_name", "string(id) AS id", "outcome")
         for table in deliveries
     )
 

@@ -50,8 +50,9 @@ def merge_duplicate_patients(spark: SparkSession, source: Source, target: str |
             merged[table.name] = moved[table.columns]
         written = version.write_all(merged)
 
-    records = union_all(written[table.name].select("patient_id", F.lit(kind).alias("kind")) for table, kind in _RECORDS.items())
-    counts = records.groupBy("patient_id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _RECORDS.values()))
+    records = (written[table.name].select("patient_id", F.lit(1).alias(kind)) for table, kind in _RECORDS.items())
+    per_kind = (F.count(kind).alias(kind) for kind in _RECORDS.values())
+    counts = union_all(records, allow_missing=True).groupBy("patient_id").agg(*per_kind)
     return (
         patients.select(F.col("id").alias("patient_id"))
         .join(merges, "patient_id", "left")

@@ -46,8 +46,9 @@ def close_finished_tasks(spark: SparkSession, source: Source, target: str | None
         TASK_ASSIGNMENT: reviewed(TASK_ASSIGNMENT, "task_id", F.col("assigned_from") > finished_on, "assigned_to"),
         TASK_OCCURRENCE: reviewed(TASK_OCCURRENCE, "task_id", unstarted),
     }
+    remaining = {table.name: rows.where("action != 'deleted'")[table.columns] for table, rows in reviews.items()}
     with Store(spark, target).new_version() as version:
-        version.write_all({table.name: rows.where("action != 'deleted'")[table.columns] for table, rows in reviews.items()})
+        version.write_all(remaining)
     named = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in reviews.items())
     return union_all(named, allow_missing=True).select("table_name", "id", "action", "end_date")
 
@@ -72,15 +73,17 @@ def enforce_completion_rules(
     stored = occurrences.select("id", "task_id", "occurrence_date", completes.alias("completed"))
     early = completes & (utc_clock(F.col("changed_at")).cast("date") < F.col("occurrence_date"))
     invalid = update_outcome(all_known("completed")) != APPLIED
-    checked = lookup(mark_matches(updates, people, {"assigned_person_id": "id"}, "known_person"), stored, {"occurrence_id": "id"})
-    checked = checked.withColumn("outcome", F.when(invalid, "invalid").when(early, "too_early").otherwise(APPLIED))
+    staffed = mark_matches(updates, people, {"assigned_person_id": "id"}, "known_person")
+    checked = lookup(staffed, stored, {"occurrence_id": "id"}).withColumn(
+        "outcome", F.when(invalid, "invalid").when(early, "too_early").otherwise(APPLIED)
+    )
     tallies = stored.groupBy(F.col("task_id").alias("id")).agg(F.count_if("completed").alias("done")).join(tasks, "id")
     goals = tallies.where(all_known("recurrence_count")).selectExpr("id", "recurrence_count - done AS missing")
 
     with materialized(checked) as checked, Store(spark, target).new_version() as version:
         changes = checked.where((outcome == APPLIED) & all_known("status"))
-        pending = lookup(changes, goals, {"task_id": "id"}, "inner")
-        late = _too_late(pending.select(*_TURN, "occurrence_id", "status", "completed", "task_id", "missing"), block_rows)
+        changes = changes.select(*_TURN, "occurrence_id", "status", "completed", "task_id")
+        late = _too_late(lookup(changes, goals, {"task_id": "id"}, "inner"), block_rows)
         decided = mark_matches(checked, late, {"update_id": "update_id"}, "late").select(
             *OCCURRENCE_UPDATE.columns, F.when(F.col("late"), "task_finished").otherwise(outcome).alias("outcome")
         )

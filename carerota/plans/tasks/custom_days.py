@@ -116,6 +116,7 @@ def _chosen_days(spans: DataFrame) -> DataFrame:
     first = F.date_add("opens", F.coalesce(F.pmod(weekday - 1 - F.weekday("opens"), F.lit(7)), F.lit(0)))
     stride = F.when(weekday.isNull(), 1).otherwise(7)
     final = F.floor(F.datediff("closes", first) / stride).cast("int")
-    named = F.when(ordinal > 0, F.least(ordinal - 1, final)).when(ordinal < 0, F.greatest(final + ordinal + 1, F.lit(0)))
+    from_start, from_end = F.least(ordinal - 1, final), F.greatest(final + ordinal + 1, F.lit(0))
+    named = F.when(ordinal > 0, from_start).when(ordinal < 0, from_end)
     chosen = spans.withColumn("nth", F.explode(F.sequence(F.coalesce(named, F.lit(0)), F.coalesce(named, final))))
     return chosen.withColumn("occurrence_date", F.date_add(first, stride * F.col("nth")))

@@ -64,7 +64,8 @@ def hand_over_assignments(
     staff = mark_matches(people.select("id"), requests.select("person_id").distinct(), {"id": "person_id"}, "leaves")
     loses = F.col("leaves") & WINDOWS.covers() & (F.coalesce("assigned_to", F.lit(day)) >= day)
     action = F.when(~loses, "kept").when(F.col("assigned_from") < day, "closed").otherwise("deleted")
-    reviewed = mark_matches(assignments, staff.where("leaves"), {"person_id": "id"}, "leaves").withColumn("action", action)
+    marked = mark_matches(assignments, staff.where("leaves"), {"person_id": "id"}, "leaves")
+    reviewed = marked.withColumn("action", action)
 
     lost = reviewed.where(loses).groupBy("task_id", F.greatest("assigned_from", F.lit(day)).alias("assigned_from"))
     stretches = lost.agg(F.when(F.bool_and(all_known("assigned_to")), F.max("assigned_to")).alias("assigned_to"))

@@ -241,7 +241,8 @@ def _with_declaration(name: str, rows: DataFrame) -> DataFrame:
     table = _DECLARED.get(name)
     if table is None or not set(table.columns) <= set(rows.columns):
         return rows
-    return rows.to(StructType([*table.declaration, *(field for field in rows.schema if field.name not in table.columns)]))
+    others = (field for field in rows.schema if field.name not in table.columns)
+    return rows.to(StructType([*table.declaration, *others]))
 
 
 def _newest_per_key(oldest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -22,12 +22,12 @@ def recall(arrivals: DataFrame, tables: Mapping[str, DataFrame], store: Store, *
     ``aggregates`` of the arrivals are kept in the same state, per mentioned id. The tables count as they
     are when the job starts; a later run passes on only what has changed in them.
     """
-    rows = union_all(
-        (table.select(*_key(link, "id"), F.struct("*").alias(link)) for link, table in tables.items()), allow_missing=True
-    )
-    facts = _as_stream(rows.select(*_KEY, F.struct(*tables).alias("_fact")), f"{store.root}/standing")
+    keyed = (table.select(*_key(link, "id"), F.struct("*").alias(link)) for link, table in tables.items())
+    rows = union_all(keyed, allow_missing=True).select(*_KEY, F.struct(*tables).alias("_fact"))
+    facts = _as_stream(rows, f"{store.root}/standing")
     mentions = arrivals.select("*", F.inline(F.array(*(F.struct(*_key(link, link)) for link in tables))))
-    latest, mentioned = F.max_by("_fact", "_edition").alias("_fact"), F.bool_or(F.isnull("_edition")).alias("_mentioned")
+    latest = F.max_by("_fact", "_edition").alias("_fact")
+    mentioned = F.bool_or(F.isnull("_edition")).alias("_mentioned")
     both = facts.unionByName(mentions.where(all_known("_id")), allowMissingColumns=True)
     return both.groupBy(*_KEY).agg(latest, mentioned, *aggregates).where("_mentioned").drop("_mentioned")
 

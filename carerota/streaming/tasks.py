@@ -87,7 +87,7 @@ def stream_completion_notices(
     reports = stream_table(spark, source, OCCURRENCE_UPDATE, files_per_batch).where(F.col("status") == COMPLETED)
     valid = _with_known_person(reports, people).where(update_outcome(all_known("occurrence_id")) == APPLIED)
     completions = valid.select("occurrence_id")
-    slots = lookup(occurrences.select("id", "task_id", "occurrence_date"), tasks.select("id", "title"), {"task_id": "id"})
+    slots = lookup(occurrences, tasks, {"task_id": "id"}).select("id", "task_id", "occurrence_date", "title")
     firsts, details = drop_copies(completions, ["occurrence_id"]), recall(completions, {"occurrence_id": slots}, store)
     publish_batches(firsts.unionByName(details, allowMissingColumns=True), store, notify, poll_seconds)
     return store.read("outbox")

@@ -38,7 +38,8 @@ class TestInserts:
     def test_a_refused_row_holds_no_key(self, spark, folder, target):
         """Random ids and identifiers chain rows together, so that each refusal can admit another row."""
         random = Random(1)
-        rows = [(1, "X"), (2, "X"), (2, "Y"), *((random.randrange(3, 40), str(random.randrange(40))) for _ in range(70))]
+        rows = [(1, "X"), (2, "X"), (2, "Y")]
+        rows += [(random.randrange(3, 40), str(random.randrange(40))) for _ in range(70)]
         folder.add(PATIENT, "id identifier", [(uid(3), "3")])
         ids, identifiers, expected = {3}, {"3"}, []
         for turn, (key, identifier) in enumerate(rows):
@@ -60,7 +61,8 @@ class TestInserts:
         columns = "id practitioner_id status patient_id medication_name"
         folder.add(MEDICATION_REQUEST, columns, [(*row, uid(1), "Salve") for row in prescribed])
         folder.add(PERSON, "id full_name", [(1, "Alva"), (2, None)])
-        folder.add(TASK_ASSIGNMENT, WINDOW, [(1, 1, 1, None, None), (2, 1, 1, "1900-01-01", None), (3, 1, 2, None, None)])
+        starts = [(1, 1, 1, None), (2, 1, 1, "1900-01-01"), (3, 1, 2, None)]
+        folder.add(TASK_ASSIGNMENT, "id task_id person_id assigned_from", starts)
         due = [(1, 1, january(5), "done"), (2, 1, january(5), COMPLETED), (3, 1, january(5), NOT_STARTED)]
         folder.add(TASK_OCCURRENCE, "id task_id occurrence_date status", due)
         outcomes = {
@@ -112,7 +114,8 @@ def test_updates_are_decided_as_if_applied_one_by_one(spark, folder, target, blo
     statuses = {key: random.choice([*STATUSES, None]) for key in tasks}
     due = {key: january(random.choice([None, 1, 1, 4])) for key in tasks}
     folder.add(TASK, "id recurrence_count", list(counts.items()))
-    folder.add(TASK_OCCURRENCE, "id task_id occurrence_date status", [(k, tasks[k], due[k], statuses[k]) for k in tasks])
+    stored = [(key, tasks[key], due[key], statuses[key]) for key in tasks]
+    folder.add(TASK_OCCURRENCE, "id task_id occurrence_date status", stored)
     updates = [
         (january(random.randint(1, 20)), key, random.randrange(20), random.choice([*STATUSES * 5, None, "done"]))
         for key in range(300)
@@ -159,8 +162,9 @@ def test_unowned_days_get_windows_that_end_before_the_next_owner(spark, folder,
     folder.add(TASK, "id recurrence", [(1, "monthly"), (2, "weekly")])
     reversed_windows = [(1, 1, 4, january(1), january(0)), *((key, 2, key, january(8), january(0)) for key in (4, 8))]
     folder.add(TASK_ASSIGNMENT, WINDOW, [*reversed_windows, (20, 1, 8, january(7), january(9))])
-    due = [(1, 1, None), (1, 1, None), (1, 4, None), (1, 8, None), (1, 12, 4), (1, 20, None), (2, 1, None), (2, 8, None)]
-    rows = [(key, task, january(number), person) for key, (task, number, person) in enumerate([*due, (3, 1, None)])]
+    due = [(1, 1, None), (1, 1, None), (1, 4, None), (1, 8, None), (1, 12, 4), (1, 20, None)]
+    due += [(2, 1, None), (2, 8, None), (3, 1, None)]
+    rows = [(key, task, january(number), person) for key, (task, number, person) in enumerate(due)]
     folder.add(TASK_OCCURRENCE, "id task_id occurrence_date assigned_person_id", rows)
     added = rows_of(staffing.assign_unowned_occurrences(spark, folder.path, target))
     spans = [(task, start.day, end.day, key) for task, start, end, key, _ in added]
@@ -184,7 +188,8 @@ def test_a_leavers_days_go_evenly_to_the_people_who_are_free(spark, folder, targ
     assert {row[3:] for row in windows[len(rows) :]} == {(date(2026, 1, 1), None, "inserted")}
     assert Counter(row[2] for row in windows[len(rows) :]) == pytest.approx({3: 200, 5: 200, 13: 200}, abs=45)
     again = staffing.hand_over_assignments(spark, [target, folder.path], target)
-    assert rows_of(again, "stored_id", "action") == [(key, "kept") for key in range(3600) if key >= 3000 or key % 5 != 1]
+    remaining = [key for key in range(3600) if key >= len(rows) or key % 5 != 1]
+    assert rows_of(again, "stored_id", "action") == [(key, "kept") for key in remaining]
 
 
 def test_the_earliest_registration_takes_over_all_records(spark, folder, target):
@@ -203,5 +208,6 @@ def test_the_earliest_registration_takes_over_all_records(spark, folder, target)
     survivors = [("c", "c", 2, 2, 0), ("d", "d", 1, 0, 0)]
     merged = rows_of(duplicates.merge_duplicate_patients(spark, folder.path, target))
     assert merged == [("a", "c", 0, 0, 0), ("b", "c", 0, 0, 0), *survivors]
-    assert rows_of(read_table(spark, target, ENCOUNTER), "patient_id") == [("c",), ("c",), ("d",), ("unknown",), (None,)]
+    seen = rows_of(read_table(spark, target, ENCOUNTER), "patient_id")
+    assert seen == [("c",), ("c",), ("d",), ("unknown",), (None,)]
     assert rows_of(duplicates.merge_duplicate_patients(spark, target, target)) == survivors

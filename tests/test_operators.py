@@ -43,7 +43,8 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
 def test_lookup_spreads_null_keys_over_all_partitions(spark):
     rows = spark.range(5000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
     joined = lookup(rows, spark.range(5).selectExpr("id AS key", "true AS found"), "key")
-    loads = rows_of(joined.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.count("*"), F.count("found")))
+    parts = joined.withColumn("part", F.spark_partition_id()).groupBy("part")
+    loads = rows_of(parts.agg(F.count("*"), F.count("found")))
     assert max(size for _, size, _ in loads) < 1200 and sum(found for _, _, found in loads) == 5
 
 
@@ -178,10 +179,11 @@ def test_levels_are_longest_chains_and_null_behind_cycles(spark):
 
 def test_cycles_are_the_nodes_that_reach_each_other(spark):
     random = Random(6)
-    tangles = [(base + random.randrange(12), base + random.randrange(12)) for base in range(0, 240, 12) for _ in range(16)]
+    tangles = [(base + random.randrange(12), base + random.randrange(12)) for base in [*range(0, 240, 12)] * 16]
     edges = [*tangles, *((1000 + node, 1000 + (node + 1) % 60) for node in range(60))]
     reached = set(edges)
     while longer := {(a, d) for a, b in reached for c, d in edges if b == c} - reached:
         reached |= longer
-    expected = {(a, min(b for start, b in reached if start == a and (b, a) in reached)) for a, end in reached if a == end}
+    mutual = reached & {(b, a) for a, b in reached}
+    expected = dict(sorted(mutual, reverse=True)).items()
     assert rows_of(cycles(literal_rows(spark, edges, "node int, needs int"))) == sorted(expected)
