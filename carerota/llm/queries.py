@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carerota.llm import (
     bpe,
+    digests,
     language,
     mixing,
     near_duplicates,
@@ -55,6 +56,11 @@ def near_duplicate_components(spark: SparkSession, source: Source) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_documents(spark, source))
 
 
+def document_digests(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each document a digest by which it can later be recognised after edits."""
+    return read_documents(spark, source).select("doc_id", digests.digest("text").alias("digest"))
+
+
 def shard_documents(spark: SparkSession, source: Source, shards: int = 24) -> DataFrame:
     """Put the documents into shards of nearly equal bytes, with equal texts together as far as they fit."""
     utf8 = text_or_empty().cast("binary")

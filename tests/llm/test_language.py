@@ -82,7 +82,8 @@ def test_the_model_ignores_ids_and_the_order_of_rows(spark, model):
 
 def test_texts_without_a_letter_or_a_majority_are_rejected(spark, model):
     random = Random(6)
-    clean, mixed = prose(random, 30), " ".join(prose(random, 60, lang).encode()[:300].decode(errors="ignore") for lang in SYLLABLES)
+    clean = prose(random, 30)
+    mixed = " ".join(prose(random, 60, lang).encode()[:300].decode(errors="ignore") for lang in SYLLABLES)
     docs = rows_table(spark, [(1, None), (2, ""), (3, "12 + 3 😀"), (4, mixed), (5, clean), (5, clean), (None, clean)])
     found = in_order(language.identify_languages(docs, model, keep=["doc_id", "score"]))
     assert found[:3] == [(key, "und", 0) for key in (1, 2, 3)] and found[3][2] < 0.5 and found[4] == found[5]

@@ -99,7 +99,8 @@ def test_the_mixed_texts_are_the_words_taken(docs, mix, report):
 def test_sources_without_weight_get_nothing_and_the_others_no_more_than_their_cap(spark):
     docs = rows_table(spark, [(1, "a b c", "x"), (2, "d e", "y"), (3, "f", "z")], SOURCED)
     weight = F.when(F.col("source") == "x", 1).when(F.col("source") == "y", -1)
-    assert rows_of(plan_mix(docs, weight, share=9, max_epochs=3).report(), "target", "taken") == [(0, 0), (0, 0), (9, 9)]
+    mix = plan_mix(docs, weight, share=9, max_epochs=3)
+    assert rows_of(mix.report(), "target", "taken") == [(0, 0), (0, 0), (9, 9)]
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, None, None)], [(1, 0, 0, 0, 0, None)])])

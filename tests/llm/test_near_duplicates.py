@@ -26,7 +26,7 @@ def shingles_of(text):
 def brute_force(rows):
     sets, partners = {key: shingles_of(text) for key, text in rows}, defaultdict(set)
     for a, ours in sets.items():
-        partners[a] = {b for b, theirs in sets.items() if ours & theirs and 4 * len(ours & theirs) >= 3 * len(ours | theirs)}
+        partners[a] = {b for b, theirs in sets.items() if ours and 4 * len(ours & theirs) >= 3 * len(ours | theirs)}
     component = {}
     for first in sorted(sets):
         waiting = {first} - component.keys()

@@ -38,7 +38,10 @@ TEXTS = texts_by_id()
 @pytest.fixture(scope="module")
 def docs(spark):
     """Every column has a null somewhere, and row 0 stands twice."""
-    rows = [(key, text, lang_of(key), key and f"s{key % 3}" or None, text and len(text) or None) for key, text in TEXTS.items()]
+    rows = [
+        (key, text, lang_of(key), f"s{key % 3}" if key else None, len(text) if text else None)
+        for key, text in TEXTS.items()
+    ]
     return rows_table(spark, [*rows, rows[0]], DOCUMENTS)
 
 

@@ -77,7 +77,8 @@ class TestCounts:
 
     def test_every_odd_row_is_counted(self, spark, byte_bpe):
         counts = token_counts.count_tokens(rows_table(spark, ODD_ROWS), byte_bpe.path, keep=["doc_id", "n_tokens"])
-        assert in_order(counts) == [(key, len((text or "").encode()), len(byte_bpe.ids(text))) for key, text in ODD_ROWS]
+        expected = [(key, len((text or "").encode()), len(byte_bpe.ids(text))) for key, text in ODD_ROWS]
+        assert in_order(counts) == expected
 
     def test_an_empty_table(self, spark, byte_bpe):
         assert token_counts.count_tokens(texts_table(spark, []), byte_bpe.path).isEmpty()
