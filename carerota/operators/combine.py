@@ -41,8 +41,9 @@ def lookup(
     matches = [F.col(mine).eqNullSafe(F.col(hidden[theirs])) for mine, theirs in keys.items()]
     ids = [name for name in rows.columns if (name == "id" or name.endswith("_id")) and name not in keys]
     if how in ("left", "left_anti") and ids:
+        # The salt is 0 wherever a match is possible. Compared with a plain 0, it would be no join key.
         salt = F.when(all_known(*keys), 0).otherwise(F.hash(ids[0]))
-        matches.append(salt == F.when(all_known(*hidden.values()), 0))
+        matches.append(salt == F.hash(*hidden.values()) % 1)
     return rows.join(other, matches, how).drop(*hidden.values())
 
 

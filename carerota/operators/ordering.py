@@ -66,7 +66,7 @@ def rank_rows(rows: DataFrame, by: str, descending: bool = False, key: str = "id
     rank = F.rank().over(Window.partitionBy("_range").orderBy(order))
     return (
         placed.join(F.broadcast(per_range), "_file")
-        .repartitionById(max(len(carries), 1), "_range")
+        .repartitionById(max(len(carries), shuffle_partitions(rows.sparkSession)), "_range")
         .select(*rows.columns, F.when(rank == 1, F.col("_first")).otherwise(F.col("_offset") + rank).alias("position"))
         .sortWithinPartitions("position", key)
     )

@@ -36,7 +36,7 @@ QUARANTINE = "quarantine"
 MERGE_FAN = 8
 
 _MARKERS, _LISTING = "_published", "_tables.json"
-_DECLARED = {table.name: table for table in ALL_TABLES}
+_DECLARED = {table.name: {field.name: field.metadata for field in table.declaration} for table in ALL_TABLES}
 _log = logging.getLogger(__name__)
 
 
@@ -139,9 +139,10 @@ class Version(Snapshot):
 
         The rows are computed and written once, to a folder per outcome, and are read from there.
         """
-        columns = _with_declaration(name, rows.drop("outcome")).schema
+        rows = _with_declaration(name, rows)
+        columns = rows.drop("outcome").schema
         with_outcome = StructType([*columns, rows.schema["outcome"]])
-        sorted_out = rows.to(with_outcome).withColumn("accepted", F.col("outcome") == accepted)
+        sorted_out = rows.withColumn("accepted", F.col("outcome") == accepted)
         sorted_out.write.parquet(self.path(name), partitionBy=["accepted", "outcome"])
 
         def written(side: str) -> list[str]:
@@ -238,11 +239,10 @@ class Store:
 
 
 def _with_declaration(name: str, rows: DataFrame) -> DataFrame:
-    table = _DECLARED.get(name)
-    if table is None or not set(table.columns) <= set(rows.columns):
+    rules = _DECLARED.get(name)
+    if rules is None or not rules.keys() <= set(rows.columns):
         return rows
-    others = (field for field in rows.schema if field.name not in table.columns)
-    return rows.to(StructType([*table.declaration, *others]))
+    return rows.select(*(F.col(column).alias(column, metadata=rules.get(column, {})) for column in rows.columns))
 
 
 def _newest_per_key(oldest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
