@@ -1,5 +1,6 @@
 """Word shingles and their b-bit MinHash signatures (Li and König, "b-Bit minwise hashing", 2010)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -118,9 +119,21 @@ class MinHash:
         sets, linked = np.split(shingles, bounds[1:-1]), []
         for a, b in texts.indices.to_numpy().reshape(2, -1).T:
             common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            linked.append(common > 0 and 100 * common >= self.percent * (len(sets[a]) + len(sets[b]) - common))
+            linked.append(self._reaches(common, len(sets[a]) + len(sets[b])))
         return linked
 
+    def partners(self, texts: pa.Array, seekers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the ``seekers`` among the texts, with a mask of all texts whose full sets link to it."""
+        shingles, bounds = self.shingle_sets(texts)
+        (distinct, codes), sizes = np.unique(shingles, return_inverse=True), np.diff(bounds)
+        for seeker in seekers:
+            held = np.zeros(len(distinct), bool)
+            held[codes[bounds[seeker] : bounds[seeker + 1]]] = True
+            yield seeker, self._reaches(np.diff(bounds_of(held.take(codes))[bounds]), sizes + sizes[seeker])
+
+    def _reaches(self, common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        return (common > 0) & (100 * common >= self.percent * (both_sizes - common))
+
     @property
     def _words(self) -> int:
         return self.minima * self.bits // 64

@@ -6,24 +6,30 @@ pairs are never formed, because two documents that are already connected need no
 
 1. Documents with equal sets are linked to the first of them, which alone enters the buckets.
 2. Every member of a bucket is compared with the first. That connects most of any group of copies.
-3. Where a bucket still holds several groups, members of different groups are compared in tiles. A
-   crowded bucket, as a common passage makes, first loses the members that provably have no partner.
+3. Where a bucket still holds several groups, members of different groups are compared in tiles, which
+   give out only the links that join groups. A crowded bucket, as a common passage makes, first loses
+   the members that provably have no partner.
 """
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carerota.llm.batches import SLICE_BYTES, long_lists, map_texts, text_slices
+from carerota.llm.batches import SLICE_BYTES, map_texts, text_slices
 from carerota.llm.corpus import broadcast_if_few, document_key, keyed_rows, one_per_key
 from carerota.llm.minhash import SKETCH, MinHash
-from carerota.operators.combine import lookup
+from carerota.operators.combine import lookup, union_all
 from carerota.operators.graphs import connected_components
+from carerota.session import shuffle_partitions
 from carerota.sources.scratch import materialize, scratch_tables
 
-_CROWDED, _TILE = 64, 1024
+_CROWDED = 64
+# A side of a tile holds about so many documents, where a long one counts once more per so many shingles.
+_TILE, _SHINGLES_PER_PLACE = 256, 4096
+_TILE_KEY = ["bucket", "outsiders_tile", "members_tile"]
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -34,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     its texts. A row without an id cannot be linked: it is kept, with a null ``component_id``. An
     empty table gives no rows.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with scratch_tables() as keep:
         sketches = keep(map_texts(texts, minhash.sketch, SKETCH, ["doc_id"], SLICE_BYTES // 2))
         originals, copies = _split_off_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), keep)
@@ -46,14 +52,16 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
         links = _confirmed(_with_first(members, originals, minhash), texts, minhash)
         groups = keep(connected_components(links.unionByName(copies)))
-        contested = keep(_contested(_labelled(members, groups)))
+        described = _labelled(originals.selectExpr("doc_id", "n_shingles", "0 AS private"), groups)
+        contested = keep(_contested(members.join(described, "doc_id")))
         result = _labelled(sketches.select("doc_id", "n_shingles"), groups)
-        if not contested.isEmpty():
-            if not contested.where(F.col("members") > _CROWDED).isEmpty():
-                contested = keep(_contested(keep(_with_a_chance(contested, texts, minhash))))
-            bridges = _confirmed(_across_groups(contested, originals, minhash), texts, minhash)
-            merged = connected_components(bridges.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-            result = _labelled(result, merged, "group")
+        if largest := contested.agg(F.max("members")).first()[0]:
+            if largest > _CROWDED:
+                private = keep(_private_shingles(contested, texts, minhash))
+                contested = keep(_contested(_with_a_chance(contested, private, minhash)))
+            bridges = keep(_bridges(_with_plausible_partner(contested, originals, minhash), texts, minhash))
+            if not bridges.isEmpty():
+                result = _labelled(result, connected_components(bridges), "group")
         kept = F.col("doc_id").eqNullSafe(F.col("group")).alias("kept")
         return materialize(result.select("doc_id", "n_shingles", F.col("group").alias("component_id"), kept))
 
@@ -64,8 +72,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     Of rows that are equal in id and text, one stays.
     """
     dropped = materialize(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id").distinct())
-    kept = lookup(keyed_rows(docs, document_key()).select("*", "key.doc_id"), broadcast_if_few(dropped), "doc_id", "left_anti")
-    return one_per_key(kept).select("row.*")
+    keyed = keyed_rows(docs, document_key()).select("*", "row.doc_id")
+    return one_per_key(lookup(keyed, broadcast_if_few(dropped), "doc_id", "left_anti")).select("row.*")
 
 
 def _split_off_copies(sketches: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -91,17 +99,16 @@ def _with_first(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> Da
     """The plausible pairs ``(a, b)`` of a bucket's first document and another member."""
     pairs = members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     for end in "ba":
-        pairs = lookup(pairs, sketches.select("doc_id", F.col("signature").alias(f"of_{end}")), {end: "doc_id"}, "inner")
+        pairs = lookup(pairs, sketches.selectExpr("doc_id", f"signature AS of_{end}"), {end: "doc_id"}, "inner")
     return pairs.where(minhash.is_plausible(F.col("of_a"), F.col("of_b"))).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs whose full sets reach the threshold. The text of ``a`` is shuffled once for all its pairs."""
-    names = pairs.columns
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            yield batch.select(names).filter(minhash.are_linked(batch["text"], batch["other"]))
+            yield batch.select(["a", "b"]).filter(minhash.are_linked(batch["text"], batch["other"]))
 
     with_b = lookup(pairs, texts.withColumnRenamed("text", "other"), {"b": "doc_id"}, "inner")
     return lookup(with_b, texts, {"a": "doc_id"}, "inner").mapInArrow(confirm, pairs.schema)
@@ -114,56 +121,96 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> D
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with the bucket's ``main`` group and its counts."""
+    """The members of buckets that hold several groups, with the bucket's ``main`` group.
+
+    ``members`` and ``outsiders`` are the places in tiles that all, and those of the other groups, take.
+    """
     members = members.drop("first", "members", "outsiders", "main")
-    buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
+    places = F.expr(f"sum(1 + n_shingles div {_SHINGLES_PER_PLACE}) AS places")
+    buckets = members.groupBy("bucket", "group").agg(places).groupBy("bucket")
     summaries = buckets.agg(
-        F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-        F.max(F.struct("count", "group"))["group"].alias("main"),
+        F.sum("places").alias("members"),
+        (F.sum("places") - F.max("places")).alias("outsiders"),
+        F.max(F.struct("places", "group"))["group"].alias("main"),
     )
     return lookup(members, summaries.where("outsiders > 0"), "bucket", "inner")
 
 
-def _with_a_chance(contested: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Drop the members of crowded buckets that share too few shingles with all other groups in them together."""
+def _private_shingles(contested: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per member of a crowded bucket, at least how many of its shingles are ``private``.
+
+    A shingle is private if no other group in any crowded bucket has it. It is counted for its first
+    holder alone, so a group of copies costs its distinct shingles and not those of all its members.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 4 * SLICE_BYTES):
+            shingles, bounds = minhash.shingle_sets(batch["text"])
+            held = {name: batch[name].to_numpy().repeat(np.diff(bounds)) for name in ("doc_id", "group")}
+            per_shingle = pa.table({"shingle": shingles.view(np.int64), **held}).group_by("shingle", use_threads=False)
+            yield from per_shingle.aggregate([("doc_id", "min"), ("group", "min"), ("group", "max")]).to_batches()
+
+    crowd = contested.where(F.col("members") > _CROWDED).select("doc_id", "group").distinct()
+    schema = "shingle long, doc_id_min long, group_min long, group_max long"
+    held = texts.join(crowd, "doc_id").mapInArrow(holders, schema)
+    alone = (F.min("group_min") == F.max("group_max")).alias("alone")
+    private = held.groupBy("shingle").agg(F.min("doc_id_min").alias("doc_id"), alone).where("alone")
+    per_id = private.unionByName(texts.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
+    counts = per_id.agg(F.count("alone").alias("private"), F.count_if(F.isnull("alone")).alias("texts"))
+    # An id with several texts has no one set to measure.
+    return counts.where("texts = 1").drop("texts")
 
-    def shingles(batch: pa.Array) -> list[pa.Array]:
-        return [long_lists(*minhash.shingle_sets(batch))]
 
-    crowded = F.col("members") > _CROWDED
-    texts = texts.join(contested.where(crowded).select("doc_id", "group").distinct(), "doc_id")
-    owner = ["doc_id", "group", "text_hash"]
-    sets = map_texts(texts.withColumn("text_hash", F.xxhash64("text")), shingles, "set array<long>", owner)
-    held = sets.select(*owner, F.size("set").alias("size"), F.explode("set").alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("shared")).where("shared")
-    shared = lookup(held.drop("group"), spread, "shingle", "left_semi").groupBy("doc_id", "text_hash", "size").count()
-    hopeful = shared.where(100 * F.col("count") >= minhash.percent * F.col("size").cast("long"))
-    survivors = contested.where(crowded).join(hopeful, "doc_id", "left_semi")
-    return survivors.unionByName(contested.where(~crowded))
+def _with_a_chance(contested: DataFrame, private: DataFrame, minhash: MinHash) -> DataFrame:
+    """Set ``private`` in crowded buckets, and drop the members that have too many such shingles for any link."""
+    counted = lookup(contested.drop("private"), private, "doc_id")
+    counted = counted.withColumn("private", F.when(F.col("members") > _CROWDED, F.col("private"))).fillna(0, "private")
+    return counted.where(f"100 * (n_shingles - private) >= {minhash.percent} * n_shingles")
 
 
-def _across_groups(contested: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The plausible pairs from different groups, each from the first bucket that it shares.
+def _with_plausible_partner(contested: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """Deal the members into tiles, and keep those with a plausible partner from another group in theirs.
 
-    Only those outside a bucket's main group look for partners, so a large group costs its size.
+    A tile has some of a bucket's outsiders on one side and some of all its members on the other, so
+    the main group is never compared with itself. A pair counts only in the first bucket that it shares.
     """
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        tiles, other_tiles = (F.ceil(F.col(count) / _TILE) for count in (own, other))
-        return rows.select(
+        tiles, other_tiles = (F.ceil(F.col(places) / _TILE) for places in (own, other))
+        tiled = rows.select(
             "*",
+            F.lit(own == "outsiders").alias("seeks"),
             F.pmod(F.xxhash64("doc_id"), tiles).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
         )
+        # A tile's bytes say little about its work, so Spark must not merge these partitions.
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *_TILE_KEY)
 
-    members = contested.join(sketches, "doc_id")
+    members = contested.drop("n_shingles").join(sketches, "doc_id")
     a = side(members.where("group != main"), "outsiders", "members").alias("a")
     b = side(members, "members", "outsiders").alias("b")
+    most_shared = F.expr("least(a.n_shingles - a.private, b.n_shingles - b.private)")
     conditions = [
-        F.expr("a.bucket = b.bucket AND a.outsiders_tile = b.outsiders_tile AND a.members_tile = b.members_tile"),
+        *(F.col(f"a.{name}") == F.col(f"b.{name}") for name in _TILE_KEY),
         F.expr("b.group = b.main OR a.group < b.group"),
+        100 * most_shared >= minhash.percent * (F.expr("a.n_shingles + b.n_shingles") - most_shared),
         minhash.is_plausible(F.col("a.signature"), F.col("b.signature")),
         F.expr("array_intersect(a.bands, b.bands)[0] = a.bucket"),
     ]
-    return a.join(b, conditions).selectExpr("a.doc_id AS a", "b.doc_id AS b", "a.group AS group_a", "b.group AS group_b")
+    sides = [own.join(other, conditions, "left_semi") for own, other in ((a, b), (b, a))]
+    return union_all(rows.select(*_TILE_KEY, "seeks", "doc_id", "group") for rows in sides)
+
+
+def _bridges(tiled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Confirm each tile on full sets, and give just enough links ``(a, b)`` to join its groups that belong together."""
+
+    def join_groups(tile: pa.Table) -> pa.Table:
+        groups, seeks, links = tile["group"].to_numpy().copy(), tile["seeks"].to_numpy(), []
+        for seeker, partners in minhash.partners(tile["text"].combine_chunks(), np.flatnonzero(seeks)):
+            for other in np.setdiff1d(groups[partners], groups[seeker]):
+                links.append((groups[seeker], other))
+                groups[groups == other] = groups[seeker]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    tiles = tiled.join(texts, "doc_id").repartition(shuffle_partitions(tiled.sparkSession), *_TILE_KEY)
+    return tiles.groupBy(*_TILE_KEY).applyInArrow(join_groups, "a long, b long")
