@@ -1,6 +1,6 @@
 """Encoding each distinct word of a batch once.
 
-A byte-level tokenizer never forms a token across the place where white space follows something
+Most byte-level tokenizers never form a token across the place where white space follows something
 else. Texts are cut there into pieces, most of which repeat, and only unseen pieces are encoded.
 """
 
@@ -49,6 +49,8 @@ def read_definition(path: str) -> str:
     for token in spec["added_tokens"]:
         if token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"])):
             raise ValueError(f"the added token {token['content']!r} of {path} depends on the space around it")
+    if not _splits_between_pieces(spec):
+        raise ValueError(f"{path} joins white space to what stands before it")
     return json.dumps(spec | dict.fromkeys(["truncation", "padding", "post_processor"]))
 
 
@@ -96,6 +98,19 @@ def load_tokenizer(definition: str) -> tuple[Tokenizer, PieceEncoder]:
     return tokenizer, PieceEncoder(encode_pieces)
 
 
+def _splits_between_pieces(spec: dict) -> bool:
+    """Whether a probe with a space and a line feed after each kind of character has the same words piece by piece."""
+    bare = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+
+    def words(text: str) -> list[str]:
+        normal = bare.normalizer.normalize_str(text) if bare.normalizer else text
+        return [word for word, _ in bare.pre_tokenizer.pre_tokenize_str(normal)]
+
+    probe = "".join(kind + space for kind in "aA1.'é漢" for space in (" ", "\n", " \n", "\n "))
+    pieces, _ = _cut_into_pieces(pa.array([probe]))
+    return words(probe) == [word for piece in pieces.to_pylist() for word in words(piece)]
+
+
 def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces in order, and the offsets that bound each text's pieces."""
     data, offsets = byte_view(texts)

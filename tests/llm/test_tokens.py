@@ -61,6 +61,14 @@ def test_a_tokenizer_that_cannot_be_cut_into_pieces_is_refused(byte_bpe, tmp_pat
         read_definition(str(tmp_path / "spaced.json"))
 
 
+def test_a_tokenizer_that_keeps_line_feeds_with_punctuation_is_refused(word_bpe, tmp_path):
+    spec = json.loads(Path(word_bpe.path).read_text()) | {"normalizer": None}
+    spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] += r"\n*"
+    (tmp_path / "joining.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="joins white space"):
+        read_definition(str(tmp_path / "joining.json"))
+
+
 class TestCounts:
     @examples
     @given(texts | st.sampled_from(TRICKY_TEXTS[1:]), st.integers(1, 60), st.integers(1, 30))
