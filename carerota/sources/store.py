@@ -109,19 +109,23 @@ class Version(Snapshot):
     def number(self) -> int:
         return int(self.name[1:].partition("-")[0])
 
+    @property
+    def folder(self) -> str:
+        return f"{self.root}/{self.name}"
+
     @property
     def added(self) -> "Version":
         """Where to write rows that are appended to a table instead of replacing it."""
         return replace(self, appending=True)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{self._folder(name)}"
+        return f"{self.root}/{self._place(name)}"
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return its rows as stored. A declared table keeps its declaration."""
         rows = _with_declaration(name, rows)
         rows.write.parquet(self.path(name), partitionBy=partition_by)
-        return self._enter(name, [self._folder(name)], rows.schema, partition_by)
+        return self._enter(name, [self._place(name)], rows.schema, partition_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side and return their rows as stored."""
@@ -132,7 +136,7 @@ class Version(Snapshot):
         """Replace or add rows by their non-null ``keys``, writing only those, and return them as stored."""
         rows = _with_declaration(name, rows)
         rows.write.parquet(self.added.path(name))
-        return self.added._enter(name, [self.added._folder(name)], rows.schema, keys=keys)
+        return self.added._enter(name, [self.added._place(name)], rows.schema, keys=keys)
 
     def route(self, name: str, rows: DataFrame, accepted: str, aside: str = QUARANTINE) -> Routed:
         """Write the rows whose ``outcome`` is ``accepted`` as a table, and the others as ``<aside>/<name>``.
@@ -146,13 +150,13 @@ class Version(Snapshot):
         sorted_out.write.parquet(self.path(name), partitionBy=["accepted", "outcome"])
 
         def written(side: str) -> list[str]:
-            return [f"{self._folder(name)}/{side}"] if files.exists(self.spark, f"{self.path(name)}/{side}") else []
+            return [f"{self._place(name)}/{side}"] if files.exists(self.spark, f"{self.path(name)}/{side}") else []
 
         kept = self._enter(name, written(f"accepted=true/outcome={accepted}"), columns)
         others = self._enter(f"{aside}/{name}", written("accepted=false"), with_outcome, "outcome")
         return Routed(kept, kept.withColumn("outcome", F.lit(accepted)).unionByName(others))
 
-    def _folder(self, name: str) -> str:
+    def _place(self, name: str) -> str:
         return table_path(f"{self.name}/added" if self.appending else self.name, name)
 
     def _enter(
@@ -169,7 +173,7 @@ class Version(Snapshot):
                 merged = f"merged-{generation}/{name}"
                 rows = self._assemble(layout._replace(full=[], additions=additions[-MERGE_FAN:]), schema)
                 rows.write.parquet(self.path(merged), partitionBy=partition_by)
-                additions[-MERGE_FAN:] = [(self._folder(merged), generation + 1)]
+                additions[-MERGE_FAN:] = [(self._place(merged), generation + 1)]
             layout = layout._replace(full=earlier.full, additions=additions)
         self.tables[name] = layout
         return self._read(folders, schema)

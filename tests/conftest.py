@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # With a class loader per session, every session would compile the same plans again.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time shows any result that depends on the zone.
