@@ -25,9 +25,9 @@ TRICKY_TEXTS = [
     "\n\n \t\r\n",
     "a",
     "It's  what we'LL\tsay,\r\n  isn't it?  ",
-    "no  break   space　 \x85 \x1c x \x00",
+    "no\u00a0 break \u2003 space\u3000 \x85 \x1c x \x00",
     "<|endoftext|>mid<|endoftext|> <|endoftext| <|startoftext|>\n<|endoftext|>",
-    "İstanbul ΟΔΟΣ ẹ́ ́x 한글 漢字かな 😀👩‍👩‍👧 1234567 ½",
+    "İstanbul ΟΔΟΣ e\u0301\u0323 \u0301x 한글 漢字かな 😀👩\u200d👩\u200d👧 1234567 ½",
     "a" * 700 + " " * 300 + "ab" * 400 + "." * 500,
 ]
 

@@ -22,7 +22,8 @@ from carerota.llm.prefix_bpe import PrefixEncoder
 from tests.llm.samples import TRICKY_TEXTS, prose, rows_table, texts_table
 from tests.support import in_order, rows_of
 
-FRAGMENTS = [" ", "  ", "\n", " ", "'", "ll", "s", "the", "aaa", "İ", "e", "́", "7", "!", "<|endoftext|>", "<|"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "'", "ll", "s", "the", "aaa", "İ", "e", "\u0301", "7", "!"]
+FRAGMENTS += ["<|endoftext|>", "<|"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=40).map("".join)
 examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
