@@ -54,7 +54,8 @@ def rank_rows(rows: DataFrame, by: str, descending: bool = False, key: str = "id
 
     value, row = F.struct(F.isnull(by), by), F.col("_row")
     last_tie = F.min_by(row, F.struct(value, row)) if descending else F.max_by(row, F.struct(value, -row))
-    ranges = placed.groupBy("_file").agg(F.count("*"), F.min_by(value, row), F.max_by(value, row), last_tie).collect()
+    ends = (end(value, row).cast("string") for end in (F.min_by, F.max_by))
+    ranges = placed.groupBy("_file").agg(F.count("*"), *ends, last_tie).collect()
     carries, offset, open_value, open_position = [], 0, None, None
     for file, size, first, last, tie_row in sorted(ranges, key=lambda summary: _numbered(summary[0])):
         first_position = open_position if first == open_value else offset + 1

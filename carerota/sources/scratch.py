@@ -7,8 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from carerota.session import is_local
 from carerota.sources import files
@@ -39,9 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows that meet a condition while they are written."""
-    seen = Observation()
-    return materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows"))), seen.get["rows"]
+    """Like ``materialize``, and also give the number of rows that meet a condition."""
+    table = materialize(rows)
+    return table, table.where(condition).count()
 
 
 def release(*tables: DataFrame) -> None:

@@ -197,7 +197,7 @@ def test_custom_days_match_a_walk_through_the_calendar(spark, folder):
 
 
 def test_a_large_ordinal_is_clamped_and_unusable_day_rules_are_reported(spark, folder, target):
-    folder.add(TASK, "id start_date recurrence recurrence_count", [(1, "2026-01-01", "monthly", 3), (2, "2026-01-01", "none", 3)])
+    folder.add(TASK, RULE, [(1, None, "2026-01-01", "monthly", 3, None), (2, None, "2026-01-01", "none", 3, None)])
     rules = [(1, "month", 32), (2, "month", 1), (3, "month", 1), (1, "decade", 1), (1, "month", 0)]
     folder.add(TASK_DAY_RULE, "id task_id period ordinal", [(key, *rule) for key, rule in enumerate(rules)])
     due = rows_of(custom_days.expand_custom_recurrence(spark, folder.path, target), "occurrence_date")
