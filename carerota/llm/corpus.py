@@ -38,7 +38,9 @@ def document_key() -> Column:
 
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """Fold all columns into the struct ``row`` beside a ``key``, so that no working column clashes with them."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # With all fields nullable, as in a stored table, the key joins without a cast that would need a new shuffle.
+    ((_, nullable),) = docs.select(key).dtypes
+    return docs.select(key.cast(nullable).alias("key"), F.struct("*").alias("row"))
 
 
 def one_per_key(keyed: DataFrame) -> DataFrame:

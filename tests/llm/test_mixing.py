@@ -1,5 +1,6 @@
 """Mixes against seat-by-seat apportionment."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -96,6 +97,11 @@ def test_the_mixed_texts_are_the_words_taken(docs, mix, report):
     assert words == sum((Counter({row[0]: row[4]}) for row in report), Counter())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_texts_are_shuffled_once(docs, mix):
+    assert len(re.findall(r"Exchange\nInput .* row#", plan_of(mix.apply(docs)))) == 1
+
+
 def test_sources_without_weight_get_nothing_and_the_others_no_more_than_their_cap(spark):
     docs = rows_table(spark, [(1, "a b c", "x"), (2, "d e", "y"), (3, "f", "z")], SOURCED)
     weight = F.when(F.col("source") == "x", 1).when(F.col("source") == "y", -1)
