@@ -47,7 +47,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
             cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
-            yield from (batch[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(ends)]))
+            for start, stop in pairwise([0, *cuts.tolist(), len(ends)]):
+                yield batch[start:stop]
+                # Arrow would keep its peak for the life of the worker, beside the executor's heap.
+                pa.default_memory_pool().release_unused()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
