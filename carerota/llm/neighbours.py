@@ -1,39 +1,47 @@
-"""Approximate nearest neighbours in a hash-prefix forest (Bawa, Condie and Ganesan, "LSH Forest", 2005).
+"""Approximate nearest neighbours, with a stated recall, from hash-prefix forests.
 
-Each tree gives a vector a string of 32 bits, one per random hyperplane, and is stored as the sorted
-array of these strings. The vectors with a common prefix are then one range of that array. A query
-descends every tree to its longest matching prefix, and all trees ascend together, a bit at a time,
-until they offer enough distinct candidates. Those are ranked by their exact distance.
+The rows are dealt into *lanes* and the queries into blocks, and a task takes one block along one
+lane. It reads the lane a shard at a time, builds that shard's forest, and lets each query ascend it
+until any row nearer than its k-th best would have been met with the chance ``recall``. No number of
+candidates is fixed, so the promise is the same at every size, and close neighbours end a search early.
 
-The rows are dealt into shards of bounded size, each with a forest of its own, and the queries visit
-the shards in blocks. So memory is bounded and recall does not fall as the table grows.
+A query carries its best rows from shard to shard. Later ascents are therefore shorter, and only
+``k`` rows per query and lane are shuffled for the final ranking. A task holds one block and one shard.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carerota.llm.batches import spread
+from carerota.llm.prefix_forest import PrefixForest
 from carerota.session import shuffle_partitions
 from carerota.sources.shipping import ship_library
 
-_BITS = 32
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 1024
+_RUN = ["task", "width", "indexed"]
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """More ``trees`` or ``candidates`` per query and shard raise both recall and cost."""
+    """Each true neighbour is found with at least the chance ``recall``. More ``trees`` need fewer candidates."""
 
+    recall: float = 0.95
     trees: int = 256
-    candidates: int = 4096
-    shard_rows: int = 16_384
-    block_queries: int = 16_384
+    shard_rows: int = 8192
+    block_queries: int = 65_536
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.recall <= 1 or min(self.trees, self.shard_rows, self.block_queries) < 1:
+            raise ValueError("recall must be above 0 and at most 1, and the sizes of the forest positive")
+
 
 def search(vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Give each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -42,103 +50,120 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSetti
     is the Euclidean distance in double precision, and ties go to the smaller id. Rows without an id,
     and vectors that are null, zero or hold a null or non-finite value, take no part. Vectors of
     different lengths are never neighbours. Rows that share an id count once, by their least distance.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    if min(k, settings.trees, settings.candidates, settings.shard_rows, settings.block_queries) < 1:
-        raise ValueError("k and the sizes of the forest must be positive")
-    spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
-    shards = max(1, -(-vectors.count() // settings.shard_rows))
-    blocks = max(1, -(-queries.count() // settings.block_queries))
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        cell = ["shard", "block", "width"]
-        placed = rows.select(
-            "*",
-            F.size("embedding").alias("width"),
-            F.pmod(F.xxhash64("vec_id", "embedding"), parts).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-        )
-        # The work is far greater than the bytes suggest, so Spark must not merge these partitions.
-        return placed.repartition(shuffle_partitions(spark), *cell).groupBy(*cell)
-
-    def search_shard(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_shard(rows.sort_by("vec_id"), asked, k, settings)
-
-    ship_library(spark)
-    cells = dealt(vectors, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-    found = cells.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+    if k < 1:
+        raise ValueError("k must be positive")
+    ship_library(vectors.sparkSession)
+    tasks = _dealt(_usable(vectors), _usable(queries).distinct(), settings)
+    found = tasks.mapInArrow(partial(_search_lanes, k, settings), "query_id long, vec_id long, score double")
+    nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
-    nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return nearest.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-class PrefixForest:
-    """The sorted hash strings of some points, per tree."""
-
-    def __init__(self, points: np.ndarray, trees: int, seed: int):
-        # Planes through the middle of the points halve them, wherever they lie.
-        self._middle = np.median(points, axis=0)
-        self._planes = np.random.default_rng(seed).standard_normal((trees, points.shape[1], _BITS), np.float32)
-        strings = self._hash(points)
-        self._rows = np.argsort(strings, axis=1).astype(np.int32)
-        self._strings = np.take_along_axis(strings, self._rows, axis=1)
-
-    def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """Per query, the ascending rows at the deepest level that has ``wanted`` of them, or else all rows."""
-        free_bits = ((1 << np.arange(_BITS + 1)) - 1).astype(np.uint32)
-        strings = self._hash(queries)[:, :, None]
-        # By query, level and tree. Level 0 matches the whole string, and each further one a bit less.
-        low, high = (
-            np.stack([tree.searchsorted(bound, side) for tree, bound in zip(self._strings, bounds)], axis=2)
-            for side, bounds in (("left", strings & ~free_bits), ("right", strings | free_bits))
-        )
-        return [self._ascend(starts, stops - starts, wanted) for starts, stops in zip(low, high)]
-
-    def _ascend(self, starts: np.ndarray, lengths: np.ndarray, wanted: int) -> np.ndarray:
-        """A tree offers nothing below its longest match, and joins in when the ascent reaches that level."""
-        seen = np.zeros(self._rows.shape[1], bool)
-        wanted = min(wanted, len(seen))
-        for level in np.flatnonzero(lengths.sum(axis=1) >= wanted):
-            trees, places = spread(lengths[level])
-            seen[self._rows[trees, starts[level, trees] + places]] = True
-            if np.count_nonzero(seen) >= wanted:
-                break
-        return np.flatnonzero(seen)
-
-    def _hash(self, points: np.ndarray) -> np.ndarray:
-        centred = points - self._middle
-        scale = np.maximum(np.abs(centred).max(axis=1, keepdims=True), np.finfo(float).tiny)
-        directions = (centred / scale).astype(np.float32)
-        return np.stack([np.packbits(directions @ planes > 0).view(np.uint32) for planes in self._planes])
-
-
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Single precision is widened only in the tasks, which halves the shuffle.
+    kind = "array<float>" if rows.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     return vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _search_shard(rows: pa.Table, asked: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if rows.num_rows and asked.num_rows:
-        (ids, points), (query_ids, queries) = _unpacked(rows), _unpacked(asked)
+def _dealt(vectors: DataFrame, queries: DataFrame, settings: ForestSettings) -> DataFrame:
+    """One partition per lane and block, which holds the block's queries and then the lane's ``indexed`` rows."""
+    blocks = max(1, -(-queries.count() // settings.block_queries))
+    shards = max(1, -(-vectors.count() // settings.shard_rows))
+    lanes = min(shards, -(-shuffle_partitions(vectors.sparkSession) // blocks))
+    lot = F.xxhash64("vec_id", "embedding")
+
+    def sent(rows: DataFrame, indexed: bool, first: Column, tasks: int, step: int) -> DataFrame:
+        numbers = F.sequence(first, first + (tasks - 1) * step, F.lit(step)).cast("array<int>")
+        return rows.withColumns({"width": F.size("embedding"), "indexed": F.lit(indexed), "task": F.explode(numbers)})
+
+    indexed = sent(vectors, True, F.pmod(lot, lanes), tasks=blocks, step=lanes)
+    asking = sent(queries, False, F.pmod(lot, blocks) * lanes, tasks=lanes, step=1)
+    dealt = indexed.unionByName(asking).repartitionById(lanes * blocks, "task")
+    return dealt.sortWithinPartitions(*_RUN, "vec_id", "embedding")
+
+
+def _search_lanes(k: int, settings: ForestSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, comparable in groupby(_runs(batches), itemgetter(0)):
+        block = None
+        for indexed, runs in groupby(comparable, itemgetter(1)):
+            rows = map(itemgetter(2), runs)
+            if not indexed:
+                block = _Block(pa.Table.from_batches(rows), k)
+            elif block:
+                for shard in _shards(rows, settings.shard_rows):
+                    block.visit(shard, settings)
+                yield block.found()
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
+    """Cut batches wherever the task, the vectors' width or their role changes."""
+    for batch in filter(len, batches):
+        labels = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in _RUN])
+        cuts = np.flatnonzero(np.diff(labels, axis=0).any(axis=1)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+            task, width, indexed = labels[start].tolist()
+            yield (task, width), bool(indexed), batch[start:stop]
+
+
+def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Recut batches to ``size`` rows each; only the last is shorter."""
+    pending = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*pending, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        pending = list(filter(len, rows.to_batches()))
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+class _Block:
+    """Some queries, each with the ids and distances of its best rows so far."""
+
+    def __init__(self, asked: pa.Table, k: int):
+        self._ids, self._queries = _unpacked(asked)
+        self._k, self._best = k, [(np.empty(0, np.int64), np.empty(0))] * len(asked)
+
+    def visit(self, shard: pa.Table, settings: ForestSettings) -> None:
+        """Index a shard, and let every query gather candidates from it until it is sure enough."""
+        ids, points = _unpacked(shard)
         forest = PrefixForest(points, settings.trees, settings.seed)
-        for at in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(at, at + _QUERIES_AT_ONCE)
-            offers = forest.candidates(queries[some], max(settings.candidates, k + 1))
-            for query_id, query, offered in zip(query_ids[some], queries[some], offers):
-                others = offered[ids[offered] != query_id]
-                nearest, scores = _nearest(ids[others], np.linalg.norm(points[others] - query, axis=1), k)
-                found.append((np.full(len(nearest), query_id), nearest, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _nearest(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` of the ascending ids with the least scores, each id once."""
-    ids, firsts = np.unique(ids, return_index=True)
-    scores = np.minimum.reduceat(scores, firsts)
-    best = np.argsort(scores, kind="stable")[:k]
-    return ids[best], scores[best]
+        for at in range(0, len(self._ids), _QUERIES_AT_ONCE):
+            for number, strings in enumerate(forest.hash(self._queries[at : at + _QUERIES_AT_ONCE]), at):
+                query = self._queries[number]
+                for prefix, rows in forest.ascend(strings):
+                    rows = rows[ids[rows] != self._ids[number]]
+                    self._offer(number, ids[rows], np.linalg.norm(points[rows] - query, axis=1))
+                    if forest.miss_chance(query, self._reach(number), prefix) <= 1 - settings.recall:
+                        break
+
+    def found(self) -> pa.RecordBatch:
+        """The best rows of all queries."""
+        ids, scores = zip(*self._best)
+        columns = [self._ids.repeat(list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    def _reach(self, number: int) -> float:
+        """How far a row may lie and still be among a query's best."""
+        _, scores = self._best[number]
+        return float(scores[-1]) if len(scores) == self._k else np.inf
+
+    def _offer(self, number: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        near = scores <= self._reach(number)
+        if near.any():
+            ids, scores = map(np.concatenate, zip(self._best[number], (ids[near], scores[near])))
+            order = np.lexsort((ids, scores))
+            _, firsts = np.unique(ids[order], return_index=True)
+            best = order[np.sort(firsts)[: self._k]]
+            self._best[number] = ids[best], scores[best]
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float, copy=False)
+    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)

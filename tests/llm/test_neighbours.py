@@ -6,13 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from carerota.llm import queries
-from carerota.llm.neighbours import ForestSettings, PrefixForest, search
+from carerota.llm.neighbours import ForestSettings, search
+from carerota.llm.prefix_forest import BITS, PrefixForest
+from carerota.session import SHUFFLE_PARTITIONS, temporary_settings
 from tests.llm.samples import rows_table
 from tests.support import rows_of
 
 VECTORS = "vec_id long, embedding array<float>"
 
 
+def vector_table(spark, points):
+    return spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": list(points)}))
+
+
 def recall_of(result, points):
     """Checks ranks and scores, and gives the share of the true ten nearest that were found."""
     rows, hits = rows_of(result), []
@@ -29,8 +35,8 @@ def recall_of(result, points):
 def test_recall_on_full_shards_of_structureless_vectors_far_from_the_origin(spark):
     points = np.random.default_rng(1).standard_normal((2 * ForestSettings.shard_rows, 64), np.float32)
     points = 5 + points / np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": list(points)}))
-    found = search(vectors, vectors.where("vec_id % 100 = 0"), 10, ForestSettings(block_queries=200))
+    vectors = vector_table(spark, points)
+    found = search(vectors, vectors.where("vec_id % 100 = 0"), 10, ForestSettings(block_queries=100))
     assert recall_of(found, points) >= 0.9
 
 
@@ -40,13 +46,37 @@ def test_recall_on_the_sample(spark, data_dir):
     assert recall_of(queries.nearest_embeddings(spark, str(data_dir / "sf0.1")), points) >= 0.9
 
 
-@pytest.mark.parametrize("wanted", [1, 30, 400, 5000])
-def test_candidates_are_the_rows_with_the_longest_prefixes_in_any_tree(wanted):
-    points, asked = np.split(np.random.default_rng(2).standard_normal((1005, 8)), [1000])
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_full_recall_is_exact_however_many_shards_a_lane_has(spark, partitions):
+    random = np.random.default_rng(3)
+    points = random.standard_normal((1200, 16)) * random.uniform(0.1, 10, (1200, 1))
+    vectors = vector_table(spark, points).selectExpr("*", "'x' AS task", "0 AS score", "NULL AS width")
+    settings = ForestSettings(recall=1, trees=8, shard_rows=100, block_queries=5)
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+        assert recall_of(search(vectors, vectors.where("vec_id % 100 = 0"), 10, settings), points) == 1
+
+
+def test_an_ascent_meets_each_row_once_at_its_longest_prefix_in_any_tree():
+    points, asked = np.split(np.random.default_rng(2).standard_normal((1005, 24)), [1000])
     forest = PrefixForest(points, trees=6, seed=0)
-    for strings, offered in zip(forest._hash(asked).T, forest.candidates(asked, wanted)):
-        unmatched = np.array([int(bits).bit_length() for bits in (forest._hash(points) ^ strings[:, None]).min(axis=0)])
-        assert offered.tolist() == np.flatnonzero(unmatched <= np.sort(unmatched)[:wanted][-1]).tolist()
+    for strings in forest.hash(asked):
+        longest = [BITS - int(bits).bit_length() for bits in (forest.hash(points) ^ strings).min(axis=1)]
+        steps = list(forest.ascend(strings))
+        assert steps[0][0] == max(longest)
+        assert sorted((row, prefix) for prefix, rows in steps for row in rows) == list(enumerate(longest))
+
+
+def test_close_neighbours_end_an_ascent_after_few_candidates():
+    random = np.random.default_rng(4)
+    points = random.standard_normal((100, 64)).repeat(40, axis=0) + random.normal(0, 0.2, (4000, 64))
+    forest = PrefixForest(points, trees=64, seed=0)
+    for query, strings in zip(points[::400], forest.hash(points[::400])):
+        distances, met = np.linalg.norm(points - query, axis=1), set()
+        for prefix, rows in forest.ascend(strings):
+            met |= set(rows)
+            if forest.miss_chance(query, np.sort(distances)[10], prefix) <= 0.001:
+                break
+        assert set(np.argsort(distances)[:11]) <= met and len(met) < len(points) / 20
 
 
 def test_unusable_vectors_ties_copies_and_other_lengths(spark):
@@ -59,7 +89,7 @@ def test_unusable_vectors_ties_copies_and_other_lengths(spark):
 
 def test_the_lowest_ids_win_among_very_many_equal_vectors(spark):
     vectors = rows_table(spark, [(key, [1, 2 + key % 2]) for key in range(3000)], VECTORS)
-    found = search(vectors, vectors.where("vec_id = 2"), 3, ForestSettings(trees=8, candidates=20, shard_rows=1000))
+    found = search(vectors, vectors.where("vec_id = 2"), 3, ForestSettings(trees=8, shard_rows=1000))
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 4), (3, 6)]
 
 
