@@ -9,11 +9,12 @@ chunks are spliced at a *seam*: a place in their overlap where both begin a new
   until just before its end, where an added token may also have been cut in two;
 * the splitter never looks back, so from a true start of a word the right chunk's words are true too.
 
-An overlap without a seam, as inside a very long word, is doubled until it has one.
+An overlap without a seam, as inside a very long word, is doubled until it has one. The right chunk is
+only encoded once the left one has a word start in the overlap, so even such a word costs few encodings.
 """
 
 import unicodedata
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -60,11 +61,15 @@ def splice(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> Iterato
     while left.end < len(text):
         width, common = overlap, set()
         while not common:
-            right = _Chunk(tokenizer, text, max(left.end - width, seam), left.end + max(chunk, width))
-            ours, theirs = (side.word_starts(right.start, left.end - unsure) for side in (left, right))
-            if right.start == seam:
-                ours[seam], theirs[seam] = first, 0
-            width, common = 2 * width, ours.keys() & theirs.keys()
+            start, sure = max(left.end - width, seam), left.end - unsure
+            ours = left.word_starts(start, sure)
+            if ours or start == seam:
+                right = _Chunk(tokenizer, text, start, left.end + max(chunk, width))
+                theirs = right.word_starts(start, sure)
+                if start == seam:
+                    ours[seam], theirs[seam] = first, 0
+                common = ours.keys() & theirs.keys()
+            width *= 2
         seam = max(common)
         yield left.encoding, range(first, ours[seam])
         left, first = right, theirs[seam]
@@ -81,13 +86,12 @@ class _Chunk:
     def word_starts(self, low: int, high: int) -> dict[int, int]:
         """Map the places from ``low`` to ``high`` where one word gives way to another to the token there."""
         span, word = self.encoding.token_to_chars, self.encoding.token_to_word
-        tokens = range(1, len(self.encoding))
-        starts = {}
-        for token in tokens[bisect_left(tokens, low - self.start, key=lambda token: span(token)[0]) :]:
-            if (place := self.start + span(token)[0]) > high:
-                break
+        tokens, starts = range(len(self.encoding)), {}
+        token = bisect_left(tokens, low - self.start, lo=1, key=lambda token: span(token)[0])
+        while token < len(tokens) and (place := self.start + span(token)[0]) <= high:
             # Normalisation may split one character over two words, and may move combining marks.
             clean = span(token - 1)[1] <= span(token)[0] and not unicodedata.combining(self.text[place])
             if clean and word(token) != word(token - 1):
                 starts[place] = token
+            token = bisect_right(tokens, word(token), lo=token, key=word)
         return starts

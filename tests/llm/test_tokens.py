@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate, pairwise, product
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,12 @@ class TestCounts:
         assert max(widths) > 2000 and max(widths[:5] + widths[-50:]) <= 232
         assert sum(len(tokens) for _, tokens in parts) == len(byte_bpe.ids(text))
 
+    @pytest.mark.parametrize("letters", [" ", "\n", "ab", "漢字"])
+    def test_one_huge_word_is_encoded_only_a_few_times(self, byte_bpe, letters):
+        text, watched = f"so {letters * 20_000} on", Mock(wraps=byte_bpe.tokenizer)
+        assert sum(len(tokens) for _, tokens in token_counts.splice(watched, text, 1000, 8)) == len(byte_bpe.ids(text))
+        assert sum(len(call.args[0]) for call in watched.encode.call_args_list) < 3 * len(text)
+
     def test_every_odd_row_is_counted(self, spark, byte_bpe):
         counts = token_counts.count_tokens(rows_table(spark, ODD_ROWS), byte_bpe.path, keep=["doc_id", "n_tokens"])
         expected = [(key, len((text or "").encode()), len(byte_bpe.ids(text))) for key, text in ODD_ROWS]
