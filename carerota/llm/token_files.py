@@ -34,6 +34,7 @@ _CHUNK = """chunk int, offset long, n_ids int, plane_bits int, planes array<bina
 _FRAGMENT = "doc_id long, start long, n_tokens long, chunk int, ids binary"
 _ID = np.dtype("<u4")
 _ROW_GROUP_BYTES = 16 << 20
+_OPENING_CHARS = 64
 
 
 def write_tokens(
@@ -57,7 +58,9 @@ def write_tokens(
 
     by_id = F.asc_nulls_last("doc_id")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    chunks = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text").mapInArrow(pack, schema)
+    # The openings keep the order of the texts, and let very many rows of one id, or of none, fill several parts.
+    parts = texts.repartitionByRange(by_id, F.substring("text", 1, _OPENING_CHARS))
+    chunks = parts.sortWithinPartitions(by_id, "text").mapInArrow(pack, schema)
     chunks.select(
         F.spark_partition_id().alias("part"),
         F.array_min("documents.doc_id").alias("first_doc_id"),
