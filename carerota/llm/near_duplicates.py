@@ -27,6 +27,7 @@ from carerota.session import shuffle_partitions
 from carerota.sources.scratch import materialize, scratch_tables
 
 _CROWDED = 64
+_PAIRS_PER_PART = 256
 # A side of a tile holds about so many documents, where a long one counts once more per so many shingles.
 _TILE, _SHINGLES_PER_PLACE = 256, 4096
 _TILE_KEY = ["bucket", "outsiders_tile", "members_tile"]
@@ -50,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         involved = broadcast_if_few(keep(ids.distinct()))
         originals, texts = (keep(rows.join(involved, "doc_id", "left_semi").distinct()) for rows in (originals, texts))
 
-        links = _confirmed(_with_first(members, originals, minhash), texts, minhash)
+        links = _confirmed(keep(_with_first(members, originals, minhash)), texts, minhash)
         groups = keep(connected_components(links.unionByName(copies)))
         described = _labelled(originals.selectExpr("doc_id", "n_shingles", "0 AS private"), groups)
         contested = keep(_contested(members.join(described, "doc_id")))
@@ -76,6 +77,22 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return one_per_key(lookup(keyed, broadcast_if_few(dropped), "doc_id", "left_anti")).select("row.*")
 
 
+def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give pairs ``(a, b)`` the ``text`` of ``a``, which may be in very many of them, and the ``other`` of ``b``.
+
+    The pairs of one ``a`` are salted into up to a part per partition, each with a copy of its text. Near
+    copies compress so well that adaptive execution would not see their partition as hot.
+    """
+    parts = F.least(F.ceil(F.count("*") / _PAIRS_PER_PART), F.lit(shuffle_partitions(pairs.sparkSession)))
+    sizes = pairs.groupBy("a").agg(parts.alias("parts"))
+    salted = lookup(pairs, sizes, "a", "inner").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
+    with_b = lookup(salted, texts.selectExpr("doc_id", "text AS other"), {"b": "doc_id"}, "inner")
+    firsts = texts.selectExpr("doc_id AS a", "text").join(sizes, "a")
+    per_part = firsts.selectExpr("a", "text", "explode(sequence(0, parts - 1)) AS part")
+    # The copies outgrow Spark's estimate of their size, so they must not be broadcast.
+    return with_b.join(per_part.hint("merge"), ["a", "part"]).drop("part")
+
+
 def _split_off_copies(sketches: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The sketches of the first document with each set, and links ``(a, b)`` from it to the others."""
     marked = lookup(sketches, broadcast_if_few(keep(_firsts(sketches, "digest", "check"))), ["digest", "check"])
@@ -104,14 +121,13 @@ def _with_first(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> Da
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets reach the threshold. The text of ``a`` is shuffled once for all its pairs."""
+    """The pairs whose full sets reach the threshold."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             yield batch.select(["a", "b"]).filter(minhash.are_linked(batch["text"], batch["other"]))
 
-    with_b = lookup(pairs, texts.withColumnRenamed("text", "other"), {"b": "doc_id"}, "inner")
-    return lookup(with_b, texts, {"a": "doc_id"}, "inner").mapInArrow(confirm, pairs.schema)
+    return with_both_texts(pairs, texts).mapInArrow(confirm, pairs.schema)
 
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:

@@ -1,7 +1,7 @@
 """Near-duplicate groups against all pairs of full shingle sets."""
 
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pyarrow as pa
@@ -81,6 +81,15 @@ def test_links_in_crowded_buckets_that_miss_their_first_member_are_found(spark,
     assert rows_of(near_duplicates.near_duplicate_groups(texts_table(spark, texts))) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_pairs_of_one_hot_document_are_spread_and_all_kept(spark):
+    texts = spark.range(4001).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    paired = near_duplicates.with_both_texts(spark.range(1, 4001).selectExpr("id div 4000 AS a", "id AS b"), texts)
+    rows = rows_of(paired.withColumn("task", F.spark_partition_id()), "b", "text", "other", "task")
+    assert [row[:3] for row in rows] == [(b, f"text {b // 4000}", f"text {b}") for b in range(1, 4001)]
+    assert max(Counter(row[3] for row in rows).values()) < 0.65 * len(rows)
+
+
 def test_null_and_repeated_ids(spark):
     one, other = numbered_words("a", 0, 50), numbered_words("b", 0, 50)
     docs = rows_table(spark, [(1, one), (1, one), (2, one + " end"), (2, other), (3, other), (None, one), (4, None)])
