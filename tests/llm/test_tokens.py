@@ -173,6 +173,14 @@ class TestFiles:
         planes = pq.read_table(f"{target}/chunks/{file}")["planes"][row].as_py()
         assert (token_files.expand_planes(planes, size, plane_bits) == np.concatenate(ids)[start : start + size]).all()
 
+    @pytest.mark.usefixtures("as_if_large")
+    def test_many_rows_of_one_id_fill_several_parts_in_order(self, spark, word_bpe, target):
+        rows = [(None, prose(Random(seed), 20)) for seed in range(200)]
+        token_files.write_tokens(rows_table(spark, rows), target, word_bpe.path, 2)
+        expected = [np.array([*word_bpe.ids(text), 2], "<u4").tobytes() for _, text in sorted(rows)]
+        assert [ids for _, ids in rows_of(token_files.read_tokens(spark, target), "start", "ids")] == expected
+        assert len(pq.read_table(f"{target}/index")["part"].unique()) > 1
+
     def test_an_empty_store_is_readable_and_is_not_overwritten(self, spark, word_bpe, target):
         token_files.write_tokens(texts_table(spark, []), target, word_bpe.path, 2)
         assert token_files.read_tokens(spark, target).isEmpty()
