@@ -2,7 +2,7 @@
 
 Rules on single values are column expressions. Rules between rows are lookups: in the parent's ids,
 or in the key values that an aggregation has found to be repeated. Those lookups carry only keys, and
-whole rows are joined just once, to the failures.
+whole rows are joined just once, to the failures. Narrow rows can instead pass through the lookups whole.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carerota.functions.text import is_uuid, stored_length
 from carerota.model import Field, Table, UniqueKey
-from carerota.operators.combine import all_known, lookup, union_all
+from carerota.operators.combine import all_known, lookup, mark_matches, union_all
 
 LOADED = "loaded"
 PRIMARY_KEY = UniqueKey(("id",))
@@ -76,24 +76,31 @@ def key_clashes(rows: DataFrame, table: Table) -> list[KeyTest]:
     ]
 
 
-def parent_tests(table: Table, parents: Mapping[Table, DataFrame]) -> list[KeyTest]:
-    """Tests that each foreign key names a row of ``parents``."""
+def parent_tests(table: Table, parents: Mapping[Table, DataFrame], missing: bool = False) -> list[KeyTest]:
+    """Tests that each foreign key names a row of ``parents``, or none of them if they are the ``missing`` ones."""
     return [
-        KeyTest("foreign_key", {"id": F.col(key.name)}, parents[key.parent], must_match=True)
+        KeyTest("foreign_key", {"id": F.col(key.name)}, parents[key.parent], must_match=not missing)
         for key in table.foreign_keys
     ]
 
 
 def with_outcome(
-    rows: DataFrame, table: Table, key_tests: Sequence[KeyTest], identity: str = "id", drop_copies: bool = False
+    rows: DataFrame, table: Table, key_tests: Sequence[KeyTest], identity: str | None = "id", drop_copies: bool = False
 ) -> DataFrame:
     """Add ``outcome``: the first rule broken, on values and then in ``key_tests``, or ``loaded``.
 
-    Rows that share their ``identity`` share the first key test that any of them fails.
+    Rows that share their ``identity`` share the first key test that any of them fails, and each test
+    reads the rows' keys again. Without an identity, every row is judged alone and read only once, but
+    goes through each test's join whole. That suits narrow rows, and needs keys that are plain columns.
     """
     faults = [F.when(broken, rule) for rule in _VALUE_RULES for _, broken in value_tests(table, rule)]
     judged = rows.distinct() if drop_copies else rows
-    if key_tests:
+    if identity is None:
+        for index, test in enumerate(key_tests):
+            on, matched = dict(zip(rows.select(*test.key.values()).columns, test.key)), f"_matched_{index}"
+            judged = mark_matches(judged, test.values, on, matched)
+            faults.append(F.when(all_known(*on) & (F.col(matched) != test.must_match), test.rule))
+    elif key_tests:
         failures = union_all(
             _failing(rows, test, identity).withColumn("_test", F.lit(index)) for index, test in enumerate(key_tests)
         )

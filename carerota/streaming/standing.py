@@ -16,11 +16,14 @@ from carerota.sources.store import Store
 _KEY = ["_link", "_id"]
 
 
-def recall(arrivals: DataFrame, tables: Mapping[str, DataFrame], store: Store, *aggregates: Column) -> DataFrame:
+def recall(
+    arrivals: DataFrame, tables: Mapping[str, DataFrame], store: Store, *aggregates: Column, missing: bool = False
+) -> DataFrame:
     """A stream of the rows that ``arrivals`` mention. Each table stands under the column that names its ``id``.
 
     ``aggregates`` of the arrivals are kept in the same state, per mentioned id. The tables count as they
-    are when the job starts; a later run passes on only what has changed in them.
+    are when the job starts; a later run passes on only what has changed in them. With ``missing``, the
+    stream holds instead a row of just the ``id``, as text, for each mention that its table lacks.
     """
     keyed = (table.select(*_key(link, "id"), F.struct("*").alias(link)) for link, table in tables.items())
     rows = union_all(keyed, allow_missing=True).select(*_KEY, F.struct(*tables).alias("_fact"))
@@ -29,7 +32,16 @@ def recall(arrivals: DataFrame, tables: Mapping[str, DataFrame], store: Store, *
     latest = F.max_by("_fact", "_edition").alias("_fact")
     mentioned = F.bool_or(F.isnull("_edition")).alias("_mentioned")
     both = facts.unionByName(mentions.where(all_known("_id")), allowMissingColumns=True)
-    return both.groupBy(*_KEY).agg(latest, mentioned, *aggregates).where("_mentioned").drop("_mentioned")
+    answers = both.groupBy(*_KEY).agg(latest, mentioned, *aggregates).where("_mentioned").drop("_mentioned")
+    if not missing:
+        return answers
+    ids = (F.when(F.col("_link") == link, F.struct(F.col("_id").alias("id"))).alias(link) for link in tables)
+    return answers.where(F.isnull("_fact")).withColumn("_fact", F.struct(*ids))
+
+
+def is_recalled() -> Column:
+    """Whether a row of a batch came from ``recall``. Unlike a test on a struct, this reaches the Parquet scan."""
+    return all_known("_link")
 
 
 def recalled(batch: DataFrame, link: str, *aggregates: str) -> DataFrame:

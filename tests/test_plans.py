@@ -13,6 +13,7 @@ from carerota.plans.loading import submissions
 from carerota.plans.patients import history, lookups
 from carerota.plans.tasks import ownership, schedule
 from carerota.sources.tables import read_group
+from carerota.streaming import observations
 from tests.support import plan_of
 
 
@@ -97,3 +98,15 @@ def test_a_load_shuffles_whole_rows_only_for_copies_and_outcomes(spark, sample,
     tables = read_group(spark, sample, CLINICAL_TABLES)
     carried = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(vet(tables[table], table, tables)), re.MULTILINE)
     assert sum(f" {wide}#" in columns for columns in carried) == shuffles
+
+
+def test_landing_reads_a_batch_once_and_neither_shuffles_nor_sorts_it_for_a_few_missing_ids(plans_of):
+    plans = plans_of(observations.stream_land_observations)
+    assert len(re.findall(r"ReadSchema: .*reading:", plans)) == 1
+    assert not re.search(r"^\(\d+\) (Exchange|Sort)", plans, re.MULTILINE)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_landing_reads_a_batch_once_without_forcing_a_broadcast(plans_of):
+    plans = plans_of(observations.stream_land_observations)
+    assert len(re.findall(r"ReadSchema: .*reading:", plans)) == 1 and "Broadcast" not in plans

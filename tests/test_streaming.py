@@ -18,10 +18,11 @@ from carerota.model import (
     OCCURRENCE_UPDATE,
     PATIENT,
 )
+from carerota.session import temporary_settings
 from carerota.sources import files
 from carerota.sources.store import Store
 from carerota.streaming import encounters, medications, observations, tasks
-from tests.support import assert_matches_statement, rows_of, uid
+from tests.support import AS_IF_LARGE, assert_matches_statement, rows_of, uid
 
 STREAMED_TABLES = {
     observations.stream_land_observations: [OBSERVATION],
@@ -95,6 +96,33 @@ def test_standing_tables_enter_the_state_once_and_then_only_with_their_changes(s
     assert [pq.read_table(edition).num_rows for edition in sorted(Path(target, "standing").iterdir())] == [2, 2]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_landing_gives_null_repeated_and_unknown_keys_their_first_broken_rule(spark, folder, target, settings):
+    patient, visit, unknown = uid(0xA), uid(0xB), uid(0xC)
+    folder.add(PATIENT, "id", [(patient,), (patient,), (None,)])
+    folder.add(ENCOUNTER, "id", [(visit,), (visit,), (None,)])
+    # Made-up measurements, most of them broken on purpose.
+    cases = [
+        (uid(1), patient, visit, "60", "loaded"),
+        (uid(2), patient, None, "", "loaded"),
+        (uid(3), unknown, unknown, "60", "foreign_key"),
+        (uid(4), visit, None, "60", "foreign_key"),
+        (uid(5), patient, patient, "60", "foreign_key"),
+        (uid(6), patient.upper(), visit, "60", "foreign_key"),
+        (uid(7), unknown, visit, "6" * 256, "length"),
+        (uid(8), patient, "", "60", "uuid"),
+        (uid(9), None, unknown, "60", "not_null"),
+        (uid(10), patient, visit, None, "not_null"),
+        (None, unknown, visit, "60", "not_null"),
+    ]
+    for _ in range(2):
+        folder.add(OBSERVATION, "id patient_id encounter_id value type", [(*case[:4], "Pulse") for case in cases] * 2)
+        with temporary_settings(spark, settings):
+            landed = observations.stream_land_observations(spark, folder.path, target)
+        assert rows_of(landed, "id", "outcome") == [(case[0], case[-1]) for case in cases]
+    assert Store(spark, target).read(OBSERVATION.name).columns == OBSERVATION.columns
+
+
 def test_tasks_that_cannot_be_scheduled_are_quarantined_with_a_reason(spark, folder, target):
     # Made-up requests, each broken in its own way.
     task = '{"title": "Sweep", "start_date": "2026-01-01"'
