stream_encounter_observations: join each batch once

Symptom: stream_encounter_observations read 6,704,878 rows to attach 900,000 measurements to 400,000 encounters.
Evidence: Both sides of a batch were scanned and shuffled twice, for an anti join (106 MB) and an inner join (122 MB), and each scan for encounters read all 1,145,667 rows of the batch.
Fix: One left join writes the matches and the early measurements in a single pass, and its encounter side reads only encounters that a measurement names. Existing targets resume as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 735 s, shuffle 3.84 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 159 -> 155 MB; at 6 GB of input CPU 3023 -> 2470 s, shuffle 22.98 -> 15.28 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 13.07 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 741 -> 729 s, shuffle 3.63 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.00 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 437 -> 436 MB.

@@ -132,6 +132,16 @@ class Version(Snapshot):
         stored = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
+    def write_apart(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]]) -> None:
+        """Write each row, in one pass, to the table that its column ``by`` names. ``tables`` gives their columns."""
+        joint = "-".join(tables)
+        # The joint table stays unlisted. Each of its partition folders is listed under its own table.
+        replace(self, tables={}).write(joint, rows, partition_by=by)
+        for name, columns in tables.items():
+            folder = f"{self._place(joint)}/{by}={name}"
+            written = [folder] if files.exists(self.spark, f"{self.root}/{folder}") else []
+            self._enter(name, written, rows.select(*columns).schema)
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace or add rows by their non-null ``keys``, writing only those, and return them as stored."""
         rows = _with_declaration(name, rows)

@@ -70,9 +70,9 @@ def stream_encounter_observations(
 
     A stream-to-stream join without a watermark would keep every measurement for ever, and all of
     one encounter's in one task. Here the state holds one row per encounter, which comes out again
-    in every batch that mentions it, and the join happens inside the batch. Measurements that come
-    before their encounter are appended to ``early``. That is read only when such an encounter
-    arrives, and only from its first mention on. Returns the matches so far.
+    in every batch that mentions it. One join inside the batch finds both the matches and the
+    measurements that come before their encounter, which are appended to ``early``. That is read only
+    when such an encounter arrives, and only from its first mention on. Returns the matches so far.
     """
     readings = (
         stream_table(spark, source, OBSERVATION, files_per_batch)
@@ -89,23 +89,31 @@ def stream_encounter_observations(
         visits.unionByName(readings.select("encounter_id"), allowMissingColumns=True)
         .withColumn("seen_at", batch_time)
         .groupBy("encounter_id")
-        .agg(F.max("visit").alias("visit"), F.when(came == batch_time, first_reading).alias("awaited_since"))
+        .agg(F.max("visit").alias("visit"), came.alias("came"), first_reading.alias("first_reading"))
+        .where(all_known("visit", "first_reading"))
+        .select(*visits.columns, F.when(F.col("came") == batch_time, F.col("first_reading")).alias("awaited_since"))
     )
     start = F.col("visit.encounter_date")
     in_time = F.col("recorded_at").between(start, F.timestamp_add("HOUR", F.lit(hours), start))
+    tables = {
+        "match": [*readings.columns, "practitioner_id", "encounter_date"],
+        "early": [*readings.columns, "seen_at"],
+    }
     store = Store(spark, target)
 
     def attach(batch: DataFrame, version: Version) -> None:
         with materialized(batch) as rows:
             pending = rows.where(all_known("observation_id")).select(*readings.columns, "seen_at")
-            known, early = rows.where(is_visit).select(*visits.columns), version.find("early")
-            version.added.write("early", lookup(pending, known, "encounter_id", "left_anti"))
-            awaited = rows.where(all_known("awaited_since"))
+            # Unlike the test on the struct, that on the id lets the scan skip the measurements' files.
+            known = rows.where(F.isnull("observation_id") & is_visit).select(*visits.columns)
+            awaited, early = rows.where(all_known("awaited_since")), version.find("early")
             if early is not None and (since := awaited.agg(F.min("awaited_since")).first()[0]):
                 recent = early.where(F.col("seen_at") >= since)
                 pending = pending.union(lookup(recent, awaited.select("encounter_id"), "encounter_id", "left_semi"))
-            matches = lookup(pending, known, "encounter_id", "inner").where(in_time)
-            version.added.write("match", matches.select(*readings.columns, "visit.*"))
+            kept = lookup(pending, known, "encounter_id").where(in_time | ~is_visit)
+            placed = kept.select(*pending.columns, "visit.*", F.when(is_visit, "match").otherwise("early").alias("to"))
+            with temporary_settings(batch.sparkSession, _UNSORTED_WRITES):
+                version.added.write_apart(placed, "to", tables)
 
     new = drop_copies(readings, ["observation_id"]).withColumn("seen_at", batch_time)
     both = new.unionByName(mentioned, allowMissingColumns=True)

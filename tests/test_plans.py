@@ -110,3 +110,11 @@ def test_landing_reads_a_batch_once_and_neither_shuffles_nor_sorts_it_for_a_few_
 def test_landing_reads_a_batch_once_without_forcing_a_broadcast(plans_of):
     plans = plans_of(observations.stream_land_observations)
     assert len(re.findall(r"ReadSchema: .*reading:", plans)) == 1 and "Broadcast" not in plans
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_attaching_reads_each_side_of_a_batch_once_for_a_single_join(plans_of):
+    plans = plans_of(observations.stream_encounter_observations)
+    assert len(re.findall(r"^\(\d+\) \w+Join", plans, re.MULTILINE)) == 1
+    assert len(re.findall(r"ReadSchema: .*seen_at:", plans)) == len(re.findall(r"ReadSchema: .*visit:", plans)) == 1
+    assert "IsNull(observation_id)" in "".join(re.findall(r"PushedFilters: .*", plans))

@@ -123,6 +123,40 @@ def test_landing_gives_null_repeated_and_unknown_keys_their_first_broken_rule(sp
     assert Store(spark, target).read(OBSERVATION.name).columns == OBSERVATION.columns
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_only_measurements_without_their_encounter_wait_and_each_matches_once(spark, folder, target, settings):
+    start, last, late = "2025-03-01T08:00", "2025-03-02T08:00", "2025-03-02T08:00:01"
+    store = Store(spark, target)
+
+    def attach(visits, readings):
+        folder.add(ENCOUNTER, "id practitioner_id encounter_date", visits * 2)
+        folder.add(OBSERVATION, "id encounter_id recorded_at", readings * 2)
+        with temporary_settings(spark, settings):
+            matches = observations.stream_encounter_observations(spark, folder.path, target)
+        return rows_of(matches, "observation_id", "practitioner_id"), rows_of(store.read("early"), "observation_id")
+
+    assert attach([("ahead", "x", start)], []) == ([], [])
+    # Made-up rows, most of them incomplete or out of order on purpose.
+    visits = [("along", None, start), ("undated", None, None), (None, "y", start)]
+    readings = [
+        ("1", "ahead", start),
+        ("2", "along", last),
+        ("3", "along", late),
+        ("4", "along", None),
+        ("5", "undated", start),
+        ("6", None, start),
+        ("7", "behind", start),
+        ("8", "behind", late),
+        ("9", "", start),
+        (None, "along", start),
+    ]
+    matched, waiting = [("1", "x"), ("2", None)], [("7",), ("8",), ("9",)]
+    assert attach(visits, readings) == (matched, waiting)
+    assert attach([("behind", "z", start)], []) == ([*matched, ("7", "z")], waiting)
+    assert attach([("behind", "z", start)], readings) == ([*matched, ("7", "z")], waiting)
+    assert store.read("early").columns == [*store.read("match").columns[:-2], "seen_at"]
+
+
 def test_tasks_that_cannot_be_scheduled_are_quarantined_with_a_reason(spark, folder, target):
     # Made-up requests, each broken in its own way.
     task = '{"title": "Sweep", "start_date": "2026-01-01"'
