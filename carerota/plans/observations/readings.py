@@ -1,32 +1,33 @@
 """Measurements per patient and per month. A measurement that was delivered twice counts once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerota.functions.dates import month_start, newest_first, year_month
 from carerota.functions.text import leading_number
 from carerota.model import ENCOUNTER, OBSERVATION
 from carerota.operators.combine import all_known, lookup
+from carerota.operators.skew import split_off_hot
 from carerota.registry import job
 from carerota.sources.tables import Source, read_table, read_tables
 
 
 @job
 def latest_observation_per_type(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each patient's most recent measurement of every type; the lowest id wins a tie."""
-    reading = F.struct(F.col("id").alias("observation_id"), "value", "unit", "recorded_at")
-    return (
+    """Give each patient's most recent measurement of every type; the lowest id wins a tie.
+
+    One shuffle by patient serves both to drop copies and to find the latest. Rows that would crowd
+    a task are spread by their whole content instead, and their partial answers meet in a second one.
+    """
+    observations = (
         read_table(spark, source, OBSERVATION)
         .where(all_known("patient_id", "type", "recorded_at"))
         .drop("encounter_id")
-        .distinct()
-        .groupBy("patient_id", "type")
-        .agg(
-            F.min_by(reading, F.struct(newest_first(F.col("recorded_at")), "id")).alias("latest"),
-            F.count("*").alias("readings"),
-        )
-        .select("patient_id", "type", "latest.*", "readings")
     )
+    even, hot = split_off_hot(observations, "patient_id")
+    # Counting distinct rows shares the sort that finds the latest, where ``distinct`` would add two hash tables.
+    together = _latest_per_type(even.repartition("patient_id"), F.count_distinct("reading"))
+    return together.union(_latest_per_type(hot.distinct(), F.count("reading")))
 
 
 @job
@@ -67,3 +68,15 @@ def observation_patient_mismatch(spark: SparkSession, source: Source) -> DataFra
     seen = encounters.select("id", F.col("patient_id").alias("encounter_patient_id"))
     paired = lookup(filed.distinct(), seen, {"encounter_id": "id"}, "inner")
     return paired.where(F.col("observation_patient_id") != F.col("encounter_patient_id"))
+
+
+def _latest_per_type(observations: DataFrame, count: Column) -> DataFrame:
+    """Per patient and type, the latest ``reading`` and the given ``count`` of that column."""
+    reading = F.struct(F.col("id").alias("observation_id"), "value", "unit", "recorded_at")
+    order = F.struct(newest_first(F.col("reading.recorded_at")), "reading.observation_id")
+    return (
+        observations.withColumn("reading", reading)
+        .groupBy("patient_id", "type")
+        .agg(F.min_by("reading", order).alias("latest"), count.alias("readings"))
+        .select("patient_id", "type", "latest.*", "readings")
+    )

@@ -12,6 +12,7 @@ from carerota.operators.graphs import connected_components, cycles, prerequisite
 from carerota.operators.intervals import DayWindows
 from carerota.operators.ordering import look_back, number_rows, rank_rows, top_rows, total_before
 from carerota.operators.recurrence import repeat_rows
+from carerota.operators.skew import split_off_hot
 from carerota.session import temporary_settings
 from carerota.sources.tables import literal_rows
 from tests.support import day, in_order, plan_of, rows_of
@@ -26,6 +27,16 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     assert rows_of(lookup(rows, other, "key", how)) == rows_of(rows.join(other, "key", how))
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_splitting_off_a_hot_key_keeps_every_row_and_leaves_even_partitions(spark, hot_key):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
+    even, hot = split_off_hot(rows, "key")
+    assert rows_of(even.union(hot)) == rows_of(rows)
+    assert (hot_key,) not in rows_of(even, "key")
+    sizes = rows_of(even.repartition("key").groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and max(sizes) < (500,)
+
+
 def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 60_000, numPartitions=12).select(key.alias("key"), F.md5(F.hex("id")).alias("text"))

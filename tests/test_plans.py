@@ -10,6 +10,7 @@ from carerota.operators.rules import vet
 from carerota.plans.encounters import cohorts, visits
 from carerota.plans.integrity import checks
 from carerota.plans.loading import submissions
+from carerota.plans.observations import readings
 from carerota.plans.patients import history, lookups
 from carerota.plans.tasks import ownership, schedule
 from carerota.sources.tables import read_group
@@ -59,6 +60,18 @@ def test_per_patient_answers_combine_before_their_only_shuffle(spark, sample, jo
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "partial_" in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_latest_measurements_take_one_shuffle_and_only_a_hot_patient_is_spread_by_id(spark, folder):
+    def shuffle_keys_after(patients):
+        taken = [(str(index), patient, "Pulse", "2025-12-01") for index, patient in enumerate(patients)]
+        folder.add(OBSERVATION, "id patient_id type recorded_at", taken)
+        plan = plan_of(readings.latest_observation_per_type(spark, folder.path))
+        return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+
+    assert shuffle_keys_after(map(str, range(500))) == [["patient_id"]]
+    assert any("id" in keys for keys in shuffle_keys_after(["hot"] * 250))
+
+
 @pytest.mark.parametrize(
     ("job", "tables"), [(checks.check_not_null, 9), (checks.check_length, 7), (checks.check_uuid, 5)]
 )

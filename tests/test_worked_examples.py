@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from carerota.model import (
     DELETE_REQUEST,
     ENCOUNTER,
@@ -24,6 +26,7 @@ from carerota.plans.observations import readings
 from carerota.plans.patients import history
 from carerota.plans.prescribing import medications, oversight
 from carerota.plans.tasks import ownership, progress, status
+from carerota.session import SHUFFLE_PARTITIONS, temporary_settings
 from tests.support import clock, day, in_order, instant, rows_of, uid
 
 
@@ -165,6 +168,31 @@ class TestMeasurements:
         latest = readings.latest_observation_per_type(spark, folder.path)
         assert rows_of(latest, "observation_id", "readings") == [("b", 3)]
 
+    @pytest.mark.parametrize("partitions", ["1", "5"], ids=["even", "hot"])
+    def test_the_latest_keeps_nulls_and_only_exact_copies_count_once(self, spark, folder, partitions):
+        first, second = december(1), december(2)
+        # Made-up measurements, incomplete or conflicting on purpose.
+        taken = [
+            ("a", "p", "Pulse", "60", "bpm", first),
+            ("a", "p", "Pulse", "61", "bpm", first),
+            ("b", "p", "Pulse", None, None, second),
+            ("c", "p", "pulse ", "62", "bpm", first),
+            (None, "p", "pulse ", "63", "", first),
+            ("d", "", "", "", None, first),
+            ("e", None, "Pulse", "64", "bpm", second),
+            ("f", "p", None, "65", "bpm", second),
+            ("g", "p", "Pulse", "66", "bpm", None),
+        ]
+        with temporary_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+            assert rows_of(readings.latest_observation_per_type(spark, folder.path)) == []
+            for _ in range(2):
+                folder.add(OBSERVATION, "id patient_id type value unit recorded_at", taken)
+            assert rows_of(readings.latest_observation_per_type(spark, folder.path)) == [
+                ("", "", "d", "", None, clock(first), 1),
+                ("p", "Pulse", "b", None, None, clock(second), 3),
+                ("p", "pulse ", None, "63", "", clock(first), 2),
+            ]
+
     def test_only_leading_plain_numbers_are_read(self, spark, folder):
         values = ["118/76", " -3.5 °C", "5.5", "36,8", "<5", "1e3", None]
         rows = [(str(key), value, "T", december(1)) for key, value in enumerate(values)]
